@@ -1,0 +1,112 @@
+"""How well the assistant serves its users: what it finds, what it misses, and what it says."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fleetpulse.functions.status import STATUSES
+from fleetpulse.functions.times import micros_between, total_seconds, utc_date
+from fleetpulse.operators.questions import parse_questions, valid_questions, validate_questions
+from fleetpulse.operators.replies import assemble_answers, classify_lines, summarize_replies
+from fleetpulse.operators.retrieval import ActivityIndex, retrieve_by_id, route_questions
+from fleetpulse.scale.matching import nearest_spellings
+from fleetpulse.sources.workspace import materialize
+
+
+def daily_route_mix(questions: DataFrame, index: ActivityIndex) -> DataFrame:
+    """Per UTC day, the number and share of questions on each route; blank ones are ``rejected``."""
+    routed = route_questions(parse_questions(questions), index).select("asked_at", "route")
+    rejected = validate_questions(questions).where("NOT valid")
+    counts = (
+        routed.union(rejected.select("asked_at", F.lit("rejected")))
+        .groupBy(utc_date("asked_at").alias("day"), "route")
+        .agg(F.count("*").alias("n_questions"))
+    )
+    daily_total = F.sum("n_questions").over(Window.partitionBy("day"))
+    return counts.withColumn("share", F.col("n_questions") / daily_total)
+
+
+def unanswered_entities(parsed: DataFrame, logs: DataFrame, registry: DataFrame) -> DataFrame:
+    """The device ids and model terms that were asked for in vain, each with its ``cause``.
+
+    An id is registered but has ``no_logs``, or sends logs but is ``unregistered``. A term fails
+    on ``case`` if a case-blind search would find it. Anything else is ``unknown``.
+    """
+    index = ActivityIndex(logs, registry)
+    misses = route_questions(parsed, index).selectExpr(
+        "asked_at",
+        "if(startswith(route, 'id_miss'), device_id, NULL) AS device_id",
+        "if(endswith(route, 'model_miss'), model_term, NULL) AS model_term",
+    )
+    asked = (
+        misses.unpivot("asked_at", None, "kind", "entity")
+        .where("entity IS NOT NULL")
+        .groupBy("kind", "entity")
+        .agg(F.count("*").alias("n_questions"), F.max("asked_at").alias("last_asked"))
+    )
+
+    def explains(rows: DataFrame, kind: str, cause: str) -> DataFrame:
+        return rows.selectExpr(f"'{kind}' AS kind", f"{kind} AS entity", f"'{cause}' AS cause")
+
+    # An id that missed is never both registered and sending, so at most one cause matches it.
+    causes = (
+        explains(registry, "device_id", "no_logs")
+        .union(explains(logs.select("device_id").distinct(), "device_id", "unregistered"))
+        .union(explains(index.matching_terms(parsed, ignore_case=True), "model_term", "case"))
+    )
+    return asked.join(causes, ["kind", "entity"], "left").selectExpr(
+        "kind", "entity", "coalesce(cause, 'unknown') AS cause", "n_questions", "last_asked"
+    )
+
+
+def suggest_device_ids(
+    parsed: DataFrame, logs: DataFrame, registry: DataFrame, k: int = 3
+) -> DataFrame:
+    """For each asked id that finds nothing, the ``k`` closest active devices within one edit."""
+    senders = logs.select("device_id").distinct()
+    active = materialize(senders.join(registry, "device_id", "left_semi"), "active")
+    asked = parsed.select("device_id").dropna().distinct().join(active, "device_id", "left_anti")
+    candidates = active.selectExpr("device_id AS candidate", "upper(device_id) AS spelling")
+    return nearest_spellings(asked.toDF("word"), candidates, k).selectExpr(
+        "word AS asked_id", "rank AS suggestion_rank", "candidate AS device_id", "distance"
+    )
+
+
+def response_health(questions: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per UTC day and way of ending: questions, hidden and shown text, and the wait for a reply."""
+    first_lines = lines.groupBy("request_id").agg(F.min("emitted_at").alias("first_line_at"))
+    replies = summarize_replies(classify_lines(lines)).join(first_lines, "request_id")
+    outcome = (
+        F.when(F.isnull("first_line_at"), "no_lines")
+        .when(F.isnotnull("error"), "failed")
+        .when(F.col("had_marker"), "answered")
+        .otherwise("no_marker")
+    )
+    waited = total_seconds(micros_between("asked_at", "first_line_at"))
+    return (
+        valid_questions(questions)
+        .join(replies.withColumnRenamed("request_id", "question_id"), "question_id", "left")
+        .fillna(0, ["hidden_chars", "shown_chars"])
+        .groupBy(utc_date("asked_at").alias("day"), outcome.alias("outcome"))
+        .agg(
+            F.count("*").alias("n_questions"),
+            F.sum("hidden_chars").alias("hidden_chars"),
+            F.sum("shown_chars").alias("shown_chars"),
+            (waited / F.count("*")).alias("mean_first_line_seconds"),
+        )
+    )
+
+
+def answer_status_audit(parsed: DataFrame, lines: DataFrame, index: ActivityIndex) -> DataFrame:
+    """Compare the first status that each answer names with the status retrieved for its device."""
+    found = retrieve_by_id(parsed, index).where("found").select("question_id", "device_id", "status")
+    answers = assemble_answers(found, classify_lines(lines)).where("NOT failed AND answer <> ''")
+    claim = F.regexp_substr(F.lower("answer"), F.lit("|".join(STATUSES)))
+    verdict = (
+        F.when(F.isnull("claimed_status"), "no_claim")
+        .when(F.col("claimed_status") == F.lower(F.trim("status")), "agrees")
+        .otherwise("differs")
+    )
+    claims = answers.select(*found.columns, claim.alias("claimed_status"))
+    return claims.withColumn("verdict", verdict)
