@@ -1,0 +1,99 @@
+"""Pass model text on as soon as its reasoning has ended, for many interleaved replies."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from fleetpulse import schemas
+from fleetpulse.operators.replies import ERROR, FATAL, MARKER, TEXT, ErrorWording, classify_lines
+from fleetpulse.streaming.job import StreamJob
+
+# ``tail`` is the withheld text that could begin a marker, and null once the marker has passed.
+# ``next_seq`` is null once a fatal error has ended the reply.
+_STATE = (
+    "next_seq BIGINT, tail STRING, waiting ARRAY<STRUCT<seq: INT, kind: STRING, payload: STRING>>"
+)
+
+
+def stream_strip_reasoning(
+    records: DataFrame, marker: str = MARKER, forget_after_seconds: int | None = None
+) -> DataFrame:
+    """``strip_reasoning`` for a stream of ``classify_lines`` records in any order.
+
+    A record is handled once all earlier ones of its reply have come. The state per reply is a
+    position, less than a marker's length of text, and any records that wait behind a gap.
+
+    By default a reply is remembered for ever, so that no delay or repeat changes the output.
+    ``forget_after_seconds`` bounds the state by dropping replies that have been idle that long.
+    """
+    timeout = (
+        GroupStateTimeout.ProcessingTimeTimeout if forget_after_seconds else GroupStateTimeout.NoTimeout
+    )
+    advance = partial(_advance, marker, forget_after_seconds)
+    by_reply = records.select("request_id", "seq", "kind", "payload").groupBy("request_id")
+    return by_reply.applyInPandasWithState(advance, schemas.RECORDS, _STATE, "append", timeout)
+
+
+class Relay(StreamJob):
+    """Append what users may see of the model's raw lines to ``records``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        marker: str = MARKER,
+        errors: ErrorWording = ErrorWording(),
+        forget_after_seconds: int | None = None,
+    ):
+        super().__init__(spark, folder)
+        self.marker, self.errors, self.forget_after_seconds = marker, errors, forget_after_seconds
+        self.records = self.table("records", schemas.RECORDS)
+
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        records = classify_lines(lines, self.errors)
+        return stream_strip_reasoning(records, self.marker, self.forget_after_seconds)
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        self.records.append(rows, batch)
+
+    def result(self) -> DataFrame:
+        return self.records.read()
+
+
+def _advance(
+    marker: str,
+    forget_after_seconds: int | None,
+    key: tuple[int],
+    frames: Iterator[pd.DataFrame],
+    state: GroupState,
+) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
+        state.remove()
+        return
+    next_seq, tail, held = state.getOption or (0, "", [])
+    waiting = {seq: (kind, payload) for seq, kind, payload in held}
+    for frame in frames:
+        for _, seq, kind, payload in frame.to_numpy():
+            if next_seq is not None and seq >= next_seq:
+                waiting[seq] = (kind, payload)
+        passed = []
+        while next_seq in waiting:
+            kind, payload = waiting.pop(next_seq)
+            if kind == TEXT and tail is not None:
+                hidden, found, payload = (tail + payload).partition(marker)
+                tail = None if found else hidden[max(0, len(hidden) - len(marker) + 1) :]
+            if kind in (ERROR, FATAL):
+                passed.append((*key, next_seq, ERROR, payload))
+            elif kind == TEXT and payload:
+                passed.append((*key, next_seq, TEXT, payload))
+            next_seq, waiting = (None, {}) if kind == FATAL else (next_seq + 1, waiting)
+        if passed:
+            yield pd.DataFrame(passed, columns=["request_id", "seq", "kind", "payload"])
+    state.update((next_seq, tail, [(seq, *record) for seq, record in waiting.items()]))
+    if forget_after_seconds:
+        state.setTimeoutDuration(forget_after_seconds * 1000)
