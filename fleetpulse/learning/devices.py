@@ -48,14 +48,13 @@ def behaviour_clusters(logs: DataFrame, registry: DataFrame, k: int = 4) -> Data
     )
     mixes = logs.where("status IS NOT NULL").groupBy("device_id").agg(*shares)
     devices = materialize(mixes.join(registry, "device_id", "left_semi"), "mixes")
-    features = array_to_vector(F.array(*names))
-    distinct = devices.groupBy(*names).agg(F.count("*").alias("weight"))
-    model = best_clustering(distinct.withColumn("features", features), k, attempts=3)
+    points = devices.withColumn("features", array_to_vector(F.array(*names)))
+    model = best_clustering(points, k, attempts=3)
     if model is None:
         return devices.withColumn("cluster_id", F.lit(0))
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbering = F.lit([sorted(centres, reverse=True).index(centre) for centre in centres])
-    return model.transform(devices.withColumn("features", features)).select(
+    return model.transform(points).select(
         *devices.columns, numbering[F.col("prediction")].alias("cluster_id")
     )
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, Normalizer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +19,10 @@ from fleetpulse.scale.ranking import top_k
 from fleetpulse.sources.workspace import materialize
 
 HASHED_FEATURES = 2**15
-THEME_VOCABULARY = 2000
+
+# Themes are made of the words that recur; names and typing slips are too rare to count.
+THEME_WORD_MIN_SHARE = 0.005
+MAX_THEME_WORDS = 5000
 NO_THEME = -1
 
 # Greetings, courtesies and function words, Indonesian and English, which say nothing of a topic.
@@ -54,12 +56,12 @@ def learn_intent(questions: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def off_topic_themes(questions: DataFrame, n_themes: int = 24, n_keywords: int = 4) -> DataFrame:
-    """Sort the questions that the keywords refuse into themes, by k-means on their rarer words.
+    """Sort the questions that the keywords refuse into themes, by k-means on their words.
 
     Each question gets its ``theme_id``, the theme's commonest ``keywords`` and its size.
-    Questions that share no telling word with any other get ``NO_THEME``.
+    Questions that hold no recurring word get ``NO_THEME``.
     """
-    telling = F.array_except(_words("message"), F.split(F.lit(" ".join(FILLER_WORDS)), " "))
+    telling = F.array_except(_words("message"), _word_array(FILLER_WORDS))
     refused = classify_intent(valid_questions(questions)).where(F.col("intent") == UNKNOWN_INTENT)
     bags = materialize(refused.select("question_id", F.sort_array(telling).alias("words")), "bags")
     themed = materialize(_assign_themes(bags, n_themes), "themes")
@@ -85,31 +87,20 @@ def _words(message: str) -> Column:
 
 
 def _assign_themes(bags: DataFrame, n_themes: int) -> DataFrame:
-    frequent = (
-        bags.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where("count > 1")
-        .withColumn("rarity", F.log1p(bags.agg(F.count("*")).scalar() / F.col("count")))
-        .orderBy(F.desc("count"), "word")
-        .take(THEME_VOCABULARY)
-    )
-    if not frequent:
-        return bags.withColumn("theme_id", F.lit(NO_THEME))
-    vocabulary, _, rarity = map(list, zip(*frequent))
-    steps = (
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "present"),
-        ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="present", outputCol="scaled"),
-        Normalizer(inputCol="scaled", outputCol="features"),
-    )
-
-    def featured(rows: DataFrame) -> DataFrame:
-        for step in steps:
-            rows = step.transform(rows)
-        return rows
-
-    known = F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary)), " "))
-    distinct = bags.where(known).groupBy("words").agg(F.count("*").alias("weight"))
-    model = best_clustering(featured(distinct), n_themes, attempts=2)
-    theme = F.when(known, F.col("prediction")).otherwise(NO_THEME)
-    return model.transform(featured(bags)).select(*bags.columns, theme.alias("theme_id"))
+    usage = bags.select(F.explode("words").alias("word")).groupBy("word").count()
+    recurring = usage.where(F.col("count") >= max(2, THEME_WORD_MIN_SHARE * bags.count()))
+    vocabulary = [row.word for row in recurring.sort(F.desc("count"), "word").take(MAX_THEME_WORDS)]
+    unsorted = bags.withColumn("theme_id", F.lit(NO_THEME))
+    if not vocabulary:
+        return unsorted
+    known = F.arrays_overlap("words", _word_array(vocabulary))
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "present")
+    normalizer = Normalizer(inputCol="present", outputCol="features")
+    points = normalizer.transform(vectorizer.transform(bags.where(known)))
+    model = best_clustering(points, n_themes, attempts=3, distance="cosine")
+    themed = model.transform(points).select(*bags.columns, F.col("prediction").alias("theme_id"))
+    return themed.union(unsorted.where(~known))
+
+
+def _word_array(words: list[str]) -> Column:
+    return F.split(F.lit(" ".join(words)), " ")

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import vector_to_array
@@ -20,31 +20,29 @@ def predict_probability(
     A logistic regression is fitted to ``examples``. Unless they hold both labels, every case gets
     their smoothed share of ones.
     """
-    with _cached(examples.select("features", "label")) as training:
-        n, ones = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if ones in (0, n):
-            return cases.withColumn(name, F.lit((ones + 1) / (n + 2)))
-        regression = LogisticRegression(
-            regParam=regularization, maxIter=30, tol=1e-4, probabilityCol="_probabilities"
-        )
-        model = regression.fit(training)
+    training = examples.select("features", "label").checkpoint()
+    n, ones = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if ones in (0, n):
+        return cases.withColumn(name, F.lit((ones + 1) / (n + 2)))
+    model = LogisticRegression(
+        regParam=regularization, maxIter=30, tol=1e-4, probabilityCol="_probabilities"
+    ).fit(training)
     # Partial sums are added in no fixed order; the digits that this can change are cut off.
     probability = F.round(vector_to_array(F.col("_probabilities"))[1], 6)
     return model.transform(cases).select(*cases.columns, probability.alias(name))
 
 
-def best_clustering(points: DataFrame, k: int, attempts: int) -> KMeansModel | None:
-    """The tightest of several k-means fits to weighted ``features``; None without any points."""
-    with _cached(points.select("features", "weight")) as training:
-        if training.isEmpty():
-            return None
-        fits = (KMeans(k=k, weightCol="weight", seed=seed).fit(training) for seed in range(attempts))
-        return min(fits, key=lambda model: model.summary.trainingCost)
+def best_clustering(
+    points: DataFrame, k: int, attempts: int, distance: str = "euclidean"
+) -> KMeansModel | None:
+    """The tightest of several k-means fits to ``features``, run side by side; None if empty."""
+    training = points.select("features").checkpoint()
+    if training.isEmpty():
+        return None
 
+    @inheritable_thread_target(points.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, distanceMeasure=distance, tol=1e-3).fit(training)
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    with ThreadPoolExecutor(attempts) as pool:
+        return min(pool.map(fit, range(attempts)), key=lambda model: model.summary.trainingCost)

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.status import STATUSES
 from fleetpulse.functions.times import micros_between, total_seconds, utc_date
-from fleetpulse.operators.questions import parse_questions, valid_questions, validate_questions
+from fleetpulse.operators.questions import (
+    naming,
+    parse_questions,
+    valid_questions,
+    validate_questions,
+)
 from fleetpulse.operators.replies import assemble_answers, classify_lines, summarize_replies
 from fleetpulse.operators.retrieval import ActivityIndex, retrieve_by_id, route_questions
 from fleetpulse.scale.matching import nearest_spellings
@@ -16,7 +21,8 @@ from fleetpulse.sources.workspace import materialize
 
 def daily_route_mix(questions: DataFrame, index: ActivityIndex) -> DataFrame:
     """Per UTC day, the number and share of questions on each route; blank ones are ``rejected``."""
-    routed = route_questions(parse_questions(questions), index).select("asked_at", "route")
+    parsed = parse_questions(questions).drop("message")
+    routed = route_questions(parsed, index).select("asked_at", "route")
     rejected = validate_questions(questions).where("NOT valid")
     counts = (
         routed.union(rejected.select("asked_at", F.lit("rejected")))
@@ -34,7 +40,7 @@ def unanswered_entities(parsed: DataFrame, logs: DataFrame, registry: DataFrame)
     on ``case`` if a case-blind search would find it. Anything else is ``unknown``.
     """
     index = ActivityIndex(logs, registry)
-    misses = route_questions(parsed, index).selectExpr(
+    misses = route_questions(parsed.drop("message"), index).selectExpr(
         "asked_at",
         "if(startswith(route, 'id_miss'), device_id, NULL) AS device_id",
         "if(endswith(route, 'model_miss'), model_term, NULL) AS model_term",
@@ -44,7 +50,9 @@ def unanswered_entities(parsed: DataFrame, logs: DataFrame, registry: DataFrame)
         .where("entity IS NOT NULL")
         .groupBy("kind", "entity")
         .agg(F.count("*").alias("n_questions"), F.max("asked_at").alias("last_asked"))
+        .transform(materialize, "asked")
     )
+    terms = asked.where("kind = 'model_term'").selectExpr("entity AS model_term")
 
     def explains(rows: DataFrame, kind: str, cause: str) -> DataFrame:
         return rows.selectExpr(f"'{kind}' AS kind", f"{kind} AS entity", f"'{cause}' AS cause")
@@ -53,7 +61,7 @@ def unanswered_entities(parsed: DataFrame, logs: DataFrame, registry: DataFrame)
     causes = (
         explains(registry, "device_id", "no_logs")
         .union(explains(logs.select("device_id").distinct(), "device_id", "unregistered"))
-        .union(explains(index.matching_terms(parsed, ignore_case=True), "model_term", "case"))
+        .union(explains(index.matching_terms(terms, ignore_case=True), "model_term", "case"))
     )
     return asked.join(causes, ["kind", "entity"], "left").selectExpr(
         "kind", "entity", "coalesce(cause, 'unknown') AS cause", "n_questions", "last_asked"
@@ -66,7 +74,8 @@ def suggest_device_ids(
     """For each asked id that finds nothing, the ``k`` closest active devices within one edit."""
     senders = logs.select("device_id").distinct()
     active = materialize(senders.join(registry, "device_id", "left_semi"), "active")
-    asked = parsed.select("device_id").dropna().distinct().join(active, "device_id", "left_anti")
+    named = naming(parsed, "device_id").select("device_id").distinct()
+    asked = named.join(active, "device_id", "left_anti")
     candidates = active.selectExpr("device_id AS candidate", "upper(device_id) AS spelling")
     return nearest_spellings(asked.toDF("word"), candidates, k).selectExpr(
         "word AS asked_id", "rank AS suggestion_rank", "candidate AS device_id", "distance"

@@ -12,6 +12,7 @@ from fleetpulse.functions.text import fill_template, join_in_order
 from fleetpulse.functions.times import format_timestamp
 from fleetpulse.operators.retrieval import ActivityIndex, attach_hits, dedup_hits
 from fleetpulse.schemas import ACTIVITY_COLUMNS
+from fleetpulse.sources.workspace import materialize
 
 DEFAULT_MODEL = "deepseek-r1:1.5b"
 
@@ -96,6 +97,7 @@ def attach_facts(
     parsed: DataFrame, index: ActivityIndex, wording: Wording = Wording(), ignore_case: bool = False
 ) -> DataFrame:
     """Add each question's ``route`` and ``facts``: a sentence, a list of bullets, or nothing."""
+    parsed = materialize(parsed, "parsed")
     sentences = format_status(index.latest, wording.sentence, "sentence")
     lists = device_list(index.term_hits(parsed, ignore_case), wording.bullet)
     routed = attach_hits(

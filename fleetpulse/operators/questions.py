@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.json_values import member, parse_object, string_value
@@ -76,12 +76,12 @@ def classify_intent(questions: DataFrame, keywords: Sequence[str] = KEYWORDS) ->
 
 def extract_device_id(classified: DataFrame, pattern: str = DEVICE_ID_PATTERN) -> DataFrame:
     """Add ``device_id``: the first id-shaped text in a status question, in upper case."""
-    return classified.withColumn("device_id", F.upper(_first_match(pattern)))
+    return _extract(classified, "device_id", pattern).withColumn("device_id", F.upper("device_id"))
 
 
 def extract_model_term(classified: DataFrame, pattern: str = MODEL_TERM_PATTERN) -> DataFrame:
     """Add ``model_term``: the first device type, vendor or model phrase in a status question."""
-    return classified.withColumn("model_term", _first_match(pattern))
+    return _extract(classified, "model_term", pattern)
 
 
 def parse_questions(questions: DataFrame, vocabulary: Vocabulary = Vocabulary()) -> DataFrame:
@@ -94,6 +94,14 @@ def parse_questions(questions: DataFrame, vocabulary: Vocabulary = Vocabulary())
     )
 
 
-def _first_match(pattern: str) -> Column:
-    found = F.nullif(F.regexp_extract(F.lower("message"), pattern, 0), F.lit(""))
-    return F.when(F.col("intent") == DEVICE_INTENT, found)
+def naming(parsed: DataFrame, entity: str) -> DataFrame:
+    """The questions in which ``entity``, a ``device_id`` or a ``model_term``, was found."""
+    # Spark would push a plain filter below the extraction and run the pattern three times over.
+    settled = parsed.withColumn(entity, F.explode(F.array(entity)))
+    return settled.where(F.isnotnull(entity))
+
+
+def _extract(classified: DataFrame, name: str, pattern: str) -> DataFrame:
+    found = F.regexp_extract(F.lower("message"), pattern, 0)
+    searched = classified.withColumn(name, F.when(F.col("intent") == DEVICE_INTENT, found))
+    return searched.withColumn(name, F.when(F.col(name) != "", F.col(name)))

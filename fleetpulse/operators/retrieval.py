@@ -16,7 +16,7 @@ from fleetpulse.operators.activity import (
     project_activity,
 )
 from fleetpulse.operators.lookups import top_k_recent
-from fleetpulse.operators.questions import DEVICE_INTENT
+from fleetpulse.operators.questions import DEVICE_INTENT, naming
 from fleetpulse.scale.matching import match_terms
 from fleetpulse.scale.sequences import as_of_join
 from fleetpulse.scale.skew import join_dimension, measured
@@ -50,6 +50,11 @@ class ActivityIndex:
             rows = rows.join(self._registry.select(*REGISTRY_COLUMNS), "device_id")
         return materialize(project_activity(rows), "sightings")
 
+    @cached_property
+    def device_ids(self) -> DataFrame:
+        """The devices that have any activity."""
+        return self.sightings.select("device_id").distinct()
+
     @cached_property
     def latest(self) -> DataFrame:
         """The newest row of each device."""
@@ -77,22 +82,21 @@ class ActivityIndex:
 
     def matching_terms(self, parsed: DataFrame, ignore_case: bool = False) -> DataFrame:
         """Each distinct ``model_term`` that the model of some active device contains."""
-        pairs = match_terms(parsed, "model_term", self.sightings, "device_model", (), ignore_case)
-        return pairs.select("model_term").distinct()
+        return _terms_and_models(parsed, self.sightings, ignore_case).select("model_term").distinct()
 
     def term_hits(self, parsed: DataFrame, ignore_case: bool = False) -> DataFrame:
         """For each distinct ``model_term``, the ``k`` newest rows whose model contains it.
 
         The limit is on rows, not devices: one busy device may fill it.
         """
-        pairs = match_terms(parsed, "model_term", self.recent, "device_model", (), ignore_case)
+        pairs = _terms_and_models(parsed, self.recent, ignore_case)
         return top_k_recent(pairs.join(self.recent, "device_model"), self.k, per="model_term")
 
 
 def retrieve_by_id(parsed: DataFrame, index: ActivityIndex) -> DataFrame:
     """Give each question that names a device its newest row; ``found`` says if there is one."""
     latest = index.latest.withColumn("found", F.lit(True))
-    asking = parsed.where("device_id IS NOT NULL")
+    asking = naming(parsed, "device_id")
     return join_dimension(asking, latest, ["device_id"], "left").fillna({"found": False})
 
 
@@ -100,8 +104,9 @@ def retrieve_by_model(
     parsed: DataFrame, index: ActivityIndex, ignore_case: bool = False
 ) -> DataFrame:
     """One row per question and hit of its model term."""
-    hits = measured(index.term_hits(parsed, ignore_case), "hits")
-    found = join_dimension(parsed.select("question_id", "model_term"), hits, ["model_term"])
+    asking = materialize(naming(parsed, "model_term").select("question_id", "model_term"), "asking")
+    hits = measured(index.term_hits(asking, ignore_case), "hits")
+    found = join_dimension(asking, hits, ["model_term"])
     return found.select("question_id", "hit_rank", "model_term", *ACTIVITY_COLUMNS)
 
 
@@ -140,8 +145,8 @@ def route_questions(
     parsed: DataFrame, index: ActivityIndex, ignore_case: bool = False
 ) -> DataFrame:
     """Add each question's ``route``. A registered device that never reported is not found."""
-    devices = index.sightings.select("device_id").distinct()
-    return attach_hits(parsed, devices, index.matching_terms(parsed, ignore_case))
+    parsed = materialize(parsed, "parsed")
+    return attach_hits(parsed, index.device_ids, index.matching_terms(parsed, ignore_case))
 
 
 def compare_case_routes(parsed: DataFrame, index: ActivityIndex) -> DataFrame:
@@ -149,14 +154,14 @@ def compare_case_routes(parsed: DataFrame, index: ActivityIndex) -> DataFrame:
 
     Terms are lower case, so the default search misses every capitalised model.
     """
+    parsed = materialize(parsed.drop("message"), "parsed")
     shown = (
         dedup_hits(index.term_hits(parsed, ignore_case=True))
         .groupBy("model_term")
         .agg(join_in_order("hit_rank", "device_id", ",").alias("shown"))
     )
     exact = index.matching_terms(parsed).withColumn("exact_case", F.lit(True))
-    devices = index.sightings.select("device_id").distinct()
-    routed = attach_hits(parsed, devices, shown.join(exact, "model_term", "left"))
+    routed = attach_hits(parsed, index.device_ids, shown.join(exact, "model_term", "left"))
     id_hit = F.col("route") == "id_hit"
     return routed.select(
         "question_id",
@@ -171,9 +176,7 @@ def status_at_question_time(parsed: DataFrame, logs: DataFrame, registry: DataFr
 
     ``outdated`` says that the device's newest row overall has another status.
     """
-    asked = parsed.where("device_id IS NOT NULL").selectExpr(
-        "question_id", "device_id", "asked_at AS at"
-    )
+    asked = naming(parsed, "device_id").selectExpr("question_id", "device_id", "asked_at AS at")
     asked = materialize(asked, "asked")
     wanted = asked.select("device_id").distinct().join(registry, "device_id", "left_semi")
     relevant = join_dimension(logs, measured(wanted, "wanted"), ["device_id"], "left_semi")
@@ -190,3 +193,8 @@ def status_at_question_time(parsed: DataFrame, logs: DataFrame, registry: DataFr
         "known.status",
         "known IS NOT NULL AND NOT known.status <=> status_now AS outdated",
     )
+
+
+def _terms_and_models(parsed: DataFrame, rows: DataFrame, ignore_case: bool) -> DataFrame:
+    asking = naming(parsed, "model_term")
+    return match_terms(asking, "model_term", rows, "device_model", ignore_case=ignore_case)

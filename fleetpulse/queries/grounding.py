@@ -147,7 +147,7 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return questions.parse_questions(_questions(spark, data_dir))
+    return questions.parse_questions(_questions(spark, data_dir)).drop("message")
 
 
 def _index(spark: SparkSession, data_dir: str) -> ActivityIndex:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse.session import parallelism
 
-# An estimated quantile's rank is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 2000
+# The size of a KLL sketch. An estimated quantile's rank is then off by well under 0.1%.
+QUANTILE_SKETCH_SIZE = 4096
 
 
 def frequent_values(rows: DataFrame, value: Column, k: int) -> DataFrame:
@@ -31,14 +31,16 @@ def quantile_rollup(
     rows: DataFrame, key: str, seconds: Column, percents: Sequence[int], count_as: str
 ) -> DataFrame:
     """The exact count and ``pNN_seconds`` estimates for each ``key``, and overall under null."""
-    fractions = [percent / 100 for percent in percents]
-    summaries = (
-        rows.select(key, seconds.alias("seconds"))
-        .rollup(key)
-        .agg(
-            F.count("*").alias(count_as),
-            F.percentile_approx("seconds", fractions, QUANTILE_ACCURACY).alias("quantiles"),
-        )
+    sketches = rows.groupBy(key).agg(
+        F.count("*").alias(count_as),
+        F.kll_sketch_agg_double(seconds, QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
-    named = (f"quantiles[{index}] AS p{percent}_seconds" for index, percent in enumerate(percents))
-    return summaries.selectExpr(key, count_as, *named)
+    merged = sketches.rollup(key).agg(
+        F.sum(count_as).alias(count_as),
+        F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    quantiles = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent}_seconds")
+        for percent in percents
+    )
+    return merged.select(key, count_as, *quantiles)

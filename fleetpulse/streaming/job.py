@@ -35,6 +35,11 @@ class StreamJob(ABC):
             .start()
         )
 
+    def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
+        """``start`` the job, wait until it ends, and return its ``result``."""
+        self.start(*streams, every=every).awaitTermination()
+        return self.result()
+
     def table(
         self, name: str, schema: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()
     ) -> BatchTable:
