@@ -98,6 +98,8 @@ def _assign_themes(bags: DataFrame, n_themes: int) -> DataFrame:
     normalizer = Normalizer(inputCol="present", outputCol="features")
     points = normalizer.transform(vectorizer.transform(bags.where(known)))
     model = best_clustering(points, n_themes, attempts=3, distance="cosine")
+    if model is None:
+        return bags.withColumn("theme_id", F.when(known, 0).otherwise(NO_THEME))
     themed = model.transform(points).select(*bags.columns, F.col("prediction").alias("theme_id"))
     return themed.union(unsorted.where(~known))
 

@@ -35,9 +35,12 @@ def predict_probability(
 def best_clustering(
     points: DataFrame, k: int, attempts: int, distance: str = "euclidean"
 ) -> KMeansModel | None:
-    """The tightest of several k-means fits to ``features``, run side by side; None if empty."""
+    """The tightest of several k-means fits to ``features``, run side by side.
+
+    Returns None unless there are at least two different points.
+    """
     training = points.select("features").checkpoint()
-    if training.isEmpty():
+    if len(training.distinct().take(2)) < 2:
         return None
 
     @inheritable_thread_target(points.sparkSession)

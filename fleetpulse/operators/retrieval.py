@@ -40,7 +40,12 @@ class ActivityIndex:
         else:
             self._rows = rows.select("device_id", "timestamp", "status")
         self._registry = registry
-        self.k = k
+        self.spark, self.k = rows.sparkSession, k
+
+    def build(self) -> ActivityIndex:
+        """Build all tables now rather than on first use."""
+        _ = self.latest, self.recent
+        return self
 
     @cached_property
     def sightings(self) -> DataFrame:

@@ -18,6 +18,9 @@ HOT_KEY_MIN_ROWS = "spark.fleetpulse.hotKey.minRows"
 DEFAULT_HOT_KEY_MIN_ROWS = 10_000
 MAX_HOT_KEYS = 1000
 
+# Salts are hashed to tasks, so with only one per task some tasks would get three and others none.
+_SALTS_PER_TASK = 8
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -93,7 +96,7 @@ def join_dimension(
 
     # A retried task must salt its rows as before, which rules out random numbers. The partition
     # number spreads even exact copies of one row.
-    salts = parallelism(facts.sparkSession)
+    salts = _SALTS_PER_TASK * parallelism(facts.sparkSession)
     stable = [name for name, kind in facts.dtypes if kind in ("int", "bigint", "timestamp")]
     salt = F.pmod(F.hash(F.spark_partition_id(), *stable), F.lit(salts))
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

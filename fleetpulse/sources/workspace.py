@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,8 @@ from fleetpulse.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and ``path`` as that file system takes it."""
@@ -31,14 +36,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, uniquely named folder on shared storage that lasts until the application ends."""
+    """Make a new, uniquely named folder on shared storage.
+
+    It is removed at the end of the surrounding ``scratch_scope``, or else of the application.
+    """
     path = f"{shared_folder(spark)}/fleetpulse-{label}-{uuid4().hex}"
     file_system, location = hadoop_path(spark, path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if scope := _scope.get():
+        scope.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside this block when it ends, as an endless job must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 

@@ -14,6 +14,7 @@ from fleetpulse.functions.status import (
 )
 from fleetpulse.functions.times import HOUR, period_start, utc_date
 from fleetpulse.operators.activity import enrich_logs
+from fleetpulse.sources.workspace import materialize
 from fleetpulse.streaming.job import StreamJob
 
 _REPORT = ("log_id", "device_id", "timestamp", "status")
@@ -53,6 +54,7 @@ class LatestStatus(StreamJob):
     """Keep each device's newest row and status counts. The state is one row per device."""
 
     output_mode = "update"
+    stateful = True
 
     def __init__(self, registry: DataFrame, folder: str):
         super().__init__(registry.sparkSession, folder)
@@ -89,7 +91,8 @@ class HourlyStatus(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         keys = self.hours.keys
-        added = enrich_logs(rows, self.registry).groupBy(*keys).agg(*status_counts()).checkpoint()
+        counted = enrich_logs(rows, self.registry).groupBy(*keys).agg(*status_counts())
+        added = materialize(counted, "hours")
         both = self.hours.matching(added).unionByName(added)
         self.hours.upsert(both.groupBy(*keys).agg(*summed_status_counts()), batch)
 

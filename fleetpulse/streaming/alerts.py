@@ -122,7 +122,7 @@ class SilenceAlerts(StreamJob):
             .withColumn("resumed_at", resumed)
             .withColumn("silent", F.expr(silent))
             .where("resumed_at IS NOT NULL OR NOT alerted <=> silent")
-            .checkpoint()
+            .transform(materialize, "changes")
         )
         # Alerts go first: until the state moves on, redoing the batch gives the same ones.
         self.alerts.upsert(changes.where("silent"), batch)

@@ -21,8 +21,10 @@ class Answers(StreamJob):
     def __init__(
         self, index: ActivityIndex, model: Model, folder: str, settings: Settings = Settings()
     ):
-        super().__init__(index.latest.sparkSession, folder)
-        self.index, self.model, self.settings = index, model, settings
+        super().__init__(index.spark, folder)
+        # Built here, so that its tables outlast the scratch space of the first batch.
+        self.index = index.build()
+        self.model, self.settings = model, settings
         self.answers = self.table(
             "answers",
             "question_id BIGINT, asked_at TIMESTAMP, route STRING, answer STRING, failed BOOLEAN",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.sources.batch_table import BatchTable
+from fleetpulse.sources.workspace import materialize, scratch_scope
 
 
 class StreamJob(ABC):
@@ -19,6 +20,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    stateful = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -28,7 +30,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.foreachBatch(self.process)
+            .writeStream.foreachBatch(self._take_batch)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
@@ -57,3 +59,8 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The output so far."""
+
+    def _take_batch(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            # Spark's state moves on only when the batch is computed, even one the tables will skip.
+            self.process(materialize(rows, "batch") if self.stateful else rows, batch)

@@ -42,6 +42,8 @@ def stream_strip_reasoning(
 class Relay(StreamJob):
     """Append what users may see of the model's raw lines to ``records``."""
 
+    stateful = True
+
     def __init__(
         self,
         spark: SparkSession,

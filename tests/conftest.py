@@ -4,9 +4,13 @@ import os
 
 import pytest
 
+from fleetpulse import schemas
+from fleetpulse.operators.retrieval import ActivityIndex
 from fleetpulse.session import build_session
+from fleetpulse.sources.jdbc import embedded_database
+from tests import small_fleet
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_HUGE, settings, write_tables
+from tests.support import AS_IF_HUGE, frame, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +20,8 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",
+            # Hundreds of short queries gain nothing from the JVM's slow, optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # Days and hours are UTC whatever the session says; a zone with summer time proves it.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -52,3 +58,30 @@ def large_sample_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def database(spark):
+    return embedded_database(spark, "tests")
+
+
+@pytest.fixture(scope="session")
+def registry(spark):
+    return frame(spark, schemas.REGISTRY, small_fleet.REGISTRY)
+
+
+@pytest.fixture(scope="session")
+def logs(spark):
+    return frame(spark, schemas.LOGS, small_fleet.LOGS)
+
+
+@pytest.fixture(scope="session")
+def index(logs, registry):
+    return ActivityIndex(logs, registry)
+
+
+@pytest.fixture
+def csv_path(tmp_path) -> str:
+    path = tmp_path / "logs.csv"
+    path.write_text(small_fleet.CSV)
+    return str(path)
