@@ -11,6 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.sources.workspace import materialize
+
 
 def predict_probability(
     examples: DataFrame, cases: DataFrame, name: str, regularization: float
@@ -20,7 +22,7 @@ def predict_probability(
     A logistic regression is fitted to ``examples``. Unless they hold both labels, every case gets
     their smoothed share of ones.
     """
-    training = examples.select("features", "label").checkpoint()
+    training = materialize(examples.select("features", "label"), "examples")
     n, ones = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if ones in (0, n):
         return cases.withColumn(name, F.lit((ones + 1) / (n + 2)))
@@ -39,7 +41,7 @@ def best_clustering(
 
     Returns None unless there are at least two different points.
     """
-    training = points.select("features").checkpoint()
+    training = materialize(points.select("features"), "points")
     if len(training.distinct().take(2)) < 2:
         return None
 

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.status import newest_first
 from fleetpulse.functions.text import contains_term
 from fleetpulse.scale.matching import match_terms
-from fleetpulse.scale.ranking import PARTIAL_TOP_K, rank_within, top_k
+from fleetpulse.scale.ranking import PARTIAL_TOP_K, top_k
 from fleetpulse.scale.skew import join_dimension, measured
 from fleetpulse.schemas import ACTIVITY_COLUMNS
 from fleetpulse.sources.workspace import materialize
 
 FILTER_COLUMNS = ("device_id", "device_model", "location", "status")
 
-# Share of the rows from which ``lookup_batch`` learns what cannot be within a limit.
-_SCOUTED_SHARE = 0.02
+# A row's time as a number that can be negated, with null as the lowest.
+_MICROS = f"coalesce(unix_micros(timestamp), {1 - 2**63})"
 
 
 def filter_equals(rows: DataFrame, column: str, value: object) -> DataFrame:
@@ -86,29 +86,39 @@ def lookup_batch(activity: DataFrame, requests: DataFrame) -> DataFrame:
 
     Each request row holds the arguments of ``lookup``; a filter on anything but
     ``FILTER_COLUMNS`` selects nothing. Requests that differ only in their limit share one search.
+
+    Rows that agree in all ``FILTER_COLUMNS`` form a series. Filters are resolved on the far
+    smaller table of series, and only rows that could be within a limit are ever sorted.
     """
     requests = _normalize(requests)
-    searches = requests.groupBy("search", "field", "value", "wildcards", "sort", "descending").agg(
-        F.max("row_limit").alias("depth")
+    deepest = requests.agg(F.max("row_limit")).first()[0] or 0
+    series = activity.groupBy(*FILTER_COLUMNS).agg(
+        F.expr(f"min({_MICROS}) AS oldest"), F.expr(f"max({_MICROS}) AS newest")
+    )
+    selected = _select_series(materialize(series, "series"), requests)
+    key = F.struct(*FILTER_COLUMNS).alias("series")
+    wanted = _drop_outranked(selected).select(
+        key, "search", "lookup_id", "depth", "rising", "falling", "time_sign", "worst_time_key"
     )
-    accepted = materialize(_accepted_values(activity, searches), "accepted-values")
+    wanted = materialize(wanted, "wanted-series")
 
-    def matches(rows: DataFrame, condition: str) -> DataFrame:
-        return join_dimension(_by_field(rows), accepted.where(condition), ["field", "value"])
+    def rows_for(condition: str) -> DataFrame:
+        return join_dimension(activity.select("*", key), wanted.where(condition), ["series"])
 
-    unlimited = matches(activity, "depth IS NULL").select("search", *ACTIVITY_COLUMNS)
-    contenders = _drop_beaten(
-        _with_sort_key(matches(activity, "depth IS NOT NULL")),
-        _with_sort_key(matches(activity.sample(_SCOUTED_SHARE, 0), f"depth <= {PARTIAL_TOP_K}")),
+    contenders = (
+        rows_for("depth IS NOT NULL")
+        .withColumn("time_key", F.expr(f"time_sign * {_MICROS}"))
+        .where("(time_key > worst_time_key) IS NOT TRUE")
     )
-    ranked = rank_within(contenders, "search", _sort_order(), "position")
-    found = ranked.where("position <= depth").unionByName(unlimited, allowMissingColumns=True)
-    # Adaptive execution splits this join; counting its keys first would run every search twice.
-    return (
-        found.join(requests.select("search", "lookup_id", "row_limit"), "search")
-        .where("row_limit IS NULL OR position <= row_limit")
-        .select("lookup_id", *ACTIVITY_COLUMNS)
+    ranked = top_k(contenders, "search", _search_order(), deepest, "position")
+    limited = (
+        ranked.where("position <= depth")
+        .drop("lookup_id")
+        .join(requests, "search")
+        .where("position <= row_limit")
     )
+    columns = ["lookup_id", *ACTIVITY_COLUMNS]
+    return limited.select(*columns).union(rows_for("depth IS NULL").select(*columns))
 
 
 def _order_on(rows: DataFrame, column: str | None, descending: bool) -> list[Column]:
@@ -118,7 +128,11 @@ def _order_on(rows: DataFrame, column: str | None, descending: bool) -> list[Col
 
 
 def _normalize(requests: DataFrame) -> DataFrame:
-    """Fill in the defaults. "No filter" becomes a filter on the empty field that every row has."""
+    """Fill in the defaults, and name the ``search`` that answers each request.
+
+    "No filter" becomes a filter on an empty field that every row has. A request without a limit
+    is a search of its own, since it has no ranking to share.
+    """
     filtered = "condition_col <> '' AND condition_val <> ''"
     arguments = requests.selectExpr(
         "lookup_id",
@@ -129,61 +143,56 @@ def _normalize(requests: DataFrame) -> DataFrame:
         "order_desc IS NOT FALSE AS descending",
         "if(row_limit >= 1, row_limit, NULL) AS row_limit",
     )
-    search = "to_json(struct(field, value, wildcards, sort, descending, row_limit IS NULL))"
+    own = "if(row_limit IS NULL, lookup_id, NULL)"
+    search = f"to_json(struct(field, value, wildcards, sort, descending, {own}))"
     return arguments.withColumn("search", F.expr(f"unhex(sha2({search}, 256))"))
 
 
-def _by_field(activity: DataFrame) -> DataFrame:
-    """Each row once for every (``field``, ``value``) by which a filter could select it."""
-    cells = ", ".join(f"'{name}', {name}" for name in FILTER_COLUMNS)
-    return activity.selectExpr(
-        "*", f"stack({len(FILTER_COLUMNS) + 1}, '', '', {cells}) AS (field, value)"
-    )
+def _select_series(series: DataFrame, requests: DataFrame) -> DataFrame:
+    """Pair each search with the series that its filter accepts.
 
+    ``depth`` is the search's greatest limit. ``rising``, ``falling`` and ``time_key`` give the
+    place of the series' best row in the search's own order, in terms that sort alike for all.
+    """
+    searches = requests.groupBy("search", "field", "value", "wildcards", "sort", "descending").agg(
+        F.min("lookup_id").alias("lookup_id"), F.max("row_limit").alias("depth")
+    )
+    fields = ", ".join(f"'{name}', {name}" for name in FILTER_COLUMNS)
+    by_field = series.selectExpr("*", f"explode(map('', '', {fields})) AS (field, value)")
 
-def _accepted_values(activity: DataFrame, searches: DataFrame) -> DataFrame:
-    """Turn patterns into the values that they match, so that every filter is an equality."""
+    # A pattern is replaced by the values that it matches, so that every filter is an equality.
     patterns = searches.where("wildcards").withColumnRenamed("value", "pattern")
-    values = _by_field(activity.select(*FILTER_COLUMNS).distinct())
-    matched = match_terms(patterns, "pattern", values, "value", within=["field"])
+    matched = match_terms(patterns, "pattern", by_field, "value", within=["field"])
     resolved = matched.join(patterns, ["field", "pattern"]).drop("pattern")
-    return searches.where("NOT wildcards").unionByName(resolved)
+    equalities = measured(searches.where("NOT wildcards").unionByName(resolved), "equalities")
 
-
-def _with_sort_key(matches: DataFrame) -> DataFrame:
-    """Express each search's own order in three columns that sort the same way for all."""
     text = "CASE sort " + " ".join(f"WHEN '{name}' THEN {name}" for name in FILTER_COLUMNS) + " END"
-    micros = f"coalesce(unix_micros(timestamp), {1 - 2**63})"
-    return matches.selectExpr(
+    return join_dimension(by_field, equalities, ["field", "value"]).selectExpr(
         "search",
+        "lookup_id",
         "depth",
-        *ACTIVITY_COLUMNS,
+        *FILTER_COLUMNS,
         f"if(descending, NULL, {text}) AS rising",
         f"if(descending, {text}, NULL) AS falling",
-        f"if(sort = 'timestamp' AND NOT descending, 1, -1) * {micros} AS time_key",
+        "if(sort = 'timestamp' AND NOT descending, 1, -1) AS time_sign",
+        "least(time_sign * oldest, time_sign * newest) AS time_key",
     )
 
 
-def _sort_order() -> list[Column | str]:
+def _search_order() -> list[Column | str]:
     return ["rising", F.desc("falling"), "time_key", "device_id", F.asc_nulls_last("status")]
 
 
-def _drop_beaten(matches: DataFrame, scouts: DataFrame) -> DataFrame:
-    """Drop the matches that provably fall beyond their search's limit, so that few are sorted.
+def _drop_outranked(selected: DataFrame) -> DataFrame:
+    """Narrow each search with a small limit n to the n series with the best rows.
 
-    ``scouts`` is any subset of ``matches``. A row that sorts after a search's n-th scout has at
-    least n rows before it. Searches with fewer scouts than their limit keep all their rows.
+    Those are n rows already, so no row after the last of them is needed. For series that tie with
+    it on the sort column, ``worst_time_key`` says from when on that is.
     """
-    bounds = (
-        top_k(scouts, "search", _sort_order(), PARTIAL_TOP_K, "position")
-        .where("position = depth")
-        .select("search", F.struct("rising", "falling", "time_key").alias("bound"))
-    )
-    beaten = (
-        "bound IS NOT NULL AND CASE "
-        "WHEN NOT rising <=> bound.rising THEN bound.rising IS NULL OR rising > bound.rising "
-        "WHEN NOT falling <=> bound.falling THEN falling IS NULL OR falling < bound.falling "
-        "ELSE time_key > bound.time_key END"
+    shallow = f"depth <= {PARTIAL_TOP_K}"
+    ranked = top_k(selected.where(shallow), "search", _search_order(), PARTIAL_TOP_K, "position")
+    tied = Window.partitionBy("search", "rising", "falling")
+    leaders = ranked.where("position <= depth").withColumn(
+        "worst_time_key", F.max(F.expr("if(position = depth, time_key, NULL)")).over(tied)
     )
-    bounded = join_dimension(matches, measured(bounds, "bounds"), ["search"], "left")
-    return bounded.where(f"({beaten}) IS NOT TRUE").drop("bound")
+    return leaders.unionByName(selected.where(f"({shallow}) IS NOT TRUE"), allowMissingColumns=True)

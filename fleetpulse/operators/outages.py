@@ -23,6 +23,7 @@ from fleetpulse.scale.components import connected_components
 from fleetpulse.scale.sequences import overlap_levels, running
 from fleetpulse.scale.sketches import quantile_rollup
 from fleetpulse.scale.skew import join_dimension, measured
+from fleetpulse.sources.workspace import materialize
 
 
 def outages(periods: DataFrame) -> DataFrame:
@@ -122,8 +123,8 @@ def co_outage_groups(periods: DataFrame) -> DataFrame:
     Devices are linked to their minutes rather than to each other, so a blackout of n devices makes
     n edges. Device nodes sort before minute nodes, which makes every root the smallest device.
     """
-    minute = period_number("started_at", MINUTE)
-    starts = outages(periods).select("device_id", "location", minute.alias("minute")).checkpoint()
+    minute = period_number("started_at", MINUTE).alias("minute")
+    starts = materialize(outages(periods).select("device_id", "location", minute), "outage-starts")
     device_node = F.expr("concat('device ', device_id)")
     edges = starts.select(
         "location",

@@ -18,6 +18,7 @@ from fleetpulse.functions.times import (
 from fleetpulse.operators.activity import enrich_logs
 from fleetpulse.scale.ranking import rank_within
 from fleetpulse.scale.sequences import collapse_runs
+from fleetpulse.sources.workspace import materialize
 
 MAX_CLOCK_ERROR = 30 * DAY
 
@@ -105,7 +106,8 @@ def daily_status_snapshot(logs: DataFrame, registry: DataFrame) -> DataFrame:
     ``carried`` marks days that inherit an earlier day's report. Reports are first reduced to one
     per device and day, so the calendar bounds every window and the broadcast list of days.
     """
-    feed_days = logs.select(period_number("received_at", DAY).alias("day")).distinct().checkpoint()
+    arrival_days = logs.select(period_number("received_at", DAY).alias("day"))
+    feed_days = materialize(arrival_days.distinct(), "feed-days")
     last_of = (F.max(F.when(F.col("status") == s, F.col("timestamp"))).alias(s) for s in STATUSES)
     winner = " ".join(f"WHEN {status} THEN '{status}'" for status in sorted(STATUSES))
     closing_reports = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.text import contains_term, substrings
 from fleetpulse.scale.ranking import top_k
 from fleetpulse.scale.skew import join_dimension, measured
+from fleetpulse.sources.workspace import materialize
 
 ANCHOR_LENGTHS = (8, 5, 3, 1)
 
@@ -56,7 +57,10 @@ def nearest_spellings(words: DataFrame, candidates: DataFrame, k: int) -> DataFr
         F.array(_whole(word), _open(word, F.lit(""))),
         *(_at_each(word, edit) for edit in (_replaced, _inserted, _deleted)),
     )
-    by_form = candidates.select("candidate", "spelling", F.explode(known).alias("form"))
+    words = materialize(words, "words")
+    longest = words.agg(F.max(F.length(word))).scalar()
+    within_reach = candidates.where(F.length(spelling) <= longest + 1)
+    by_form = within_reach.select("candidate", "spelling", F.explode(known).alias("form"))
     leading = top_k(by_form, "form", ["candidate"], k, "rank").drop("rank")
     pairs = (
         words.select("word", F.explode(sought).alias("form"))
