@@ -12,7 +12,7 @@ from fleetpulse.functions.status import is_known_status
 from fleetpulse.functions.times import HOUR, micros_between, seconds_between, utc_date
 from fleetpulse.operators.activity import enrich_logs, flag_registered
 from fleetpulse.operators.periods import has_plausible_clock
-from fleetpulse.scale.sketches import frequent_values, quantile_rollup
+from fleetpulse.scale.sketches import commonest, quantile_rollup, summarize
 
 SILENCE_HOURS = 72
 
@@ -128,9 +128,12 @@ def noisy_devices(logs: DataFrame, registry: DataFrame, share: float = 0.002) ->
     None of them is missed, and none with less than half that share is listed. ``estimated_rows``
     is off by less than a quarter of ``share`` of all rows.
     """
-    senders = frequent_values(logs.dropna(subset="device_id"), F.col("device_id"), ceil(2 / share))
-    noisy = senders.where(F.col("count") >= F.col("total") * (0.75 * share)).selectExpr(
-        "item AS device_id", "count AS estimated_rows"
+    senders = logs.select("device_id").dropna()
+    noisy = (
+        summarize(senders, commonest("device_id", ceil(2 / share)))
+        .selectExpr("total", "inline(commonest) AS (device_id, estimated_rows)")
+        .where(F.col("estimated_rows") >= F.col("total") * (0.75 * share))
+        .drop("total")
     )
     known = registry.select("device_id", F.lit(True).alias("registered"))
     return noisy.join(known, "device_id", "left").fillna({"registered": False})

@@ -2,28 +2,29 @@
 
 A reply is a run of JSON lines, each with a piece of text or an error. Its text opens with the
 model's reasoning, which ends at a marker that may be cut across lines.
-
-Replies are worked on in blocks of ``BLOCK_LINES`` consecutive lines. Blocks learn about earlier
-ones through a summary of a few bytes, so even a runaway reply is spread over many tasks.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.json_values import is_true, member, parse_object, string_value
 from fleetpulse.functions.text import join_in_order
-from fleetpulse.functions.times import floor_divide
+from fleetpulse.operators.reply_blocks import (
+    ERROR,
+    FATAL,
+    SKIP,
+    TEXT,
+    all_records,
+    reply_blocks,
+    visible_records,
+)
 
 MARKER = "</think>"
 ANSWER_ERROR_PREFIX = "ERROR: "
-BLOCK_LINES = 4096
-
-# Kinds of record. A fatal one is an error that also ends the reply; a skipped one is noise.
-TEXT, ERROR, FATAL, SKIP = "text", "error", "fatal", "skip"
 
 
 @dataclass(frozen=True)
@@ -69,9 +70,7 @@ def classify_lines(lines: DataFrame, wording: ErrorWording = ErrorWording()) ->
 
 def parse_chunks(lines: DataFrame, wording: ErrorWording = ErrorWording()) -> DataFrame:
     """The text and error records of each reply, once each, up to its first fatal error."""
-    return _records_of(_reply_blocks(classify_lines(lines, wording), MARKER, [FATAL])).select(
-        "request_id", "seq", "kind", "payload"
-    )
+    return all_records(reply_blocks(classify_lines(lines, wording), MARKER))
 
 
 def strip_reasoning(
@@ -82,17 +81,7 @@ def strip_reasoning(
     What passes keeps its ``seq`` and is not trimmed. A reply without a marker is all reasoning,
     unless ``require_marker`` is off. Takes the records of ``classify_lines`` or ``parse_chunks``.
     """
-    blocks = _reply_blocks(records, marker, [FATAL], require_marker)
-    length = F.when(F.col("kind") == TEXT, F.length("payload")).otherwise(0)
-    so_far = F.sum(length).over(Window.partitionBy(*_block_keys(blocks)).orderBy("seq"))
-    visible = F.right("payload", (F.col("so_far") - F.col("n_hidden")).cast("int"))
-    return (
-        _records_of(blocks)
-        .withColumn("so_far", so_far)
-        .withColumn("payload", F.when(F.col("kind") == TEXT, visible).otherwise(F.col("payload")))
-        .where((F.col("kind") == ERROR) | (F.col("payload") != ""))
-        .select("request_id", "seq", "kind", "payload")
-    )
+    return visible_records(reply_blocks(records, marker, require_marker))
 
 
 def encode_records(records: DataFrame) -> DataFrame:
@@ -108,10 +97,9 @@ def summarize_replies(
     It has the ``shown`` text, ``shown_chars``, ``hidden_chars`` and ``had_marker``. Only shown
     text is ever brought together, and not even that if the column goes unused.
     """
-    blocks = _reply_blocks(records, marker, [FATAL, ERROR], require_marker)
-    order = F.col("block") if "block" in blocks.columns else F.lit(0)
+    blocks = reply_blocks(records, marker, require_marker, stop_kinds=(FATAL, ERROR))
     return blocks.groupBy("request_id").agg(
-        join_in_order(order, F.expr("substr(text, n_hidden + 1)")).alias("shown"),
+        join_in_order("block", F.expr("substr(text, n_hidden + 1)")).alias("shown"),
         F.expr("sum(length(text) - n_hidden)").alias("shown_chars"),
         F.sum("n_hidden").alias("hidden_chars"),
         F.max("had_marker").alias("had_marker"),
@@ -156,93 +144,3 @@ def complete_replies(lines: DataFrame) -> DataFrame:
     sound = "min(first) = 0 AND max(last) = sum(n_lines) - 1 AND max(done) AND NOT max(failed)"
     verdicts = masks.groupBy("request_id").agg(F.expr(sound).alias("sound"))
     return verdicts.where("sound").select("request_id")
-
-
-def _reply_blocks(
-    records: DataFrame, marker: str, stop_kinds: list[str], require_marker: bool = True
-) -> DataFrame:
-    """The blocks of each reply, up to its first record of one of ``stop_kinds``.
-
-    A block has its ordered ``records``, their joined ``text``, and ``stopped_by``, the payload of
-    the stopping record if it is here. The first ``n_hidden`` characters of the text are reasoning,
-    and ``had_marker`` speaks for the whole reply. There is a ``block`` number only if some reply
-    needs more than one.
-    """
-    if not marker:
-        raise ValueError("The marker must not be empty")
-    block = floor_divide(F.col("seq").cast("long"), BLOCK_LINES)
-    has_long_replies = not records.where(f"seq < 0 OR seq >= {BLOCK_LINES}").isEmpty()
-    keys = ["request_id", block.alias("block")] if has_long_replies else ["request_id"]
-
-    stop = F.least(*(F.expr(f"nullif(array_position(records.kind, '{k}'), 0)") for k in stop_kinds), F.lit(None))
-    record = F.when(F.col("kind") != SKIP, F.struct("seq", "kind", "payload"))
-    blocks = (
-        records.groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(record)).alias("records"))
-        .withColumn("stop", stop.cast("int"))
-        .withColumns(
-            {
-                "stopped_by": F.expr("if(stop IS NULL, NULL, records[stop - 1].payload)"),
-                "records": F.expr("if(stop IS NULL, records, slice(records, 1, stop))"),
-            }
-        )
-        .withColumn("text", F.expr(f"array_join(filter(records, r -> r.kind = '{TEXT}').payload, '')"))
-    )
-    if has_long_replies:
-        blocks = blocks.join(_block_history(blocks, marker), ["request_id", "block"])
-    else:
-        blocks = blocks.withColumns(
-            {"tail": F.lit(""), "opened": F.lit(False), "had_marker": F.col("text").contains(marker)}
-        )
-
-    found_at = F.instr(F.concat("tail", "text"), marker)
-    all_visible = F.col("opened") if require_marker else F.col("opened") | ~F.col("had_marker")
-    n_hidden = (
-        F.when(all_visible, 0)
-        .when(found_at > 0, found_at + (len(marker) - 1) - F.length("tail"))
-        .otherwise(F.length("text"))
-    )
-    return blocks.withColumn("n_hidden", n_hidden)
-
-
-def _block_history(blocks: DataFrame, marker: str) -> DataFrame:
-    """What each block must know of earlier ones; no row if one of them stopped the reply.
-
-    ``opened`` says that the marker has passed, and ``tail`` is as much of the earlier text as
-    could be the beginning of one.
-    """
-    overlap = len(marker) - 1
-    digests = blocks.selectExpr(
-        "request_id",
-        "block",
-        "stopped_by IS NOT NULL AS stops",
-        f"left(text, {overlap}) AS head",
-        f"nullif(right(text, {overlap}), '') AS ending",
-        "text",
-    ).withColumn("holds_marker", F.col("text").contains(marker))
-    in_order = "OVER (PARTITION BY request_id ORDER BY block)"
-    endings = (f"lag(ending, {back}) IGNORE NULLS {in_order}" for back in range(overlap, 0, -1))
-    tail = F.right(F.concat_ws("", *map(F.expr, endings)), F.lit(overlap))
-    reply = Window.partitionBy("request_id")
-    earlier = reply.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    opens = F.col("holds_marker") | F.concat("tail", "head").contains(marker)
-    return (
-        digests.withColumns({"tail": tail, "stopped": F.max("stops").over(earlier)})
-        .where("stopped IS NOT TRUE")
-        .select(
-            "request_id",
-            "block",
-            "tail",
-            F.coalesce(F.max(opens).over(earlier), F.lit(False)).alias("opened"),
-            F.max(opens).over(reply).alias("had_marker"),
-        )
-    )
-
-
-def _block_keys(blocks: DataFrame) -> list[str]:
-    return [name for name in ("request_id", "block") if name in blocks.columns]
-
-
-def _records_of(blocks: DataFrame) -> DataFrame:
-    unpacked = blocks.select(*_block_keys(blocks), "n_hidden", F.inline("records"))
-    return unpacked.replace(FATAL, ERROR, "kind")

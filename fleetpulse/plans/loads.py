@@ -17,15 +17,22 @@ DATED_ACTIVITY = f"{schemas.ACTIVITY}, received_at TIMESTAMP, activity_date DATE
 
 
 def load_new_activity(
-    log_stream: DataFrame, registry: DataFrame, out_path: str, checkpoint_path: str
+    log_stream: DataFrame,
+    registry: DataFrame,
+    out_path: str,
+    checkpoint_path: str,
+    typical_logs: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start one run that adds the logs not loaded before to a table with a folder per date.
 
     A row goes under the UTC date of its own time, however late it came. The checkpoint records
     which files were read and the file sink which were written, so each row is stored once even
     if a run is stopped. The run ends when it has caught up.
+
+    If the registry is too large to broadcast, the devices that are busiest in ``typical_logs``
+    are salted in the join.
     """
-    dated = enrich_logs(log_stream, registry).select(
+    dated = enrich_logs(log_stream, registry, key_source=typical_logs).select(
         *schemas.ACTIVITY_COLUMNS, "received_at", utc_date("timestamp").alias("activity_date")
     )
     return (

@@ -64,7 +64,7 @@ def incremental_activity_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table, progress = f"{folder}/activity", f"{folder}/checkpoint"
     replay(
         [Feed(logs.drop("log_id"), "received_at")],
-        lambda stream: loads.load_new_activity(stream, registry, table, progress),
+        lambda stream: loads.load_new_activity(stream, registry, table, progress, logs),
     )
     return loads.tally_dated_activity(spark, table)
 

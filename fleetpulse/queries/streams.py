@@ -14,7 +14,7 @@ from fleetpulse.streaming.activity import ActivityEtl, HourlyStatus, LatestStatu
 from fleetpulse.streaming.alerts import OutageAlerts, SilenceAlerts
 from fleetpulse.streaming.assistant import Answers, ResponseTimeouts
 from fleetpulse.streaming.job import StreamJob
-from fleetpulse.streaming.reasoning import Relay
+from fleetpulse.streaming.relay import Relay
 
 _ARRIVAL = {"device_logs": "received_at", "questions": "asked_at", "model_lines": "emitted_at"}
 

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.scale.skew import split_hot_keys
+from fleetpulse.scale.skew import HotKeys, split_hot_keys
 from fleetpulse.sources.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -44,14 +44,14 @@ def rank_within(rows: DataFrame, key: str, order: Order, name: str) -> DataFrame
         position = F.row_number().over(Window.partitionBy(key).orderBy(*order))
         return part.withColumn(name, position.cast("long"))
 
-    def by_global_sort(part: DataFrame) -> DataFrame:
+    def by_global_sort(part: DataFrame, _: HotKeys) -> DataFrame:
         numbered = number_rows(part, [key, *order], name)
         # One row per hot key, so at most MAX_HOT_KEYS.
         firsts = F.broadcast(numbered.groupBy(key).agg(F.min(name).alias("_first")))
         position = F.col(name) - F.col("_first") + 1
         return numbered.join(firsts, key).withColumn(name, position).drop("_first")
 
-    return split_hot_keys(materialize(rows, "unranked"), [key], by_window, by_global_sort)
+    return split_hot_keys(materialize(rows, "unranked"), key, by_window, by_global_sort)
 
 
 def top_k(rows: DataFrame, key: str, order: Order, k: int, name: str) -> DataFrame:

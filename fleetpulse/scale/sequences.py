@@ -1,8 +1,8 @@
 """Work that follows each key through time, without putting a hot key's history in one task.
 
-Ordinary keys get a plain window. Hot keys are cut into slices of one minute that are worked on
-separately, and a summary of each slice carries the result across its edges. A slice has at most
-60 million distinct instants and a year has 525,600 slices, however large the table is.
+Ordinary keys get a plain window. Hot keys are cut at quantiles of time into slices that are worked
+on separately, and a summary row or two per slice carries the result across their edges. The number
+of slices follows the size of the cluster, not of the data.
 """
 
 from __future__ import annotations
@@ -12,8 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import MINUTE, floor_divide, period_number
-from fleetpulse.scale.skew import join_dimension, split_hot_keys
+from fleetpulse.scale.skew import HotKeys, join_dimension, split_hot_keys
 from fleetpulse.sources.workspace import materialize
 
 Aggregate = Callable[[str], Column]
@@ -36,9 +35,10 @@ def running(
     valued = materialize(rows, "sequence").withColumns({"_position": position, name: value})
     return split_hot_keys(
         valued,
-        [key],
+        key,
         lambda part: _accumulate(part, [key], aggregate, name),
-        lambda part: _accumulate_in_slices(part, key, aggregate, name),
+        lambda part, hot: _accumulate_in_slices(part, hot, key, aggregate, name),
+        F.col("_position"),
     ).drop("_position")
 
 
@@ -72,16 +72,16 @@ def as_of_join(
         filled = _accumulate(part.withColumn("_position", position), [key], aggregate, value)
         return filled.where("_probe").select(*probes.columns, value)
 
-    def split(part: DataFrame) -> DataFrame:
+    def split(part: DataFrame, hot: HotKeys) -> DataFrame:
         merged = aggregate(value).alias(value), F.max("_probe").alias("_probe")
         instants = materialize(part.groupBy(key, time).agg(*merged), "instants")
         filled = _accumulate_in_slices(
-            instants.withColumn("_position", position), key, aggregate, value
+            instants.withColumn("_position", position), hot, key, aggregate, value
         )
         answers = filled.where("_probe").select(key, time, value)
         return join_dimension(part.where("_probe").select(*probes.columns), answers, [key, time])
 
-    return split_hot_keys(events, [key], whole, split)
+    return split_hot_keys(events, key, whole, split, position)
 
 
 def collapse_runs(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
@@ -103,16 +103,16 @@ def collapse_runs(rows: DataFrame, key: str, time: str, value: str) -> DataFrame
         instants = part.withColumn("_repeat", previous.eqNullSafe(F.col(time))).where("NOT _repeat")
         return _merge_runs(as_runs(instants), [key], value).select(*columns)
 
-    def split(part: DataFrame) -> DataFrame:
+    def split(part: DataFrame, hot: HotKeys) -> DataFrame:
         instants = part.groupBy(key, time).agg(F.min(value).alias(value))
-        sliced = as_runs(instants).withColumn("_slice", period_number("started_at", MINUTE))
+        sliced = as_runs(instants).withColumn("_slice", hot.slice_of(F.unix_micros("started_at")))
         # Only the first and last run of a slice can continue elsewhere, so only they meet again.
         regrouped = _merge_runs(sliced, [key, "_slice"], value).withColumn(
             "_slice", F.when(~F.col("_at_edge"), F.col("_slice"))
         )
         return _merge_runs(regrouped, [key, "_slice"], value).select(*columns)
 
-    return split_hot_keys(rows, [key], whole, split)
+    return split_hot_keys(rows, key, whole, split, F.unix_micros(time))
 
 
 def _accumulate(rows: DataFrame, keys: Sequence[str], aggregate: Aggregate, name: str) -> DataFrame:
@@ -120,9 +120,11 @@ def _accumulate(rows: DataFrame, keys: Sequence[str], aggregate: Aggregate, name
     return rows.withColumn(name, aggregate(name).over(so_far))
 
 
-def _accumulate_in_slices(rows: DataFrame, key: str, aggregate: Aggregate, name: str) -> DataFrame:
+def _accumulate_in_slices(
+    rows: DataFrame, hot: HotKeys, key: str, aggregate: Aggregate, name: str
+) -> DataFrame:
     """Start each slice with an extra row that holds the aggregate of all earlier slices."""
-    sliced = rows.withColumn("_slice", floor_divide(F.col("_position"), MINUTE))
+    sliced = rows.withColumn("_slice", hot.slice_of(F.col("_position")))
     earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(key, "_slice")

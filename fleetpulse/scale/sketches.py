@@ -13,18 +13,27 @@ from fleetpulse.session import parallelism
 QUANTILE_SKETCH_SIZE = 4096
 
 
-def frequent_values(rows: DataFrame, value: Column, k: int) -> DataFrame:
-    """Up to ``k`` commonest values as (``item``, ``count``, ``total``), from one pass.
+def summarize(rows: DataFrame, *sketches: Column) -> DataFrame:
+    """One row with the exact ``total`` of ``rows`` and the given aggregates, from one pass."""
+    # One sketch per task slot rather than per input split keeps the final merge short.
+    gathered = rows.coalesce(parallelism(rows.sparkSession))
+    return gathered.agg(F.count("*").alias("total"), *sketches)
 
-    ``total`` is the exact number of rows, and ``count`` errs by less than ``total / (2 * k)``.
+
+def commonest(column: str, k: int) -> Column:
+    """Aggregate: up to ``k`` structs of an ``item`` and its ``count``, the greatest first.
+
+    A count errs by less than the number of rows divided by ``2 * k``.
     """
-    return (
-        rows.select(value.alias("value"))
-        # One sketch per task slot rather than per input split keeps the final merge short.
-        .coalesce(parallelism(rows.sparkSession))
-        .selectExpr(f"approx_top_k(value, {k}, {8 * k}) AS top", "count(*) AS total")
-        .selectExpr("inline(top)", "total")
-    )
+    return F.expr(f"approx_top_k({column}, {k}, {8 * k})").alias("commonest")
+
+
+def cut_points(column: str, n_parts: int) -> Column:
+    """Aggregate: ascending values that cut a bigint column into parts of about equal size."""
+    sketch = f"kll_sketch_agg_bigint({column}, {min(max(8 * n_parts, 200), 65_535)})"
+    ranks = ", ".join(f"{part / n_parts}D" for part in range(1, n_parts))
+    quantiles = f"kll_sketch_get_quantile_bigint({sketch}, array({ranks}))"
+    return F.expr(f"if(count({column}) = 0, array(), {quantiles})").alias("cuts")
 
 
 def quantile_rollup(

@@ -6,11 +6,12 @@ Which keys count as hot only ever changes how the work is divided, never the res
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.scale.sketches import frequent_values
+from fleetpulse.scale.sketches import commonest, cut_points, summarize
 from fleetpulse.session import parallelism
 from fleetpulse.sources.workspace import materialize
 
@@ -18,38 +19,69 @@ HOT_KEY_MIN_ROWS = "spark.fleetpulse.hotKey.minRows"
 DEFAULT_HOT_KEY_MIN_ROWS = 10_000
 MAX_HOT_KEYS = 1000
 
-# Salts are hashed to tasks, so with only one per task some tasks would get three and others none.
-_SALTS_PER_TASK = 8
+# Salts and slices are hashed to tasks. With one per task, some tasks would get three, others none.
+_PIECES_PER_TASK = 8
 
-Step = Callable[[DataFrame], DataFrame]
 
+class HotKeys(NamedTuple):
+    """What a counting pass found: a never-null ``condition`` for the rows of hot keys, and
+    ``cuts``, the positions that divide all rows into slices much smaller than a task's share."""
 
-def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A never-null condition that picks the keys holding over half a task's share of ``rows``.
+    condition: Column
+    cuts: Sequence[int]
 
-    Returns None if there are none. Null is a key like any other. This runs a job over the key
-    columns and brings back at most ``MAX_HOT_KEYS`` hashes.
+    def slice_of(self, position: Column) -> Column:
+        """How many of the cuts lie below ``position``, by binary search."""
+        cuts = F.expr(f"array({', '.join(f'{cut}L' for cut in self.cuts)})")
+        steps = F.lit([2**bit for bit in range(len(self.cuts).bit_length(), -1, -1)])
+
+        def narrow(below: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, below + step - 1) < position, below + step).otherwise(below)
+
+        return F.aggregate(steps, F.lit(0), narrow)
+
+
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], position: Column | None = None
+) -> HotKeys | None:
+    """The keys that hold over half a task's share of ``rows``; None if there are none.
+
+    Null is a key like any other. Cuts are found only if a bigint ``position`` is given. This runs
+    one job over those columns, and brings back at most ``MAX_HOT_KEYS`` hashes and the cuts.
     """
     spark = rows.sparkSession
-    shares = min(2 * parallelism(spark), MAX_HOT_KEYS)
-    min_rows = int(spark.conf.get(HOT_KEY_MIN_ROWS, str(DEFAULT_HOT_KEY_MIN_ROWS)))
+    tasks = parallelism(spark)
+    shares = min(2 * tasks, MAX_HOT_KEYS)
     types = dict(rows.dtypes)
     # The casts make the other side of a join hash alike even if its key is a wider type.
     fingerprint = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
-    frequent = frequent_values(rows, F.expr(fingerprint), shares)
-    hot = frequent.where(f"count >= greatest(total / {shares}, {min_rows})").collect()
-    return F.expr(f"{fingerprint} IN ({', '.join(f'{row.item}L' for row in hot)})") if hot else None
+    columns, sketches = [F.expr(fingerprint).alias("key")], [commonest("key", shares)]
+    if position is not None:
+        columns.append(position.alias("position"))
+        sketches.append(cut_points("position", _PIECES_PER_TASK * tasks))
+    found = summarize(rows.select(*columns), *sketches).first().asDict()
+
+    min_rows = int(spark.conf.get(HOT_KEY_MIN_ROWS, str(DEFAULT_HOT_KEY_MIN_ROWS)))
+    floor = max(found["total"] / shares, min_rows)
+    hot = ", ".join(f"{item}L" for item, count in found["commonest"] if count >= floor)
+    return HotKeys(F.expr(f"{fingerprint} IN ({hot})"), found.get("cuts", [])) if hot else None
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str], whole: Step, split: Step) -> DataFrame:
+def split_hot_keys(
+    rows: DataFrame,
+    key: str,
+    whole: Callable[[DataFrame], DataFrame],
+    split: Callable[[DataFrame, HotKeys], DataFrame],
+    position: Column | None = None,
+) -> DataFrame:
     """Run ``split`` on the rows of hot keys, and the cheaper ``whole`` on all others.
 
     ``rows`` is read several times, so it should come straight from storage.
     """
-    is_hot = hot_key_filter(rows, keys)
-    if is_hot is None:
+    hot = find_hot_keys(rows, [key], position)
+    if hot is None:
         return whole(rows)
-    return whole(rows.where(~is_hot)).unionByName(split(rows.where(is_hot)))
+    return whole(rows.where(~hot.condition)).unionByName(split(rows.where(hot.condition), hot))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -90,18 +122,18 @@ def join_dimension(
         return facts.join(F.broadcast(dimension), keys, how)
     counted = facts if key_source is None else key_source
     # A stream cannot be counted ahead; adaptive execution splits its oversized partitions.
-    is_hot = None if counted.isStreaming else hot_key_filter(counted, keys)
-    if is_hot is None:
+    hot = None if counted.isStreaming else find_hot_keys(counted, keys)
+    if hot is None:
         return facts.join(dimension, keys, how)
 
     # A retried task must salt its rows as before, which rules out random numbers. The partition
     # number spreads even exact copies of one row.
-    salts = _SALTS_PER_TASK * parallelism(facts.sparkSession)
+    salts = _PIECES_PER_TASK * parallelism(facts.sparkSession)
     stable = [name for name, kind in facts.dtypes if kind in ("int", "bigint", "timestamp")]
     salt = F.pmod(F.hash(F.spark_partition_id(), *stable), F.lit(salts))
-    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    copies = F.sequence(F.lit(0), F.when(hot.condition, salts - 1).otherwise(0))
     return (
-        facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+        facts.withColumn("_salt", F.when(hot.condition, salt).otherwise(0))
         .join(dimension.withColumn("_salt", F.explode(copies)), [*keys, "_salt"], how)
         .drop("_salt")
     )

@@ -1,4 +1,9 @@
-"""Pass model text on as soon as its reasoning has ended, for many interleaved replies."""
+"""Hide reasoning as a stream-to-stream operator, for short triggers and sinks of any kind.
+
+It keeps each reply in Spark's keyed state, so one task sees all of a reply's lines in a trigger.
+That suits live replies, which a model's output limit keeps short. For backlogs and replies of any
+length, ``streaming.relay.Relay`` gives the same records.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +11,12 @@ from collections.abc import Iterator
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetpulse import schemas
-from fleetpulse.operators.replies import ERROR, FATAL, MARKER, TEXT, ErrorWording, classify_lines
-from fleetpulse.streaming.job import StreamJob
+from fleetpulse.operators.replies import MARKER
+from fleetpulse.operators.reply_blocks import ERROR, FATAL, TEXT
 
 # ``tail`` is the withheld text that could begin a marker, and null once the marker has passed.
 # ``next_seq`` is null once a fatal error has ended the reply.
@@ -39,34 +44,6 @@ def stream_strip_reasoning(
     return by_reply.applyInPandasWithState(advance, schemas.RECORDS, _STATE, "append", timeout)
 
 
-class Relay(StreamJob):
-    """Append what users may see of the model's raw lines to ``records``."""
-
-    stateful = True
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        marker: str = MARKER,
-        errors: ErrorWording = ErrorWording(),
-        forget_after_seconds: int | None = None,
-    ):
-        super().__init__(spark, folder)
-        self.marker, self.errors, self.forget_after_seconds = marker, errors, forget_after_seconds
-        self.records = self.table("records", schemas.RECORDS)
-
-    def prepare(self, lines: DataFrame) -> DataFrame:
-        records = classify_lines(lines, self.errors)
-        return stream_strip_reasoning(records, self.marker, self.forget_after_seconds)
-
-    def process(self, rows: DataFrame, batch: int) -> None:
-        self.records.append(rows, batch)
-
-    def result(self) -> DataFrame:
-        return self.records.read()
-
-
 def _advance(
     marker: str,
     forget_after_seconds: int | None,

@@ -7,7 +7,7 @@ import json
 import pytest
 
 from fleetpulse import schemas
-from fleetpulse.operators import replies
+from fleetpulse.operators import reply_blocks
 from fleetpulse.operators.replies import (
     ErrorWording,
     assemble_answers,
@@ -58,9 +58,9 @@ def answers_of(spark, replies_lines, **options):
     return [row[1] for row in sorted(rows_of(assemble_answers(questions, records, **options)))]
 
 
-@pytest.fixture(params=[replies.BLOCK_LINES, 2], ids=["one block", "many blocks"])
+@pytest.fixture(params=[reply_blocks.BLOCK_LINES, 2], ids=["one block", "many blocks"])
 def any_blocks(request, monkeypatch):
-    monkeypatch.setattr(replies, "BLOCK_LINES", request.param)
+    monkeypatch.setattr(reply_blocks, "BLOCK_LINES", request.param)
 
 
 def test_what_passes_and_what_the_user_sees(spark, any_blocks):
@@ -92,7 +92,7 @@ def test_without_a_marker_the_whole_text_can_be_kept(spark, any_blocks):
 
 @pytest.mark.parametrize("name", ["parse_chunks", "relay_model_output", "response_health"])
 def test_replies_longer_than_a_block(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(replies, "BLOCK_LINES", 3)
+    monkeypatch.setattr(reply_blocks, "BLOCK_LINES", 3)
     result = getattr(answering, name)(spark, awkward_dir)
     assert_matches_sql(result, awkward_dir, getattr(answering_sql, name.upper()))
 

@@ -13,7 +13,7 @@ from fleetpulse.scale.components import connected_components
 from fleetpulse.scale.matching import match_terms, nearest_spellings
 from fleetpulse.scale.ranking import number_rows, rank_within, sort_evenly, top_k
 from fleetpulse.scale.sequences import as_of_join, collapse_runs, overlap_levels, running
-from fleetpulse.scale.skew import hot_key_filter, join_dimension
+from fleetpulse.scale.skew import find_hot_keys, join_dimension
 from tests.support import (
     assert_rows,
     at,
@@ -28,7 +28,7 @@ EVENTS = "key STRING, time TIMESTAMP, value BIGINT"
 
 
 def events(seed: int, n: int = 500) -> list[tuple]:
-    """Two keys hold most rows, and times repeat and cross many minutes."""
+    """Two keys hold most rows, and times repeat."""
     random = Random(seed)
     keys = ["hot"] * 40 + ["warm"] * 20 + [f"k{number}" for number in range(40)]
     return [
@@ -39,15 +39,15 @@ def events(seed: int, n: int = 500) -> list[tuple]:
 
 @pytest.fixture
 def lopsided(spark):
-    """Half of the rows have one key, a quarter have none."""
+    """Half of the rows have one key, a quarter have none, and all fall within one second."""
     key = "CASE id % 4 WHEN 0 THEN string(id % 1000) WHEN 1 THEN NULL ELSE 'hot' END AS key"
-    return spark.range(0, 16_000, 1, 32).selectExpr(key, "timestamp_seconds(id) AS time", "id")
+    return spark.range(0, 16_000, 1, 32).selectExpr(key, "timestamp_micros(id) AS time", "id")
 
 
 def test_hot_keys_include_null_and_need_a_minimum_size(spark, lopsided):
-    assert hot_key_filter(lopsided, ["key"]) is None
+    assert find_hot_keys(lopsided, ["key"]) is None
     with settings(spark, {"spark.fleetpulse.hotKey.minRows": "100"}):
-        hot = lopsided.where(hot_key_filter(lopsided, ["key"]))
+        hot = lopsided.where(find_hot_keys(lopsided, ["key"]).condition)
     assert_rows(hot.select("key").distinct(), [("hot",), (None,)])
 
 

@@ -14,13 +14,19 @@ from pyspark.errors import StreamingQueryException
 from fleetpulse import schemas
 from fleetpulse.inference.clients import QuotingClient
 from fleetpulse.inference.generation import Model
+from fleetpulse.operators import reply_blocks
+from fleetpulse.operators.replies import classify_lines
+from fleetpulse.queries.streams_sql import STREAM_STRIP_REASONING
 from fleetpulse.sources.batch_table import BatchTable
 from fleetpulse.sources.files import stream_parquet
+from fleetpulse.sources.replay import Feed, replay
+from fleetpulse.sources.tables import read_table
 from fleetpulse.streaming.activity import ActivityEtl, HourlyStatus, LatestStatus
 from fleetpulse.streaming.alerts import OutageAlerts, SilenceAlerts
 from fleetpulse.streaming.assistant import Answers, ResponseTimeouts
-from fleetpulse.streaming.reasoning import Relay
-from tests.support import arrow_table, assert_rows, at
+from fleetpulse.streaming.reasoning import stream_strip_reasoning
+from fleetpulse.streaming.relay import Relay
+from tests.support import arrow_table, assert_matches_sql, assert_rows, at
 
 
 @contextmanager
@@ -118,19 +124,40 @@ def test_relaying_resumes_inside_a_marker_and_waits_for_gaps(spark, deliverer):
     assert_rows(rest.select("seq", "payload"), enumerate(["a", "b", "c", "bad response"], 1))
 
 
+def test_relaying_long_replies_with_gaps_at_any_position(spark, deliverer, monkeypatch):
+    monkeypatch.setattr(reply_blocks, "BLOCK_LINES", 16)
+    deliver = deliverer(lambda folder: Relay(spark, folder), schemas.MODEL_LINES)
+    text = "r" * 55 + "</think>" + "a" * 70
+    gaps = range(len(text))
+    first = deliver([line(gap, seq, text[seq]) for gap in gaps for seq in gaps if seq != gap])
+    assert_rows(first, [(gap, seq, "text", "a") for gap in gaps for seq in range(63, gap)])
+    filled = deliver([line(gap, gap, text[gap]) for gap in gaps])
+    assert_rows(filled, [(gap, seq, "text", "a") for gap in gaps for seq in gaps[63:]])
+
+
+def test_the_keyed_operator_passes_the_same_records(spark, awkward_dir, tmp_path):
+    def start(lines):
+        writer = stream_strip_reasoning(classify_lines(lines)).writeStream.trigger(availableNow=True)
+        return writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "progress"))
+
+    replay([Feed(read_table(spark, awkward_dir, "model_lines"), "emitted_at")], start)
+    stored = spark.read.parquet(str(tmp_path / "out"))
+    assert_matches_sql(stored, awkward_dir, STREAM_STRIP_REASONING)
+
+
 def test_idle_replies_can_be_forgotten(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table(schemas.MODEL_LINES, [line(1, 0, "</think>a")]), tmp_path / "inbox/a")
-    job = Relay(spark, str(tmp_path / "job"), forget_after_seconds=1)
     lines = stream_parquet(spark, str(tmp_path / "inbox"), schemas.MODEL_LINES)
-    query = job.start(lines, every="1 second")
+    writer = stream_strip_reasoning(classify_lines(lines), forget_after_seconds=1).writeStream
+    query = writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "progress"))
     deadline, held = time.monotonic() + 90, []
     while held[-1:] != [0] and time.monotonic() < deadline:
         time.sleep(0.2)
         held = [batch.stateOperators[0].numRowsTotal for batch in query.recentProgress]
     query.stop()
     assert (held[0], held[-1]) == (1, 0)
-    assert_rows(job.result(), [(1, 0, "text", "a")])
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), [(1, 0, "text", "a")])
 
 
 def test_lines_may_come_long_before_or_after_their_question(spark, deliverer):
