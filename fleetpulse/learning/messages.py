@@ -45,12 +45,14 @@ def learn_intent(questions: DataFrame, labels: DataFrame) -> DataFrame:
     featured = classified.selectExpr(
         "question_id", "intent AS keyword_intent", f"concat(words, {pairs}) AS terms"
     )
-    hashing = HashingTF(numFeatures=HASHED_FEATURES, binary=True, inputCol="terms", outputCol="hashed")
-    featured = Normalizer(inputCol="hashed", outputCol="features").transform(hashing.transform(featured))
+    hashing = HashingTF(numFeatures=HASHED_FEATURES, binary=True, inputCol="terms", outputCol="tf")
+    normalizer = Normalizer(inputCol="tf", outputCol="features")
+    featured = normalizer.transform(hashing.transform(featured))
     verdicts = labels.where("NOT held_out").select(
         "question_id", (F.col("intent_label") == DEVICE_INTENT).cast("int").alias("label")
     )
-    scored = predict_probability(featured.join(verdicts, "question_id"), featured, "probability", 0.05)
+    examples = featured.join(verdicts, "question_id")
+    scored = predict_probability(examples, featured, "probability", regularization=0.05)
     intent = F.when(F.col("probability") >= 0.5, DEVICE_INTENT).otherwise(UNKNOWN_INTENT)
     return scored.select("question_id", "keyword_intent", intent.alias("intent"), "probability")
 

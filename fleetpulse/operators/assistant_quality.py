@@ -109,7 +109,8 @@ def response_health(questions: DataFrame, lines: DataFrame) -> DataFrame:
 
 def answer_status_audit(parsed: DataFrame, lines: DataFrame, index: ActivityIndex) -> DataFrame:
     """Compare the first status that each answer names with the status retrieved for its device."""
-    found = retrieve_by_id(parsed, index).where("found").select("question_id", "device_id", "status")
+    retrieved = retrieve_by_id(parsed, index)
+    found = retrieved.where("found").select("question_id", "device_id", "status")
     answers = assemble_answers(found, classify_lines(lines)).where("NOT failed AND answer <> ''")
     claim = F.regexp_substr(F.lower("answer"), F.lit("|".join(STATUSES)))
     verdict = (

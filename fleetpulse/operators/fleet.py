@@ -30,7 +30,7 @@ def fleet_status_rollup(logs: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def sketch_active_devices(logs: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per UTC day of arrival and location: ``n_rows``, and a mergeable sketch of the ``devices``."""
+    """Per UTC day of arrival and location: ``n_rows``, and a mergeable sketch of ``devices``."""
     device_days = logs.groupBy("device_id", utc_date("received_at").alias("day")).count()
     # Hashing first makes an empty id count, which the sketch would skip.
     devices = F.hll_sketch_agg(F.xxhash64("device_id"), SKETCH_BITS)

@@ -115,7 +115,7 @@ def daily_status_snapshot(logs: DataFrame, registry: DataFrame) -> DataFrame:
         .groupBy("device_id", period_number("timestamp", DAY).alias("report_day"))
         .agg(*last_of)
         .withColumn("reported_at", F.greatest(*STATUSES))
-        .selectExpr("device_id", "report_day", "reported_at", f"CASE reported_at {winner} END status")
+        .withColumn("status", F.expr(f"CASE reported_at {winner} END"))
         .join(registry, "device_id", "left_semi")
     )
     next_report = F.lead("report_day").over(Window.partitionBy("device_id").orderBy("report_day"))

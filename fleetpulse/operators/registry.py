@@ -84,7 +84,12 @@ def registry_history(registry: DataFrame, uploads: DataFrame) -> DataFrame:
     )
     numbered = rank_within(periods, "device_id", ["valid_from"], "version")
     return numbered.select(
-        "device_id", F.col("version").cast("int"), "device_model", "location", "valid_from", "valid_to"
+        "device_id",
+        F.col("version").cast("int"),
+        "device_model",
+        "location",
+        "valid_from",
+        "valid_to",
     )
 
 

@@ -115,7 +115,8 @@ def assemble_answers(
     An error is appended to the text before it. A question without records gets an empty answer.
     """
     replies = summarize_replies(records, marker, require_marker)
-    joined = questions.join(replies.withColumnRenamed("request_id", "question_id"), "question_id", "left")
+    by_question = replies.withColumnRenamed("request_id", "question_id")
+    joined = questions.join(by_question, "question_id", "left")
     answer = F.concat_ws("", "shown", F.concat(F.lit(ANSWER_ERROR_PREFIX), "error"))
     return joined.select(
         *questions.columns,

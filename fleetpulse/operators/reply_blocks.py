@@ -72,7 +72,7 @@ def visible_records(blocks: DataFrame) -> DataFrame:
 
 
 def bookmarks(blocks: DataFrame, marker: str) -> DataFrame:
-    """Per reply, one record that acts on later ones as all of ``blocks`` would, but shows no text."""
+    """Per reply, one record that acts on later ones as all its blocks would, but shows no text."""
     ending = F.right(F.concat("tail", "text"), F.lit(len(marker) - 1))
     carried = F.when(F.col("had_marker"), marker).otherwise(ending)
     return blocks.groupBy("request_id").agg(

@@ -76,7 +76,8 @@ class ActivityIndex:
         last_time = F.max(F.when(F.col("hit_rank") == self.k, F.col("timestamp")))
         leaders = (
             top_k_recent(self.sightings, self.k, per="device_model")
-            .select(*REGISTRY_COLUMNS, last_time.over(Window.partitionBy("device_model")).alias("since"))
+            .withColumn("since", last_time.over(Window.partitionBy("device_model")))
+            .select(*REGISTRY_COLUMNS, "since")
             .distinct()
         )
         contenders = join_dimension(self._rows, measured(leaders, "leaders"), keys).where(
@@ -87,7 +88,8 @@ class ActivityIndex:
 
     def matching_terms(self, parsed: DataFrame, ignore_case: bool = False) -> DataFrame:
         """Each distinct ``model_term`` that the model of some active device contains."""
-        return _terms_and_models(parsed, self.sightings, ignore_case).select("model_term").distinct()
+        pairs = _terms_and_models(parsed, self.sightings, ignore_case)
+        return pairs.select("model_term").distinct()
 
     def term_hits(self, parsed: DataFrame, ignore_case: bool = False) -> DataFrame:
         """For each distinct ``model_term``, the ``k`` newest rows whose model contains it.

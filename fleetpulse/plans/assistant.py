@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetpulse.inference.generation import Model, batch_generate
 from fleetpulse.operators.prompts import (
@@ -46,7 +45,7 @@ class Settings:
 
 
 def take_in_posts(posts: DataFrame, out_path: str) -> DataFrame:
-    """Store chat requests in one folder per ``outcome``; ``outcome=accepted`` holds the questions."""
+    """Store chat requests in a folder per outcome; ``outcome=accepted`` holds the questions."""
     return sink_parquet(read_chat_posts(posts), out_path, partition_by=["outcome"])
 
 
@@ -74,7 +73,8 @@ def answer_questions(
     The ``prompts`` sent and the raw ``lines`` received are kept under ``run_dir``.
     """
     grounded = ground_questions(questions, index, settings)
-    prompts = sink_parquet(grounded.select(*questions.columns, "route", "prompt"), f"{run_dir}/prompts")
+    to_send = grounded.select(*questions.columns, "route", "prompt")
+    prompts = sink_parquet(to_send, f"{run_dir}/prompts")
     lines = batch_generate(build_request(prompts, model.name), model, f"{run_dir}/lines")
     return read_answers(prompts.drop("prompt"), lines, settings)
 

@@ -47,7 +47,9 @@ class StoredRegistry:
     """A registry under ``folder`` that takes uploads, and the uploads that it ``refused``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.devices = BatchTable(spark, f"{folder}/devices", schemas.REGISTRY_UPLOADS, ["device_id"])
+        self.devices = BatchTable(
+            spark, f"{folder}/devices", schemas.REGISTRY_UPLOADS, keys=["device_id"]
+        )
         self.refused = BatchTable(spark, f"{folder}/refused", schemas.REGISTRY_UPLOADS)
 
     def seed(self, registry: DataFrame) -> None:

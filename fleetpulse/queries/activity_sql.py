@@ -70,7 +70,8 @@ devices AS (
     SELECT d.location, d.device_model, status, l.device_id IS NOT NULL AS reported
     FROM device_info d LEFT JOIN latest l USING (device_id)
 )
-SELECT ['location_model', 'location', 'model', 'all'][grouping(location, device_model) + 1] AS grain,
+SELECT ['location_model', 'location', 'model', 'all'][grouping(location, device_model) + 1]
+           AS grain,
        location, device_model, count(*) AS n_devices,
        count(*) FILTER (status = 'online') AS n_online,
        count(*) FILTER (status = 'offline') AS n_offline,

@@ -39,7 +39,10 @@ def answer_questions(spark: SparkSession, data_dir: str, model: Model = QUOTING_
 def resume_generation(spark: SparkSession, data_dir: str, model: Model = ECHO_MODEL) -> DataFrame:
     """Each valid question's recorded answer if it is complete, and otherwise a new one."""
     answers = assistant.resume_generation(
-        _bare_prompts(spark, data_dir), _lines(spark, data_dir), model, scratch_folder(spark, "lines")
+        _bare_prompts(spark, data_dir),
+        _lines(spark, data_dir),
+        model,
+        scratch_folder(spark, "lines"),
     )
     return answers.select("question_id", "source", "answer", "failed")
 

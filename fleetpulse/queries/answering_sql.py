@@ -130,7 +130,8 @@ ANSWER_STATUS_AUDIT = f"""
 SELECT question_id, device_id, status,
        nullif(regexp_extract(lower(answer), 'online|offline|standby'), '') AS claimed_status,
        CASE WHEN claimed_status IS NULL THEN 'no_claim'
-            WHEN claimed_status = lower(trim(status, ' ')) THEN 'agrees' ELSE 'differs' END AS verdict
+            WHEN claimed_status = lower(trim(status, ' ')) THEN 'agrees'
+            ELSE 'differs' END AS verdict
 FROM ({RETRIEVE_BY_ID}) JOIN ({ASSEMBLE_ANSWERS}) USING (question_id)
 WHERE found AND NOT failed AND answer <> ''
 """

@@ -24,7 +24,8 @@ parsed AS (
                text, '[a-z]{{2,5}}\p{{Nd}}{{2,5}}|[a-z]{{3,5}}-[\pL\pN_]{{3}}-\p{{Nd}}{{3}}'
            )), '') AS device_id,
            nullif(regexp_extract(
-               text, 'olt|router|server|switch|huawei|cisco|zte|samsung|dev \p{{Nd}}+|model [\pL\pN_]+'
+               text,
+               'olt|router|server|switch|huawei|cisco|zte|samsung|dev \p{{Nd}}+|model [\pL\pN_]+'
            ), '') AS model_term
     FROM lowered
 )"""
@@ -182,7 +183,7 @@ SELECT 'device_id' AS kind, device_id AS entity,
 FROM routed WHERE starts_with(route, 'id_miss') GROUP BY device_id
 UNION ALL
 SELECT 'model_term', model_term,
-       CASE WHEN EXISTS (SELECT 1 FROM latest WHERE lower(device_model) LIKE '%' || model_term || '%')
+       CASE WHEN EXISTS (FROM latest WHERE lower(device_model) LIKE '%' || model_term || '%')
             THEN 'case' ELSE 'unknown' END,
        count(*), max(asked_at)
 FROM routed WHERE route IN ('model_miss', 'id_miss_model_miss') GROUP BY model_term

@@ -32,9 +32,11 @@ _TIME_BY_STATUS = """
     coalesce(sum(micros) FILTER (status = 'online'), 0) / 1e6 AS online_seconds,
     coalesce(sum(micros) FILTER (status = 'offline'), 0) / 1e6 AS offline_seconds,
     coalesce(sum(micros) FILTER (status = 'standby'), 0) / 1e6 AS standby_seconds,
-    online_seconds / nullif(online_seconds + offline_seconds + standby_seconds, 0) AS availability"""
+    online_seconds / nullif(sum(micros) / 1e6, 0) AS availability"""
 
-STATUS_INTERVALS = f"WITH {RUNS} SELECT device_id, started_at, ended_at, status, n_reports FROM runs"
+STATUS_INTERVALS = f"""
+WITH {RUNS} SELECT device_id, started_at, ended_at, status, n_reports FROM runs
+"""
 
 STATUS_TRANSITIONS = f"""
 WITH {_REPORTS}
@@ -108,7 +110,7 @@ FROM changes GROUP BY device_id HAVING max(recent) >= 6
 LOCATION_INCIDENTS = f"""
 WITH {RUNS},
 ended AS (SELECT * FROM outages WHERE ended_at IS NOT NULL),
-moments AS (SELECT location, started_at AS moment FROM ended UNION SELECT location, ended_at FROM ended),
+moments AS (SELECT DISTINCT location, unnest([started_at, ended_at]) AS moment FROM ended),
 sites AS (SELECT location, count(*) AS size FROM device_info GROUP BY location),
 levels AS (
     SELECT m.location, moment, count(device_id) AS down, down >= 3 AND down * 20 >= size AS grave
@@ -127,9 +129,10 @@ FROM closed WHERE grave GROUP BY location, ended_at
 
 CO_OUTAGE_GROUPS = f"""
 WITH RECURSIVE {RUNS},
-starts AS (SELECT device_id, location, date_trunc('minute', {utc("started_at")}) AS slot FROM outages),
+starts AS (SELECT *, date_trunc('minute', {utc("started_at")}) AS slot FROM outages),
 links AS (
-    SELECT DISTINCT a.device_id, b.device_id AS other FROM starts a JOIN starts b USING (location, slot)
+    SELECT DISTINCT a.device_id, b.device_id AS other
+    FROM starts a JOIN starts b USING (location, slot)
 ),
 reach(device_id, origin) AS (
     SELECT device_id, device_id FROM starts

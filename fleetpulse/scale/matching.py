@@ -32,7 +32,8 @@ def match_terms(
     fold = F.lower if ignore_case else F.col
     pieces = [substrings(fold(text), length) for length in ANCHOR_LENGTHS]
     anchors = F.array_distinct(F.concat(F.array(F.lit("")), *pieces))
-    indexed = texts.select(*within, text).dropna().distinct().withColumn("_anchor", F.explode(anchors))
+    distinct_texts = texts.select(*within, text).dropna().distinct()
+    indexed = distinct_texts.withColumn("_anchor", F.explode(anchors))
     anchored = measured(terms.select(*within, term).dropna().distinct(), "terms").withColumn(
         "_anchor", _anchor(fold(term))
     )

@@ -33,7 +33,8 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     ranges = sorted(ordered.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
     firsts = accumulate((size for _, _, size in ranges), initial=1)
     offsets = {index: first - serial for (index, serial, _), first in zip(ranges, firsts)}
-    by_range = ", ".join(f"{offsets.get(index, 0)}L" for index in range(max(offsets, default=0) + 1))
+    n_ranges = max(offsets, default=0) + 1
+    by_range = ", ".join(f"{offsets.get(index, 0)}L" for index in range(n_ranges))
     return ordered.withColumn(name, F.expr(f"_serial + array({by_range})[_range]")).drop(*marks)
 
 

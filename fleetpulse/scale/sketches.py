@@ -49,7 +49,7 @@ def quantile_rollup(
         F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
     quantiles = (
-        F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent}_seconds")
+        F.expr(f"kll_sketch_get_quantile_double(sketch, {percent / 100}D) AS p{percent}_seconds")
         for percent in percents
     )
     return merged.select(key, count_as, *quantiles)

@@ -23,7 +23,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with ``SETTINGS``, overridden by ``settings``."""
-    conf = SparkConf().setAppName("fleetpulse").setAll(list({**SETTINGS, **(settings or {})}.items()))
+    chosen = {**SETTINGS, **(settings or {})}
+    conf = SparkConf().setAppName("fleetpulse").setAll(list(chosen.items()))
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()

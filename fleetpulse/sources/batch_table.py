@@ -49,7 +49,8 @@ class BatchTable:
         self.keys, self.partition_by = list(keys), list(partition_by)
         self.snapshot_every = snapshot_every
         file_system, markers = hadoop_path(spark, f"{path}/commit=*/_SUCCESS")
-        folders = (found.getPath().getParent().getName() for found in file_system.globStatus(markers))
+        finished = file_system.globStatus(markers)
+        folders = (marker.getPath().getParent().getName() for marker in finished)
         self._commits = sorted(_Commit(*name.partition("=")[2].split("-", 2)) for name in folders)
 
     def has(self, batch: int | str) -> bool:

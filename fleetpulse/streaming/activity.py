@@ -63,7 +63,8 @@ class LatestStatus(StreamJob):
         self.devices = self.table("devices", schema, keys=["device_id"])
 
     def prepare(self, logs: DataFrame) -> DataFrame:
-        totals = logs.groupBy("device_id").agg(F.min(observation()).alias("newest"), *status_counts())
+        newest = F.min(observation()).alias("newest")
+        totals = logs.groupBy("device_id").agg(newest, *status_counts())
         return totals.select("device_id", "newest.timestamp", "newest.status", *COUNT_COLUMNS)
 
     def process(self, rows: DataFrame, batch: int) -> None:

@@ -40,7 +40,8 @@ class OutageAlerts(StreamJob):
         )
 
     def prepare(self, logs: DataFrame) -> DataFrame:
-        usable = logs.where(is_known_status()).where("device_id IS NOT NULL AND timestamp <= received_at")
+        timely = logs.where("device_id IS NOT NULL AND timestamp <= received_at")
+        usable = timely.where(is_known_status())
         # One number orders the reports of an instant: by arrival, and then offline first.
         turn = f"2 * unix_micros(received_at) + int(status <> '{OFFLINE}') AS turn"
         return usable.selectExpr("device_id", "timestamp", turn)
@@ -109,18 +110,18 @@ class SilenceAlerts(StreamJob):
         # No silence fits inside a period as long as the limit, so only its two ends matter.
         spans = (
             rows.groupBy("device_id", period_number("received_at", self.limit))
-            .agg(F.min("received_at").alias("first_heard"), F.max("received_at").alias("last_heard"))
+            .agg(F.expr("min(received_at) first_heard"), F.expr("max(received_at) last_heard"))
             .join(self.registry, "device_id", "left_semi")
             .select("device_id", "first_heard", "last_heard")
         )
         resumed = F.lead("first_heard").over(Window.partitionBy("device_id").orderBy("last_heard"))
-        silent = f"coalesce(unix_micros(resumed_at), {now}) - unix_micros(last_heard) > {self.limit}"
+        silence = F.expr(f"coalesce(unix_micros(resumed_at), {now}) - unix_micros(last_heard)")
         changes = (
             self.state.read()
             .withColumn("first_heard", F.col("last_heard"))
             .unionByName(spans, allowMissingColumns=True)
             .withColumn("resumed_at", resumed)
-            .withColumn("silent", F.expr(silent))
+            .withColumn("silent", silence > self.limit)
             .where("resumed_at IS NOT NULL OR NOT alerted <=> silent")
             .transform(materialize, "changes")
         )

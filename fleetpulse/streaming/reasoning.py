@@ -37,7 +37,9 @@ def stream_strip_reasoning(
     ``forget_after_seconds`` bounds the state by dropping replies that have been idle that long.
     """
     timeout = (
-        GroupStateTimeout.ProcessingTimeTimeout if forget_after_seconds else GroupStateTimeout.NoTimeout
+        GroupStateTimeout.ProcessingTimeTimeout
+        if forget_after_seconds
+        else GroupStateTimeout.NoTimeout
     )
     advance = partial(_advance, marker, forget_after_seconds)
     by_reply = records.select("request_id", "seq", "kind", "payload").groupBy("request_id")

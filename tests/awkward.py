@@ -34,13 +34,17 @@ MESSAGES = [
 ]
 TIME_TEXTS = [
     "2025-03-09 02:30:00", "2025-03-09T02:30:00.5", "2025-03-09T02:30:00.000120Z",
-    "2025-03-10 06:00:00+07:00", "2025-02-30 08:00:00", "2025-03-09 24:00:00", "10:00:00", "now", "",
+    "2025-03-10 06:00:00+07:00", "2025-02-30 08:00:00", "2025-03-09 24:00:00", "10:00:00",
+    "now", "",
 ]
 NOISE = [
-    None, "", "[]", "null", '"response"', '{"response":"cut', "{'response':'x'}", '{"Response":"x"}',
+    None, "", "[]", "null", '"response"', '{"response":"cut', "{'response':'x'}",
+    '{"Response":"x"}',
     '{"meta":{"response":"x"}}', '[{"response":"x"}]', '{"done":"true"}',
 ]
-ERRORS = ['{"error":"busy"}', '{"error":""}', '{"response":null}', '{"response":{"a":1},"error":"x"}']
+ERRORS = [
+    '{"error":"busy"}', '{"error":""}', '{"response":null}', '{"response":{"a":1},"error":"x"}',
+]
 REPLIES = [
     "<think>hm</think>Saat ini ONLINE 🙏", "</think>", "a</think>offline</think>b", "tanpa penanda",
     "<</thi</think> standby\n", "x</THINK>online", "é" * 150 + "</think>" + "ok " * 20,
@@ -115,7 +119,8 @@ def _csv_lines(random: Random) -> list[tuple]:
     for name in ("one.csv", "two.csv"):
         rows.append((name, 1, f"L,{BUSY},time,state"))
         for number in range(2, 120):
-            fields = {"d": _device(random), "t": random.choice(TIME_TEXTS), "s": random.choice(STATUSES)}
+            device, time = _device(random), random.choice(TIME_TEXTS)
+            fields = {"d": device, "t": time, "s": random.choice(STATUSES)}
             line = random.choice(shapes).format(**{k: v or "" for k, v in fields.items()})
             rows.append((name, number, line))
     return rows
@@ -140,7 +145,8 @@ def _lookups(random: Random) -> list[tuple]:
     filters = [
         ("device_id", BUSY), ("device_id", "SW_"), ("device_id", "%"), ("status", "line"),
         ("status", "offline"), ("status", ""), (None, "x"), ("", "x"), ("timestamp", "2025"),
-        ("log_id", "L1"), ("device_model", "100\\%"), ("device_model", "K\\_2"), ("location", "Hub"),
+        ("log_id", "L1"), ("device_model", "100\\%"), ("device_model", "K\\_2"),
+        ("location", "Hub"),
         ("device_model", "g\\x"), ("device_model", "r%1"), ("device_model", "🙏_🙏"),
     ]
     orders = ["timestamp", "status", "device_id", "device_model", "location", "uptime", None]

@@ -16,7 +16,12 @@ def evaluate(spark, kind, function, inputs):
 
 
 def test_stripping_takes_all_outer_white_space_and_nothing_else(spark):
-    expected = {"\t\u00a0 a \n b\u3000\r\n": "a \n b", "\u2003": "", "\u200bx": "\u200bx", None: None}
+    expected = {
+        "\t\u00a0 a \n b\u3000\r\n": "a \n b",
+        "\u2003": "",
+        "\u200bx": "\u200bx",
+        None: None,
+    }
     assert evaluate(spark, "STRING", strip_white_space, expected) == expected
 
 
@@ -51,7 +56,8 @@ def test_only_full_and_possible_times_are_read(spark):
         "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30, tzinfo=UTC),
         "2025-03-09T02:30:00.12Z": datetime(2025, 3, 9, 2, 30, 0, 120_000, tzinfo=UTC),
         "2025-03-09T02:30:00+07:00": datetime(2025, 3, 8, 19, 30, tzinfo=UTC),
-        **dict.fromkeys(["2025-02-30 08:00:00", "2025-03-09 24:00:00", "10:00:00", "now", "", None]),
+        **dict.fromkeys(["2025-02-30 08:00:00", "2025-03-09 24:00:00"]),
+        **dict.fromkeys(["10:00:00", "now", "", None]),
     }
     assert evaluate(spark, "STRING", parse_timestamp, expected) == expected
 

@@ -113,7 +113,8 @@ def test_answers_through_the_http_client(spark, index, tmp_path):
             raise TimeoutError("timed out")
         return io.BytesIO(b'{"response":"hm</thi"}\n{"response":"nk>Mati.","done":true}\n')
 
-    questions = frame(spark, "question_id BIGINT, message STRING", enumerate(["cek rt01", "hai", " "]))
+    messages = ["cek rt01", "hai", " "]
+    questions = frame(spark, "question_id BIGINT, message STRING", enumerate(messages))
     model = Model(HttpClient(URL, retries=0, opener=opener), tasks=2)
     answers = answer_questions(questions, index, model, str(tmp_path))
     assert_rows(

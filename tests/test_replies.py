@@ -65,7 +65,8 @@ def any_blocks(request, monkeypatch):
 
 def test_what_passes_and_what_the_user_sees(spark, any_blocks):
     lines, passing, answers = zip(*CASES)
-    relayed = sorted(rows_of(encode_records(strip_reasoning(parse_chunks(model_lines(spark, lines))))))
+    records = parse_chunks(model_lines(spark, lines))
+    relayed = sorted(rows_of(encode_records(strip_reasoning(records))))
     assert [(row[0], row[3]) for row in relayed] == [
         (request, payload) for request, payloads in enumerate(passing) for payload in payloads
     ]
@@ -86,7 +87,11 @@ def test_chunk_boundaries_never_change_the_answer(spark, any_blocks, marker):
 
 
 def test_without_a_marker_the_whole_text_can_be_kept(spark, any_blocks):
-    lines = [say("<think>", "a", "b"), say("a", "b", "c", "</think>d"), [*say("a"), BUSY, *say("</think>")]]
+    lines = [
+        say("<think>", "a", "b"),
+        say("a", "b", "c", "</think>d"),
+        [*say("a"), BUSY, *say("</think>")],
+    ]
     assert answers_of(spark, lines, require_marker=False) == ["<think>ab", "d", "aERROR: busy"]
 
 

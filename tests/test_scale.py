@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 from itertools import groupby, product
 from random import Random
 
@@ -32,7 +33,11 @@ def events(seed: int, n: int = 500) -> list[tuple]:
     random = Random(seed)
     keys = ["hot"] * 40 + ["warm"] * 20 + [f"k{number}" for number in range(40)]
     return [
-        (random.choice(keys), at(seconds=4 * random.randrange(-150, 150)), random.choice([0, 0, 0, 1, 2]))
+        (
+            random.choice(keys),
+            at(seconds=4 * random.randrange(-150, 150)),
+            random.choice([0, 0, 0, 1, 2]),
+        )
         for _ in range(n)
     ]
 
@@ -67,7 +72,8 @@ def test_salting_spreads_even_exact_copies(spark, as_if_huge, lopsided):
 
 def test_salting_copes_with_keys_of_different_width(spark, as_if_huge):
     facts = spark.range(100).selectExpr("int(id % 2) AS key", "id")
-    assert join_dimension(facts, frame(spark, "key BIGINT", [(1,), (2**40,)]), ["key"]).count() == 50
+    dimension = frame(spark, "key BIGINT", [(1,), (2**40,)])
+    assert join_dimension(facts, dimension, ["key"]).count() == 50
 
 
 def test_only_a_dimension_within_the_size_limit_is_broadcast(spark, lopsided):
@@ -115,12 +121,13 @@ def test_running_totals(spark, either_size, backwards):
     def total(key, time):
         return sum(v for k, t, v in rows if k == key and (t >= time if backwards else t <= time))
 
-    totals = running(frame(spark, EVENTS, rows), "key", "time", F.col("value"), F.sum, "n", backwards)
+    table = frame(spark, EVENTS, rows)
+    totals = running(table, "key", "time", F.col("value"), F.sum, "n", backwards)
     assert_rows(totals, [(*row, total(*row[:2])) for row in rows])
 
 
 def test_overlap_levels(spark, as_if_huge):
-    spans = [(key, time, time + (value + 1) * (at(seconds=40) - at())) for key, time, value in events(4)]
+    spans = [(key, time, time + timedelta(seconds=40 * (n + 1))) for key, time, n in events(4)]
     rows = frame(spark, "key STRING, start TIMESTAMP, stop TIMESTAMP", spans)
     levels = overlap_levels(rows, "key", F.col("start"), F.col("stop")).select("key", "at", "level")
     edges = {(key, edge) for key, *ends in spans for edge in ends}
@@ -153,7 +160,7 @@ def test_runs_are_joined_across_slices(spark, either_size, n):
     smallest = {(key, time): value for key, time, value in sorted(rows, reverse=True)}
     expected = []
     for key, instants in groupby(sorted(smallest), key=lambda instant: instant[0]):
-        runs = [(value, [time for _, time in run]) for value, run in groupby(instants, smallest.get)]
+        runs = [(value, [t for _, t in run]) for value, run in groupby(instants, smallest.get)]
         for (value, times), (after, later) in zip(runs, [*runs[1:], (None, [None])]):
             expected.append((key, value, times[0], times[-1], len(times), later[0], after))
     assert_rows(collapse_runs(frame(spark, EVENTS, rows), "key", "time", "value"), expected)
@@ -162,7 +169,8 @@ def test_runs_are_joined_across_slices(spark, either_size, n):
 def test_a_key_that_changes_with_every_row_is_still_spread(as_if_huge, lopsided):
     restless = lopsided.where("key = 'hot'")
     assert largest_task_share(collapse_runs(restless, "key", "time", "id")) < 0.25
-    assert largest_task_share(running(restless, "key", "time", F.col("id"), F.sum, "n").where("n > 0")) < 0.25
+    totals = running(restless, "key", "time", F.col("id"), F.sum, "n")
+    assert largest_task_share(totals.where("n > 0")) < 0.25
 
 
 @pytest.mark.parametrize("ignore_case", [False, True])
@@ -172,7 +180,7 @@ def test_term_matching_finds_what_all_pairs_would(spark, ignore_case):
     terms = {"".join(random.choices("aaab🙏_%", k=random.randrange(11))) for _ in range(150)}
     terms |= {text[1:] for text in texts}
 
-    def contains(text, term):
+    def occurs_in(term, text):
         pattern = term.replace("_", ".").replace("%", ".*")
         return re.search(pattern, text, re.DOTALL | (re.IGNORECASE if ignore_case else 0))
 
@@ -183,7 +191,7 @@ def test_term_matching_finds_what_all_pairs_would(spark, ignore_case):
         "text",
         ignore_case=ignore_case,
     )
-    assert_rows(pairs, [(term, text) for term, text in product(terms, texts) if contains(text, term)])
+    assert_rows(pairs, [pair for pair in product(terms, texts) if occurs_in(*pair)])
 
 
 def test_nearest_spellings_equal_edit_distance_over_all_pairs(spark):

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -53,7 +54,8 @@ def test_json_skips_what_is_not_an_object(spark, tmp_path):
         '{"device_id":"C","status":"cut\n'
         "\nplain text\n"
     )
-    assert rows_of(scan_json(spark, str(tmp_path))) == [(None, "A", at(), ""), (None, "B", None, None)]
+    logs = scan_json(spark, str(tmp_path))
+    assert rows_of(logs) == [(None, "A", at(), ""), (None, "B", None, None)]
 
 
 def test_unreadable_activity_is_an_error(spark, tmp_path):
@@ -69,7 +71,8 @@ def test_unreadable_activity_is_an_error(spark, tmp_path):
 def test_a_sink_replaces_every_partition_whatever_the_session_says(spark, tmp_path):
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         sink_parquet(frame(spark, PAIRS, [("a", 1), ("b", 2)]), str(tmp_path), ["key"])
-        assert_rows(sink_parquet(frame(spark, PAIRS, [("a", 3)]), str(tmp_path), ["key"]), [("a", 3)])
+        stored = sink_parquet(frame(spark, PAIRS, [("a", 3)]), str(tmp_path), ["key"])
+    assert_rows(stored, [("a", 3)])
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -89,7 +92,9 @@ class TestRegistryDatabase:
         rows = [("A", "it's \"é🙏\"", ""), ("a", " m ", "l"), ("A ", "x" * 40_000, "a\nb")]
         assert_rows(load_registry(frame(spark, schemas.REGISTRY, rows), database), rows)
 
-    @pytest.mark.parametrize("bad", [("A", "m", "l"), (None, "m", "l"), ("B", None, "l"), ("B", "m", None)])
+    @pytest.mark.parametrize(
+        "bad", [("A", "m", "l"), (None, "m", "l"), ("B", None, "l"), ("B", "m", None)]
+    )
     def test_one_bad_row_loads_nothing(self, spark, database, bad):
         load_registry(frame(spark, schemas.REGISTRY, [("old", "m", "l")]), database)
         with pytest.raises(InvalidRegistryError):
@@ -104,7 +109,7 @@ class TestRegistryDatabase:
         assert_rows(read_registry(spark, database), [("old", "m", "l")])
 
     def test_a_large_table_is_read_over_several_connections(self, spark, database):
-        busy = jdbc.Database(database.url, database.driver, max_connections=4, rows_per_connection=50)
+        busy = replace(database, max_connections=4, rows_per_connection=50)
         rows = [(f"{prefix}{n}", "m", "l") for prefix in ("a", "B", "o'") for n in range(200)]
         stored = load_registry(frame(spark, schemas.REGISTRY, rows), busy, "other_table")
         assert_rows(stored, rows)
@@ -121,7 +126,8 @@ class TestBatchTable:
             table.upsert(frame(spark, PAIRS, changes.items()), batch)
         assert_rows(table.read(), expected.items())
         assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
-        assert_rows(table.matching(frame(spark, "key STRING", [("a",), ("a",), ("z",)])), [("a", 4)])
+        wanted = frame(spark, "key STRING", [("a",), ("a",), ("z",)])
+        assert_rows(table.matching(wanted), [("a", 4)])
 
     def test_a_batch_counts_once(self, spark, tmp_path):
         for _ in range(2):

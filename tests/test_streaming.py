@@ -38,7 +38,8 @@ def crash_after_the_first_write():
         commit(*arguments)
         raise RuntimeError("crashed")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+    crash = pytest.raises(StreamingQueryException, match="crashed")
+    with pytest.MonkeyPatch.context() as patch, crash:
         patch.setattr(BatchTable, "_commit", commit_and_crash)
         yield
 
@@ -137,7 +138,8 @@ def test_relaying_long_replies_with_gaps_at_any_position(spark, deliverer, monke
 
 def test_the_keyed_operator_passes_the_same_records(spark, awkward_dir, tmp_path):
     def start(lines):
-        writer = stream_strip_reasoning(classify_lines(lines)).writeStream.trigger(availableNow=True)
+        records = stream_strip_reasoning(classify_lines(lines))
+        writer = records.writeStream.trigger(availableNow=True)
         return writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "progress"))
 
     replay([Feed(read_table(spark, awkward_dir, "model_lines"), "emitted_at")], start)
@@ -147,7 +149,8 @@ def test_the_keyed_operator_passes_the_same_records(spark, awkward_dir, tmp_path
 
 def test_idle_replies_can_be_forgotten(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
-    pq.write_table(arrow_table(schemas.MODEL_LINES, [line(1, 0, "</think>a")]), tmp_path / "inbox/a")
+    landed = arrow_table(schemas.MODEL_LINES, [line(1, 0, "</think>a")])
+    pq.write_table(landed, tmp_path / "inbox" / "a.parquet")
     lines = stream_parquet(spark, str(tmp_path / "inbox"), schemas.MODEL_LINES)
     writer = stream_strip_reasoning(classify_lines(lines), forget_after_seconds=1).writeStream
     query = writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "progress"))
