@@ -10,7 +10,8 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_DATE_AND_TIME = r"\A\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?"
+_DATE = r"\A\d{4}-\d{2}-\d{2}"
+_TIME = r"[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
 _OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)"
 
 
@@ -62,12 +63,16 @@ def total_seconds(micros: Column) -> Column:
 def parse_timestamp(text: Column) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss``, with optional ``T``, fraction and offset (default UTC).
 
-    Anything else is null. A bare cast would also read ``10:00`` as a time of the current day.
+    The seconds or the whole time of day may be left out. Anything else is null, whereas a bare
+    cast would read ``10:00`` as a time of the current day.
     """
-    zoned = F.when(text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z"))).when(
-        text.rlike(rf"{_DATE_AND_TIME}{_OFFSET}\z"), text
+    zoned = (
+        F.when(text.rlike(rf"{_DATE}{_TIME}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"{_DATE}{_TIME}{_OFFSET}\z"), text)
+        .when(text.rlike(rf"{_DATE}\z"), F.concat(text, F.lit(" 00:00:00Z")))
     )
-    return zoned.try_cast("timestamp")
+    with_seconds = F.regexp_replace(zoned, r"\A(.{16})(?!:)", "$1:00")
+    return with_seconds.try_cast("timestamp")
 
 
 def format_timestamp(time: Column | str) -> Column:

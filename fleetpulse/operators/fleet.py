@@ -23,10 +23,14 @@ def fleet_status_rollup(logs: DataFrame, registry: DataFrame) -> DataFrame:
         for name in (*STATUSES, "other", "no_logs")
     )
     grain = F.expr("decode(grouping_id(), 0, 'location_model', 1, 'location', 2, 'model', 'all')")
-    totals = devices.cube("location", "device_model").agg(
-        F.count("*").alias("n_devices"), *counts, grain.alias("grain")
+    # A row that counts nowhere makes sure that even an empty registry has its grand total.
+    blank = registry.sparkSession.range(1).selectExpr("string(NULL) AS state")
+    totals = (
+        devices.unionByName(blank, allowMissingColumns=True)
+        .cube("location", "device_model")
+        .agg(F.count("state").alias("n_devices"), *counts, grain.alias("grain"))
     )
-    return totals.select("grain", *totals.columns[:-1])
+    return totals.where("n_devices > 0 OR grain = 'all'").select("grain", *totals.columns[:-1])
 
 
 def sketch_active_devices(logs: DataFrame, registry: DataFrame) -> DataFrame:

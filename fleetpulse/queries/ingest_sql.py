@@ -2,11 +2,13 @@
 
 from fleetpulse.queries.common_sql import ACTIVITY, STATUS_COUNTS, seconds, utc_date
 
-_TIME = r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
-_READ_TIME = rf"""try_cast(CASE
-    WHEN regexp_full_match(time_text, '{_TIME}') THEN time_text || 'Z'
-    WHEN regexp_full_match(time_text, '{_TIME}(Z|[+-]\d\d(:?\d\d)?)') THEN time_text
-END AS TIMESTAMPTZ)"""
+_DATE = r"\d{4}-\d\d-\d\d"
+_TIME = r"[ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?"
+_READ_TIME = rf"""try_cast(regexp_replace(CASE
+    WHEN regexp_full_match(time_text, '{_DATE}') THEN time_text || ' 00:00Z'
+    WHEN regexp_full_match(time_text, '{_DATE}{_TIME}') THEN time_text || 'Z'
+    WHEN regexp_full_match(time_text, '{_DATE}{_TIME}(Z|[+-]\d\d(:?\d\d)?)') THEN time_text
+END, '^(.{{16}})([Z+-])', '\1:00\2') AS TIMESTAMPTZ)"""
 
 _CSV_LOGS = f"""
 split AS (

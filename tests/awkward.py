@@ -35,7 +35,7 @@ MESSAGES = [
 TIME_TEXTS = [
     "2025-03-09 02:30:00", "2025-03-09T02:30:00.5", "2025-03-09T02:30:00.000120Z",
     "2025-03-10 06:00:00+07:00", "2025-02-30 08:00:00", "2025-03-09 24:00:00", "10:00:00",
-    "now", "",
+    "2025-03-09", "2025-03-09 02:30", "2025-03-09T02:30+07:00", "now", "",
 ]
 NOISE = [
     None, "", "[]", "null", '"response"', '{"response":"cut', "{'response':'x'}",

@@ -51,9 +51,11 @@ def test_template_values_are_not_read_as_templates(spark):
         fill_template("{b}", {"a": F.lit("")})
 
 
-def test_only_full_and_possible_times_are_read(spark):
+def test_only_dated_and_possible_times_are_read(spark):
     expected = {
         "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30, tzinfo=UTC),
+        "2025-03-09 02:30": datetime(2025, 3, 9, 2, 30, tzinfo=UTC),
+        "2025-03-09": datetime(2025, 3, 9, tzinfo=UTC),
         "2025-03-09T02:30:00.12Z": datetime(2025, 3, 9, 2, 30, 0, 120_000, tzinfo=UTC),
         "2025-03-09T02:30:00+07:00": datetime(2025, 3, 8, 19, 30, tzinfo=UTC),
         **dict.fromkeys(["2025-02-30 08:00:00", "2025-03-09 24:00:00"]),

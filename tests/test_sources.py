@@ -108,6 +108,14 @@ class TestRegistryDatabase:
             load_registry(frame(spark, schemas.REGISTRY, [("new", "m", "l")]), database)
         assert_rows(read_registry(spark, database), [("old", "m", "l")])
 
+    def test_a_load_spoiled_by_a_lost_executor_is_done_again(self, spark, database, monkeypatch):
+        counts = [2, 1]
+        with monkeypatch.context() as patch:
+            patch.setattr(jdbc, "_count", lambda connection, table: counts.pop(0))
+            jdbc.sink_jdbc(frame(spark, PAIRS, [("a", 1)]), database, "pairs")
+        assert not counts
+        assert_rows(jdbc.scan_jdbc(spark, database, "pairs"), [("a", 1)])
+
     def test_a_large_table_is_read_over_several_connections(self, spark, database):
         busy = replace(database, max_connections=4, rows_per_connection=50)
         rows = [(f"{prefix}{n}", "m", "l") for prefix in ("a", "B", "o'") for n in range(200)]
