@@ -1,4 +1,4 @@
-"""Strict, typed access to JSON text.
+"""Strict, typed access to JSON that ``try_parse_json`` has read into a variant.
 
 ``from_json`` accepts single quotes and turns numbers into strings. Variants do neither, and they
 tell a missing key from a null one.
@@ -10,23 +10,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_object(text: Column | str) -> Column:
-    """``text`` as a variant; null unless it is a well-formed JSON object."""
-    opens_object = F.startswith(F.ltrim(text, F.lit(" \t\r\n")), F.lit("{"))
-    return F.when(opens_object, F.try_parse_json(text))
+def is_object(document: str) -> Column:
+    """Whether the document is a JSON object; false if it was malformed."""
+    return F.expr(f"startswith(schema_of_variant({document}), 'OBJECT') IS TRUE")
 
 
-def member(document: Column | str, key: str) -> Column:
-    """The variant under a top-level ``key``; null only if the key is missing."""
+def member(document: str, key: str) -> Column:
+    """The variant under a top-level ``key``; null only if there is no such key."""
     return F.try_variant_get(document, f"$.{key}", "variant")
 
 
-def string_value(value: Column) -> Column:
-    """The text of a variant that holds a JSON string; otherwise null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def text_member(document: str, key: str) -> Column:
+    """The JSON string under a top-level ``key``; null for any other kind of value."""
+    # Every value converts to a string, but only a string converts to binary.
+    return F.try_variant_get(document, f"$.{key}", "binary").cast("string")
 
 
-def is_true(value: Column) -> Column:
-    """Whether a variant holds the JSON literal ``true``."""
-    flag = F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
-    return F.coalesce(flag, F.lit(False))
+def member_is_true(document: str, key: str) -> Column:
+    """Whether a top-level ``key`` holds the literal ``true``, rather than "true" or 1."""
+    spelled_true = F.try_variant_get(document, f"$.{key}", "string").eqNullSafe("true")
+    return spelled_true & text_member(document, key).isNull()

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.json_values import member, parse_object, string_value
+from fleetpulse.functions.json_values import is_object, member, text_member
 from fleetpulse.functions.text import strip_white_space
 
 DEVICE_INTENT, UNKNOWN_INTENT = "check_device_status", "unknown"
@@ -40,12 +40,12 @@ def read_chat_posts(posts: DataFrame) -> DataFrame:
     absent, and ``empty`` if that leaves nothing to answer.
     """
     value = member("document", "message")
-    decoded = posts.withColumn("document", parse_object("body")).withColumn(
-        "message", strip_white_space(string_value(value))
+    decoded = posts.withColumn("document", F.try_parse_json("body")).withColumn(
+        "message", strip_white_space(text_member("document", "message"))
     )
     other_type = value.isNotNull() & ~F.is_variant_null(value) & F.isnull("message")
     outcome = (
-        F.when(F.isnull("document") | other_type, "bad_body")
+        F.when(~is_object("document") | other_type, "bad_body")
         .when(F.col("message") != "", "accepted")
         .otherwise("empty")
     )

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.json_values import is_true, member, parse_object, string_value
+from fleetpulse.functions.json_values import member, member_is_true, text_member
 from fleetpulse.functions.text import join_in_order
 from fleetpulse.operators.reply_blocks import (
     ERROR,
@@ -42,27 +42,20 @@ def classify_lines(lines: DataFrame, wording: ErrorWording = ErrorWording()) ->
     A ``response`` key wins over an ``error`` key. A failed call, or a response that is not text,
     is fatal. Every line gives exactly one record, so this also works on a stream.
     """
-    response, error = member("document", "response"), member("document", "error")
-    decoded = lines.withColumn("document", parse_object("line")).withColumns(
-        {
-            "responds": response.isNotNull(),
-            "text": string_value(response),
-            "error": F.coalesce(string_value(error), F.to_json(error)),
-        }
+    decoded = lines.withColumn("document", F.try_parse_json("line")).withColumn(
+        "text", text_member("document", "response")
     )
-    failed = F.isnotnull("failure")
-    kind = (
-        F.when(failed | (F.col("responds") & F.isnull("text")), FATAL)
-        .when(F.col("responds"), TEXT)
-        .when(F.isnotnull("error"), ERROR)
-        .otherwise(SKIP)
-    )
-    payload = (
-        F.when(failed, F.concat(F.lit(wording.failure_prefix), "failure"))
-        .when(F.col("responds"), F.coalesce("text", F.lit(wording.bad_response)))
-        .otherwise(F.concat(F.lit(wording.error_prefix), "error"))
-    )
-    done = is_true(member("document", "done"))
+    error = member("document", "error")
+    error_text = F.coalesce(text_member("document", "error"), F.to_json(error))
+    cases = [
+        (F.isnotnull("failure"), FATAL, F.concat(F.lit(wording.failure_prefix), "failure")),
+        (F.isnotnull("text"), TEXT, F.col("text")),
+        (member("document", "response").isNotNull(), FATAL, F.lit(wording.bad_response)),
+        (error.isNotNull(), ERROR, F.concat(F.lit(wording.error_prefix), error_text)),
+    ]
+    kind = F.coalesce(*(F.when(applies, kind) for applies, kind, _ in cases), F.lit(SKIP))
+    payload = F.coalesce(*(F.when(applies, text) for applies, _, text in cases))
+    done = member_is_true("document", "done")
     return decoded.select(
         "request_id", "seq", kind.alias("kind"), payload.alias("payload"), done.alias("done")
     )

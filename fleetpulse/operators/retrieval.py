@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.status import observation
+from fleetpulse.functions.status import OFFLINE, observation
 from fleetpulse.functions.text import join_in_order
 from fleetpulse.operators.activity import (
     last_seen,
@@ -148,6 +148,42 @@ def attach_hits(parsed: DataFrame, devices: DataFrame, terms: DataFrame) -> Data
     return joined.withColumn("route", route).drop("_id_hit", "_term_hit")
 
 
+def hidden_devices(parsed: DataFrame, index: ActivityIndex) -> DataFrame:
+    """Per asked term: how many devices match it, and how many the limit on hits leaves unmentioned.
+
+    ``n_hidden_offline`` counts those that are offline now, which the asker most needed to hear of.
+    """
+    asked = naming(parsed, "model_term").groupBy("model_term").count()
+    terms = materialize(asked.toDF("model_term", "n_questions"), "terms")
+    offline = F.count_if(F.col("status") == OFFLINE)
+    models = index.latest.groupBy("device_model").agg(F.count("*").alias("n"), offline.alias("off"))
+    matching = (
+        _terms_and_models(terms, models, ignore_case=False)
+        .join(models, "device_model")
+        .groupBy("model_term")
+        .agg(F.sum("n").alias("n_devices"), F.sum("off").alias("n_offline"))
+    )
+    shown = (
+        dedup_hits(index.term_hits(terms))
+        .select("model_term", "device_id", "device_model")
+        .join(index.latest, ["device_id", "device_model"])
+        .groupBy("model_term")
+        .agg(F.count("*").alias("n_shown"), offline.alias("n_shown_offline"))
+    )
+    return (
+        terms.join(matching, "model_term")
+        .join(shown, "model_term", "left")
+        .fillna(0)
+        .selectExpr(
+            "model_term",
+            "n_questions",
+            "n_devices",
+            "n_devices - n_shown AS n_hidden",
+            "n_offline - n_shown_offline AS n_hidden_offline",
+        )
+    )
+
+
 def route_questions(
     parsed: DataFrame, index: ActivityIndex, ignore_case: bool = False
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.functions.status import OFFLINE
 from fleetpulse.operators import activity, fleet, lookups
-from fleetpulse.operators.retrieval import ActivityIndex
+from fleetpulse.operators.retrieval import HITS_PER_TERM, ActivityIndex
 from fleetpulse.plans import reports
 from fleetpulse.schemas import ACTIVITY_COLUMNS
 from fleetpulse.sources.files import sink_parquet
@@ -64,6 +64,12 @@ def newest_offline_reports(spark: SparkSession, data_dir: str, limit: int = 100)
     return lookups.lookup(rows, "status", OFFLINE, order_by="timestamp", limit=limit)
 
 
+def newest_model_reports(spark: SparkSession, data_dir: str, term: str = "router") -> DataFrame:
+    """What a single case-blind question about a model term retrieves: its five newest rows."""
+    rows = lookups.filter_like(_activity(spark, data_dir), "device_model", term, ignore_case=True)
+    return lookups.top_k_recent(rows, HITS_PER_TERM)
+
+
 def lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each stored lookup request selects."""
     requests = read_table(spark, data_dir, "lookup_requests")

@@ -36,12 +36,18 @@ NEWEST_OFFLINE_REPORTS = f"""
 WITH {ACTIVITY} SELECT * FROM activity WHERE status = 'offline' ORDER BY {NEWEST_FIRST} LIMIT 100
 """
 
+NEWEST_MODEL_REPORTS = f"""
+WITH {ACTIVITY}
+SELECT * FROM activity WHERE contains(lower(device_model), 'router') ORDER BY {NEWEST_FIRST} LIMIT 5
+"""
+
 LOOKUP_BATCH = rf"""
 WITH {ACTIVITY},
+all_rows AS MATERIALIZED (FROM activity),
 pairs AS (
     SELECT *, CASE condition_col {_TEXT_COLUMN} AS tested,
            CASE order_by_col {_TEXT_COLUMN} AS sorted
-    FROM lookup_requests, activity
+    FROM lookup_requests, all_rows
 )
 SELECT lookup_id, device_id, device_model, location, timestamp, status FROM pairs
 WHERE CASE WHEN coalesce(condition_col, '') = '' OR coalesce(condition_val, '') = '' THEN true

@@ -125,6 +125,11 @@ def unanswered_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return assistant_quality.unanswered_entities(parsed, *read_fleet(spark, data_dir))
 
 
+def hidden_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per asked model term, how many matching devices, and offline ones, the answer leaves out."""
+    return retrieval.hidden_devices(_parsed(spark, data_dir), _index(spark, data_dir))
+
+
 def suggest_device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three devices that each mistyped id may have meant."""
     parsed = _parsed(spark, data_dir)

@@ -189,6 +189,20 @@ SELECT 'model_term', model_term,
 FROM routed WHERE route IN ('model_miss', 'id_miss_model_miss') GROUP BY model_term
 """
 
+HIDDEN_DEVICES = f"""
+WITH {ROUTED},
+matching AS (
+    SELECT *, NOT EXISTS (
+        FROM hits WHERE hits.model_term = terms.model_term AND hits.device_id = latest.device_id
+    ) AS hidden
+    FROM (SELECT model_term, count(*) AS n_questions FROM parsed GROUP BY 1) terms, latest
+    WHERE device_model LIKE '%' || model_term || '%'
+)
+SELECT model_term, n_questions, count(*) AS n_devices, count(*) FILTER (hidden) AS n_hidden,
+       count(*) FILTER (hidden AND status = 'offline') AS n_hidden_offline
+FROM matching GROUP BY 1, 2
+"""
+
 SUGGEST_DEVICE_IDS = f"""
 WITH {PARSED}, {LATEST},
 pairs AS (

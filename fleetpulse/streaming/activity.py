@@ -14,6 +14,7 @@ from fleetpulse.functions.status import (
 )
 from fleetpulse.functions.times import HOUR, period_start, utc_date
 from fleetpulse.operators.activity import enrich_logs
+from fleetpulse.scale.skew import fits_broadcast
 from fleetpulse.sources.workspace import materialize
 from fleetpulse.streaming.job import StreamJob
 
@@ -37,18 +38,30 @@ class ActivityEtl(StreamJob):
         return logs.select(*_REPORT, utc_date("timestamp").alias("activity_date"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        date = F.col("activity_date")
-        dates = rows.agg(F.collect_set(date.cast("string"))).first()[0]
-        stored = self.activity.read().where(date.isNull() | date.cast("string").isin(dates))
-        seen = stored.select(F.struct(*_REPORT).alias("seen"))
-        new = rows.where("log_id IS NOT NULL").distinct()
-        new = new.join(seen, F.struct(*_REPORT) == F.col("seen"), "left_anti")
+        identified = rows.where("log_id IS NOT NULL")
+        new = (
+            identified.withColumn("stored", F.lit(False))
+            .unionByName(self._possible_copies(identified).withColumn("stored", F.lit(True)))
+            .groupBy(*rows.columns)
+            .agg(F.max("stored").alias("stored"))
+            .where("NOT stored")
+            .drop("stored")
+        )
         kept = new.unionByName(rows.where("log_id IS NULL"))
         self.activity.append(enrich_logs(kept, self.registry, key_source=rows), batch)
 
     def result(self) -> DataFrame:
         return self.activity.read().drop("activity_date")
 
+    def _possible_copies(self, reports: DataFrame) -> DataFrame:
+        """The stored rows on the dates of ``reports``; for a small batch, only of its log ids."""
+        date = F.col("activity_date").cast("string")
+        dates = reports.agg(F.collect_set("activity_date").cast("array<string>")).first()[0]
+        stored = self.activity.read().where(date.isNull() | date.isin(dates))
+        if fits_broadcast(log_ids := reports.select("log_id").distinct()):
+            stored = stored.join(F.broadcast(log_ids), "log_id", "left_semi")
+        return stored.select(*reports.columns)
+
 
 class LatestStatus(StreamJob):
     """Keep each device's newest row and status counts. The state is one row per device."""

@@ -40,10 +40,11 @@ TIME_TEXTS = [
 NOISE = [
     None, "", "[]", "null", '"response"', '{"response":"cut', "{'response':'x'}",
     '{"Response":"x"}',
-    '{"meta":{"response":"x"}}', '[{"response":"x"}]', '{"done":"true"}',
+    '{"meta":{"response":"x"}}', '[{"response":"x"}]', '{"done":"true"}', '{"done":1}',
 ]
 ERRORS = [
     '{"error":"busy"}', '{"error":""}', '{"response":null}', '{"response":{"a":1},"error":"x"}',
+    '{"response":42}', '{"response":1.5}', '{"response":true}', '{"response":["a"]}',
 ]
 REPLIES = [
     "<think>hm</think>Saat ini ONLINE 🙏", "</think>", "a</think>offline</think>b", "tanpa penanda",
