@@ -19,27 +19,20 @@ Aggregate = Callable[[str], Column]
 
 
 def running(
-    rows: DataFrame,
-    key: str,
-    time: str,
-    value: Column,
-    aggregate: Aggregate,
-    name: str,
-    backwards: bool = False,
+    rows: DataFrame, key: str, time: str, value: Column, aggregate: Aggregate, name: str
 ) -> DataFrame:
     """Add ``name``: ``aggregate`` of ``value`` over the key's rows up to and including this one.
 
     ``aggregate`` is ``sum``, ``min`` or ``max``. A key should have few rows per non-null ``time``.
     """
-    position = -F.unix_micros(time) if backwards else F.unix_micros(time)
-    valued = materialize(rows, "sequence").withColumns({"_position": position, name: value})
+    valued = materialize(rows, "sequence").withColumn(name, value)
     return split_hot_keys(
         valued,
         key,
-        lambda part: _accumulate(part, [key], aggregate, name),
-        lambda part, hot: _accumulate_in_slices(part, hot, key, aggregate, name),
-        F.col("_position"),
-    ).drop("_position")
+        lambda part: _accumulate(part, [key], time, aggregate, name),
+        lambda part, hot: _accumulate_in_slices(part, hot, key, time, aggregate, name),
+        F.unix_micros(time),
+    )
 
 
 def overlap_levels(spans: DataFrame, key: str, start: Column, end: Column) -> DataFrame:
@@ -66,22 +59,19 @@ def as_of_join(
     """
     past = history.select(key, time, value, F.lit(False).alias("_probe"))
     events = probes.withColumn("_probe", F.lit(True)).unionByName(past, allowMissingColumns=True)
-    position = F.unix_micros(time)
 
     def whole(part: DataFrame) -> DataFrame:
-        filled = _accumulate(part.withColumn("_position", position), [key], aggregate, value)
+        filled = _accumulate(part, [key], time, aggregate, value)
         return filled.where("_probe").select(*probes.columns, value)
 
     def split(part: DataFrame, hot: HotKeys) -> DataFrame:
         merged = aggregate(value).alias(value), F.max("_probe").alias("_probe")
         instants = materialize(part.groupBy(key, time).agg(*merged), "instants")
-        filled = _accumulate_in_slices(
-            instants.withColumn("_position", position), hot, key, aggregate, value
-        )
+        filled = _accumulate_in_slices(instants, hot, key, time, aggregate, value)
         answers = filled.where("_probe").select(key, time, value)
         return join_dimension(part.where("_probe").select(*probes.columns), answers, [key, time])
 
-    return split_hot_keys(events, key, whole, split, position)
+    return split_hot_keys(events, key, whole, split, F.unix_micros(time))
 
 
 def collapse_runs(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
@@ -115,25 +105,34 @@ def collapse_runs(rows: DataFrame, key: str, time: str, value: str) -> DataFrame
     return split_hot_keys(rows, key, whole, split, F.unix_micros(time))
 
 
-def _accumulate(rows: DataFrame, keys: Sequence[str], aggregate: Aggregate, name: str) -> DataFrame:
-    so_far = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_position"))
-    return rows.withColumn(name, aggregate(name).over(so_far))
-
+def seed_slices(sliced: DataFrame, key: str, aggregate: Aggregate, name: str) -> DataFrame:
+    """Give each ``_slice`` an extra row whose ``name`` is the aggregate of all earlier slices.
 
-def _accumulate_in_slices(
-    rows: DataFrame, hot: HotKeys, key: str, aggregate: Aggregate, name: str
-) -> DataFrame:
-    """Start each slice with an extra row that holds the aggregate of all earlier slices."""
-    sliced = rows.withColumn("_slice", hot.slice_of(F.col("_position")))
+    Its other columns are null. A window that sorts it first carries on from the earlier slices.
+    """
     earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(key, "_slice")
         .agg(aggregate(name).alias(name))
         .withColumn(name, aggregate(name).over(earlier))
     )
-    seeded = sliced.unionByName(carried, allowMissingColumns=True)
-    filled = _accumulate(seeded, [key, "_slice"], aggregate, name)
-    return filled.where("_position IS NOT NULL").drop("_slice")
+    return sliced.unionByName(carried, allowMissingColumns=True)
+
+
+def _accumulate(
+    rows: DataFrame, keys: Sequence[str], time: str, aggregate: Aggregate, name: str
+) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(time))
+    return rows.withColumn(name, aggregate(name).over(so_far))
+
+
+def _accumulate_in_slices(
+    rows: DataFrame, hot: HotKeys, key: str, time: str, aggregate: Aggregate, name: str
+) -> DataFrame:
+    sliced = rows.withColumn("_slice", hot.slice_of(F.unix_micros(time)))
+    seeded = seed_slices(sliced, key, aggregate, name)
+    filled = _accumulate(seeded, [key, "_slice"], time, aggregate, name)
+    return filled.where(F.isnotnull(time)).drop("_slice")
 
 
 def _merge_runs(runs: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

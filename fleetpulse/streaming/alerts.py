@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.status import OFFLINE, is_known_status
 from fleetpulse.functions.times import HOUR, period_number, seconds_between
 from fleetpulse.operators.feed_quality import SILENCE_HOURS
-from fleetpulse.scale.sequences import collapse_runs, running
-from fleetpulse.scale.skew import join_dimension
+from fleetpulse.scale.sequences import collapse_runs, seed_slices
+from fleetpulse.scale.skew import HotKeys, join_dimension, split_hot_keys
 from fleetpulse.sources.workspace import materialize
 from fleetpulse.streaming.job import StreamJob
 
@@ -47,23 +47,13 @@ class OutageAlerts(StreamJob):
         return usable.selectExpr("device_id", "timestamp", turn)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        state = self.state.matching(rows)
-        horizons = state.select("device_id", "known_until")
-
-        def news(events: DataFrame) -> DataFrame:
-            bounded = join_dimension(events, horizons, ["device_id"], "left")
-            return bounded.where("(timestamp <= known_until) IS NOT TRUE").drop("known_until")
-
-        firsts = news(rows).groupBy("device_id", "timestamp").agg(F.min("turn").alias("turn"))
-        arrival = F.shiftright("turn", 1)
-        accepted = (
-            running(firsts, "device_id", "timestamp", arrival, F.min, "newer_came", backwards=True)
-            .where(arrival <= F.col("newer_came"))
-            .selectExpr("device_id", "timestamp", "turn % 2 = 0 AS down")
+        state = materialize(self.state.matching(rows), "state")
+        # The state takes part as two reports that arrived before all others.
+        resumed = state.selectExpr(
+            "device_id", "explode(array(since, known_until))", f"{-(2**62)} + int(NOT down)"
         )
-        resumed = state.selectExpr("device_id", "explode(array(since, known_until))", "down")
-        reports = materialize(accepted.union(resumed), "reports")
-        runs = materialize(collapse_runs(reports, "device_id", "timestamp", "down"), "runs")
+        points = materialize(_turning_points(rows.union(resumed)), "turning-points")
+        runs = materialize(collapse_runs(points, "device_id", "timestamp", "down"), "runs")
         alerts = (
             runs.where("down")
             .withColumn("length", seconds_between("started_at", "ended_at"))
@@ -74,8 +64,11 @@ class OutageAlerts(StreamJob):
             )
             .where("timestamp IS NOT NULL")
         )
+        new = join_dimension(alerts, state, ["device_id"], "left").where(
+            "(timestamp <= known_until) IS NOT TRUE"
+        )
         # Alerts go first: until the state moves on, redoing the batch gives the same ones.
-        self.alerts.append(join_dimension(news(alerts), self.sites, ["device_id"]), batch)
+        self.alerts.append(join_dimension(new, self.sites, ["device_id"], key_source=runs), batch)
         current = runs.where("ended_at IS NULL")
         self.state.upsert(
             current.withColumnsRenamed({"started_at": "since", "last_at": "known_until"}), batch
@@ -132,3 +125,34 @@ class SilenceAlerts(StreamJob):
 
     def result(self) -> DataFrame:
         return self.alerts.read()
+
+
+def _turning_points(reports: DataFrame) -> DataFrame:
+    """The reports that count, thinned to those that may begin or end a spell of being ``down``.
+
+    Walking back in time, a report counts unless a newer one arrived before it.
+    """
+    age = -F.unix_micros("timestamp")
+
+    def thin(rows: DataFrame, *keys: str) -> DataFrame:
+        backwards = Window.partitionBy("device_id", *keys).orderBy(
+            F.desc_nulls_first("timestamp"), "turn"
+        )
+        in_time = F.shiftright("turn", 1) == F.shiftright(F.min("turn").over(backwards), 1)
+        repeat = F.lag("timestamp").over(backwards).eqNullSafe(F.col("timestamp"))
+        down = F.col("turn") % 2 == 0
+        inner = (F.lag(down).over(backwards) == down) & (F.lead(down).over(backwards) == down)
+        return (
+            rows.withColumn("counts", F.isnotnull("timestamp") & in_time & ~repeat)
+            .where("counts")
+            .withColumn("inner", inner)
+            .where("inner IS NOT TRUE")
+            .select("device_id", "timestamp", down.alias("down"))
+        )
+
+    def thin_in_slices(rows: DataFrame, hot: HotKeys) -> DataFrame:
+        firsts = rows.groupBy("device_id", "timestamp").agg(F.min("turn").alias("turn"))
+        sliced = firsts.withColumn("_slice", hot.slice_of(age))
+        return thin(seed_slices(sliced, "device_id", F.min, "turn"), "_slice")
+
+    return split_hot_keys(reports, "device_id", thin, thin_in_slices, age)

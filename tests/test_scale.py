@@ -114,16 +114,15 @@ def test_top_k_of_a_hot_group(as_if_huge, lopsided, k):
     assert_rows(first, enumerate([n for n in range(16_000) if n % 4 > 1][:k], 1))
 
 
-@pytest.mark.parametrize("backwards", [False, True])
-def test_running_totals(spark, either_size, backwards):
+@pytest.mark.parametrize(("aggregate", "combine"), [(F.sum, sum), (F.max, max)])
+def test_running_aggregates(spark, either_size, aggregate, combine):
     rows = events(3)
 
-    def total(key, time):
-        return sum(v for k, t, v in rows if k == key and (t >= time if backwards else t <= time))
+    def so_far(key, time):
+        return combine(v for k, t, v in rows if k == key and t <= time)
 
-    table = frame(spark, EVENTS, rows)
-    totals = running(table, "key", "time", F.col("value"), F.sum, "n", backwards)
-    assert_rows(totals, [(*row, total(*row[:2])) for row in rows])
+    found = running(frame(spark, EVENTS, rows), "key", "time", F.col("value"), aggregate, "n")
+    assert_rows(found, [(*row, so_far(*row[:2])) for row in rows])
 
 
 def test_overlap_levels(spark, as_if_huge):
