@@ -120,6 +120,7 @@ def enrich_logs_as_of(logs: DataFrame, history: DataFrame) -> DataFrame:
     restless = history.where(F.col("version") == SHORT_HISTORY + 1).select("device_id")
     if restless.isEmpty():
         return by_range(logs, history)
+    restless = measured(restless, "restless")
 
     def part(rows: DataFrame, how: str) -> DataFrame:
         return join_dimension(rows, restless, ["device_id"], how)

@@ -7,18 +7,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.status import OFFLINE, observation
-from fleetpulse.functions.text import join_in_order
-from fleetpulse.operators.activity import (
-    last_seen,
-    latest_status,
-    newest_per_device,
-    project_activity,
-)
+from fleetpulse.operators.activity import last_seen, newest_per_device, project_activity
 from fleetpulse.operators.lookups import top_k_recent
 from fleetpulse.operators.questions import DEVICE_INTENT, naming
 from fleetpulse.scale.matching import match_terms
-from fleetpulse.scale.sequences import as_of_join
 from fleetpulse.scale.skew import join_dimension, measured
 from fleetpulse.schemas import ACTIVITY_COLUMNS, REGISTRY_COLUMNS
 from fleetpulse.sources.workspace import materialize
@@ -88,7 +80,7 @@ class ActivityIndex:
 
     def matching_terms(self, parsed: DataFrame, ignore_case: bool = False) -> DataFrame:
         """Each distinct ``model_term`` that the model of some active device contains."""
-        pairs = _terms_and_models(parsed, self.sightings, ignore_case)
+        pairs = terms_and_models(parsed, self.sightings, ignore_case)
         return pairs.select("model_term").distinct()
 
     def term_hits(self, parsed: DataFrame, ignore_case: bool = False) -> DataFrame:
@@ -96,10 +88,16 @@ class ActivityIndex:
 
         The limit is on rows, not devices: one busy device may fill it.
         """
-        pairs = _terms_and_models(parsed, self.recent, ignore_case)
+        pairs = terms_and_models(parsed, self.recent, ignore_case)
         return top_k_recent(pairs.join(self.recent, "device_model"), self.k, per="model_term")
 
 
+def terms_and_models(parsed: DataFrame, rows: DataFrame, ignore_case: bool = False) -> DataFrame:
+    """Each distinct asked ``model_term`` with each ``device_model`` in ``rows`` that holds it."""
+    asking = naming(parsed, "model_term")
+    return match_terms(asking, "model_term", rows, "device_model", ignore_case=ignore_case)
+
+
 def retrieve_by_id(parsed: DataFrame, index: ActivityIndex) -> DataFrame:
     """Give each question that names a device its newest row; ``found`` says if there is one."""
     latest = index.latest.withColumn("found", F.lit(True))
@@ -148,96 +146,9 @@ def attach_hits(parsed: DataFrame, devices: DataFrame, terms: DataFrame) -> Data
     return joined.withColumn("route", route).drop("_id_hit", "_term_hit")
 
 
-def hidden_devices(parsed: DataFrame, index: ActivityIndex) -> DataFrame:
-    """Per asked term: how many devices match it, and how many the limit on hits leaves unmentioned.
-
-    ``n_hidden_offline`` counts those that are offline now, which the asker most needed to hear of.
-    """
-    asked = naming(parsed, "model_term").groupBy("model_term").count()
-    terms = materialize(asked.toDF("model_term", "n_questions"), "terms")
-    offline = F.count_if(F.col("status") == OFFLINE)
-    models = index.latest.groupBy("device_model").agg(F.count("*").alias("n"), offline.alias("off"))
-    matching = (
-        _terms_and_models(terms, models, ignore_case=False)
-        .join(models, "device_model")
-        .groupBy("model_term")
-        .agg(F.sum("n").alias("n_devices"), F.sum("off").alias("n_offline"))
-    )
-    shown = (
-        dedup_hits(index.term_hits(terms))
-        .select("model_term", "device_id", "device_model")
-        .join(index.latest, ["device_id", "device_model"])
-        .groupBy("model_term")
-        .agg(F.count("*").alias("n_shown"), offline.alias("n_shown_offline"))
-    )
-    return (
-        terms.join(matching, "model_term")
-        .join(shown, "model_term", "left")
-        .fillna(0)
-        .selectExpr(
-            "model_term",
-            "n_questions",
-            "n_devices",
-            "n_devices - n_shown AS n_hidden",
-            "n_offline - n_shown_offline AS n_hidden_offline",
-        )
-    )
-
-
 def route_questions(
     parsed: DataFrame, index: ActivityIndex, ignore_case: bool = False
 ) -> DataFrame:
     """Add each question's ``route``. A registered device that never reported is not found."""
     parsed = materialize(parsed, "parsed")
     return attach_hits(parsed, index.device_ids, index.matching_terms(parsed, ignore_case))
-
-
-def compare_case_routes(parsed: DataFrame, index: ActivityIndex) -> DataFrame:
-    """Each question's case-blind ``route`` and ``device_ids``, beside its ``default_route``.
-
-    Terms are lower case, so the default search misses every capitalised model.
-    """
-    parsed = materialize(parsed.drop("message"), "parsed")
-    shown = (
-        dedup_hits(index.term_hits(parsed, ignore_case=True))
-        .groupBy("model_term")
-        .agg(join_in_order("hit_rank", "device_id", ",").alias("shown"))
-    )
-    exact = index.matching_terms(parsed).withColumn("exact_case", F.lit(True))
-    routed = attach_hits(parsed, index.device_ids, shown.join(exact, "model_term", "left"))
-    id_hit = F.col("route") == "id_hit"
-    return routed.select(
-        "question_id",
-        choose_route(id_hit, F.col("exact_case")).alias("default_route"),
-        "route",
-        F.coalesce(F.when(id_hit, F.col("device_id")), "shown", F.lit("")).alias("device_ids"),
-    )
-
-
-def status_at_question_time(parsed: DataFrame, logs: DataFrame, registry: DataFrame) -> DataFrame:
-    """For each question that names a device, its newest row among those received by then.
-
-    ``outdated`` says that the device's newest row overall has another status.
-    """
-    asked = naming(parsed, "device_id").selectExpr("question_id", "device_id", "asked_at AS at")
-    asked = materialize(asked, "asked")
-    wanted = asked.select("device_id").distinct().join(registry, "device_id", "left_semi")
-    relevant = join_dimension(logs, measured(wanted, "wanted"), ["device_id"], "left_semi")
-    arrivals = relevant.select(
-        "device_id", F.col("received_at").alias("at"), observation().alias("known")
-    )
-    then = as_of_join(asked, arrivals, "device_id", "at", "known", F.min)
-    now = latest_status(relevant).select("device_id", F.col("status").alias("status_now"))
-    return join_dimension(then, now, ["device_id"], "left", key_source=asked).selectExpr(
-        "question_id",
-        "device_id",
-        "known IS NOT NULL AS found",
-        "known.timestamp",
-        "known.status",
-        "known IS NOT NULL AND NOT known.status <=> status_now AS outdated",
-    )
-
-
-def _terms_and_models(parsed: DataFrame, rows: DataFrame, ignore_case: bool) -> DataFrame:
-    asking = naming(parsed, "model_term")
-    return match_terms(asking, "model_term", rows, "device_model", ignore_case=ignore_case)

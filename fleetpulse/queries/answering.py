@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetpulse.inference import generation
 from fleetpulse.inference.clients import EchoClient, QuotingClient
 from fleetpulse.inference.generation import Model
-from fleetpulse.operators import assistant_quality, replies
+from fleetpulse.operators import replies, reply_quality
 from fleetpulse.operators.prompts import build_request
 from fleetpulse.operators.questions import parse_questions, valid_questions
 from fleetpulse.operators.retrieval import ActivityIndex
@@ -75,14 +75,14 @@ def assemble_answers_marker_optional(spark: SparkSession, data_dir: str) -> Data
 
 def response_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how replies end, how soon they start and how much of them is reasoning."""
-    return assistant_quality.response_health(_questions(spark, data_dir), _lines(spark, data_dir))
+    return reply_quality.response_health(_questions(spark, data_dir), _lines(spark, data_dir))
 
 
 def answer_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each recorded answer states the status that retrieval gives for its device."""
     parsed = parse_questions(_questions(spark, data_dir))
     index = ActivityIndex(*read_fleet(spark, data_dir))
-    return assistant_quality.answer_status_audit(parsed, _lines(spark, data_dir), index)
+    return reply_quality.answer_status_audit(parsed, _lines(spark, data_dir), index)
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.learning import messages
-from fleetpulse.operators import assistant_quality, prompts, questions, retrieval
+from fleetpulse.operators import prompts, questions, retrieval, retrieval_quality
 from fleetpulse.operators.retrieval import ActivityIndex
 from fleetpulse.plans import assistant
 from fleetpulse.queries.activity import latest_status, stored_activity
@@ -65,12 +65,13 @@ def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_questions_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's route and devices under case-blind model search, beside its default route."""
-    return retrieval.compare_case_routes(_parsed(spark, data_dir), _index(spark, data_dir))
+    return retrieval_quality.compare_case_routes(_parsed(spark, data_dir), _index(spark, data_dir))
 
 
 def status_at_question_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """What could have been known of each asked device at the moment it was asked about."""
-    return retrieval.status_at_question_time(_parsed(spark, data_dir), *read_fleet(spark, data_dir))
+    parsed = _parsed(spark, data_dir)
+    return retrieval_quality.status_at_question_time(parsed, *read_fleet(spark, data_dir))
 
 
 def format_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,24 +117,24 @@ def build_requests(
 
 def daily_route_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the share of questions on each route."""
-    return assistant_quality.daily_route_mix(_questions(spark, data_dir), _index(spark, data_dir))
+    return retrieval_quality.daily_route_mix(_questions(spark, data_dir), _index(spark, data_dir))
 
 
 def unanswered_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and terms that users ask for in vain, with the cause."""
     parsed = _parsed(spark, data_dir)
-    return assistant_quality.unanswered_entities(parsed, *read_fleet(spark, data_dir))
+    return retrieval_quality.unanswered_entities(parsed, *read_fleet(spark, data_dir))
 
 
 def hidden_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per asked model term, how many matching devices, and offline ones, the answer leaves out."""
-    return retrieval.hidden_devices(_parsed(spark, data_dir), _index(spark, data_dir))
+    return retrieval_quality.hidden_devices(_parsed(spark, data_dir), _index(spark, data_dir))
 
 
 def suggest_device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three devices that each mistyped id may have meant."""
     parsed = _parsed(spark, data_dir)
-    return assistant_quality.suggest_device_ids(parsed, *read_fleet(spark, data_dir))
+    return retrieval_quality.suggest_device_ids(parsed, *read_fleet(spark, data_dir))
 
 
 def learned_intent(spark: SparkSession, data_dir: str) -> DataFrame:

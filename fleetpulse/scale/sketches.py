@@ -12,11 +12,14 @@ from fleetpulse.session import parallelism
 # The size of a KLL sketch. An estimated quantile's rank is then off by well under 0.1%.
 QUANTILE_SKETCH_SIZE = 4096
 
+# These bound what the one task that merges a whole table's sketches has to read.
+_MAX_SKETCHES = 4096
+_MAX_CUT_SKETCH_SIZE = 16_384
+
 
 def summarize(rows: DataFrame, *sketches: Column) -> DataFrame:
     """One row with the exact ``total`` of ``rows`` and the given aggregates, from one pass."""
-    # One sketch per task slot rather than per input split keeps the final merge short.
-    gathered = rows.coalesce(parallelism(rows.sparkSession))
+    gathered = rows.coalesce(min(parallelism(rows.sparkSession), _MAX_SKETCHES))
     return gathered.agg(F.count("*").alias("total"), *sketches)
 
 
@@ -30,7 +33,7 @@ def commonest(column: str, k: int) -> Column:
 
 def cut_points(column: str, n_parts: int) -> Column:
     """Aggregate: ascending values that cut a bigint column into parts of about equal size."""
-    sketch = f"kll_sketch_agg_bigint({column}, {min(max(8 * n_parts, 200), 65_535)})"
+    sketch = f"kll_sketch_agg_bigint({column}, {min(max(8 * n_parts, 200), _MAX_CUT_SKETCH_SIZE)})"
     ranks = ", ".join(f"{part / n_parts}D" for part in range(1, n_parts))
     quantiles = f"kll_sketch_get_quantile_bigint({sketch}, array({ranks}))"
     return F.expr(f"if(count({column}) = 0, array(), {quantiles})").alias("cuts")
@@ -40,9 +43,11 @@ def quantile_rollup(
     rows: DataFrame, key: str, seconds: Column, percents: Sequence[int], count_as: str
 ) -> DataFrame:
     """The exact count and ``pNN_seconds`` estimates for each ``key``, and overall under null."""
-    sketches = rows.groupBy(key).agg(
+    # Every input split has a sketch for a hot key, so those are merged in two steps.
+    salted = rows.select(key, seconds.alias("seconds"), F.expr("spark_partition_id() % 64 AS salt"))
+    sketches = salted.groupBy(key, "salt").agg(
         F.count("*").alias(count_as),
-        F.kll_sketch_agg_double(seconds, QUANTILE_SKETCH_SIZE).alias("sketch"),
+        F.kll_sketch_agg_double("seconds", QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
     merged = sketches.rollup(key).agg(
         F.sum(count_as).alias(count_as),

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.scale.sketches import commonest, cut_points, summarize
@@ -21,11 +21,15 @@ MAX_HOT_KEYS = 1000
 
 # Salts and slices are hashed to tasks. With one per task, some tasks would get three, others none.
 _PIECES_PER_TASK = 8
+_MAX_PIECES = 16_384
 
 
 class HotKeys(NamedTuple):
-    """What a counting pass found: a never-null ``condition`` for the rows of hot keys, and
-    ``cuts``, the positions that divide all rows into slices much smaller than a task's share."""
+    """What a counting pass found.
+
+    ``condition`` is true for the rows of hot keys and false for all others. ``cuts`` are positions
+    that divide all rows into slices much smaller than a task's share.
+    """
 
     condition: Column
     cuts: Sequence[int]
@@ -50,15 +54,14 @@ def find_hot_keys(
     one job over those columns, and brings back at most ``MAX_HOT_KEYS`` hashes and the cuts.
     """
     spark = rows.sparkSession
-    tasks = parallelism(spark)
-    shares = min(2 * tasks, MAX_HOT_KEYS)
+    shares = min(2 * parallelism(spark), MAX_HOT_KEYS)
     types = dict(rows.dtypes)
     # The casts make the other side of a join hash alike even if its key is a wider type.
     fingerprint = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
     columns, sketches = [F.expr(fingerprint).alias("key")], [commonest("key", shares)]
     if position is not None:
         columns.append(position.alias("position"))
-        sketches.append(cut_points("position", _PIECES_PER_TASK * tasks))
+        sketches.append(cut_points("position", _pieces(spark)))
     found = summarize(rows.select(*columns), *sketches).first().asDict()
 
     min_rows = int(spark.conf.get(HOT_KEY_MIN_ROWS, str(DEFAULT_HOT_KEY_MIN_ROWS)))
@@ -100,6 +103,12 @@ def measured(rows: DataFrame, label: str) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows, label)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose ``key`` is not ``wanted`` if that takes no shuffle; else keep all."""
+    keys = wanted.select(key).distinct()
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+
+
 def join_dimension(
     facts: DataFrame,
     dimension: DataFrame,
@@ -128,7 +137,7 @@ def join_dimension(
 
     # A retried task must salt its rows as before, which rules out random numbers. The partition
     # number spreads even exact copies of one row.
-    salts = _PIECES_PER_TASK * parallelism(facts.sparkSession)
+    salts = _pieces(facts.sparkSession)
     stable = [name for name, kind in facts.dtypes if kind in ("int", "bigint", "timestamp")]
     salt = F.pmod(F.hash(F.spark_partition_id(), *stable), F.lit(salts))
     copies = F.sequence(F.lit(0), F.when(hot.condition, salts - 1).otherwise(0))
@@ -137,3 +146,7 @@ def join_dimension(
         .join(dimension.withColumn("_salt", F.explode(copies)), [*keys, "_salt"], how)
         .drop("_salt")
     )
+
+
+def _pieces(spark: SparkSession) -> int:
+    return min(_PIECES_PER_TASK * parallelism(spark), _MAX_PIECES)

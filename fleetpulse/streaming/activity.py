@@ -14,7 +14,7 @@ from fleetpulse.functions.status import (
 )
 from fleetpulse.functions.times import HOUR, period_start, utc_date
 from fleetpulse.operators.activity import enrich_logs
-from fleetpulse.scale.skew import fits_broadcast
+from fleetpulse.scale.skew import prefilter
 from fleetpulse.sources.workspace import materialize
 from fleetpulse.streaming.job import StreamJob
 
@@ -58,9 +58,7 @@ class ActivityEtl(StreamJob):
         date = F.col("activity_date").cast("string")
         dates = reports.agg(F.collect_set("activity_date").cast("array<string>")).first()[0]
         stored = self.activity.read().where(date.isNull() | date.isin(dates))
-        if fits_broadcast(log_ids := reports.select("log_id").distinct()):
-            stored = stored.join(F.broadcast(log_ids), "log_id", "left_semi")
-        return stored.select(*reports.columns)
+        return prefilter(stored, reports, "log_id").select(*reports.columns)
 
 
 class LatestStatus(StreamJob):
