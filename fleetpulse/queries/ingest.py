@@ -22,7 +22,8 @@ DATABASE_CLASS = "spark.fleetpulse.registry.jdbcClass"
 
 def registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry as read back from a database table that was just recreated and loaded."""
-    return load_registry(read_table(spark, data_dir, "device_info"), _database(spark, data_dir))
+    database = _database(spark, data_dir, "load")
+    return load_registry(read_table(spark, data_dir, "device_info"), database)
 
 
 def parse_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def parse_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time-sorted activity table built from the CSV feed and the registry database."""
-    database = _database(spark, data_dir)
+    database = _database(spark, data_dir, "etl")
     load_registry(read_table(spark, data_dir, "device_info"), database)
     out_path = scratch_folder(spark, "activity")
     return etl.run_etl(spark, _csv_files(spark, data_dir), database, out_path, header=False)
@@ -50,7 +51,7 @@ def raw_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = etl.run_batch_chain(
         read_table(spark, data_dir, "device_info"),
         _csv_files(spark, data_dir),
-        _database(spark, data_dir),
+        _database(spark, data_dir, "chain"),
         scratch_folder(spark, "reports"),
         header=False,
     )
@@ -117,8 +118,8 @@ def _csv_files(spark: SparkSession, data_dir: str) -> str:
     return unpack_lines(read_table(spark, data_dir, "log_csv_lines"), header_lines=1)
 
 
-def _database(spark: SparkSession, data_dir: str) -> Database:
-    """The database that the session names, or else an embedded one for this data folder."""
+def _database(spark: SparkSession, data_dir: str, job: str) -> Database:
+    """The database that the session names, or else an embedded one for this job and folder."""
     if url := spark.conf.get(DATABASE_URL, None):
         return Database(url, spark.conf.get(DATABASE_CLASS, None))
-    return embedded_database(spark, uuid5(NAMESPACE_URL, str(data_dir)).hex)
+    return embedded_database(spark, uuid5(NAMESPACE_URL, f"{data_dir}#{job}").hex)

@@ -44,6 +44,7 @@ def test_the_chain_stores_sorted_activity_and_both_reports(
     ]
     assert "EqualTo(status,online)" in executed_plan(online)
     assert_rows(reports.online_detail, rows_of(online))
+    assert spark.table("device_activity_logs").count() == 13
     counted = query_activity(spark, activity, "SELECT count(*) FROM device_activity_logs")
     assert rows_of(counted) == [(13,)]
 
