@@ -96,17 +96,9 @@ def lookup_batch(activity: DataFrame, requests: DataFrame) -> DataFrame:
         F.expr(f"min({_MICROS}) AS oldest"), F.expr(f"max({_MICROS}) AS newest")
     )
     selected = _select_series(materialize(series, "series"), requests)
-    key = F.struct(*FILTER_COLUMNS).alias("series")
-    wanted = _drop_outranked(selected).select(
-        key, "search", "lookup_id", "depth", "rising", "falling", "time_sign", "worst_time_key"
-    )
-    wanted = materialize(wanted, "wanted-series")
-
-    def rows_for(condition: str) -> DataFrame:
-        return join_dimension(activity.select("*", key), wanted.where(condition), ["series"])
-
+    wanted = materialize(_drop_outranked(selected), "wanted-series")
     contenders = (
-        rows_for("depth IS NOT NULL")
+        _rows_of(activity, wanted.where("depth IS NOT NULL"))
         .withColumn("time_key", F.expr(f"time_sign * {_MICROS}"))
         .where("(time_key > worst_time_key) IS NOT TRUE")
     )
@@ -118,7 +110,8 @@ def lookup_batch(activity: DataFrame, requests: DataFrame) -> DataFrame:
         .where("position <= row_limit")
     )
     columns = ["lookup_id", *ACTIVITY_COLUMNS]
-    return limited.select(*columns).union(rows_for("depth IS NULL").select(*columns))
+    unlimited = _rows_of(activity, wanted.where("depth IS NULL"))
+    return limited.select(*columns).union(unlimited.select(*columns))
 
 
 def _order_on(rows: DataFrame, column: str | None, descending: bool) -> list[Column]:
@@ -179,6 +172,14 @@ def _select_series(series: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def _rows_of(activity: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of each wanted series. A hash is a fast join key, and is never null."""
+    series, key = F.struct(*FILTER_COLUMNS), F.xxhash64(*FILTER_COLUMNS)
+    keyed = wanted.withColumns({"key": key, "series": series}).drop(*FILTER_COLUMNS)
+    joined = join_dimension(activity.withColumn("key", key), keyed, ["key"])
+    return joined.where(series == F.col("series"))
+
+
 def _search_order() -> list[Column | str]:
     return ["rising", F.desc("falling"), "time_key", "device_id", F.asc_nulls_last("status")]
 

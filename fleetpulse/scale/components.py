@@ -11,7 +11,8 @@ from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,25 +31,26 @@ def connected_components(edges: DataFrame, locality: str) -> DataFrame:
     one changes no result.
     """
     nearby = edges.hint("rebalance", locality).select("a", "b")
-    links = materialize(nearby.mapInPandas(_merge_locally, "node STRING, root STRING"), "links")
+    links = materialize(nearby.mapInArrow(_merge_locally, "node STRING, root STRING"), "links")
     while not _settled(links):
         links = materialize(_large_star(links), "links")
         links = materialize(_small_star(links), "links")
     return links
 
 
-def _merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find on arrays: hook each edge's larger root to its smaller one, then flatten."""
     while chunk := list(islice(batches, _BATCHES_MERGED_AT_ONCE)):
-        edges = pd.concat(chunk)
-        codes, names = pd.factorize(pd.concat([edges["a"], edges["b"]]), sort=True)
-        ends = codes.reshape(2, -1)
+        nodes = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in chunk])
+        names = nodes.unique().sort()
+        ends = pc.index_in(nodes, names).to_numpy().reshape(2, -1)
         roots = np.arange(len(names))
         while (roots[ends[0]] != roots[ends[1]]).any():
             np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
             while (roots[roots] != roots).any():
                 roots = roots[roots]
         linked = np.flatnonzero(roots != np.arange(len(names)))
-        yield pd.DataFrame({"node": names[linked], "root": names[roots[linked]]})
+        yield pa.record_batch({"node": names.take(linked), "root": names.take(roots[linked])})
 
 
 def _settled(links: DataFrame) -> bool:

@@ -68,7 +68,7 @@ class BatchTable:
         rows = only(reader.option("basePath", self.path).parquet(*folders))
         if self.keys and len(commits) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
-            rows = rows.withColumn("age", age).where("age = 1")
+            rows = rows.withColumn("_age", age).where("_age = 1")
         return rows.select(*self.schema.names)
 
     def matching(self, wanted: DataFrame) -> DataFrame:
