@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.inference.generation import Model
@@ -26,7 +29,8 @@ def stream_activity_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's current status and status counts."""
-    return _replay_logs(LatestStatus, spark, data_dir)
+    cores = spark.sparkContext.defaultParallelism
+    return _replay_logs(partial(LatestStatus, state_partitions=cores), spark, data_dir)
 
 
 def stream_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +65,10 @@ def stream_response_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(job, data_dir, "questions", "model_lines")
 
 
-def _replay_logs(job_type: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    job = job_type(read_table(spark, data_dir, "device_info"), scratch_folder(spark, "stream"))
+def _replay_logs(
+    new_job: Callable[[DataFrame, str], StreamJob], spark: SparkSession, data_dir: str
+) -> DataFrame:
+    job = new_job(read_table(spark, data_dir, "device_info"), scratch_folder(spark, "stream"))
     return _replay(job, data_dir, "device_logs")
 
 

@@ -62,14 +62,20 @@ class ActivityEtl(StreamJob):
 
 
 class LatestStatus(StreamJob):
-    """Keep each device's newest row and status counts. The state is one row per device."""
+    """Keep each device's newest row and status counts. The state is one row per device.
+
+    Every one of the ``state_partitions`` costs a task and a file per batch, and their number is
+    fixed at the first start. It defaults to the session's shuffle partitions.
+    """
 
     output_mode = "update"
     stateful = True
 
-    def __init__(self, registry: DataFrame, folder: str):
+    def __init__(self, registry: DataFrame, folder: str, state_partitions: int | None = None):
         super().__init__(registry.sparkSession, folder)
         self.registry = registry
+        if state_partitions:
+            self.stream_settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         schema = f"{schemas.ACTIVITY}, {schemas.STATUS_COUNTS}"
         self.devices = self.table("devices", schema, keys=["device_id"])
 

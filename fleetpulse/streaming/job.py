@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetpulse.session import overriding
 from fleetpulse.sources.batch_table import BatchTable
 from fleetpulse.sources.workspace import materialize, scratch_scope
 
@@ -24,18 +25,20 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        self.stream_settings: dict[str, str] = {}
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as ``"1 minute"``; by default catch up and end."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.foreachBatch(self._take_batch)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with overriding(streams[0].sparkSession, self.stream_settings):
+            return writer.start()
 
     def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
         """``start`` the job, wait until it ends, and return its ``result``."""

@@ -6,11 +6,11 @@ import pytest
 
 from fleetpulse import schemas
 from fleetpulse.operators.retrieval import ActivityIndex
-from fleetpulse.session import build_session
+from fleetpulse.session import build_session, overriding
 from fleetpulse.sources.jdbc import embedded_database
 from tests import small_fleet
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_HUGE, frame, settings, write_tables
+from tests.support import AS_IF_HUGE, frame, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,14 +34,14 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    with settings(spark, AS_IF_HUGE):
+    with overriding(spark, AS_IF_HUGE):
         yield
 
 
 @pytest.fixture(params=["small", "huge"])
 def either_size(request, spark):
     """Runs a test on the plan chosen for small inputs, and again on the one for huge inputs."""
-    with settings(spark, AS_IF_HUGE if request.param == "huge" else {}):
+    with overriding(spark, AS_IF_HUGE if request.param == "huge" else {}):
         yield
 
 

@@ -15,15 +15,8 @@ from fleetpulse.scale.matching import match_terms, nearest_spellings
 from fleetpulse.scale.ranking import number_rows, rank_within, sort_evenly, top_k
 from fleetpulse.scale.sequences import as_of_join, collapse_runs, overlap_levels, running
 from fleetpulse.scale.skew import find_hot_keys, join_dimension
-from tests.support import (
-    assert_rows,
-    at,
-    executed_plan,
-    frame,
-    largest_task_share,
-    rows_of,
-    settings,
-)
+from fleetpulse.session import overriding
+from tests.support import assert_rows, at, executed_plan, frame, largest_task_share, rows_of
 
 EVENTS = "key STRING, time TIMESTAMP, value BIGINT"
 
@@ -51,7 +44,7 @@ def lopsided(spark):
 
 def test_hot_keys_include_null_and_need_a_minimum_size(spark, lopsided):
     assert find_hot_keys(lopsided, ["key"]) is None
-    with settings(spark, {"spark.fleetpulse.hotKey.minRows": "100"}):
+    with overriding(spark, {"spark.fleetpulse.hotKey.minRows": "100"}):
         hot = lopsided.where(find_hot_keys(lopsided, ["key"]).condition)
     assert_rows(hot.select("key").distinct(), [("hot",), (None,)])
 
@@ -70,6 +63,15 @@ def test_salting_spreads_even_exact_copies(spark, as_if_huge, lopsided):
     assert largest_task_share(join_dimension(copies, dimension, ["key"], "left")) < 0.25
 
 
+def test_recomputed_tasks_send_each_row_where_they_did_before(spark, as_if_huge, lopsided):
+    joined = join_dimension(lopsided, frame(spark, "key STRING", [("hot",)]), ["key"], "left")
+    placed = sort_evenly(joined, ["key"]).select("id", F.spark_partition_id())
+    before = rows_of(placed)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(placed, before)
+
+
 def test_salting_copes_with_keys_of_different_width(spark, as_if_huge):
     facts = spark.range(100).selectExpr("int(id % 2) AS key", "id")
     dimension = frame(spark, "key BIGINT", [(1,), (2**40,)])

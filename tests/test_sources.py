@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from fleetpulse import schemas
 from fleetpulse.plans.registry import InvalidRegistryError, load_registry, read_registry
+from fleetpulse.session import overriding
 from fleetpulse.sources import jdbc
 from fleetpulse.sources.batch_table import BatchTable
 from fleetpulse.sources.files import scan_activity, scan_csv, scan_json, sink_parquet
 from fleetpulse.sources.replay import Feed, split_by_arrival
 from fleetpulse.sources.workspace import materialize
-from tests.support import assert_rows, at, frame, rows_of, settings
+from tests.support import assert_rows, at, frame, rows_of
 
 PAIRS = "key STRING, value INT"
 
@@ -69,7 +70,7 @@ def test_unreadable_activity_is_an_error(spark, tmp_path):
 
 
 def test_a_sink_replaces_every_partition_whatever_the_session_says(spark, tmp_path):
-    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with overriding(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         sink_parquet(frame(spark, PAIRS, [("a", 1), ("b", 2)]), str(tmp_path), ["key"])
         stored = sink_parquet(frame(spark, PAIRS, [("a", 3)]), str(tmp_path), ["key"])
     assert_rows(stored, [("a", 3)])
