@@ -14,6 +14,7 @@ from fleetpulse.operators.retrieval import ActivityIndex, attach_hits, dedup_hit
 from fleetpulse.schemas import ACTIVITY_COLUMNS
 from fleetpulse.sources.workspace import materialize
 
+# The model that requests ask for unless the caller names another.
 DEFAULT_MODEL = "deepseek-r1:1.5b"
 
 # The formats in which one activity row is shown to the model, and how a missing value prints.

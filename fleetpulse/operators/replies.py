@@ -23,6 +23,7 @@ from fleetpulse.operators.reply_blocks import (
     visible_records,
 )
 
+# What ends a model's reasoning, and what introduces an error in an answer.
 MARKER = "</think>"
 ANSWER_ERROR_PREFIX = "ERROR: "
 

@@ -70,7 +70,7 @@ class CorrectedLogs:
         """Upsert a load of new, resent and corrected reports. Merging it again changes nothing."""
         self.unidentified.append(load.where("log_id IS NULL"), batch)
         deliveries = load.where("log_id IS NOT NULL").withColumn("n_deliveries", F.lit(1))
-        contenders = self.logs.matching(deliveries).unionByName(deliveries)
+        contenders = self.logs.matching(deliveries, rising="log_id").unionByName(deliveries)
         self.logs.upsert(latest_deliveries(contenders), batch)
 
 

@@ -71,10 +71,20 @@ class BatchTable:
             rows = rows.withColumn("_age", age).where("_age = 1")
         return rows.select(*self.schema.names)
 
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``wanted``."""
+    def matching(self, wanted: DataFrame, rising: str | None = None) -> DataFrame:
+        """The current rows whose key occurs in ``wanted``.
+
+        Name a ``rising`` key, one that grows with time, to skip the files outside its wanted range.
+        """
         keys = wanted.select(*self.keys).distinct()
-        return self.read(lambda rows: rows.join(keys, self.keys, "left_semi"))
+
+        def only(rows: DataFrame) -> DataFrame:
+            if rising:
+                low, high = wanted.agg(F.min(rising), F.max(rising)).first()
+                rows = rows.where(F.col(rising).between(low, high))
+            return rows.join(keys, self.keys, "left_semi")
+
+        return self.read(only)
 
     def append(self, rows: DataFrame, batch: int | str) -> None:
         """Add ``rows`` to a table without keys."""
@@ -89,12 +99,16 @@ class BatchTable:
         if len(self._live_commits()) < self.snapshot_every:
             self._commit(rows, batch, _CHANGES)
         else:
-            self.replace(self.read().join(rows, self.keys, "left_anti").unionByName(rows), batch)
+            whole = self.read().join(rows, self.keys, "left_anti").unionByName(self._typed(rows))
+            self.replace(whole.sortWithinPartitions(*self.keys), batch)
 
     def _live_commits(self) -> list[_Commit]:
         snapshots = (index for index, commit in enumerate(self._commits) if commit.extent == _FULL)
         return self._commits[max(snapshots, default=0) :]
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+
     def _commit(self, rows: DataFrame, batch: int | str, extent: str) -> None:
         if not str(batch).replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"A batch name may hold letters, digits, - and _, not {batch!r}")
@@ -102,9 +116,9 @@ class BatchTable:
             return
         number = int(self._commits[-1].number) + 1 if self._commits else 0
         commit = _Commit(f"{number:09d}", extent, str(batch))
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         (
-            typed.write.mode("overwrite")
+            self._typed(rows)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .partitionBy(*self.partition_by)

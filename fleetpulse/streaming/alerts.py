@@ -82,6 +82,7 @@ class SilenceAlerts(StreamJob):
     """Raise an alert once a device has been silent for over ``hours``, and note when it resumes.
 
     Time is that of the feed, the greatest ``received_at`` so far, so a replay gives the same rows.
+    Rows that land out of order, from before a device was last heard, are ignored.
     """
 
     def __init__(self, registry: DataFrame, folder: str, hours: int = SILENCE_HOURS):
@@ -107,12 +108,16 @@ class SilenceAlerts(StreamJob):
             .join(self.registry, "device_id", "left_semi")
             .select("device_id", "first_heard", "last_heard")
         )
-        resumed = F.lead("first_heard").over(Window.partitionBy("device_id").orderBy("last_heard"))
+        device = Window.partitionBy("device_id")
+        remembered = F.max(F.when(F.isnotnull("alerted"), F.col("last_heard"))).over(device)
+        resumed = F.lead("first_heard").over(device.orderBy("last_heard"))
         silence = F.expr(f"coalesce(unix_micros(resumed_at), {now}) - unix_micros(last_heard)")
         changes = (
             self.state.read()
             .withColumn("first_heard", F.col("last_heard"))
             .unionByName(spans, allowMissingColumns=True)
+            .withColumn("remembered", remembered)
+            .where("alerted IS NOT NULL OR (last_heard <= remembered) IS NOT TRUE")
             .withColumn("resumed_at", resumed)
             .withColumn("silent", silence > self.limit)
             .where("resumed_at IS NOT NULL OR NOT alerted <=> silent")

@@ -66,8 +66,8 @@ class ResponseTimeouts(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         lines = rows.select("question_id", "emitted_at").dropna().union(self.early_lines.read())
         asked = rows.drop("emitted_at").dropna()
-        touched = self.questions.matching(lines).unionByName(asked, allowMissingColumns=True)
-        touched = materialize(touched, "questions")
+        stored = self.questions.matching(lines, rising="question_id")
+        touched = materialize(stored.unionByName(asked, allowMissingColumns=True), "questions")
         in_time = (
             join_dimension(lines, touched.select("question_id", "asked_at"), ["question_id"])
             .where(micros_between("asked_at", "emitted_at").between(0, self.limit))

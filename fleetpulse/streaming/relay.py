@@ -37,7 +37,7 @@ class Relay(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         lines = rows.unionByName(self.waiting.read())
-        marks = self.bookmarks.matching(lines)
+        marks = self.bookmarks.matching(lines, rising="request_id")
         spans = materialize(_ready_spans(lines, marks), "spans")
         placed = join_dimension(lines, spans, ["request_id"])
         ready = classify_lines(placed.where("seq > handled AND seq <= ready"), self.errors)

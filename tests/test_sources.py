@@ -15,8 +15,8 @@ from fleetpulse.sources import jdbc
 from fleetpulse.sources.batch_table import BatchTable
 from fleetpulse.sources.files import scan_activity, scan_csv, scan_json, sink_parquet
 from fleetpulse.sources.replay import Feed, split_by_arrival
-from fleetpulse.sources.workspace import materialize
-from tests.support import assert_rows, at, frame, rows_of
+from fleetpulse.sources.workspace import materialize, scratch_folder, scratch_scope
+from tests.support import assert_rows, at, executed_plan, frame, rows_of
 
 PAIRS = "key STRING, value INT"
 
@@ -81,6 +81,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    before = Path(scratch_folder(spark, "kept"))
+    with scratch_scope():
+        inside = Path(scratch_folder(spark, "passing"))
+        assert inside.is_dir()
+    assert before.is_dir() and not inside.exists()
+
+
 def test_deliveries_are_ordered_and_keep_equal_times_together(spark):
     rows = [(at(seconds=second),) for second in (0, 0, 1, 4, 4, 8, 8)]
     deliveries = split_by_arrival([Feed(frame(spark, "at TIMESTAMP", rows), "at")])
@@ -132,11 +140,14 @@ class TestBatchTable:
             changes = {"a": batch, f"k{batch}": batch}
             expected.update(changes)
             table = BatchTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every=3)
-            table.upsert(frame(spark, PAIRS, changes.items()), batch)
+            table.upsert(frame(spark, PAIRS, changes.items()).selectExpr("*", "1 AS spare"), batch)
         assert_rows(table.read(), expected.items())
         assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
         wanted = frame(spark, "key STRING", [("a",), ("a",), ("z",)])
         assert_rows(table.matching(wanted), [("a", 4)])
+        ranged = table.matching(wanted, rising="key")
+        assert "GreaterThanOrEqual(key,a)" in executed_plan(ranged)
+        assert_rows(ranged, [("a", 4)])
 
     def test_a_batch_counts_once(self, spark, tmp_path):
         for _ in range(2):

@@ -114,6 +114,8 @@ def test_a_silence_alert_does_not_wait_for_the_device(deliverer, registry):
     assert_rows(deliver([report(72 * 60 + 1, None, device="XX99")]), [("RT01", at(), None)])
     resumed = deliver([report(0, None, at(days=5))], crash=True)
     assert_rows(resumed, [("RT01", at(), at(days=5))])
+    straggler = deliver([report(0, None, at(days=-9))])
+    assert_rows(straggler, [("RT01", at(), at(days=5))])
 
 
 def test_relaying_resumes_inside_a_marker_and_waits_for_gaps(spark, deliverer):
