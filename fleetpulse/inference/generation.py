@@ -10,13 +10,13 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetpulse import schemas
 from fleetpulse.inference.clients import ModelClient
 from fleetpulse.operators.prompts import DEFAULT_MODEL
-from fleetpulse.sources.files import sink_parquet
 
 # Bounds the replies that a task holds in memory.
 _REQUESTS_PER_BATCH = 512
@@ -28,12 +28,16 @@ class Model:
 
     At most ``tasks * calls_per_task`` calls are open at once. ``tasks`` defaults to the cluster's
     cores. With several calls per task, ``client`` must be safe to use from several threads.
+
+    Requests go out in ``waves``, each stored before the next begins. Use many for a long run, so
+    that an interruption costs one wave and the run can be resumed.
     """
 
     client: ModelClient
     name: str = DEFAULT_MODEL
     tasks: int | None = None
     calls_per_task: int = 1
+    waves: int = 1
 
 
 def batch_generate(requests: DataFrame, model: Model, lines_path: str) -> DataFrame:
@@ -43,10 +47,14 @@ def batch_generate(requests: DataFrame, model: Model, lines_path: str) -> DataFr
     the lines are stored, no later step or lost executor causes a finished task's calls again.
     """
     schema = StructType.fromDDL(schemas.MODEL_LINES)
-    tasks = model.tasks or requests.sparkSession.sparkContext.defaultParallelism
-    spread = requests.select("request_id", "body").repartition(tasks, "request_id")
-    lines = spread.mapInArrow(partial(_generate, model, to_arrow_schema(schema)), schema)
-    return sink_parquet(lines, lines_path)
+    spark = requests.sparkSession
+    tasks = model.tasks or spark.sparkContext.defaultParallelism
+    for wave in range(model.waves):
+        due = requests.where(F.pmod(F.xxhash64("request_id"), F.lit(model.waves)) == wave)
+        spread = due.select("request_id", "body").repartition(tasks, "request_id")
+        lines = spread.mapInArrow(partial(_generate, model, to_arrow_schema(schema)), schema)
+        lines.write.parquet(lines_path, mode="append" if wave else "overwrite")
+    return spark.read.schema(schema).parquet(lines_path)
 
 
 def _generate(

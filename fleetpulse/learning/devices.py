@@ -13,13 +13,16 @@ from fleetpulse.scale.skew import join_dimension, measured
 from fleetpulse.sources.workspace import materialize
 
 
-def offline_risk(logs: DataFrame, registry: DataFrame, days: int = 7) -> DataFrame:
-    """Back-test a forecast of which devices report ``offline`` in the last ``days`` of the feed.
+def offline_risk(
+    logs: DataFrame, registry: DataFrame, days: int = 7, backtest: bool = False
+) -> DataFrame:
+    """Each device's ``risk`` of reporting ``offline`` within ``days`` after a cutoff.
 
-    ``risk`` uses only rows received up to the cutoff, ``days`` before the end. The model is fitted
-    one step earlier: on history up to twice ``days`` before the end, and the outcome that followed
-    until the cutoff. ``went_offline`` is what then really happened.
+    Only rows received up to the cutoff are used: the model is fitted on history that ends ``days``
+    earlier, and on what followed until the cutoff. The cutoff is the end of the feed. A
+    ``backtest`` moves it ``days`` back and adds ``went_offline``, what then really happened.
     """
+    cutoff = days if backtest else 0
     end = logs.agg(F.max("received_at")).scalar()
     device_days = (
         logs.withColumn("age", floor_divide(micros_between("received_at", end), DAY))
@@ -30,13 +33,13 @@ def offline_risk(logs: DataFrame, registry: DataFrame, days: int = 7) -> DataFra
             F.count_if(F.col("status") == STANDBY).alias("n_standby"),
         )
     )
-    histories = materialize(_histories(device_days, days).join(registry, "device_id"), "histories")
-    featured = _with_features(histories)
-    examples = featured.where(F.col("cutoff") == 2 * days).withColumn(
-        "label", F.col("went_offline").cast("int")
-    )
-    scored = predict_probability(examples, featured.where(F.col("cutoff") == days), "risk", 0.01)
-    return scored.select("device_id", "past_offline", "went_offline", "risk")
+    histories = _histories(device_days, [cutoff, cutoff + days], days).join(registry, "device_id")
+    featured = _with_features(materialize(histories, "histories"))
+    current = F.col("cutoff") == cutoff
+    examples = featured.where(~current).withColumn("label", F.col("went_offline").cast("int"))
+    scored = predict_probability(examples, featured.where(current), "risk", regularization=0.01)
+    outcome = ["went_offline"] if backtest else []
+    return scored.select("device_id", "past_offline", *outcome, "risk")
 
 
 def behaviour_clusters(logs: DataFrame, registry: DataFrame, k: int = 4) -> DataFrame:
@@ -59,8 +62,8 @@ def behaviour_clusters(logs: DataFrame, registry: DataFrame, k: int = 4) -> Data
     )
 
 
-def _histories(device_days: DataFrame, days: int) -> DataFrame:
-    """Each device's record as seen from both cutoffs, which are given as ages in whole days."""
+def _histories(device_days: DataFrame, cutoffs: list[int], days: int) -> DataFrame:
+    """Each device's record as seen from each cutoff, given as an age in whole days."""
     measures = {
         "past_rows": "sum(n_rows) FILTER (WHERE back >= 0)",
         "past_offline": "sum(n_offline) FILTER (WHERE back >= 0)",
@@ -71,7 +74,7 @@ def _histories(device_days: DataFrame, days: int) -> DataFrame:
         "went_offline": f"bool_or(back BETWEEN {-days} AND -1 AND n_offline > 0)",
     }
     return (
-        device_days.withColumn("cutoff", F.explode(F.lit([days, 2 * days])))
+        device_days.withColumn("cutoff", F.explode(F.lit(cutoffs)))
         .withColumn("back", F.expr("age - cutoff"))
         .groupBy("device_id", "cutoff")
         .agg(*(F.expr(measure).alias(name) for name, measure in measures.items()))

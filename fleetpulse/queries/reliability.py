@@ -64,7 +64,7 @@ def co_outage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offline_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's learned risk of going offline within a week, beside what happened."""
-    return devices.offline_risk(*read_fleet(spark, data_dir))
+    return devices.offline_risk(*read_fleet(spark, data_dir), backtest=True)
 
 
 def device_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

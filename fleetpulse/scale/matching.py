@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.text import contains_term, substrings
 from fleetpulse.scale.ranking import top_k
-from fleetpulse.scale.skew import join_dimension, measured
+from fleetpulse.scale.skew import join_dimension, measured, prefilter
 from fleetpulse.sources.workspace import materialize
 
 ANCHOR_LENGTHS = (8, 5, 3, 1)
@@ -58,14 +58,14 @@ def nearest_spellings(words: DataFrame, candidates: DataFrame, k: int) -> DataFr
         F.array(_whole(word), _open(word, F.lit(""))),
         *(_at_each(word, edit) for edit in (_replaced, _inserted, _deleted)),
     )
-    words = materialize(words, "words")
-    longest = words.agg(F.max(F.length(word))).scalar()
+    # Stored, because Spark's size estimate would overlook that each word makes dozens of rows.
+    forms = materialize(words.select("word", F.explode(sought).alias("form")), "forms")
+    longest = forms.agg(F.max(F.length(word))).scalar()
     within_reach = candidates.where(F.length(spelling) <= longest + 1)
     by_form = within_reach.select("candidate", "spelling", F.explode(known).alias("form"))
-    leading = top_k(by_form, "form", ["candidate"], k, "rank").drop("rank")
+    leading = top_k(prefilter(by_form, forms, "form"), "form", ["candidate"], k, "rank")
     pairs = (
-        words.select("word", F.explode(sought).alias("form"))
-        .join(leading, "form")
+        forms.join(leading.hint("merge"), "form")
         .select("word", "candidate", (word != spelling).cast("int").alias("distance"))
         .distinct()
     )

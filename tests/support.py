@@ -76,6 +76,7 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     expected = run_sql(data_dir, sql)
+    assert expected.num_rows > 0, "an empty result proves nothing"
     assert actual.columns == expected.column_names
     assert_rows(actual, rows_of(expected))
 

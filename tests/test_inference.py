@@ -9,6 +9,8 @@ from urllib.error import HTTPError, URLError
 from uuid import uuid4
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from fleetpulse import schemas
 from fleetpulse.inference.clients import HttpClient
@@ -77,7 +79,7 @@ def test_an_endless_reply_is_cut_off():
 def test_each_request_is_sent_once_within_the_concurrency_limit(spark, tmp_path):
     prompts = ["break", *(f"p{number:02}" for number in range(40))]
     bodies = enumerate(json.dumps({"prompt": prompt}) for prompt in prompts)
-    model = Model(logging_client(tmp_path / "calls"), tasks=2, calls_per_task=3)
+    model = Model(logging_client(tmp_path / "calls"), tasks=2, calls_per_task=3, waves=2)
     requests = frame(spark, "request_id BIGINT, body STRING", bodies)
     lines = batch_generate(requests, model, str(tmp_path / "lines"))
 
@@ -107,6 +109,20 @@ def test_resuming_redoes_only_unfinished_replies_and_replaces_them_whole(spark,
     assert_rows(stored, [(0, 0), (1, 0), (2, 0)])
 
 
+def test_an_interrupted_run_keeps_its_finished_waves(spark, tmp_path):
+    path = tmp_path / "lines"
+
+    def client(body):
+        if (path / "_SUCCESS").exists():
+            raise KeyboardInterrupt
+        yield body
+
+    requests = spark.range(40).selectExpr("id AS request_id", "'{}' AS body")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        batch_generate(requests, Model(client, tasks=2, waves=2), str(path))
+    assert 0 < spark.read.parquet(str(path)).count() < 40
+
+
 def test_answers_through_the_http_client(spark, index, tmp_path):
     def opener(request, timeout):
         if "Saat ini offline" not in json.loads(request.data)["prompt"]:
