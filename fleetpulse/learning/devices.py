@@ -6,12 +6,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.status import OFFLINE, STANDBY, STATUSES
+from fleetpulse.functions.status import OFFLINE, STATUSES
 from fleetpulse.functions.times import DAY, floor_divide, micros_between
 from fleetpulse.learning.training import best_clustering, predict_probability
 from fleetpulse.scale.skew import join_dimension, measured
 from fleetpulse.sources.workspace import materialize
 
+# A model's failure rate starts from the fleet's, as if seen over this many device-days.
+_PRIOR_DAYS = 100
+
 
 def offline_risk(
     logs: DataFrame, registry: DataFrame, days: int = 7, backtest: bool = False
@@ -27,17 +30,13 @@ def offline_risk(
     device_days = (
         logs.withColumn("age", floor_divide(micros_between("received_at", end), DAY))
         .groupBy("device_id", "age")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col("status") == OFFLINE).alias("n_offline"),
-            F.count_if(F.col("status") == STANDBY).alias("n_standby"),
-        )
+        .agg(F.count_if(F.col("status") == OFFLINE).alias("n_offline"))
     )
     histories = _histories(device_days, [cutoff, cutoff + days], days).join(registry, "device_id")
     featured = _with_features(materialize(histories, "histories"))
     current = F.col("cutoff") == cutoff
     examples = featured.where(~current).withColumn("label", F.col("went_offline").cast("int"))
-    scored = predict_probability(examples, featured.where(current), "risk", regularization=0.01)
+    scored = predict_probability(examples, featured.where(current), "risk", regularization=0.5)
     outcome = ["went_offline"] if backtest else []
     return scored.select("device_id", "past_offline", *outcome, "risk")
 
@@ -65,9 +64,7 @@ def behaviour_clusters(logs: DataFrame, registry: DataFrame, k: int = 4) -> Data
 def _histories(device_days: DataFrame, cutoffs: list[int], days: int) -> DataFrame:
     """Each device's record as seen from each cutoff, given as an age in whole days."""
     measures = {
-        "past_rows": "sum(n_rows) FILTER (WHERE back >= 0)",
         "past_offline": "sum(n_offline) FILTER (WHERE back >= 0)",
-        "past_standby": "sum(n_standby) FILTER (WHERE back >= 0)",
         "offline_days": "count_if(back >= 0 AND n_offline > 0)",
         "known_days": "max(back) + 1",
         "quiet_days": "min(back) FILTER (WHERE back >= 0)",
@@ -78,24 +75,30 @@ def _histories(device_days: DataFrame, cutoffs: list[int], days: int) -> DataFra
         .withColumn("back", F.expr("age - cutoff"))
         .groupBy("device_id", "cutoff")
         .agg(*(F.expr(measure).alias(name) for name, measure in measures.items()))
-        .where("past_rows > 0")
+        .where("known_days > 0")
     )
 
 
 def _with_features(histories: DataFrame) -> DataFrame:
-    """Describe devices by rates, which mean the same for the shorter history used in training."""
-    rows = histories
-    for group in ("device_model", "location"):
-        rate = F.expr("sum(offline_days) / sum(known_days)").alias(f"{group}_rate")
-        rates = measured(histories.groupBy("cutoff", group).agg(rate), "rates")
-        rows = join_dimension(rows, rates, ["cutoff", group], key_source=histories)
+    """Describe devices by rates, which mean the same for the shorter history used in training.
+
+    The rate of a device's model leaves the device itself out; for a rare model it would otherwise
+    only repeat the device's own.
+    """
+    models = histories.groupBy("cutoff", "device_model").agg(
+        F.sum("offline_days").alias("model_offline"), F.sum("known_days").alias("model_known")
+    )
+    fleet = histories.groupBy("cutoff").agg(F.expr("sum(offline_days) / sum(known_days) AS prior"))
     features = (
-        "sqrt(offline_days / known_days)",
-        "sqrt(log1p(past_offline / known_days))",
-        "log(past_rows / known_days)",
-        "past_standby / past_rows",
+        "offline_days / known_days",
+        "log1p(past_offline / known_days)",
         "least(quiet_days, 3)",
-        "sqrt(device_model_rate)",
-        "sqrt(location_rate)",
+        f"sqrt((model_offline - offline_days + {_PRIOR_DAYS} * prior) "
+        f"/ (model_known - known_days + {_PRIOR_DAYS}))",
+    )
+    return (
+        join_dimension(histories, measured(models, "models"), ["cutoff", "device_model"])
+        # Two rows, one per cutoff.
+        .join(F.broadcast(fleet), "cutoff")
+        .withColumn("features", array_to_vector(F.array(*map(F.expr, features))))
     )
-    return rows.withColumn("features", array_to_vector(F.array(*map(F.expr, features))))

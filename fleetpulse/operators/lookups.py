@@ -31,9 +31,12 @@ def filter_like(rows: DataFrame, column: str, term: str, ignore_case: bool = Fal
     return rows.where(contains_term(F.col(column), F.lit(term), ignore_case))
 
 
-def sort_by(rows: DataFrame, column: str | None, descending: bool = True) -> DataFrame:
-    """Sort on a column named at run time, with null lowest. An unknown name sorts nothing."""
-    order = _order_on(rows, column, descending)
+def sort_by(
+    rows: DataFrame, column: str | None, descending: bool = True, ties: Sequence[Column] = ()
+) -> DataFrame:
+    """Sort on a column named at run time, with null lowest. An unknown name is ignored."""
+    direction = F.desc_nulls_last if descending else F.asc_nulls_first
+    order = [direction(column), *ties] if column in rows.columns else ties
     return rows.orderBy(*order) if order else rows
 
 
@@ -61,8 +64,7 @@ def lookup(
     """One lookup. An empty ``column`` or ``value`` filters nothing, and ties go newest first."""
     if column and value:
         activity = (filter_like if like else filter_equals)(activity, column, value)
-    order = [*_order_on(activity, order_by, descending), *newest_first()]
-    return limit_rows(activity.orderBy(*order), limit)
+    return limit_rows(sort_by(activity, order_by, descending, newest_first()), limit)
 
 
 def model_search(logs: DataFrame, registry: DataFrame, terms: Sequence[str]) -> DataFrame:
@@ -114,12 +116,6 @@ def lookup_batch(activity: DataFrame, requests: DataFrame) -> DataFrame:
     return limited.select(*columns).union(unlimited.select(*columns))
 
 
-def _order_on(rows: DataFrame, column: str | None, descending: bool) -> list[Column]:
-    if column not in rows.columns:
-        return []
-    return [F.desc_nulls_last(column) if descending else F.asc_nulls_first(column)]
-
-
 def _normalize(requests: DataFrame) -> DataFrame:
     """Fill in the defaults, and name the ``search`` that answers each request.
 
