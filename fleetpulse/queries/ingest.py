@@ -12,7 +12,7 @@ from fleetpulse.plans.registry import StoredRegistry, load_registry
 from fleetpulse.schemas import ACTIVITY_COLUMNS, REGISTRY_COLUMNS
 from fleetpulse.sources.files import scan_csv
 from fleetpulse.sources.jdbc import Database, embedded_database
-from fleetpulse.sources.replay import Feed, replay, split_by_arrival, unpack_lines
+from fleetpulse.sources.replay import Feed, arrival_spans, replay, unpack_lines
 from fleetpulse.sources.tables import read_fleet, read_table
 from fleetpulse.sources.workspace import scratch_folder
 
@@ -70,12 +70,13 @@ def incremental_activity_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.tally_dated_activity(spark, table)
 
 
-def merge_log_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_log_corrections(spark: SparkSession, data_dir: str, n_loads: int = 2) -> DataFrame:
     """The log table with one row per log id, after merging the logs in successive loads."""
     table = loads.CorrectedLogs(spark, scratch_folder(spark, "corrected-logs"))
     feed = Feed(read_table(spark, data_dir, "device_logs"), "received_at")
-    for number, (load,) in enumerate(split_by_arrival([feed], deliveries=2)):
-        table.merge(load, number)
+    spans = arrival_spans([feed], n_loads)
+    for number, start in enumerate(spans):
+        table.merge(feed.arrived(start, spans.step), number)
     return table.logs.read()
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.sources.workspace import scratch_folder
+from fleetpulse.functions.times import floor_divide
+from fleetpulse.sources.workspace import hadoop_path, scratch_folder
 
 DELIVERIES = 3
 
@@ -21,6 +22,11 @@ class Feed(NamedTuple):
     rows: DataFrame
     arrival: str
 
+    def arrived(self, start: int, length: int) -> DataFrame:
+        """The rows that arrived in a span given in microseconds, by a filter that scans can use."""
+        first, last = (F.timestamp_micros(F.lit(edge)) for edge in (start, start + length - 1))
+        return self.rows.where(F.col(self.arrival).between(first, last))
+
 
 def unpack_lines(archive: DataFrame, header_lines: int = 0) -> str:
     """Write the data lines of archived raw files as text files, and return their folder.
@@ -33,23 +39,13 @@ def unpack_lines(archive: DataFrame, header_lines: int = 0) -> str:
     return folder
 
 
-def split_by_arrival(feeds: Sequence[Feed], deliveries: int = DELIVERIES) -> list[list[DataFrame]]:
-    """Cut the time that ``feeds`` cover into equal spans, and give each span's rows of each feed.
-
-    Rows that arrived together stay together.
-    """
+def arrival_spans(feeds: Sequence[Feed], n: int) -> range:
+    """The starts, in microseconds, of ``n`` equal spans that cover all arrivals in ``feeds``."""
     arrivals = (feed.rows.select(F.unix_micros(feed.arrival).alias("at")) for feed in feeds)
     span = reduce(DataFrame.union, arrivals).agg(F.min("at"), F.max("at")).first()
-    start, end = span[0] or 0, (span[1] or 0) + 1
-
-    def delivery(feed: Feed, index: int) -> DataFrame:
-        low, high = (
-            F.timestamp_micros(F.lit(start + (end - start) * edge // deliveries))
-            for edge in (index, index + 1)
-        )
-        return feed.rows.where((F.col(feed.arrival) >= low) & (F.col(feed.arrival) < high))
-
-    return [[delivery(feed, index) for feed in feeds] for index in range(deliveries)]
+    start, end = span[0] or 0, span[1] or 0
+    length = (end - start) // n + 1
+    return range(start, start + n * length, length)
 
 
 def replay(
@@ -58,15 +54,22 @@ def replay(
     """Land ``feeds`` as files in order of arrival, and let a streaming job catch up each time.
 
     ``start`` takes one stream per feed and starts a query that ends when it has caught up. The
-    job therefore resumes from its checkpoint for every delivery after the first.
+    job therefore resumes from its checkpoint for every delivery after the first. Rows that
+    arrived together land together.
     """
     spark = feeds[0].rows.sparkSession
-    inboxes = [scratch_folder(spark, "inbox") for _ in feeds]
-    streams = [
-        spark.readStream.schema(feed.rows.schema).parquet(inbox)
-        for feed, inbox in zip(feeds, inboxes)
-    ]
-    for delivery in split_by_arrival(feeds, deliveries):
-        for rows, inbox in zip(delivery, inboxes):
-            rows.write.mode("append").parquet(inbox)
+    folders = [scratch_folder(spark, "replay") for _ in feeds]
+    streams = []
+    spans = arrival_spans(feeds, deliveries)
+    for feed, folder in zip(feeds, folders):
+        number = floor_divide(F.unix_micros(feed.arrival) - spans.start, spans.step)
+        numbered = feed.rows.withColumn("delivery", number)
+        numbered.write.partitionBy("delivery").parquet(f"{folder}/due")
+        streams.append(spark.readStream.schema(feed.rows.schema).parquet(f"{folder}/landed-*"))
+    for delivery in range(deliveries):
+        for folder in folders:
+            file_system, due = hadoop_path(spark, f"{folder}/due/delivery={delivery}")
+            _, landed = hadoop_path(spark, f"{folder}/landed-{delivery}")
+            if file_system.exists(due) and not file_system.rename(due, landed):
+                raise OSError(f"Could not land delivery {delivery} in {folder}")
         start(*streams).awaitTermination()

@@ -14,7 +14,7 @@ from fleetpulse.session import overriding
 from fleetpulse.sources import jdbc
 from fleetpulse.sources.batch_table import BatchTable
 from fleetpulse.sources.files import scan_activity, scan_csv, scan_json, sink_parquet
-from fleetpulse.sources.replay import Feed, split_by_arrival
+from fleetpulse.sources.replay import Feed, replay
 from fleetpulse.sources.workspace import materialize, scratch_folder, scratch_scope
 from tests.support import assert_rows, at, executed_plan, frame, rows_of
 
@@ -89,10 +89,16 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     assert before.is_dir() and not inside.exists()
 
 
-def test_deliveries_are_ordered_and_keep_equal_times_together(spark):
+def test_deliveries_are_ordered_and_keep_equal_times_together(spark, tmp_path):
     rows = [(at(seconds=second),) for second in (0, 0, 1, 4, 4, 8, 8)]
-    deliveries = split_by_arrival([Feed(frame(spark, "at TIMESTAMP", rows), "at")])
-    assert [rows_of(part) for part, in deliveries] == [rows[:3], rows[3:5], rows[5:]]
+    batches = []
+
+    def start(stream):
+        writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
+        return writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path))
+
+    replay([Feed(frame(spark, "at TIMESTAMP", rows[::-1]), "at")], start)
+    assert list(map(sorted, batches)) == [rows[:3], rows[3:5], rows[5:]]
 
 
 class TestRegistryDatabase:
