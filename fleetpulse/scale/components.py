@@ -1,4 +1,4 @@
-"""Connected components of a graph whose nodes are strings.
+"""Connected components of a graph whose nodes are strings or numbers.
 
 Tasks first merge what is connected within their own edges. Components that span tasks are then
 finished by alternating large-star and small-star steps (Kiveris et al., "Connected Components in
@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame, locality: str) -> DataFrame:
     one changes no result.
     """
     nearby = edges.hint("rebalance", locality).select("a", "b")
-    links = materialize(nearby.mapInArrow(_merge_locally, "node STRING, root STRING"), "links")
+    schema = nearby.toDF("node", "root").schema.toNullable()
+    links = materialize(nearby.mapInArrow(_merge_locally, schema), "links")
     while not _settled(links):
         links = materialize(_large_star(links), "links")
         links = materialize(_small_star(links), "links")
