@@ -37,9 +37,11 @@ SKETCH_BITS = 2048
 
 # A candidate is dismissed only if its estimate is this far under the threshold: so many standard
 # errors, and so many samples more, because errors in small sets are not normally distributed.
-_STANDARD_ERRORS = 6
+_STANDARD_ERRORS = 7
 _SPARE_SAMPLES = 3
 
+_REFINEMENTS = 3
+
 _SIGNED = """doc_id BIGINT, n_shingles BIGINT, digest BINARY, bands ARRAY<BIGINT>,
     n_samples BIGINT, sketch ARRAY<BIGINT>"""
 
@@ -126,24 +128,32 @@ class SketchMatcher:
         odd_bits = np.bitwise_count(self.sketches[others] ^ self.sketches[row]).sum(axis=1)
         parity = np.maximum(1 - 2 * odd_bits / SKETCH_BITS, 1 / SKETCH_BITS)
         unshared = -SKETCH_BITS / 2 * np.log(parity)
-        shared = (self.n_samples[row] + self.n_samples[others] - unshared) / 2
-
-        # A small set leaves ranges empty, and the union fills some of those.
-        union = (self.sizes[row] + self.sizes[others]) / (1 + threshold)
-        empty = sum(
-            (SKETCH_BITS - self.n_samples[side])
-            * np.exp(-np.maximum(union - self.sizes[side], 0) / SKETCH_BITS)
-            for side in (row, others)
-        )
-        sampled = SKETCH_BITS - empty / 2
+        n_samples = self.n_samples[row] + self.n_samples[others]
+        shared = np.maximum(n_samples - unshared, 0) / 2
+
+        # The similarity is the shared part of the union's samples. Small sets leave ranges empty,
+        # so how many samples that is depends on the similarity in turn.
+        estimates = shared / (n_samples - shared)
+        for _ in range(_REFINEMENTS):
+            union = (self.sizes[row] + self.sizes[others]) / (1 + estimates)
+            empty = sum(
+                (SKETCH_BITS - self.n_samples[side])
+                * np.exp(-np.maximum(union - self.sizes[side], 0) / SKETCH_BITS)
+                for side in (row, others)
+            )
+            sampled = SKETCH_BITS - empty / 2
+            estimates = shared / sampled
+
         sampling = threshold * (1 - threshold) * np.maximum(1 / sampled - 1 / union, 0)
         load = 8 * (1 - threshold) * sampled / SKETCH_BITS
         folding = SKETCH_BITS / 16 * (np.expm1(load) - load) / sampled**2
         slack = _STANDARD_ERRORS * np.sqrt(sampling + folding) + _SPARE_SAMPLES / sampled
-        return shared / sampled, slack
+        return estimates, slack
 
     def candidates(self, row: int, others: np.ndarray) -> np.ndarray:
         others = others[(self.bands[others] == self.bands[row]).any(axis=1)]
+        if len(others) == 0:
+            return others
         estimates, slack = self.estimate(row, others)
         close = estimates + slack >= self.percent / 100
         return others[close][np.argsort(-estimates[close])]
