@@ -96,6 +96,8 @@ def read_blocks(html: str) -> list[Block]:
     body = _find_body(page.texts) or page.elements[0]
     marked = [element for element in body.lineage() if element.is_content]
     article = max(marked, key=lambda one: (one.tag == "article", one.has_headline), default=None)
+    if not (article or body.has_headline):
+        article = _headed_parent(body, page.elements)
     scope = article or body
     blocks = []
     for element, text, link_chars in page.texts:
@@ -226,16 +228,25 @@ def _mark_furniture(elements: list[_Element]) -> None:
         element.in_content = element.is_content or element.parent.in_content
 
 
+def _headed_parent(body: _Element, elements: list[_Element]) -> _Element | None:
+    """The parent of ``body`` if a headline stands directly in it; ``body`` is then one section."""
+    parent = body.parent
+    is_headed = any(element.tag == "h1" and element.parent is parent for element in elements)
+    return parent if is_headed and parent.tag not in ("html", "body") else None
+
+
 def _find_body(texts: list[tuple[_Element, str, int]]) -> _Element | None:
     """The element with the most prose directly in it, within marked-up content if there is any."""
     prose = Counter()
     for element, text, link_chars in texts:
-        if not element.is_furniture and len(text) > link_chars:
-            is_leaf = element.last == element.path[0]
-            holder = element.parent if is_leaf and element.parent else element
-            for _ in range(PATH_DEPTH):
-                holder = holder.parent if holder.tag in ITEM_HOLDERS | PARAGRAPHS else holder
-            prose[holder] += len(text) - link_chars
+        if not element.is_furniture and (chars := len(text) - link_chars):
+            holder = element
+            for _ in range(2 * PATH_DEPTH):
+                only_wraps = holder.prose == chars or holder.tag in ITEM_HOLDERS
+                if not (holder.parent and (only_wraps or holder.tag in PARAGRAPHS)):
+                    break
+                holder = holder.parent
+            prose[holder] += chars
 
     def merit(holder: _Element) -> tuple[bool, int]:
         is_page = holder.tag in ("html", "body")
