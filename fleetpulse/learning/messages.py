@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.text import join_in_order
-from fleetpulse.learning.training import best_clustering, predict_probability
+from fleetpulse.learning.training import predict_probability
 from fleetpulse.operators.questions import (
     DEVICE_ID_PATTERN,
     DEVICE_INTENT,
@@ -15,16 +15,18 @@ from fleetpulse.operators.questions import (
     classify_intent,
     valid_questions,
 )
-from fleetpulse.scale.ranking import top_k
+from fleetpulse.scale.components import connected_components
+from fleetpulse.scale.ranking import number_rows, top_k
+from fleetpulse.scale.skew import join_dimension
 from fleetpulse.sources.workspace import materialize
 
 HASHED_FEATURES = 2**15
 
-# Themes are made of the words that recur; names and typing slips are too rare to count.
-THEME_WORD_MIN_SHARE = 0.005
-MAX_THEME_WORDS = 5000
 NO_THEME = -1
 
+# Two words can belong to one phrase if they stand at most this many telling words apart.
+PHRASE_REACH = 4
+
 # Greetings, courtesies and function words, Indonesian and English, which say nothing of a topic.
 FILLER_WORDS = """
     halo hai pagi siang sore malam kak min permisi maaf mengganggu penting segera tolong mohon
@@ -57,28 +59,48 @@ def learn_intent(questions: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.select("question_id", "keyword_intent", intent.alias("intent"), "probability")
 
 
-def off_topic_themes(questions: DataFrame, n_themes: int = 24, n_keywords: int = 4) -> DataFrame:
-    """Sort the questions that the keywords refuse into themes, by k-means on their words.
+def off_topic_themes(questions: DataFrame, n_keywords: int = 4) -> DataFrame:
+    """Sort the questions that the keywords refuse into themes, as many as there turn out to be.
+
+    Words that mostly occur together form a phrase, and a question's theme is the phrase that most
+    of its recurring words belong to. Place names and slips go with many phrases and so join none.
+    A topic needs no least share of the questions, and no word is left out.
 
-    Each question gets its ``theme_id``, the theme's commonest ``keywords`` and its size.
-    Questions that hold no recurring word get ``NO_THEME``.
+    Each question gets its ``theme_id``, from 1 for the largest, the theme's commonest ``keywords``
+    and its size. Only a question without any word gets ``NO_THEME``.
     """
-    telling = F.array_except(_words("message"), _word_array(FILLER_WORDS))
     refused = classify_intent(valid_questions(questions)).where(F.col("intent") == UNKNOWN_INTENT)
-    bags = materialize(refused.select("question_id", F.sort_array(telling).alias("words")), "bags")
-    themed = materialize(_assign_themes(bags, n_themes), "themes")
-    usage = themed.select("theme_id", F.explode("words").alias("word")).groupBy("theme_id", "word")
+    bags = (
+        refused.select("question_id", F.array_distinct(_words("message")).alias("all"))
+        .withColumn("telling", F.array_except("all", F.split(F.lit(" ".join(FILLER_WORDS)), " ")))
+        .selectExpr("question_id", "if(size(telling) > 0, telling, all) AS words")
+        .transform(materialize, "bags")
+    )
+    uses = bags.select("question_id", F.explode("words").alias("word"))
+    words = materialize(_phrases(bags, materialize(uses.groupBy("word").count(), "uses")), "words")
+    # Each word votes with the logarithm of its uses, in whole numbers so that sums are exact.
+    votes = F.expr("sum(bigint(1000 * ln(count))) AS votes")
+    chosen = (
+        join_dimension(uses, words, ["word"])
+        .groupBy("question_id", "phrase")
+        .agg(votes)
+        .groupBy("question_id")
+        .agg(F.max(F.struct("votes", "phrase"))["phrase"].alias("phrase"))
+    )
+    themed = materialize(bags.join(chosen, "question_id", "left").fillna({"phrase": ""}), "themed")
     keywords = (
-        top_k(usage.count(), "theme_id", [F.desc("count"), "word"], n_keywords, "rank")
-        .where(F.col("theme_id") != NO_THEME)
-        .groupBy("theme_id")
+        top_k(words, "phrase", [F.desc("count"), "word"], n_keywords, "rank")
+        .groupBy("phrase")
         .agg(join_in_order("rank", "word", " ").alias("keywords"))
     )
-    sizes = themed.groupBy("theme_id").agg(F.count("*").alias("theme_questions"))
-    # One row per theme.
-    themes = F.broadcast(sizes.join(keywords, "theme_id", "left"))
-    return themed.join(themes, "theme_id").select(
-        "question_id", "theme_id", "keywords", "theme_questions"
+    sizes = themed.groupBy("phrase").agg(F.count("*").alias("theme_questions"))
+    order = [F.isnull("keywords"), F.desc("theme_questions"), "phrase"]
+    themes = number_rows(sizes.join(keywords, "phrase", "left"), order, "number")
+    return join_dimension(themed.drop("words"), themes, ["phrase"]).selectExpr(
+        "question_id",
+        f"int(nvl2(keywords, number, {NO_THEME})) AS theme_id",
+        "keywords",
+        "theme_questions",
     )
 
 
@@ -88,23 +110,17 @@ def _words(message: str) -> Column:
     return F.regexp_extract_all(masked, F.lit(r"\p{L}+"), 0)
 
 
-def _assign_themes(bags: DataFrame, n_themes: int) -> DataFrame:
-    usage = bags.select(F.explode("words").alias("word")).groupBy("word").count()
-    recurring = usage.where(F.col("count") >= max(2, THEME_WORD_MIN_SHARE * bags.count()))
-    vocabulary = [row.word for row in recurring.sort(F.desc("count"), "word").take(MAX_THEME_WORDS)]
-    unsorted = bags.withColumn("theme_id", F.lit(NO_THEME))
-    if not vocabulary:
-        return unsorted
-    known = F.arrays_overlap("words", _word_array(vocabulary))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "present")
-    normalizer = Normalizer(inputCol="present", outputCol="features")
-    points = normalizer.transform(vectorizer.transform(bags.where(known)))
-    model = best_clustering(points, n_themes, attempts=3, distance="cosine")
-    if model is None:
-        return bags.withColumn("theme_id", F.when(known, 0).otherwise(NO_THEME))
-    themed = model.transform(points).select(*bags.columns, F.col("prediction").alias("theme_id"))
-    return themed.union(unsorted.where(~known))
-
-
-def _word_array(words: list[str]) -> Column:
-    return F.split(F.lit(" ".join(words)), " ")
+def _phrases(bags: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add to each ``word`` its ``phrase``. Two are linked if most uses of each are near the other."""
+    pairs = (
+        bags.select("words", F.posexplode("words").alias("at", "word"))
+        .selectExpr("word", f"explode(slice(words, at + 2, {PHRASE_REACH})) AS near")
+        .groupBy(F.least("word", "near").alias("a"), F.greatest("word", "near").alias("b"))
+        .agg(F.count("*").alias("together"))
+        .transform(materialize, "pairs")
+    )
+    for end in ("a", "b"):
+        counted = join_dimension(pairs, counts.withColumnRenamed("word", end), [end])
+        pairs = counted.where("2 * together > count").drop("count")
+    roots = connected_components(pairs, "a").withColumnRenamed("node", "word")
+    return counts.join(roots, "word", "left").selectExpr("word", "count", "nvl(root, word) AS phrase")

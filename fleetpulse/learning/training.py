@@ -34,9 +34,7 @@ def predict_probability(
     return model.transform(cases).select(*cases.columns, probability.alias(name))
 
 
-def best_clustering(
-    points: DataFrame, k: int, attempts: int, distance: str = "euclidean"
-) -> KMeansModel | None:
+def best_clustering(points: DataFrame, k: int, attempts: int) -> KMeansModel | None:
     """The tightest of several k-means fits to ``features``, run side by side.
 
     Returns None unless there are at least two different points.
@@ -47,7 +45,7 @@ def best_clustering(
 
     @inheritable_thread_target(points.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, distanceMeasure=distance, tol=1e-3).fit(training)
+        return KMeans(k=k, seed=seed, tol=1e-3).fit(training)
 
     with ThreadPoolExecutor(attempts) as pool:
         return min(pool.map(fit, range(attempts)), key=lambda model: model.summary.trainingCost)
