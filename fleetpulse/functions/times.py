@@ -15,6 +15,11 @@ _TIME = r"[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
 _OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)"
 
 
+def dawn() -> Column:
+    """Stands in for an open start wherever times are sorted."""
+    return F.expr("TIMESTAMP '0000-01-01 00:00:00Z'")
+
+
 def floor_divide(number: Column, divisor: int) -> Column:
     """Integer division towards minus infinity."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))

@@ -12,11 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from fleetpulse import schemas
 from fleetpulse.inference.clients import ModelClient
 from fleetpulse.operators.prompts import DEFAULT_MODEL
+from fleetpulse.sources.batch_table import BatchTable
+from fleetpulse.sources.workspace import materialize
 
 # Bounds the replies that a task holds in memory.
 _REQUESTS_PER_BATCH = 512
@@ -43,18 +44,32 @@ class Model:
 def batch_generate(requests: DataFrame, model: Model, lines_path: str) -> DataFrame:
     """Send each ``body`` to the model, store the streamed lines at ``lines_path``, and read them.
 
-    A call that breaks off keeps its lines and gets one more row that holds the ``failure``. Since
-    the lines are stored, no later step or lost executor causes a finished task's calls again.
+    A call that breaks off keeps its lines and gets one more row that holds the ``failure``. A
+    request that already has lines there is not sent again, so a stopped run can simply be rerun.
     """
-    schema = StructType.fromDDL(schemas.MODEL_LINES)
-    spark = requests.sparkSession
-    tasks = model.tasks or spark.sparkContext.defaultParallelism
+    lines = BatchTable(requests.sparkSession, lines_path, schemas.MODEL_LINES)
+    for _ in generate_waves(requests, model, lines):
+        pass
+    return lines.read()
+
+
+def generate_waves(requests: DataFrame, model: Model, lines: BatchTable) -> Iterator[str]:
+    """Name each batch of ``lines`` as soon as it is stored, beginning with those already there."""
+    finished = sorted(lines.batches)
+    yield from finished
+    pending = requests.select("request_id", "body")
+    if finished:
+        answered = lines.read().select("request_id").distinct()
+        pending = materialize(pending.join(answered, "request_id", "left_anti"), "pending")
+    tasks = model.tasks or requests.sparkSession.sparkContext.defaultParallelism
+    generate = partial(_generate, model, to_arrow_schema(lines.schema))
     for wave in range(model.waves):
-        due = requests.where(F.pmod(F.xxhash64("request_id"), F.lit(model.waves)) == wave)
-        spread = due.select("request_id", "body").repartition(tasks, "request_id")
-        lines = spread.mapInArrow(partial(_generate, model, to_arrow_schema(schema)), schema)
-        lines.write.parquet(lines_path, mode="append" if wave else "overwrite")
-    return spark.read.schema(schema).parquet(lines_path)
+        due = pending.where(F.pmod(F.xxhash64("request_id"), F.lit(model.waves)) == wave)
+        if not (finished and due.isEmpty()):
+            name = f"wave{len(lines.batches)}"
+            spread = due.repartition(tasks, "request_id")
+            lines.append(spread.mapInArrow(generate, lines.schema), name)
+            yield name
 
 
 def _generate(

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.status import ONLINE, observation, status_counts
 from fleetpulse.scale.ranking import number_rows, sort_evenly
-from fleetpulse.scale.skew import join_dimension
+from fleetpulse.scale.skew import HotKeys, join_dimension
 from fleetpulse.schemas import ACTIVITY_COLUMNS, REGISTRY_COLUMNS
 
 
 def enrich_logs(
-    logs: DataFrame, registry: DataFrame, key_source: DataFrame | None = None
+    logs: DataFrame, registry: DataFrame, key_source: DataFrame | HotKeys | None = None
 ) -> DataFrame:
     """Attach ``device_model`` and ``location`` to any rows that have a ``device_id``.
 
@@ -81,3 +83,23 @@ def latest_status(activity: DataFrame) -> DataFrame:
     """The current status of every device. Also takes logs that have not been enriched yet."""
     columns = [name for name in ACTIVITY_COLUMNS if name in activity.columns]
     return newest_per_device(last_seen(activity.select(*columns)))
+
+
+def compare_feeds(combined: DataFrame, feeds: Sequence[str]) -> DataFrame:
+    """Each device's rows per ``feed``, its newest row, and whether the feeds' newest ones agree."""
+    sightings = combined.groupBy(*REGISTRY_COLUMNS, "feed", "status").agg(
+        F.count("*").alias("n"), F.max("timestamp").alias("timestamp")
+    )
+    by_feed = sightings.groupBy(*REGISTRY_COLUMNS, "feed").agg(
+        F.sum("n").alias("n"), F.min(observation("feed")).alias("newest")
+    )
+    counts = {
+        f"n_{feed}": F.sum(F.when(F.col("feed") == feed, F.col("n")).otherwise(0)) for feed in feeds
+    }
+    devices = by_feed.groupBy(*REGISTRY_COLUMNS).agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.min("newest").alias("newest"),
+        F.expr("size(collect_set(array(newest.status))) = 1 AS feeds_agree"),
+    )
+    newest = ("newest.timestamp", "newest.status", "newest.feed")
+    return devices.select(*REGISTRY_COLUMNS, *counts, *newest, "feeds_agree")

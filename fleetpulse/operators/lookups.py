@@ -12,7 +12,7 @@ from fleetpulse.functions.text import contains_term
 from fleetpulse.scale.matching import match_terms
 from fleetpulse.scale.ranking import PARTIAL_TOP_K, top_k
 from fleetpulse.scale.skew import join_dimension, measured
-from fleetpulse.schemas import ACTIVITY_COLUMNS
+from fleetpulse.schemas import ACTIVITY_COLUMNS, REGISTRY_COLUMNS
 from fleetpulse.sources.workspace import materialize
 
 FILTER_COLUMNS = ("device_id", "device_model", "location", "status")
@@ -61,10 +61,14 @@ def lookup(
     descending: bool = True,
     limit: int | None = None,
 ) -> DataFrame:
-    """One lookup. An empty ``column`` or ``value`` filters nothing, and ties go newest first."""
+    """One lookup. An empty ``column`` or ``value`` filters nothing, and ties go newest first.
+
+    Without an order or a limit the rows are not sorted.
+    """
     if column and value:
         activity = (filter_like if like else filter_equals)(activity, column, value)
-    return limit_rows(sort_by(activity, order_by, descending, newest_first()), limit)
+    ties = newest_first() if order_by in activity.columns or (limit or 0) >= 1 else []
+    return limit_rows(sort_by(activity, order_by, descending, ties), limit)
 
 
 def model_search(logs: DataFrame, registry: DataFrame, terms: Sequence[str]) -> DataFrame:
@@ -83,37 +87,51 @@ def model_search(logs: DataFrame, registry: DataFrame, terms: Sequence[str]) ->
     return found.select("term", "exact_case", *ACTIVITY_COLUMNS)
 
 
-def lookup_batch(activity: DataFrame, requests: DataFrame) -> DataFrame:
+def lookup_batch(
+    rows: DataFrame, requests: DataFrame, registry: DataFrame | None = None
+) -> DataFrame:
     """Answer a table of lookups in a number of scans that does not depend on how many there are.
 
-    Each request row holds the arguments of ``lookup``; a filter on anything but
-    ``FILTER_COLUMNS`` selects nothing. Requests that differ only in their limit share one search.
+    ``rows`` are activity rows, or else plain logs together with their ``registry``. Each request
+    row holds the arguments of ``lookup``; a filter on anything but ``FILTER_COLUMNS`` selects
+    nothing. Requests that differ only in their limit share one search.
 
-    Rows that agree in all ``FILTER_COLUMNS`` form a series. Filters are resolved on the far
-    smaller table of series, and only rows that could be within a limit are ever sorted.
+    Rows that agree in all ``FILTER_COLUMNS`` form a series. One scan finds the series, on which the
+    filters are resolved. A second fetches their rows, and only those that could be within a limit
+    are ever sorted. A third counts hot series, if there are too many series to broadcast.
     """
     requests = _normalize(requests)
-    deepest = requests.agg(F.max("row_limit")).first()[0] or 0
-    series = activity.groupBy(*FILTER_COLUMNS).agg(
+    limit = F.col("row_limit")
+    shallow_limit = F.max(F.when(limit <= PARTIAL_TOP_K, limit))
+    shallow, deepest = (found or 0 for found in requests.agg(shallow_limit, F.max(limit)).first())
+    keys = FILTER_COLUMNS if registry is None else ("device_id", "status")
+    series = rows.groupBy(*keys).agg(
         F.expr(f"min({_MICROS}) AS oldest"), F.expr(f"max({_MICROS}) AS newest")
     )
+    if registry is not None:
+        series = series.join(registry.select(*REGISTRY_COLUMNS), "device_id")
     selected = _select_series(materialize(series, "series"), requests)
     wanted = materialize(_drop_outranked(selected), "wanted-series")
-    contenders = (
-        _rows_of(activity, wanted.where("depth IS NOT NULL"))
-        .withColumn("time_key", F.expr(f"time_sign * {_MICROS}"))
+    columns = ["lookup_id", *ACTIVITY_COLUMNS]
+    fetched = (
+        _rows_of(rows.select(*keys, "timestamp"), wanted, keys)
+        .withColumn("time_key", F.expr(f"nvl2(depth, time_sign * {_MICROS}, NULL)"))
         .where("(time_key > worst_time_key) IS NOT TRUE")
+        .select(*columns, "search", "depth", "rising", "falling", "time_key")
+        .transform(materialize, "fetched")
     )
-    ranked = top_k(contenders, "search", _search_order(), deepest, "position")
-    limited = (
-        ranked.where("position <= depth")
-        .drop("lookup_id")
-        .join(requests, "search")
-        .where("position <= row_limit")
-    )
-    columns = ["lookup_id", *ACTIVITY_COLUMNS]
-    unlimited = _rows_of(activity, wanted.where("depth IS NULL"))
-    return limited.select(*columns).union(unlimited.select(*columns))
+
+    def limited(depths: str, k: int) -> DataFrame:
+        ranked = top_k(fetched.where(depths), "search", _search_order(), k, "position")
+        shared = ranked.where("position <= depth").drop("lookup_id").join(requests, "search")
+        return shared.where("position <= row_limit").select(*columns)
+
+    found = fetched.where("depth IS NULL").select(*columns)
+    if shallow:
+        found = found.union(limited(f"depth <= {shallow}", shallow))
+    if deepest > shallow:
+        found = found.union(limited(f"depth > {shallow}", deepest))
+    return found
 
 
 def _normalize(requests: DataFrame) -> DataFrame:
@@ -168,11 +186,11 @@ def _select_series(series: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _rows_of(activity: DataFrame, wanted: DataFrame) -> DataFrame:
+def _rows_of(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of each wanted series. A hash is a fast join key, and is never null."""
-    series, key = F.struct(*FILTER_COLUMNS), F.xxhash64(*FILTER_COLUMNS)
-    keyed = wanted.withColumns({"key": key, "series": series}).drop(*FILTER_COLUMNS)
-    joined = join_dimension(activity.withColumn("key", key), keyed, ["key"])
+    series, key = F.struct(*keys), F.xxhash64(*keys)
+    keyed = wanted.withColumns({"key": key, "series": series}).drop(*keys)
+    joined = join_dimension(rows.withColumn("key", key), keyed, ["key"])
     return joined.where(series == F.col("series"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.arrays import count_below, literal_array
 from fleetpulse.functions.status import ONLINE, STATUSES, is_known_status
 from fleetpulse.functions.times import (
     DAY,
@@ -18,7 +19,7 @@ from fleetpulse.functions.times import (
 from fleetpulse.operators.activity import enrich_logs
 from fleetpulse.scale.ranking import rank_within
 from fleetpulse.scale.sequences import collapse_runs
-from fleetpulse.sources.workspace import materialize
+from fleetpulse.scale.skew import NO_HOT_KEYS, find_hot_keys
 
 MAX_CLOCK_ERROR = 30 * DAY
 
@@ -44,9 +45,10 @@ def status_periods(logs: DataFrame, registry: DataFrame) -> DataFrame:
     Availability and outage measures all start from this table, so store it if several are needed.
     """
     reports = trusted_reports(logs)
-    runs = collapse_runs(reports, "device_id", "timestamp", "status")
+    hot = find_hot_keys(reports, ["device_id"], F.unix_micros("timestamp")) or NO_HOT_KEYS
+    runs = collapse_runs(reports, "device_id", "timestamp", "status", hot)
     periods = runs.withColumnsRenamed({"n_instants": "n_reports", "next_value": "next_status"})
-    return enrich_logs(periods, registry, key_source=reports)
+    return enrich_logs(periods, registry, key_source=hot)
 
 
 def status_transitions(periods: DataFrame) -> DataFrame:
@@ -104,10 +106,10 @@ def daily_status_snapshot(logs: DataFrame, registry: DataFrame) -> DataFrame:
     """Each device's status at the end of every UTC day on which the feed delivered anything.
 
     ``carried`` marks days that inherit an earlier day's report. Reports are first reduced to one
-    per device and day, so the calendar bounds every window and the broadcast list of days.
+    per device and day, so the calendar bounds every window and the list of days.
     """
     arrival_days = logs.select(period_number("received_at", DAY).alias("day"))
-    feed_days = materialize(arrival_days.distinct(), "feed-days")
+    feed_days = sorted(row.day for row in arrival_days.distinct().collect())
     last_of = (F.max(F.when(F.col("status") == s, F.col("timestamp"))).alias(s) for s in STATUSES)
     winner = " ".join(f"WHEN {status} THEN '{status}'" for status in sorted(STATUSES))
     closing_reports = (
@@ -119,14 +121,11 @@ def daily_status_snapshot(logs: DataFrame, registry: DataFrame) -> DataFrame:
         .join(registry, "device_id", "left_semi")
     )
     next_report = F.lead("report_day").over(Window.partitionBy("device_id").orderBy("report_day"))
-    first_day, last_day = (feed_days.agg(edge("day")).scalar() for edge in (F.min, F.max))
+    since = count_below(feed_days, F.col("report_day"))
+    until = count_below(feed_days, F.coalesce("next_report", F.lit(2**63 - 1)))
     return (
         closing_reports.withColumn("next_report", next_report)
-        .withColumn("since", F.greatest("report_day", first_day))
-        .withColumn("until", F.least(F.col("next_report") - 1, last_day))
-        .where("since <= until")
-        .withColumn("day", F.explode(F.sequence("since", "until")))
-        .join(F.broadcast(feed_days), "day", "left_semi")
+        .withColumn("day", F.explode(F.slice(literal_array(feed_days), since + 1, until - since)))
         .select(
             "device_id",
             date_of_day(F.col("day")).alias("day"),

@@ -27,6 +27,13 @@ BULLET = (
 )
 MISSING_VALUE = "None"
 
+# What prints in place of a column that the activity does not have at all.
+ABSENT_COLUMNS = {
+    "device_model": "Model Tidak Diketahui",
+    "location": "Lokasi Tidak Diketahui",
+    "timestamp": "Waktu Tidak Diketahui",
+}
+
 CONTEXTS = {
     "id_hit": "{facts}",
     "id_miss_model_hit": (
@@ -73,13 +80,18 @@ class Wording:
     prompt: Sequence[str] = PROMPT_PARTS
 
 
+def render_status(template: str, row: Column | DataFrame, columns: Sequence[str]) -> Column:
+    """``template`` filled from an activity row, or a struct of one, that has these ``columns``."""
+    fields = {column: F.lit(text) for column, text in ABSENT_COLUMNS.items()}
+    for column in set(ACTIVITY_COLUMNS).intersection(columns):
+        value = format_timestamp(row[column]) if column == "timestamp" else row[column]
+        fields[column] = F.coalesce(value, F.lit(MISSING_VALUE))
+    return fill_template(template, fields)
+
+
 def format_status(activity: DataFrame, template: str, name: str) -> DataFrame:
     """Add ``name``: each activity row rendered with ``template``."""
-    values = {column: column for column in ACTIVITY_COLUMNS}
-    values["timestamp"] = format_timestamp("timestamp")
-    missing = F.lit(MISSING_VALUE)
-    fields = {column: F.coalesce(value, missing) for column, value in values.items()}
-    return activity.withColumn(name, fill_template(template, fields))
+    return activity.withColumn(name, render_status(template, activity, activity.columns))
 
 
 def device_list(hits: DataFrame, bullet: str = BULLET) -> DataFrame:
@@ -97,15 +109,18 @@ def device_list(hits: DataFrame, bullet: str = BULLET) -> DataFrame:
 def attach_facts(
     parsed: DataFrame, index: ActivityIndex, wording: Wording = Wording(), ignore_case: bool = False
 ) -> DataFrame:
-    """Add each question's ``route`` and ``facts``: a sentence, a list of bullets, or nothing."""
+    """Add each question's ``route`` and ``facts``: a sentence, a list of bullets, or nothing.
+
+    Only the devices that are asked about are rendered.
+    """
     parsed = materialize(parsed, "parsed")
-    sentences = format_status(index.latest, wording.sentence, "sentence")
-    lists = device_list(index.term_hits(parsed, ignore_case), wording.bullet)
-    routed = attach_hits(
-        parsed, sentences.select("device_id", "sentence"), lists.select("model_term", "bullets")
-    )
-    facts = F.coalesce("sentence", "bullets", F.lit(""))
-    return routed.withColumn("facts", facts).drop("sentence", "bullets")
+    latest = index.latest_of(parsed).drop(*index.absent)
+    devices = latest.select("device_id", F.struct("*").alias("latest"))
+    lists = device_list(index.term_hits(parsed, ignore_case).drop(*index.absent), wording.bullet)
+    routed = attach_hits(parsed, devices, lists.select("model_term", "bullets"))
+    sentence = render_status(wording.sentence, F.col("latest"), latest.columns)
+    facts = F.coalesce(F.when(F.isnotnull("latest"), sentence), "bullets", F.lit(""))
+    return routed.withColumn("facts", facts).drop("latest", "bullets")
 
 
 def build_context(routed: DataFrame, templates: Mapping[str, str] = CONTEXTS) -> DataFrame:

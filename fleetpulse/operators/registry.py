@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.times import dawn
 from fleetpulse.scale.ranking import rank_within
 from fleetpulse.scale.sequences import as_of_join, collapse_runs
 from fleetpulse.scale.skew import join_dimension, measured
@@ -16,9 +17,6 @@ from fleetpulse.sources.workspace import materialize
 # Up to this many versions of a device, testing each log row against all of them beats sorting.
 SHORT_HISTORY = 64
 
-# Stands in for an open start wherever times are sorted.
-_DAWN = "TIMESTAMP '0000-01-01 00:00:00Z'"
-
 
 def registry_violations(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per device and broken ``rule``, with the ``n_rows`` that break it.
@@ -67,19 +65,18 @@ def registry_history(registry: DataFrame, uploads: DataFrame) -> DataFrame:
     A null bound is open: the registry's own entry has always held, and the last version still
     does. Refused uploads, and uploads that change nothing, make no version.
     """
-    dawn = F.expr(_DAWN)
     clean, _ = screen_uploads(uploads)
     uploaded = materialize(newest_entries(clean, ["device_id", "uploaded_at"]), "uploaded")
     entries = registry.select(*REGISTRY_COLUMNS).unionByName(uploaded, allowMissingColumns=True)
     states = entries.select(
         "device_id",
-        F.coalesce("uploaded_at", dawn).alias("since"),
+        F.coalesce("uploaded_at", dawn()).alias("since"),
         F.struct("device_model", "location").alias("state"),
     )
     periods = collapse_runs(states, "device_id", "since", "state").select(
         "device_id",
         "state.*",
-        F.nullif("started_at", dawn).alias("valid_from"),
+        F.nullif("started_at", dawn()).alias("valid_from"),
         F.col("ended_at").alias("valid_to"),
     )
     numbered = rank_within(periods, "device_id", ["valid_from"], "version")
@@ -110,7 +107,7 @@ def enrich_logs_as_of(logs: DataFrame, history: DataFrame) -> DataFrame:
         )
 
     def by_sorting(rows: DataFrame, versions: DataFrame) -> DataFrame:
-        since = F.coalesce("valid_from", F.expr(_DAWN))
+        since = F.coalesce("valid_from", dawn())
         starts = versions.select(
             "device_id", since.alias("timestamp"), F.struct(*attached).alias("held")
         )

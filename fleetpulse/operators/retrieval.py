@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,24 +12,32 @@ from fleetpulse.operators.activity import last_seen, newest_per_device, project_
 from fleetpulse.operators.lookups import top_k_recent
 from fleetpulse.operators.questions import DEVICE_INTENT, naming
 from fleetpulse.scale.matching import match_terms
-from fleetpulse.scale.skew import join_dimension, measured
+from fleetpulse.scale.skew import fits_broadcast, join_dimension, measured, prefilter
 from fleetpulse.schemas import ACTIVITY_COLUMNS, REGISTRY_COLUMNS
 from fleetpulse.sources.workspace import materialize
 
 HITS_PER_TERM = 5
 
+# The columns that questions can be answered without.
+_OPTIONAL = {"device_model": "string", "location": "string", "timestamp": "timestamp"}
+
 
 class ActivityIndex:
     """The part of the activity that a question can ever be answered from.
 
     Each table is built on first use and kept on shared storage, so any number of question batches
     cost at most two scans of the activity. ``rows`` are activity rows, or else plain logs together
-    with their ``registry``, which is then joined only to what is kept.
+    with their ``registry``, which is then joined only to what is kept. Activity may lack its model,
+    location or time; the index then holds nulls, and names those columns in ``absent``.
     """
 
+    absent: Sequence[str] = ()
+
     def __init__(self, rows: DataFrame, registry: DataFrame | None = None, k: int = HITS_PER_TERM):
         if registry is None:
-            self._rows = project_activity(rows)
+            self.absent = [name for name in _OPTIONAL if name not in rows.columns]
+            nulls = {name: F.lit(None).cast(_OPTIONAL[name]) for name in self.absent}
+            self._rows = project_activity(rows.withColumns(nulls))
         else:
             self._rows = rows.select("device_id", "timestamp", "status")
         self._registry = registry
@@ -57,30 +66,43 @@ class ActivityIndex:
         """The newest row of each device."""
         return measured(newest_per_device(self.sightings), "latest")
 
+    def latest_of(self, wanted: DataFrame) -> DataFrame:
+        """The newest row of at least the devices in ``wanted``, and of few others if it is small."""
+        latest = self.latest
+        return latest if fits_broadcast(latest) else prefilter(latest, wanted, "device_id")
+
+    @property
+    def models(self) -> DataFrame:
+        """Every ``device_model`` that has any activity, perhaps repeated."""
+        return self.sightings.select("device_model")
+
     @cached_property
     def recent(self) -> DataFrame:
-        """The ``k`` newest rows of each model, numbered as ``hit_rank``.
+        """The ``k`` newest rows of each model, numbered as ``hit_rank``."""
+        newest = top_k_recent(self.recent_contenders(), self.k, per="device_model")
+        return materialize(newest, "recent")
+
+    def recent_contenders(self) -> DataFrame:
+        """The few rows that may be among the ``k`` newest of their model.
 
         They can only belong to the devices behind the model's ``k`` newest sightings, and cannot
-        be older than the last of those. Only such rows are sorted.
+        be older than the last of those.
         """
-        keys = [name for name in REGISTRY_COLUMNS if name in self._rows.columns]
+        keys = [name for name in REGISTRY_COLUMNS if name in self._rows.drop(*self.absent).columns]
         last_time = F.max(F.when(F.col("hit_rank") == self.k, F.col("timestamp")))
         leaders = (
             top_k_recent(self.sightings, self.k, per="device_model")
             .withColumn("since", last_time.over(Window.partitionBy("device_model")))
             .select(*REGISTRY_COLUMNS, "since")
+            .drop(*self.absent)
             .distinct()
         )
-        contenders = join_dimension(self._rows, measured(leaders, "leaders"), keys).where(
-            "since IS NULL OR timestamp >= since"
-        )
-        newest = top_k_recent(project_activity(contenders), self.k, per="device_model")
-        return materialize(newest, "recent")
+        joined = join_dimension(self._rows, measured(leaders, "leaders"), keys)
+        return project_activity(joined.where("since IS NULL OR timestamp >= since"))
 
     def matching_terms(self, parsed: DataFrame, ignore_case: bool = False) -> DataFrame:
         """Each distinct ``model_term`` that the model of some active device contains."""
-        pairs = terms_and_models(parsed, self.sightings, ignore_case)
+        pairs = terms_and_models(parsed, self.models, ignore_case)
         return pairs.select("model_term").distinct()
 
     def term_hits(self, parsed: DataFrame, ignore_case: bool = False) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fleetpulse import schemas
 from fleetpulse.inference.generation import Model, batch_generate
 from fleetpulse.operators.prompts import (
     Wording,
@@ -14,7 +17,12 @@ from fleetpulse.operators.prompts import (
     build_prompt,
     build_request,
 )
-from fleetpulse.operators.questions import Vocabulary, parse_questions, read_chat_posts
+from fleetpulse.operators.questions import (
+    Vocabulary,
+    parse_questions,
+    read_chat_posts,
+    valid_questions,
+)
 from fleetpulse.operators.replies import (
     MARKER,
     ErrorWording,
@@ -24,8 +32,9 @@ from fleetpulse.operators.replies import (
 )
 from fleetpulse.operators.retrieval import ActivityIndex
 from fleetpulse.scale.skew import join_dimension
+from fleetpulse.sources.batch_table import BatchTable
 from fleetpulse.sources.files import sink_parquet
-from fleetpulse.sources.workspace import materialize, scratch_folder
+from fleetpulse.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -61,6 +70,24 @@ def ground_questions(
     )
 
 
+def store_prompts(
+    questions: DataFrame, index: ActivityIndex, path: str, settings: Settings = Settings()
+) -> DataFrame:
+    """The valid questions with the ``route`` and ``prompt`` that ``path`` holds for them.
+
+    A question is grounded only the first time, so the stored prompt is always the one that was sent.
+    """
+    asked = questions.drop("route", "prompt").schema.toNullable().toDDL()
+    prompts = BatchTable(questions.sparkSession, path, f"{asked}, route STRING, prompt STRING")
+    if not prompts.batches:
+        prompts.append(ground_questions(questions, index, settings), 0)
+        return prompts.read()
+    new = valid_questions(questions).join(prompts.read(), "question_id", "left_anti")
+    if not new.isEmpty():
+        prompts.append(ground_questions(new, index, settings), len(prompts.batches))
+    return prompts.read().join(questions, "question_id", "left_semi")
+
+
 def answer_questions(
     questions: DataFrame,
     index: ActivityIndex,
@@ -70,11 +97,10 @@ def answer_questions(
 ) -> DataFrame:
     """Give each valid question its ``route``, the model's cleaned ``answer``, and ``failed``.
 
-    The ``prompts`` sent and the raw ``lines`` received are kept under ``run_dir``.
+    The ``prompts`` sent and the raw ``lines`` received are kept under ``run_dir``. A question whose
+    id was sent from that folder before is not sent again.
     """
-    grounded = ground_questions(questions, index, settings)
-    to_send = grounded.select(*questions.columns, "route", "prompt")
-    prompts = sink_parquet(to_send, f"{run_dir}/prompts")
+    prompts = store_prompts(questions, index, f"{run_dir}/prompts", settings)
     lines = batch_generate(build_request(prompts, model.name), model, f"{run_dir}/lines")
     return read_answers(prompts.drop("prompt"), lines, settings)
 
@@ -89,13 +115,21 @@ def resume_generation(
     """Finish an interrupted run, calling the model only for prompts without a complete reply.
 
     ``lines_path`` gets the finished run: each request's ``recorded`` lines or its new ones, never
-    a mix. Returns the answers, with ``source`` saying ``recorded`` or ``regenerated``.
+    a mix. It is added as a new version that counts only once it is whole, so ``recorded`` may be
+    read from the same path. Resuming from the same lines again repeats no finished wave.
+
+    Returns the answers, with ``source`` saying ``recorded`` or ``regenerated``.
     """
     complete = materialize(complete_replies(recorded), "complete")
     pending = build_request(prompts, model.name).join(complete, "request_id", "left_anti")
-    fresh = batch_generate(pending, model, f"{scratch_folder(prompts.sparkSession, 'redo')}/lines")
-    kept = join_dimension(recorded, complete, ["request_id"], "left_semi")
-    lines = sink_parquet(kept.unionByName(fresh), lines_path)
+    pending = materialize(pending.select("request_id", "body"), "pending")
+    attempt = f"resumed-{_fingerprint(recorded.select('request_id', 'seq', 'emitted_at'), pending)}"
+    run = BatchTable(prompts.sparkSession, lines_path, schemas.MODEL_LINES)
+    if not run.has(attempt):
+        fresh = batch_generate(pending, model, f"{lines_path}/_redone/{attempt}")
+        kept = join_dimension(recorded, complete, ["request_id"], "left_semi")
+        run.replace(kept.select(*fresh.columns).union(fresh), attempt)
+    lines = run.read_batch(attempt)
     sources = complete.selectExpr("request_id AS question_id", "'recorded' AS source")
     sourced = prompts.join(sources, "question_id", "left").fillna({"source": "regenerated"})
     return read_answers(sourced.drop("prompt"), lines, settings)
@@ -107,3 +141,10 @@ def read_answers(
     """Add to each question the ``answer`` that its raw model lines amount to, and ``failed``."""
     records = classify_lines(lines, settings.errors)
     return assemble_answers(questions, records, settings.marker, settings.require_marker)
+
+
+def _fingerprint(*tables: DataFrame) -> str:
+    """Names the rows of some tables, in whatever order they come."""
+    hashes = reduce(DataFrame.union, (rows.selectExpr("xxhash64(*) AS hash") for rows in tables))
+    total = hashes.agg(F.sum(F.col("hash").cast("decimal(28, 0)"))).first()[0]
+    return f"{int(total or 0) % 2**64:016x}"

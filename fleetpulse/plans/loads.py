@@ -12,6 +12,8 @@ from fleetpulse.operators.activity import enrich_logs
 from fleetpulse.operators.feed_quality import latest_deliveries, screen_logs
 from fleetpulse.sources.batch_table import BatchTable
 from fleetpulse.sources.files import sink_parquet
+from fleetpulse.sources.history_table import HistoryTable
+from fleetpulse.sources.workspace import time_statistics
 
 DATED_ACTIVITY = f"{schemas.ACTIVITY}, received_at TIMESTAMP, activity_date DATE"
 
@@ -35,12 +37,9 @@ def load_new_activity(
     dated = enrich_logs(log_stream, registry, key_source=typical_logs).select(
         *schemas.ACTIVITY_COLUMNS, "received_at", utc_date("timestamp").alias("activity_date")
     )
-    return (
-        dated.writeStream.partitionBy("activity_date")
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start(out_path, "parquet")
-    )
+    writer = dated.writeStream.partitionBy("activity_date").trigger(availableNow=True)
+    with time_statistics(dated):
+        return writer.start(out_path, "parquet", checkpointLocation=checkpoint_path)
 
 
 def tally_dated_activity(spark: SparkSession, path: str) -> DataFrame:
@@ -63,14 +62,14 @@ class CorrectedLogs:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{schemas.LOGS}, n_deliveries BIGINT"
-        self.logs = BatchTable(spark, f"{folder}/logs", schema, ["log_id"])
+        self.logs = HistoryTable(spark, f"{folder}/logs", schema, ["log_id"])
         self.unidentified = BatchTable(spark, f"{folder}/unidentified", schemas.LOGS)
 
     def merge(self, load: DataFrame, batch: int | str) -> None:
         """Upsert a load of new, resent and corrected reports. Merging it again changes nothing."""
         self.unidentified.append(load.where("log_id IS NULL"), batch)
         deliveries = load.where("log_id IS NOT NULL").withColumn("n_deliveries", F.lit(1))
-        contenders = self.logs.matching(deliveries, rising="log_id").unionByName(deliveries)
+        contenders = self.logs.matching(deliveries).unionByName(deliveries)
         self.logs.upsert(latest_deliveries(contenders), batch)
 
 

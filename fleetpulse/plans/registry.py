@@ -31,7 +31,7 @@ def load_registry(
     check_registry(registry)
     # No value changes, but the columns become non-nullable and are declared NOT NULL.
     filled = registry.select(*schemas.REGISTRY_COLUMNS).fillna("")
-    sink_jdbc(filled, database, table)
+    sink_jdbc(filled, database, table, {"device_id": database.key_type}, primary_key="device_id")
     return read_registry(registry.sparkSession, database, table)
 
 

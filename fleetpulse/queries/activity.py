@@ -10,12 +10,14 @@ from fleetpulse.functions.status import OFFLINE
 from fleetpulse.operators import activity, fleet, lookups
 from fleetpulse.operators.retrieval import HITS_PER_TERM, ActivityIndex
 from fleetpulse.plans import reports
+from fleetpulse.plans.index import StoredIndex
 from fleetpulse.schemas import ACTIVITY_COLUMNS
 from fleetpulse.sources.files import sink_parquet
 from fleetpulse.sources.tables import read_fleet, read_table
 from fleetpulse.sources.workspace import materialize, scratch_folder
 
 SEARCH_TERMS = ("switch", "samsung", "model k_2")
+SQL_REPORTS = (reports.SUMMARY_REPORT, reports.ONLINE_REPORT, reports.LOCATION_STATUS_REPORT)
 
 
 def stored_activity(spark: SparkSession, data_dir: str) -> str:
@@ -25,6 +27,12 @@ def stored_activity(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def stored_index(spark: SparkSession, data_dir: str) -> StoredIndex:
+    """Store the assistant's index in a scratch folder, for the jobs that start from one."""
+    logs, registry = read_fleet(spark, data_dir)
+    return StoredIndex(spark, scratch_folder(spark, "index")).update(logs, "history", registry)
+
+
 def enrich_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row of a registered device, with its model and location."""
     logs, registry = read_fleet(spark, data_dir)
@@ -42,6 +50,14 @@ def online_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.online_report(spark, stored_activity(spark, data_dir))
 
 
+def activity_sql(
+    spark: SparkSession, data_dir: str, statements: Sequence[str] = SQL_REPORTS
+) -> DataFrame:
+    """The last of some SQL reports on the activity view; by default, statuses per location."""
+    activity_path, out_dir = stored_activity(spark, data_dir), scratch_folder(spark, "reports")
+    return reports.run_sql_reports(spark, activity_path, statements, out_dir)[-1]
+
+
 def activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """All activity with its position in one global time order."""
     return activity.activity_timeline(_activity(spark, data_dir))
@@ -72,8 +88,8 @@ def newest_model_reports(spark: SparkSession, data_dir: str, term: str = "router
 
 def lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each stored lookup request selects."""
-    requests = read_table(spark, data_dir, "lookup_requests")
-    return lookups.lookup_batch(_activity(spark, data_dir), requests)
+    logs, registry = read_fleet(spark, data_dir)
+    return lookups.lookup_batch(logs, read_table(spark, data_dir, "lookup_requests"), registry)
 
 
 def model_search(

@@ -86,3 +86,10 @@ SELECT ['location_model', 'location', 'model', 'all'][grouping(location, device_
        count(*) FILTER (NOT reported) AS n_no_logs
 FROM devices GROUP BY CUBE (location, device_model)
 """
+
+ACTIVITY_SQL = f"""
+WITH {ACTIVITY}, sites AS (SELECT location, count(*) AS total FROM activity GROUP BY location)
+SELECT location, status, count(*) AS n_rows, count(DISTINCT device_id) AS n_devices,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen, count(*) / total AS share
+FROM activity JOIN sites USING (location) GROUP BY location, status, total
+"""

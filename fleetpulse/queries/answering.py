@@ -13,7 +13,8 @@ from fleetpulse.operators.prompts import build_request
 from fleetpulse.operators.questions import parse_questions, valid_questions
 from fleetpulse.operators.retrieval import ActivityIndex
 from fleetpulse.plans import assistant
-from fleetpulse.sources.tables import read_fleet, read_model_lines, read_table
+from fleetpulse.queries.activity import stored_index
+from fleetpulse.sources.tables import read_fleet, read_table
 from fleetpulse.sources.workspace import scratch_folder
 
 ECHO_MODEL = Model(EchoClient())
@@ -30,7 +31,7 @@ def batch_generate(spark: SparkSession, data_dir: str, model: Model = ECHO_MODEL
 
 def answer_questions(spark: SparkSession, data_dir: str, model: Model = QUOTING_MODEL) -> DataFrame:
     """The model's grounded answer to each valid question."""
-    index = ActivityIndex(*read_fleet(spark, data_dir))
+    index = stored_index(spark, data_dir)
     run_dir = scratch_folder(spark, "answers")
     answers = assistant.answer_questions(_questions(spark, data_dir), index, model, run_dir)
     return answers.select("question_id", "route", "answer", "failed")
@@ -40,7 +41,7 @@ def resume_generation(spark: SparkSession, data_dir: str, model: Model = ECHO_MO
     """Each valid question's recorded answer if it is complete, and otherwise a new one."""
     answers = assistant.resume_generation(
         _bare_prompts(spark, data_dir),
-        read_model_lines(spark, data_dir),
+        _lines(spark, data_dir),
         model,
         scratch_folder(spark, "lines"),
     )
@@ -49,19 +50,19 @@ def resume_generation(spark: SparkSession, data_dir: str, model: Model = ECHO_MO
 
 def parse_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text and error records in the recorded model lines."""
-    return replies.parse_chunks(read_model_lines(spark, data_dir))
+    return replies.parse_chunks(_lines(spark, data_dir))
 
 
 def relay_model_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that clients are sent: text after the reasoning, and errors, as JSON lines."""
-    records = replies.classify_lines(read_model_lines(spark, data_dir))
+    records = replies.classify_lines(_lines(spark, data_dir))
     return replies.encode_records(replies.strip_reasoning(records))
 
 
 def assemble_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer that each user saw, rebuilt from the recorded lines."""
     asked = valid_questions(_questions(spark, data_dir))
-    answers = assistant.read_answers(asked, read_model_lines(spark, data_dir))
+    answers = assistant.read_answers(asked, _lines(spark, data_dir))
     return answers.select("question_id", "answer", "failed")
 
 
@@ -69,13 +70,13 @@ def assemble_answers_marker_optional(spark: SparkSession, data_dir: str) -> Data
     """The recorded answers, keeping the whole text of replies that have no reasoning marker."""
     asked = valid_questions(_questions(spark, data_dir))
     settings = assistant.Settings(require_marker=False)
-    answers = assistant.read_answers(asked, read_model_lines(spark, data_dir), settings)
+    answers = assistant.read_answers(asked, _lines(spark, data_dir), settings)
     return answers.select("question_id", "answer", "had_marker", "failed")
 
 
 def response_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how replies end, how soon they start and how much of them is reasoning."""
-    lines = read_model_lines(spark, data_dir)
+    lines = _lines(spark, data_dir)
     return reply_quality.response_health(_questions(spark, data_dir), lines)
 
 
@@ -83,13 +84,17 @@ def answer_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each recorded answer states the status that retrieval gives for its device."""
     parsed = parse_questions(_questions(spark, data_dir))
     index = ActivityIndex(*read_fleet(spark, data_dir))
-    return reply_quality.answer_status_audit(parsed, read_model_lines(spark, data_dir), index)
+    return reply_quality.answer_status_audit(parsed, _lines(spark, data_dir), index)
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "questions")
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "model_lines")
+
+
 def _bare_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     asked = valid_questions(_questions(spark, data_dir))
     return asked.selectExpr("question_id", "message AS prompt")

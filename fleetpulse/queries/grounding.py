@@ -10,7 +10,8 @@ from fleetpulse.learning import messages
 from fleetpulse.operators import prompts, questions, retrieval, retrieval_quality
 from fleetpulse.operators.retrieval import ActivityIndex
 from fleetpulse.plans import assistant
-from fleetpulse.queries.activity import latest_status, stored_activity
+from fleetpulse.plans.index import StoredIndex
+from fleetpulse.queries.activity import latest_status, stored_activity, stored_index
 from fleetpulse.schemas import ACTIVITY_COLUMNS
 from fleetpulse.sources.files import scan_activity
 from fleetpulse.sources.tables import read_fleet, read_table
@@ -91,13 +92,14 @@ def model_device_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts and the context paragraph for each valid question."""
-    routed = prompts.attach_facts(_parsed(spark, data_dir), _index(spark, data_dir))
+    routed = prompts.attach_facts(_parsed(spark, data_dir), stored_index(spark, data_dir))
     return prompts.build_context(routed).select("question_id", "route", "facts", "context")
 
 
 def ground_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full prompt for each valid question, grounded in the stored activity table."""
-    index = ActivityIndex(scan_activity(spark, stored_activity(spark, data_dir)))
+    activity = scan_activity(spark, stored_activity(spark, data_dir))
+    index = StoredIndex(spark, scratch_folder(spark, "index")).update(activity, "history")
     grounded = assistant.ground_questions(_questions(spark, data_dir), index)
     return grounded.selectExpr("question_id", "message AS question", "route", "facts", "prompt")
 
@@ -110,7 +112,7 @@ def build_requests(
 ) -> DataFrame:
     """The JSON request for each valid question, with a prompt template of the caller's choice."""
     settings = assistant.Settings(wording=prompts.Wording(prompt=template))
-    asked, index = _questions(spark, data_dir), _index(spark, data_dir)
+    asked, index = _questions(spark, data_dir), stored_index(spark, data_dir)
     grounded = assistant.ground_questions(asked, index, settings)
     return prompts.build_request(grounded, model).select("request_id", "prompt", "body")
 

@@ -32,10 +32,19 @@ parsed AS (
 
 _SEEN = f"""'. Terakhir tercatat pada ' || coalesce(
     replace(strftime({utc("timestamp")}, '%Y-%m-%d %H:%M:%S.%f'), '.000000', ''), 'None') || '.'"""
-_SENTENCE = f"""'Konteks: Status perangkat ' || device_id || ' (' || device_model || '): Saat ini '
+SENTENCE = f"""'Konteks: Status perangkat ' || device_id || ' (' || device_model || '): Saat ini '
     || coalesce(status, 'None') || ' di ' || location || {_SEEN}"""
-_BULLET = f"""'- ' || device_id || ' (' || device_model || '): '
+BULLET = f"""'- ' || device_id || ' (' || device_model || '): '
     || coalesce(status, 'None') || ' di ' || location || {_SEEN}"""
+ROUTE = """CASE
+    WHEN intent = 'unknown' THEN 'off_topic'
+    WHEN sentence IS NOT NULL THEN 'id_hit'
+    WHEN device_id IS NOT NULL AND model_term IS NULL THEN 'id_miss'
+    WHEN device_id IS NOT NULL AND bullets IS NOT NULL THEN 'id_miss_model_hit'
+    WHEN device_id IS NOT NULL THEN 'id_miss_model_miss'
+    WHEN bullets IS NOT NULL THEN 'model_hit'
+    WHEN model_term IS NOT NULL THEN 'model_miss'
+    ELSE 'need_identifier' END"""
 
 
 def _routed(model: str) -> str:
@@ -52,24 +61,16 @@ hits AS (
 ),
 lists AS (
     SELECT model_term, CAST(count(*) AS INTEGER) AS n_devices,
-           string_agg({_BULLET}, chr(10) ORDER BY hit_rank) AS bullets,
+           string_agg({BULLET}, chr(10) ORDER BY hit_rank) AS bullets,
            string_agg(device_id, ',' ORDER BY hit_rank) AS listed_ids
     FROM (SELECT * FROM hits
           QUALIFY hit_rank = min(hit_rank) OVER (PARTITION BY model_term, device_id))
     GROUP BY model_term
 ),
 routed AS (
-    SELECT parsed.*, listed_ids, coalesce(sentence, bullets, '') AS facts, CASE
-        WHEN intent = 'unknown' THEN 'off_topic'
-        WHEN sentence IS NOT NULL THEN 'id_hit'
-        WHEN device_id IS NOT NULL AND model_term IS NULL THEN 'id_miss'
-        WHEN device_id IS NOT NULL AND bullets IS NOT NULL THEN 'id_miss_model_hit'
-        WHEN device_id IS NOT NULL THEN 'id_miss_model_miss'
-        WHEN bullets IS NOT NULL THEN 'model_hit'
-        WHEN model_term IS NOT NULL THEN 'model_miss'
-        ELSE 'need_identifier' END AS route
+    SELECT parsed.*, listed_ids, coalesce(sentence, bullets, '') AS facts, {ROUTE} AS route
     FROM parsed LEFT JOIN lists USING (model_term)
-    LEFT JOIN (SELECT device_id, {_SENTENCE} AS sentence FROM latest) USING (device_id)
+    LEFT JOIN (SELECT device_id, {SENTENCE} AS sentence FROM latest) USING (device_id)
 )"""
 
 
@@ -138,7 +139,7 @@ FROM known LEFT JOIN latest USING (device_id)
 """
 
 FORMAT_STATUS = f"""
-WITH {LATEST} SELECT device_id, {_SENTENCE} AS sentence, {_BULLET} AS bullet FROM latest
+WITH {LATEST} SELECT device_id, {SENTENCE} AS sentence, {BULLET} AS bullet FROM latest
 """
 
 MODEL_DEVICE_LISTS = f"WITH {ROUTED} SELECT model_term, n_devices, bullets FROM lists"

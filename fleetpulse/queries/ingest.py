@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
 from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetpulse.operators import registry as registry_ops
-from fleetpulse.plans import etl, loads
+from fleetpulse.operators.activity import compare_feeds, enrich_logs
+from fleetpulse.plans import etl, loads, upkeep
 from fleetpulse.plans.registry import StoredRegistry, load_registry
 from fleetpulse.schemas import ACTIVITY_COLUMNS, REGISTRY_COLUMNS
 from fleetpulse.sources.files import scan_csv
 from fleetpulse.sources.jdbc import Database, embedded_database
-from fleetpulse.sources.replay import Feed, arrival_spans, replay, unpack_lines
+from fleetpulse.sources.replay import Feed, arrival_spans, replay, unpack_files, unpack_lines
 from fleetpulse.sources.tables import read_fleet, read_table
 from fleetpulse.sources.workspace import scratch_folder
 
@@ -28,7 +31,7 @@ def registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the CSV feed as a typed row, with the malformed ones marked."""
-    return scan_csv(spark, _csv_files(spark, data_dir), header=False)
+    return scan_csv(spark, _csv_files(spark, data_dir))
 
 
 def activity_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +39,7 @@ def activity_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     database = _database(spark, data_dir, "etl")
     load_registry(read_table(spark, data_dir, "device_info"), database)
     out_path = scratch_folder(spark, "activity")
-    return etl.run_etl(spark, _csv_files(spark, data_dir), database, out_path, header=False)
+    return etl.run_etl(spark, _csv_files(spark, data_dir), database, out_path)
 
 
 def json_log_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +56,49 @@ def raw_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         _csv_files(spark, data_dir),
         _database(spark, data_dir, "chain"),
         scratch_folder(spark, "reports"),
-        header=False,
     )
     return reports.summary.orderBy("device_id")
 
 
+def consolidate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's current status in one table of all three feeds, and whether they agree."""
+    logs, registry = read_fleet(spark, data_dir)
+    combined = etl.consolidate_feeds(
+        registry,
+        logs,
+        _csv_files(spark, data_dir),
+        unpack_lines(read_table(spark, data_dir, "log_json_lines")),
+        _database(spark, data_dir, "feeds"),
+        scratch_folder(spark, "activity"),
+    )
+    return compare_feeds(combined, ["typed", "csv", "json"])
+
+
+def restate_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored activity rows that were corrected or added once the uploads were applied."""
+    return upkeep.restate_activity(
+        _activity_table(spark, data_dir),
+        read_table(spark, data_dir, "device_logs"),
+        registry_upsert(spark, data_dir),
+        scratch_folder(spark, "journal"),
+        batch=1,
+    )
+
+
+def activity_retention(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Each device's rows in the served table and the archive, after keeping the feed's last days."""
+    logs = read_table(spark, data_dir, "device_logs")
+    feed_end = logs.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
+    cutoff = datetime.fromtimestamp(0, UTC) + timedelta(days=-days, microseconds=feed_end)
+    activity_path, archive_path = _activity_table(spark, data_dir), scratch_folder(spark, "archive")
+    tiered = upkeep.archive_activity(spark, activity_path, archive_path, cutoff)
+    return tiered.groupBy("device_id", "tier").agg(
+        F.count("*").alias("n_rows"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
+
+
 def incremental_activity_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tally by date and location of an activity table that was filled in successive runs."""
     logs, registry = read_fleet(spark, data_dir)
@@ -115,8 +156,14 @@ def enrich_logs_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.select("log_id", "version", *ACTIVITY_COLUMNS)
 
 
+def _activity_table(spark: SparkSession, data_dir: str) -> str:
+    path = scratch_folder(spark, "activity")
+    upkeep.activity_table(spark, path).append(enrich_logs(*read_fleet(spark, data_dir)), "history")
+    return path
+
+
 def _csv_files(spark: SparkSession, data_dir: str) -> str:
-    return unpack_lines(read_table(spark, data_dir, "log_csv_lines"), header_lines=1)
+    return unpack_files(read_table(spark, data_dir, "log_csv_lines"))
 
 
 def _database(spark: SparkSession, data_dir: str, job: str) -> Database:

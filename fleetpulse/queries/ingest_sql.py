@@ -1,6 +1,6 @@
 """The results of ``queries.ingest`` in DuckDB SQL."""
 
-from fleetpulse.queries.common_sql import ACTIVITY, STATUS_COUNTS, seconds, utc_date
+from fleetpulse.queries.common_sql import ACTIVITY, NEWEST_FIRST, STATUS_COUNTS, seconds, utc_date
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r"[ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?"
@@ -10,17 +10,18 @@ _READ_TIME = rf"""try_cast(regexp_replace(CASE
     WHEN regexp_full_match(time_text, '{_DATE}{_TIME}(Z|[+-]\d\d(:?\d\d)?)') THEN time_text
 END, '^(.{{16}})([Z+-])', '\1:00\2') AS TIMESTAMPTZ)"""
 
-_CSV_LOGS = f"""
+CSV_LOGS = f"""
 split AS (
-    SELECT list_transform(
+    SELECT file_name, list_transform(
         regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1),
         lambda field: nullif(regexp_replace(field, '^"(.*)"$', '\\1'), '')
     ) AS fields
-    FROM log_csv_lines WHERE line_no > 1 AND trim(line) <> ''
+    FROM log_csv_lines WHERE line_no > 1 AND regexp_matches(line, '[^\\x00-\\x20]')
 ),
 csv_logs AS (
-    SELECT fields[1] AS log_id, fields[2] AS device_id, fields[3] AS time_text,
-           {_READ_TIME} AS timestamp, fields[4] AS status, len(fields) AS n_fields
+    SELECT file_name, fields[1] AS log_id, fields[2] AS device_id, fields[3] AS time_text,
+           {_READ_TIME} AS timestamp, fields[4] AS status,
+           len(fields) <> 4 OR (time_text IS NOT NULL AND timestamp IS NULL) AS malformed
     FROM split
 )"""
 
@@ -35,14 +36,11 @@ clean AS (
 REGISTRY_LOAD = "SELECT device_id, device_model, location FROM device_info"
 
 PARSE_LOG_CSV = f"""
-WITH {_CSV_LOGS}
-SELECT log_id, device_id, timestamp, status,
-       n_fields <> 4 OR (time_text IS NOT NULL AND timestamp IS NULL) AS malformed
-FROM csv_logs
+WITH {CSV_LOGS} SELECT log_id, device_id, timestamp, status, malformed FROM csv_logs
 """
 
 ACTIVITY_ETL = f"""
-WITH {_CSV_LOGS}
+WITH {CSV_LOGS}
 SELECT device_id, device_model, location, timestamp, status
 FROM csv_logs JOIN device_info USING (device_id)
 """
@@ -146,3 +144,49 @@ FROM device_logs JOIN ({REGISTRY_HISTORY}) USING (device_id)
 WHERE timestamp IS NOT NULL AND (valid_from IS NULL OR valid_from <= timestamp)
   AND (valid_to IS NULL OR valid_to > timestamp)
 """
+
+CONSOLIDATE_FEEDS = f"""
+WITH {ACTIVITY},
+combined AS (
+    SELECT *, 'typed' AS feed FROM activity
+    UNION ALL SELECT *, 'csv' FROM ({ACTIVITY_ETL})
+    UNION ALL SELECT *, 'json' FROM ({JSON_LOG_ETL})
+),
+newest AS (
+    SELECT *, count(*) OVER (PARTITION BY device_id, feed) AS n FROM combined
+    QUALIFY row_number() OVER (PARTITION BY device_id, feed ORDER BY {NEWEST_FIRST}) = 1
+)
+SELECT device_id, device_model, location,
+       max(CASE feed WHEN 'typed' THEN n ELSE 0 END) OVER device AS n_typed,
+       max(CASE feed WHEN 'csv' THEN n ELSE 0 END) OVER device AS n_csv,
+       max(CASE feed WHEN 'json' THEN n ELSE 0 END) OVER device AS n_json,
+       timestamp, status, feed,
+       count(DISTINCT coalesce('=' || status, '')) OVER device = 1 AS feeds_agree
+FROM newest WINDOW device AS (PARTITION BY device_id)
+QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY {NEWEST_FIRST}, feed) = 1
+"""
+
+RESTATE_ACTIVITY = f"""
+SELECT CASE outcome WHEN 'inserted' THEN 'added' ELSE 'updated' END AS change, log_id, device_id,
+       after.device_model, after.location, timestamp, status,
+       before.device_model AS old_model, before.location AS old_location
+FROM device_logs JOIN ({REGISTRY_UPSERT}) AS after USING (device_id)
+LEFT JOIN device_info AS before USING (device_id)
+WHERE outcome <> 'unchanged'
+"""
+
+ACTIVITY_RETENTION = f"""
+WITH {ACTIVITY},
+placed AS (SELECT *, row_number() OVER (ORDER BY {NEWEST_FIRST}) AS place FROM activity),
+tiered AS (
+    SELECT device_id, timestamp,
+           CASE WHEN {seconds("timestamp", "feed_end")} <= 7 * 86400
+                  OR row_number() OVER (PARTITION BY device_id ORDER BY place) = 1
+                  OR row_number() OVER (PARTITION BY device_model ORDER BY place) <= 5
+                THEN 'served' ELSE 'archive' END AS tier
+    FROM placed, (SELECT max(received_at) AS feed_end FROM device_logs)
+)
+SELECT device_id, tier, count(*) AS n_rows, min(timestamp) AS first_seen,
+       max(timestamp) AS last_seen
+FROM tiered GROUP BY 1, 2
+"""

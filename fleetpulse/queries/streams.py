@@ -6,20 +6,50 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetpulse.inference.generation import Model
 from fleetpulse.operators.retrieval import ActivityIndex
+from fleetpulse.queries.activity import stored_activity, stored_index
 from fleetpulse.queries.answering import QUOTING_MODEL
-from fleetpulse.sources.replay import Feed, replay
-from fleetpulse.sources.tables import read_fleet, read_table
+from fleetpulse.sources.files import read_current, text_lines
+from fleetpulse.sources.replay import DELIVERIES, Feed, file_key, land, replay, unpack_files
+from fleetpulse.sources.tables import read_table
 from fleetpulse.sources.workspace import scratch_folder
 from fleetpulse.streaming.activity import ActivityEtl, HourlyStatus, LatestStatus
 from fleetpulse.streaming.alerts import OutageAlerts, SilenceAlerts
-from fleetpulse.streaming.assistant import Answers, ResponseTimeouts
+from fleetpulse.streaming.assistant import Answers, ChatReplies, LiveGrounding, ResponseTimeouts
 from fleetpulse.streaming.job import StreamJob
+from fleetpulse.streaming.landing import CsvLanding
 from fleetpulse.streaming.relay import Relay
 
-_ARRIVAL = {"device_logs": "received_at", "questions": "asked_at", "model_lines": "emitted_at"}
+_ARRIVAL = {
+    "chat_posts": "posted_at",
+    "device_logs": "received_at",
+    "model_lines": "emitted_at",
+    "questions": "asked_at",
+}
+
+
+def csv_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of the CSV files, which land with their headers in several deliveries."""
+    archive = read_table(spark, data_dir, "log_csv_lines")
+    due, landing = unpack_files(archive, DELIVERIES), scratch_folder(spark, "landing")
+    job = CsvLanding(read_table(spark, data_dir, "device_info"), scratch_folder(spark, "stream"))
+    for delivery in range(DELIVERIES):
+        land(spark, due, delivery, landing)
+        ledger = job.run(text_lines(spark.readStream, landing))
+    names = archive.select("file_name").distinct().select("file_name", file_key())
+    parts = ledger.withColumn("file_key", F.regexp_extract("file", r"/file_key=(\w+)/part=", 1))
+    return (
+        parts.join(names, "file_key")
+        .groupBy("file_name", "header")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_rows", "n_malformed", "n_loaded")),
+            F.min("first_timestamp").alias("first_timestamp"),
+            F.max("last_timestamp").alias("last_timestamp"),
+        )
+    )
 
 
 def stream_activity_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +80,25 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_answers(spark: SparkSession, data_dir: str, model: Model = QUOTING_MODEL) -> DataFrame:
     """The answer to each valid question."""
-    index = ActivityIndex(*read_fleet(spark, data_dir))
+    index = stored_index(spark, data_dir)
     return _replay(Answers(index, model, scratch_folder(spark, "stream")), data_dir, "questions")
 
 
+def stream_chat_replies(
+    spark: SparkSession, data_dir: str, model: Model = QUOTING_MODEL
+) -> DataFrame:
+    """The records that each raw chat request was answered with: pieces of text, or an error."""
+    index = ActivityIndex(read_current(spark, stored_activity(spark, data_dir)))
+    job = ChatReplies(index, model, scratch_folder(spark, "stream"))
+    return _replay(job, data_dir, "chat_posts")
+
+
+def stream_live_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid question's route and facts, from the logs that had landed when it was asked."""
+    job = LiveGrounding(read_table(spark, data_dir, "device_info"), scratch_folder(spark, "stream"))
+    return _replay(job, data_dir, "device_logs", "questions")
+
+
 def stream_strip_reasoning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text and errors passed on from the model's lines."""
     return _replay(Relay(spark, scratch_folder(spark, "stream")), data_dir, "model_lines")

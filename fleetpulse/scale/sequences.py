@@ -12,7 +12,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.scale.skew import HotKeys, join_dimension, split_hot_keys
+from fleetpulse.scale.skew import (
+    NO_HOT_KEYS,
+    HotKeys,
+    find_hot_keys,
+    join_dimension,
+    split_hot_keys,
+)
 from fleetpulse.sources.workspace import materialize
 
 Aggregate = Callable[[str], Column]
@@ -74,35 +80,62 @@ def as_of_join(
     return split_hot_keys(events, key, whole, split, F.unix_micros(time))
 
 
-def collapse_runs(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
+def least_as_of(
+    probes: DataFrame, history: DataFrame, key: str, time: str, value: str, k: int
+) -> DataFrame:
+    """For each distinct ``key`` and ``time`` of ``probes``, the ``k`` least values up to then.
+
+    They come as the ascending array ``value``, repeats included. Nothing here may be null.
+    """
+    asked = probes.select(key, time).distinct().withColumn("_probe", F.lit(True))
+    past = history.select(key, time, value)
+    events = materialize(asked.unionByName(past, allowMissingColumns=True), "events")
+    hot = find_hot_keys(events, [key], F.unix_micros(time)) or NO_HOT_KEYS
+    sliced = events.withColumn("_slice", F.when(hot.condition, hot.slice_of(F.unix_micros(time))))
+    if hot is not NO_HOT_KEYS:
+        seeds = _least_before_slices(sliced.where(hot.condition), key, value, k)
+        sliced = sliced.unionByName(seeds, allowMissingColumns=True)
+
+    # The next least value so far is the least of those that lost against the one before it.
+    in_order = Window.partitionBy(key, "_slice").orderBy(time, "_probe")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    places = [f"_least_{place}" for place in range(k)]
+    for least in places:
+        loser = F.when(F.isnotnull(value) & F.isnotnull(least), F.greatest(value, least))
+        sliced = sliced.withColumn(least, F.min(value).over(earlier)).withColumn(value, loser)
+    return sliced.where("_probe").select(key, time, F.array_compact(F.array(*places)).alias(value))
+
+
+def collapse_runs(
+    rows: DataFrame, key: str, time: str, value: str, hot: HotKeys | None = None
+) -> DataFrame:
     """One row per unbroken run of equal ``value`` in each key's time order.
 
     Of several rows at one instant only the smallest value counts; neither column may be null.
     A run has ``started_at`` and ``last_at``, its first and last instant, and ``n_instants``.
     ``ended_at`` and ``next_value`` come from the run that follows, and are null for the last.
+
+    ``rows`` is read once, and once more to count its keys unless the ``hot`` ones are given.
     """
     rows = rows.select(key, time, value)
-    columns = [key, value, "started_at", "last_at", "n_instants", "ended_at", "next_value"]
-
-    def as_runs(instants: DataFrame) -> DataFrame:
-        nothing = [F.lit(None).cast(rows.schema[name].dataType) for name in (time, value)]
-        return instants.select(key, value, time, time, F.lit(1), *nothing).toDF(*columns)
-
-    def whole(part: DataFrame) -> DataFrame:
-        previous = F.lag(time).over(Window.partitionBy(key).orderBy(time, value))
-        instants = part.withColumn("_repeat", previous.eqNullSafe(F.col(time))).where("NOT _repeat")
-        return _merge_runs(as_runs(instants), [key], value).select(*columns)
+    hot = hot or find_hot_keys(rows, [key], F.unix_micros(time)) or NO_HOT_KEYS
+    if len(set(hot.cuts)) < len(hot.cuts):
+        # One instant holds more than a slice of the rows, and no cut can divide it.
+        rows = rows.groupBy(key, time).agg(F.min(value).alias(value))
+    keys = [key, "_slice"]
+    sliced = rows.withColumn("_slice", F.when(hot.condition, hot.slice_of(F.unix_micros(time))))
+    previous = F.lag(time).over(Window.partitionBy(*keys).orderBy(time, value))
+    instants = sliced.withColumn("_repeat", previous.eqNullSafe(F.col(time))).where("NOT _repeat")
 
-    def split(part: DataFrame, hot: HotKeys) -> DataFrame:
-        instants = part.groupBy(key, time).agg(F.min(value).alias(value))
-        sliced = as_runs(instants).withColumn("_slice", hot.slice_of(F.unix_micros("started_at")))
+    columns = [key, value, "started_at", "last_at", "n_instants", "ended_at", "next_value"]
+    nothing = [F.lit(None).cast(rows.schema[name].dataType) for name in (time, value)]
+    singles = instants.select(key, value, time, time, F.lit(1), *nothing, "_slice")
+    runs = _merge_runs(singles.toDF(*columns, "_slice"), keys, value)
+    if hot is not NO_HOT_KEYS:
         # Only the first and last run of a slice can continue elsewhere, so only they meet again.
-        regrouped = _merge_runs(sliced, [key, "_slice"], value).withColumn(
-            "_slice", F.when(~F.col("_at_edge"), F.col("_slice"))
-        )
-        return _merge_runs(regrouped, [key, "_slice"], value).select(*columns)
-
-    return split_hot_keys(rows, key, whole, split, F.unix_micros(time))
+        regrouped = runs.withColumn("_slice", F.when(~F.col("_at_edge"), F.col("_slice")))
+        runs = _merge_runs(regrouped, keys, value)
+    return runs.select(*columns)
 
 
 def seed_slices(sliced: DataFrame, key: str, aggregate: Aggregate, name: str) -> DataFrame:
@@ -119,6 +152,17 @@ def seed_slices(sliced: DataFrame, key: str, aggregate: Aggregate, name: str) ->
     return sliced.unionByName(carried, allowMissingColumns=True)
 
 
+def _least_before_slices(sliced: DataFrame, key: str, value: str, k: int) -> DataFrame:
+    """For each ``_slice``, rows that hold the ``k`` least values of all earlier slices."""
+    in_slice = Window.partitionBy(key, "_slice").orderBy(F.asc_nulls_last(value))
+    leaders = sliced.withColumn("_place", F.row_number().over(in_slice)).where(f"_place <= {k}")
+    per_slice = leaders.groupBy(key, "_slice").agg(F.collect_list(value).alias("least"))
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.slice(F.sort_array(F.flatten(F.collect_list("least").over(earlier))), 1, k)
+    seeded = per_slice.withColumn("least", carried)
+    return seeded.select(key, "_slice", F.explode("least").alias(value))
+
+
 def _accumulate(
     rows: DataFrame, keys: Sequence[str], time: str, aggregate: Aggregate, name: str
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.arrays import count_below
 from fleetpulse.scale.sketches import commonest, cut_points, summarize
 from fleetpulse.session import parallelism
 from fleetpulse.sources.workspace import materialize
@@ -27,22 +28,23 @@ _MAX_PIECES = 16_384
 class HotKeys(NamedTuple):
     """What a counting pass found.
 
-    ``condition`` is true for the rows of hot keys and false for all others. ``cuts`` are positions
-    that divide all rows into slices much smaller than a task's share.
+    The SQL ``predicate`` is true for the rows of hot keys and false for all others. ``cuts`` are
+    positions that divide all rows into slices much smaller than a task's share.
     """
 
-    condition: Column
+    predicate: str
     cuts: Sequence[int]
 
+    @property
+    def condition(self) -> Column:
+        return F.expr(self.predicate)
+
     def slice_of(self, position: Column) -> Column:
-        """How many of the cuts lie below ``position``, by binary search."""
-        cuts = F.expr(f"array({', '.join(f'{cut}L' for cut in self.cuts)})")
-        steps = F.lit([2**bit for bit in range(len(self.cuts).bit_length(), -1, -1)])
+        """How many of the cuts lie below ``position``."""
+        return count_below(self.cuts, position)
 
-        def narrow(below: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, below + step - 1) < position, below + step).otherwise(below)
 
-        return F.aggregate(steps, F.lit(0), narrow)
+NO_HOT_KEYS = HotKeys("false", ())
 
 
 def find_hot_keys(
@@ -67,7 +69,7 @@ def find_hot_keys(
     min_rows = int(spark.conf.get(HOT_KEY_MIN_ROWS, str(DEFAULT_HOT_KEY_MIN_ROWS)))
     floor = max(found["total"] / shares, min_rows)
     hot = ", ".join(f"{item}L" for item, count in found["commonest"] if count >= floor)
-    return HotKeys(F.expr(f"{fingerprint} IN ({hot})"), found.get("cuts", [])) if hot else None
+    return HotKeys(f"{fingerprint} IN ({hot})", found.get("cuts", [])) if hot else None
 
 
 def split_hot_keys(
@@ -114,7 +116,7 @@ def join_dimension(
     dimension: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    key_source: DataFrame | None = None,
+    key_source: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join ``facts``, in which any key may be hot, to a ``dimension`` with few rows per key.
 
@@ -122,17 +124,18 @@ def join_dimension(
     the facts of hot keys salted over all tasks and only their dimension rows copied to match.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``facts`` is costly to
-    compute, ``key_source`` names a cheaper table with the same hot keys.
+    compute, ``key_source`` names a cheaper table with the same hot keys, or those keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Cannot keep unmatched dimension rows in a {how!r} join")
     keys = list(keys)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    counted = facts if key_source is None else key_source
-    # A stream cannot be counted ahead; adaptive execution splits its oversized partitions.
-    hot = None if counted.isStreaming else find_hot_keys(counted, keys)
-    if hot is None:
+    hot = facts if key_source is None else key_source
+    if isinstance(hot, DataFrame):
+        # A stream cannot be counted ahead; adaptive execution splits its oversized partitions.
+        hot = None if hot.isStreaming else find_hot_keys(hot, keys)
+    if hot in (None, NO_HOT_KEYS):
         return facts.join(dimension, keys, how)
 
     # A retried task must salt its rows as before, which rules out random numbers. The partition

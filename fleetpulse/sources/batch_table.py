@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
+from contextlib import closing
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetpulse.sources.workspace import hadoop_path
+from fleetpulse.sources.workspace import hadoop_path, time_statistics
+
+LISTING = "_files.json"
 
 _FULL, _CHANGES = "full", "changes"
 
@@ -24,12 +29,72 @@ class _Commit(NamedTuple):
         return "commit=" + "-".join(self)
 
 
-class BatchTable:
+class BatchLog:
     """A table with one subfolder per batch, for one writer at a time.
 
-    A batch counts once Spark has marked its folder ``_SUCCESS``. Writing a batch that already
-    counts does nothing, and a half-written one is ignored and redone, so a job may be stopped
-    anywhere and run again. Earlier folders are never touched.
+    A batch counts once its folder is marked ``_SUCCESS``. Writing a batch that already counts does
+    nothing, and a half-written one is ignored and redone, so a job may be stopped anywhere and run
+    again. Earlier folders are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str = "STRUCT<>"):
+        self.spark, self.path = spark, path
+        self.schema = StructType.fromDDL(schema)
+        file_system, markers = hadoop_path(spark, f"{path}/commit=*/_SUCCESS")
+        finished = file_system.globStatus(markers)
+        folders = (marker.getPath().getParent().getName() for marker in finished)
+        self._commits = sorted(_Commit(*name.partition("=")[2].split("-", 2)) for name in folders)
+        self.batches = {commit.batch for commit in self._commits}
+
+    def has(self, batch: int | str) -> bool:
+        """Whether ``batch`` has been stored."""
+        return str(batch) in self.batches
+
+    def current_paths(self) -> list[str]:
+        """The files that the newest batch lists, or else the folders of the batches in force."""
+        listed = self._listing()
+        if listed is None:
+            return [f"{self.path}/{commit.folder}" for commit in self._live_commits()]
+        return [f"{self.path}/{name}" for name, *_ in listed]
+
+    def _listing(self) -> list[list] | None:
+        if not self._commits:
+            return None
+        newest = f"{self.path}/{self._commits[-1].folder}"
+        file_system, listing = hadoop_path(self.spark, f"{newest}/{LISTING}")
+        if not file_system.exists(listing):
+            return None
+        with closing(file_system.open(listing)) as stream:
+            return json.loads(stream.readAllBytes())
+
+    def _live_commits(self) -> list[_Commit]:
+        snapshots = (index for index, commit in enumerate(self._commits) if commit.extent == _FULL)
+        return self._commits[max(snapshots, default=0) :]
+
+    def _empty(self) -> DataFrame:
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        return self.spark.range(1).select(*nulls).limit(0)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+
+    def _commit(
+        self, batch: int | str, write: Callable[[str], None], extent: str = _CHANGES
+    ) -> None:
+        """Have ``write`` fill and mark the folder of a batch, unless that has been done."""
+        if not str(batch).replace("-", "").replace("_", "").encode().isalnum():
+            raise ValueError(f"A batch name may hold A-Z, a-z, digits, - and _, not {batch!r}")
+        if self.has(batch):
+            return
+        number = int(self._commits[-1].number) + 1 if self._commits else 0
+        commit = _Commit(f"{number:09d}", extent, str(batch))
+        write(f"{self.path}/{commit.folder}")
+        self._commits.append(commit)
+        self.batches.add(commit.batch)
+
+
+class BatchTable(BatchLog):
+    """Output that is only added to, or state with a row for each of a bounded number of ``keys``.
 
     An upsert stores only the changed rows, and reading picks the newest row of each key. Every
     ``snapshot_every`` upserts the whole table is stored afresh, which keeps reading cheap.
@@ -41,28 +106,16 @@ class BatchTable:
         path: str,
         schema: str,
         keys: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
         snapshot_every: int = 20,
     ):
-        self.spark, self.path = spark, path
-        self.schema = StructType.fromDDL(schema)
-        self.keys, self.partition_by = list(keys), list(partition_by)
-        self.snapshot_every = snapshot_every
-        file_system, markers = hadoop_path(spark, f"{path}/commit=*/_SUCCESS")
-        finished = file_system.globStatus(markers)
-        folders = (marker.getPath().getParent().getName() for marker in finished)
-        self._commits = sorted(_Commit(*name.partition("=")[2].split("-", 2)) for name in folders)
-
-    def has(self, batch: int | str) -> bool:
-        """Whether ``batch`` has been stored."""
-        return any(commit.batch == str(batch) for commit in self._commits)
+        super().__init__(spark, path, schema)
+        self.keys, self.snapshot_every = list(keys), snapshot_every
 
     def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. ``only`` narrows them by key before old versions are weeded out."""
         commits = self._live_commits()
         if not commits:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+            return self._empty()
         reader = self.spark.read.schema(StructType(list(self.schema)).add("commit", "string"))
         folders = (f"{self.path}/{commit.folder}" for commit in commits)
         rows = only(reader.option("basePath", self.path).parquet(*folders))
@@ -71,57 +124,33 @@ class BatchTable:
             rows = rows.withColumn("_age", age).where("_age = 1")
         return rows.select(*self.schema.names)
 
-    def matching(self, wanted: DataFrame, rising: str | None = None) -> DataFrame:
-        """The current rows whose key occurs in ``wanted``.
+    def read_batch(self, batch: int | str) -> DataFrame:
+        """The rows that were stored as ``batch``."""
+        (commit,) = (commit for commit in self._commits if commit.batch == str(batch))
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{commit.folder}")
 
-        Name a ``rising`` key, one that grows with time, to skip the files outside its wanted range.
-        """
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in ``wanted``."""
         keys = wanted.select(*self.keys).distinct()
-
-        def only(rows: DataFrame) -> DataFrame:
-            if rising:
-                low, high = wanted.agg(F.min(rising), F.max(rising)).first()
-                rows = rows.where(F.col(rising).between(low, high))
-            return rows.join(keys, self.keys, "left_semi")
-
-        return self.read(only)
+        return self.read(lambda rows: rows.join(keys, self.keys, "left_semi"))
 
     def append(self, rows: DataFrame, batch: int | str) -> None:
         """Add ``rows`` to a table without keys."""
-        self._commit(rows, batch, _CHANGES)
+        self._commit(batch, partial(self._write, rows))
 
     def replace(self, rows: DataFrame, batch: int | str) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows, batch, _FULL)
+        """Make ``rows``, which may be read from this table, the whole table."""
+        self._commit(batch, partial(self._write, rows), _FULL)
 
     def upsert(self, rows: DataFrame, batch: int | str) -> None:
         """Insert ``rows``, which hold each key once, in place of any stored rows of those keys."""
         if len(self._live_commits()) < self.snapshot_every:
-            self._commit(rows, batch, _CHANGES)
+            self.append(rows, batch)
         else:
             whole = self.read().join(rows, self.keys, "left_anti").unionByName(self._typed(rows))
             self.replace(whole.sortWithinPartitions(*self.keys), batch)
 
-    def _live_commits(self) -> list[_Commit]:
-        snapshots = (index for index, commit in enumerate(self._commits) if commit.extent == _FULL)
-        return self._commits[max(snapshots, default=0) :]
-
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-
-    def _commit(self, rows: DataFrame, batch: int | str, extent: str) -> None:
-        if not str(batch).replace("-", "").replace("_", "").isalnum():
-            raise ValueError(f"A batch name may hold letters, digits, - and _, not {batch!r}")
-        if self.has(batch):
-            return
-        number = int(self._commits[-1].number) + 1 if self._commits else 0
-        commit = _Commit(f"{number:09d}", extent, str(batch))
-        (
-            self._typed(rows)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .partitionBy(*self.partition_by)
-            .parquet(f"{self.path}/{commit.folder}")
-        )
-        self._commits.append(commit)
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        with time_statistics(rows):
+            self._typed(rows).write.options(**marked).parquet(folder, mode="overwrite")

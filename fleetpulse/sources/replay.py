@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +15,9 @@ from fleetpulse.sources.workspace import hadoop_path, scratch_folder
 
 DELIVERIES = 3
 
+# An archived file is unpacked in parts of this many lines, so that many tasks share a huge one.
+LINES_PER_PART = 1 << 20
+
 
 class Feed(NamedTuple):
     """A stored table and the column that says when each row arrived."""
@@ -28,17 +31,54 @@ class Feed(NamedTuple):
         return self.rows.where(F.col(self.arrival).between(first, last))
 
 
-def unpack_lines(archive: DataFrame, header_lines: int = 0) -> str:
-    """Write the data lines of archived raw files as text files, and return their folder.
+def unpack_lines(archive: DataFrame) -> str:
+    """Write the lines of archived files that have no header as text files; return their folder."""
+    folder = f"{scratch_folder(archive.sparkSession, 'feed')}/files"
+    archive.select("line").write.text(folder)
+    return folder
+
+
+def file_key() -> Column:
+    """The name of the folder that ``unpack_files`` gives an archived ``file_name``."""
+    return F.md5("file_name").alias("file_key")
 
-    Headers are left out. Lines then need not return to their own file, so nothing is shuffled
-    and one huge file is unpacked by many tasks.
+
+def unpack_files(archive: DataFrame, deliveries: int = 1) -> str:
+    """Write archived files with their header line, and return the folder that holds them.
+
+    A file goes to ``delivery=N/file_key=K``. Each of its parts begins with its header, or with an
+    empty line if it has none.
     """
-    folder = f"{scratch_folder(archive.sparkSession, 'feed')}/files"
-    archive.where(F.col("line_no") > header_lines).select("line").write.text(folder)
+    folder = f"{scratch_folder(archive.sparkSession, 'feed')}/due"
+    lines = archive.withColumn("part", F.expr(f"line_no div {LINES_PER_PART}"))
+    headers = (
+        lines.groupBy("file_name", "part")
+        .agg(F.expr("max(if(line_no = 1, line, '')) AS line"), F.lit(1).alias("line_no"))
+        .withColumn("line", F.max("line").over(Window.partitionBy("file_name")))
+    )
+    delivery = F.pmod(F.xxhash64("file_name"), F.lit(deliveries)).alias("delivery")
+    place = ["delivery", "file_key", "part"]
+    (
+        headers.unionByName(lines.where("line_no > 1"))
+        .repartition("file_name", "part")
+        .select(delivery, file_key(), "part", "line_no", "line")
+        .sortWithinPartitions(*place, "line_no")
+        .drop("line_no")
+        .write.partitionBy(*place)
+        .option("maxRecordsPerFile", 0)
+        .text(folder)
+    )
     return folder
 
 
+def land(spark: SparkSession, due: str, delivery: int, landing: str) -> None:
+    """Move a delivery that this module wrote under ``due``, if there is one, into ``landing``."""
+    file_system, source = hadoop_path(spark, f"{due}/delivery={delivery}")
+    _, target = hadoop_path(spark, f"{landing}/landed-{delivery}")
+    if file_system.exists(source) and not file_system.rename(source, target):
+        raise OSError(f"Could not land delivery {delivery} in {landing}")
+
+
 def arrival_spans(feeds: Sequence[Feed], n: int) -> range:
     """The starts, in microseconds, of ``n`` equal spans that cover all arrivals in ``feeds``."""
     arrivals = (feed.rows.select(F.unix_micros(feed.arrival).alias("at")) for feed in feeds)
@@ -68,8 +108,5 @@ def replay(
         streams.append(spark.readStream.schema(feed.rows.schema).parquet(f"{folder}/landed-*"))
     for delivery in range(deliveries):
         for folder in folders:
-            file_system, due = hadoop_path(spark, f"{folder}/due/delivery={delivery}")
-            _, landed = hadoop_path(spark, f"{folder}/landed-{delivery}")
-            if file_system.exists(due) and not file_system.rename(due, landed):
-                raise OSError(f"Could not land delivery {delivery} in {folder}")
+            land(spark, f"{folder}/due", delivery, folder)
         start(*streams).awaitTermination()

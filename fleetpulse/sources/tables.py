@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetpulse import schemas
 
@@ -13,19 +12,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_model_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded model lines.
-
-    They compress so well that a lot of costly JSON fits in one input split. If that would leave
-    most cores idle, the lines are spread out first.
-    """
-    lines = read_table(spark, data_dir, "model_lines")
-    cores = spark.sparkContext.defaultParallelism
-    if 4 * lines.rdd.getNumPartitions() > cores:
-        return lines
-    return lines.repartition(cores, "request_id", F.expr("seq div 256"))
-
-
 def read_fleet(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The status logs and the device registry, which most jobs start from."""
     return read_table(spark, data_dir, "device_logs"), read_table(spark, data_dir, "device_info")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.session import is_local
+from fleetpulse.session import TIME_STATISTICS, is_local, overriding
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -58,6 +58,11 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def time_statistics(rows: DataFrame) -> AbstractContextManager[None]:
+    """In this block, ``rows`` are written with min/max statistics on their times in any session."""
+    return overriding(rows.sparkSession, TIME_STATISTICS)
+
+
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
@@ -66,5 +71,6 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    with time_statistics(rows):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -12,8 +12,9 @@ from fleetpulse.functions.status import (
     status_counts,
     summed_status_counts,
 )
-from fleetpulse.functions.times import HOUR, period_start, utc_date
+from fleetpulse.functions.times import HOUR, period_start
 from fleetpulse.operators.activity import enrich_logs
+from fleetpulse.plans.upkeep import activity_table
 from fleetpulse.scale.skew import prefilter
 from fleetpulse.sources.workspace import materialize
 from fleetpulse.streaming.job import StreamJob
@@ -25,17 +26,16 @@ class ActivityEtl(StreamJob):
     """Enrich logs and append them to ``activity``, dropping exact resends of an identified report.
 
     A resend may come any time later, so state would grow with every row ever seen. Instead each
-    batch is checked against the stored rows, of only the dates that it touches.
+    batch is checked against the stored files that hold both its times and its log ids.
     """
 
     def __init__(self, registry: DataFrame, folder: str):
         super().__init__(registry.sparkSession, folder)
         self.registry = registry
-        schema = f"log_id STRING, {schemas.ACTIVITY}, activity_date DATE"
-        self.activity = self.table("activity", schema, partition_by=["activity_date"])
+        self.activity = activity_table(self.spark, f"{folder}/activity")
 
     def prepare(self, logs: DataFrame) -> DataFrame:
-        return logs.select(*_REPORT, utc_date("timestamp").alias("activity_date"))
+        return logs.select(*_REPORT)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         identified = rows.where("log_id IS NOT NULL")
@@ -51,13 +51,11 @@ class ActivityEtl(StreamJob):
         self.activity.append(enrich_logs(kept, self.registry, key_source=rows), batch)
 
     def result(self) -> DataFrame:
-        return self.activity.read().drop("activity_date")
+        return self.activity.read()
 
     def _possible_copies(self, reports: DataFrame) -> DataFrame:
-        """The stored rows on the dates of ``reports``; for a small batch, only of its log ids."""
-        date = F.col("activity_date").cast("string")
-        dates = reports.agg(F.collect_set("activity_date").cast("array<string>")).first()[0]
-        stored = self.activity.read().where(date.isNull() | date.isin(dates))
+        """The stored rows near ``reports``; for a small batch, only those of its log ids."""
+        stored = self.activity.near(reports)
         return prefilter(stored, reports, "log_id").select(*reports.columns)
 
 
@@ -101,7 +99,8 @@ class HourlyStatus(StreamJob):
         super().__init__(registry.sparkSession, folder)
         self.registry = registry
         schema = f"location STRING, hour_start TIMESTAMP, {schemas.STATUS_COUNTS}"
-        self.hours = self.table("hours", schema, keys=["location", "hour_start"])
+        keys = ["location", "hour_start"]
+        self.hours = self.history("hours", schema, keys, indexed=keys[1:], dated_by="hour_start")
 
     def prepare(self, logs: DataFrame) -> DataFrame:
         hour = period_start("timestamp", HOUR).alias("hour_start")

@@ -5,18 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse import schemas
 from fleetpulse.functions.times import SECOND, micros_between
-from fleetpulse.inference.generation import Model
-from fleetpulse.operators.questions import validate_questions
+from fleetpulse.inference.generation import Model, generate_waves
+from fleetpulse.operators.activity import enrich_logs
+from fleetpulse.operators.live_retrieval import attach_facts_as_of
+from fleetpulse.operators.prompts import build_request
+from fleetpulse.operators.questions import parse_questions, read_chat_posts, validate_questions
+from fleetpulse.operators.replies import encode_records
+from fleetpulse.operators.reply_blocks import ERROR
 from fleetpulse.operators.retrieval import ActivityIndex
-from fleetpulse.plans.assistant import Settings, answer_questions
+from fleetpulse.plans.assistant import Settings, answer_questions, store_prompts
+from fleetpulse.plans.index import StoredIndex
 from fleetpulse.scale.skew import join_dimension
 from fleetpulse.sources.workspace import materialize
 from fleetpulse.streaming.job import StreamJob
+from fleetpulse.streaming.relay import Relay
+
+# What a client is told about a post with an empty message, and about any other unusable one.
+EMPTY_MESSAGE = "Pesan tidak boleh kosong"
+BAD_BODY = "bad body"
 
 
 class Answers(StreamJob):
-    """Answer each valid question on its own, from the activity as it was when the job started."""
+    """Answer each valid question on its own. Every batch sees a stored index's newest update."""
 
     def __init__(
         self, index: ActivityIndex, model: Model, folder: str, settings: Settings = Settings()
@@ -33,13 +45,86 @@ class Answers(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         if not self.answers.has(batch):
             run_dir = f"{self.folder}/runs/{batch}"
-            answers = answer_questions(rows, self.index, self.model, run_dir, self.settings)
+            answers = answer_questions(rows, self.index.build(), self.model, run_dir, self.settings)
             self.answers.append(answers, batch)
 
     def result(self) -> DataFrame:
         return self.answers.read()
 
 
+class ChatReplies(Relay):
+    """The whole chat path: raw request bodies in, and the records of each reply out.
+
+    A rejected post gets one error record and never reaches the model. The lines of each of the
+    model's ``waves`` are relayed as soon as that wave is stored, while later waves are still to go.
+    """
+
+    def __init__(
+        self, index: ActivityIndex, model: Model, folder: str, settings: Settings = Settings()
+    ):
+        super().__init__(index.spark, folder, settings.marker, settings.errors)
+        if not settings.require_marker:
+            raise ValueError("A reply cannot be relayed early if it may turn out to have no marker")
+        self.index, self.model, self.settings = index.build(), model, settings
+
+    def prepare(self, posts: DataFrame) -> DataFrame:
+        return read_chat_posts(posts).selectExpr("post_id AS question_id", "outcome", "message")
+
+    def process(self, rows: DataFrame, batch: int | str) -> None:
+        rejections = rows.where("outcome <> 'accepted'").select(
+            F.col("question_id").alias("request_id"),
+            F.lit(0).alias("seq"),
+            F.lit(ERROR).alias("kind"),
+            F.when(F.col("outcome") == "empty", EMPTY_MESSAGE).otherwise(BAD_BODY).alias("payload"),
+        )
+        self.records.append(encode_records(rejections), f"{batch}-rejected")
+        accepted, run = rows.where("outcome = 'accepted'").drop("outcome"), f"runs/{batch}"
+        prompts = store_prompts(
+            accepted, self.index.build(), f"{self.folder}/{run}/prompts", self.settings
+        )
+        lines = self.table(f"{run}/lines", schemas.MODEL_LINES)
+        for wave in generate_waves(build_request(prompts, self.model.name), self.model, lines):
+            super().process(lines.read_batch(wave), f"{batch}-{wave}")
+
+    def result(self) -> DataFrame:
+        return super().result().withColumnRenamed("request_id", "post_id")
+
+
+class LiveGrounding(StreamJob):
+    """Keep the ``index`` up to date from logs, and ground each question in what it held by then.
+
+    The two streams must advance together: a batch holds all that arrived in one span of time.
+    Within a batch, ``received_at`` and ``asked_at`` decide which rows a question knows.
+    """
+
+    def __init__(self, registry: DataFrame, folder: str, settings: Settings = Settings()):
+        super().__init__(registry.sparkSession, folder)
+        self.registry, self.settings = registry, settings
+        self.index = StoredIndex(self.spark, f"{folder}/index")
+        self.grounded = self.table("grounded", "question_id BIGINT, route STRING, facts STRING")
+
+    def prepare(self, logs: DataFrame, questions: DataFrame) -> DataFrame:
+        return logs.drop("log_id").unionByName(questions, allowMissingColumns=True)
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        logs, settings = rows.where("received_at IS NOT NULL"), self.settings
+        # Questions go first: until the index moves on, redoing the batch grounds them alike.
+        if not self.grounded.has(batch):
+            asked = rows.select("question_id", "message", "asked_at").dropna()
+            grounded = attach_facts_as_of(
+                parse_questions(asked, settings.vocabulary).drop("message"),
+                self.index,
+                enrich_logs(logs, self.registry),
+                settings.wording,
+                settings.ignore_case,
+            )
+            self.grounded.append(grounded, batch)
+        self.index.update(logs, batch, self.registry)
+
+    def result(self) -> DataFrame:
+        return self.grounded.read()
+
+
 class ResponseTimeouts(StreamJob):
     """Flag the valid questions to which the model sent no line within ``seconds``.
 
@@ -51,12 +136,14 @@ class ResponseTimeouts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, seconds: int = 30):
         super().__init__(spark, folder)
         self.limit = seconds * SECOND
-        self.questions = self.table(
+        self.questions = self.history(
             "questions",
             "question_id BIGINT, asked_at TIMESTAMP, valid BOOLEAN, first_line_at TIMESTAMP",
             keys=["question_id"],
         )
-        self.early_lines = self.table("early_lines", "question_id BIGINT, emitted_at TIMESTAMP")
+        self.early_lines = self.history(
+            "early_lines", "question_id BIGINT, emitted_at TIMESTAMP", keys=["question_id"]
+        )
 
     def prepare(self, questions: DataFrame, lines: DataFrame) -> DataFrame:
         asked = validate_questions(questions).select("question_id", "asked_at", "valid")
@@ -64,9 +151,10 @@ class ResponseTimeouts(StreamJob):
         return asked.unionByName(sent, allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        lines = rows.select("question_id", "emitted_at").dropna().union(self.early_lines.read())
+        sent = rows.select("question_id", "emitted_at").dropna()
         asked = rows.drop("emitted_at").dropna()
-        stored = self.questions.matching(lines, rising="question_id")
+        lines = sent.union(self.early_lines.matching(asked))
+        stored = self.questions.matching(sent)
         touched = materialize(stored.unionByName(asked, allowMissingColumns=True), "questions")
         in_time = (
             join_dimension(lines, touched.select("question_id", "asked_at"), ["question_id"])
@@ -79,8 +167,8 @@ class ResponseTimeouts(StreamJob):
             updated.withColumn("first_line_at", F.least("first_line_at", "earliest")), batch
         )
         known = touched.select("question_id")
-        early = join_dimension(lines, known, ["question_id"], "left_anti")
-        self.early_lines.replace(early.distinct(), batch)
+        early = join_dimension(sent, known, ["question_id"], "left_anti")
+        self.early_lines.upsert(early.distinct(), batch, replacing=asked)
 
     def result(self) -> DataFrame:
         return (

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.session import overriding
 from fleetpulse.sources.batch_table import BatchTable
+from fleetpulse.sources.history_table import HistoryTable
 from fleetpulse.sources.workspace import materialize, scratch_scope
 
 
@@ -45,11 +46,13 @@ class StreamJob(ABC):
         self.start(*streams, every=every).awaitTermination()
         return self.result()
 
-    def table(
-        self, name: str, schema: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()
-    ) -> BatchTable:
-        """Open one of the job's tables."""
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, keys, partition_by)
+    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> BatchTable:
+        """Open the job's output, or state that is no larger than the fleet."""
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, keys)
+
+    def history(self, name: str, schema: str, keys: Sequence[str], **layout) -> HistoryTable:
+        """Open a table of the job that grows for ever, and in which every batch looks up rows."""
+        return HistoryTable(self.spark, f"{self.folder}/{name}", schema, keys, **layout)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs on the stream itself."""

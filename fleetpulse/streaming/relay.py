@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse import schemas
-from fleetpulse.operators.replies import MARKER, ErrorWording, classify_lines
+from fleetpulse.operators.replies import MARKER, ErrorWording, classify_lines, encode_records
 from fleetpulse.operators.reply_blocks import bookmarks, reply_blocks, visible_records
 from fleetpulse.scale.skew import join_dimension
 from fleetpulse.sources.workspace import materialize
@@ -20,6 +20,8 @@ class Relay(StreamJob):
 
     A line is handled once all earlier ones of its reply have come; until then it is ``waiting``.
     All that a reply has handled is remembered as a single bookmark record at its last ``seq``.
+    A batch loads both only for the replies that it has lines of. Each stored record also has the
+    JSON ``line`` that a client is sent.
     """
 
     def __init__(
@@ -31,13 +33,15 @@ class Relay(StreamJob):
     ):
         super().__init__(spark, folder)
         self.marker, self.errors = marker, errors
-        self.records = self.table("records", schemas.RECORDS)
-        self.bookmarks = self.table("bookmarks", schemas.RECORDS, keys=["request_id"])
-        self.waiting = self.table("waiting", schemas.MODEL_LINES)
+        self.records = self.table("records", f"{schemas.RECORDS}, line STRING")
+        self.bookmarks = self.history("bookmarks", schemas.RECORDS, ["request_id"])
+        self.waiting = self.history("waiting", schemas.MODEL_LINES, ["request_id"])
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        lines = rows.unionByName(self.waiting.read())
-        marks = self.bookmarks.matching(lines, rising="request_id")
+    def process(self, rows: DataFrame, batch: int | str) -> None:
+        if self.waiting.has(batch):
+            return
+        lines = rows.unionByName(self.waiting.matching(rows))
+        marks = self.bookmarks.matching(rows)
         spans = materialize(_ready_spans(lines, marks), "spans")
         placed = join_dimension(lines, spans, ["request_id"])
         ready = classify_lines(placed.where("seq > handled AND seq <= ready"), self.errors)
@@ -47,13 +51,13 @@ class Relay(StreamJob):
 
         # In this order, redoing the batch after a stop at any point leaves the same three tables.
         shown = join_dimension(visible_records(blocks), moving, ["request_id"], key_source=lines)
-        self.records.append(shown.where("seq > handled"), batch)
+        self.records.append(encode_records(shown.where("seq > handled")), batch)
         moved = bookmarks(blocks, self.marker).join(moving, "request_id")
         self.bookmarks.upsert(moved.withColumnRenamed("ready", "seq"), batch)
-        self.waiting.replace(placed.where("seq > ready").distinct(), batch)
+        self.waiting.upsert(placed.where("seq > ready").distinct(), batch, replacing=rows)
 
     def result(self) -> DataFrame:
-        return self.records.read()
+        return self.records.read().drop("line")
 
 
 def _ready_spans(lines: DataFrame, marks: DataFrame) -> DataFrame:

@@ -47,12 +47,12 @@ def either_size(request, spark):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -85,3 +85,9 @@ def csv_path(tmp_path) -> str:
     path = tmp_path / "logs.csv"
     path.write_text(small_fleet.CSV)
     return str(path)
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

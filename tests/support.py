@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -85,6 +85,18 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same rows, and a function that says how many times over they have been read."""
+    total, read = rows.count(), rows.sparkSession.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(tally, rows.schema), lambda: read.value / total
+
+
 def largest_task_share(result: DataFrame) -> float:
     """The share of the rows that the fullest task of the last stage holds."""
     tasks = Counter(rows_of(result.select(F.spark_partition_id())))

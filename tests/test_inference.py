@@ -16,6 +16,7 @@ from fleetpulse import schemas
 from fleetpulse.inference.clients import HttpClient
 from fleetpulse.inference.generation import Model, batch_generate
 from fleetpulse.plans.assistant import answer_questions, resume_generation
+from fleetpulse.sources.files import read_current
 from tests.support import assert_rows, at, frame
 
 URL = "http://model.invalid/generate"
@@ -109,18 +110,58 @@ def test_resuming_redoes_only_unfinished_replies_and_replaces_them_whole(spark,
     assert_rows(stored, [(0, 0), (1, 0), (2, 0)])
 
 
-def test_an_interrupted_run_keeps_its_finished_waves(spark, tmp_path):
-    path = tmp_path / "lines"
+def stopping_after_a_wave(client, folder):
+    """``client``, until a wave is stored anywhere below ``folder``; then it ends the whole run."""
 
-    def client(body):
-        if (path / "_SUCCESS").exists():
+    def stopping(body):
+        if any(folder.glob("**/*wave0/_SUCCESS")):
             raise KeyboardInterrupt
-        yield body
+        return client(body)
+
+    return stopping
+
+
+def test_a_rerun_sends_only_what_an_interrupted_run_left(spark, tmp_path):
+    path, client = tmp_path / "lines", logging_client(tmp_path / "calls")
+    requests = spark.range(20).selectExpr("id AS request_id", "to_json(map('prompt', id)) AS body")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        batch_generate(requests, Model(stopping_after_a_wave(client, path), waves=2), str(path))
+    assert 0 < read_current(spark, str(path)).count() < 20
+    for waves in (3, 1):
+        assert batch_generate(requests, Model(client, waves=waves), str(path)).count() == 20
+    assert [call[0] for call in calls_in(tmp_path / "calls")] == list(range(20))
+
+
+def test_resuming_in_place_survives_a_stop_and_repeats_no_call(spark, tmp_path):
+    path, client = tmp_path / "lines", logging_client(tmp_path / "calls")
+    old = '{"response":"</think>old","done":true}'
+    recorded = [(request, request % 2, old, None, at()) for request in range(20)]
+    frame(spark, schemas.MODEL_LINES, recorded).write.parquet(str(path))
+    prompts = spark.range(24).selectExpr("id AS question_id", "string(id) AS prompt")
+    lines, stopping = read_current(spark, str(path)), stopping_after_a_wave(client, path)
 
-    requests = spark.range(40).selectExpr("id AS request_id", "'{}' AS body")
     with pytest.raises((PySparkException, Py4JJavaError)):
-        batch_generate(requests, Model(client, tasks=2, waves=2), str(path))
-    assert 0 < spark.read.parquet(str(path)).count() < 40
+        resume_generation(prompts, lines, Model(stopping, waves=2), str(path))
+    assert_rows(read_current(spark, str(path)), recorded)
+    assert calls_in(tmp_path / "calls")
+    for _ in range(2):
+        answers = resume_generation(prompts, lines, Model(client, waves=2), str(path))
+
+    redone = [n for n in range(24) if n % 2 or n >= 20]
+    expected = [(n, f"re {n}" if n in redone else "old") for n in range(24)]
+    assert_rows(answers.select("question_id", "answer"), expected)
+    assert sorted(int(call[0]) for call in calls_in(tmp_path / "calls")) == redone
+    stored = read_current(spark, str(path)).select("request_id", "seq")
+    assert_rows(stored, [(n, 0) for n in range(24)])
+
+
+def test_answering_again_from_one_folder_sends_only_new_questions(spark, index, tmp_path):
+    model = Model(logging_client(tmp_path / "calls"), tasks=1)
+    for ids in ([1, 2], [2, 3], [2, 3]):
+        questions = frame(spark, "question_id BIGINT, message STRING", [(n, "hai") for n in ids])
+        answers = answer_questions(questions, index, model, str(tmp_path / "run"))
+        assert_rows(answers.select("question_id", "failed"), [(n, False) for n in ids])
+    assert len(calls_in(tmp_path / "calls")) == 3
 
 
 def test_answers_through_the_http_client(spark, index, tmp_path):

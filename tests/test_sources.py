@@ -16,7 +16,7 @@ from fleetpulse.sources.batch_table import BatchTable
 from fleetpulse.sources.files import scan_activity, scan_csv, scan_json, sink_parquet
 from fleetpulse.sources.replay import Feed, replay
 from fleetpulse.sources.workspace import materialize, scratch_folder, scratch_scope
-from tests.support import assert_rows, at, executed_plan, frame, rows_of
+from tests.support import assert_rows, at, frame, rows_of
 
 PAIRS = "key STRING, value INT"
 
@@ -47,6 +47,15 @@ def test_csv_keeps_and_marks_broken_lines(spark, tmp_path):
     assert logs.where("NOT malformed").count() == 2
 
 
+def test_a_file_read_in_many_splits_loses_only_its_first_line(spark, tmp_path):
+    for name, header in (("a.csv", "h\n"), ("b.csv", "\n")):
+        (tmp_path / name).write_text(header + "".join(f"{n},A,,online\n" for n in range(100)))
+    tiny = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
+    with overriding(spark, tiny):
+        ids = scan_csv(spark, str(tmp_path)).select("log_id")
+    assert_rows(ids, [(str(n),) for n in range(100)] * 2)
+
+
 def test_json_skips_what_is_not_an_object(spark, tmp_path):
     # Lines corrupted on purpose for the test.
     (tmp_path / "a.json").write_text(
@@ -105,7 +114,20 @@ class TestRegistryDatabase:
     def test_values_survive_and_old_rows_do_not(self, spark, database):
         load_registry(frame(spark, schemas.REGISTRY, [("old", "m", "l")]), database)
         rows = [("A", "it's \"é🙏\"", ""), ("a", " m ", "l"), ("A ", "x" * 40_000, "a\nb")]
-        assert_rows(load_registry(frame(spark, schemas.REGISTRY, rows), database), rows)
+        with pytest.warns(UserWarning, match="primary key"):
+            assert_rows(load_registry(frame(spark, schemas.REGISTRY, rows), database), rows)
+
+    def test_the_database_enforces_the_key(self, spark, database):
+        rows = frame(spark, schemas.REGISTRY, [("A", "m", "l"), ("k" * 5000, "m", "l")])
+        assert_rows(load_registry(rows, database), rows_of(rows))
+        with pytest.raises((Py4JJavaError, PySparkException), match="duplicate key"):
+            rows.write.jdbc(database.url, "device_info", "append", database.options())
+
+    def test_a_column_that_cannot_be_split_is_an_error(self, spark, database):
+        busy = replace(database, rows_per_connection=1)
+        jdbc.sink_jdbc(frame(spark, PAIRS, [("a", 1), ("b", 2)]), database, "unbounded_text")
+        with pytest.raises(Py4JJavaError):
+            jdbc.scan_jdbc(spark, busy, "unbounded_text", split_by="key")
 
     @pytest.mark.parametrize(
         "bad", [("A", "m", "l"), (None, "m", "l"), ("B", None, "l"), ("B", "m", None)]
@@ -151,9 +173,6 @@ class TestBatchTable:
         assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
         wanted = frame(spark, "key STRING", [("a",), ("a",), ("z",)])
         assert_rows(table.matching(wanted), [("a", 4)])
-        ranged = table.matching(wanted, rising="key")
-        assert "GreaterThanOrEqual(key,a)" in executed_plan(ranged)
-        assert_rows(ranged, [("a", 4)])
 
     def test_a_batch_counts_once(self, spark, tmp_path):
         for _ in range(2):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import time
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -15,24 +14,21 @@ from fleetpulse import schemas
 from fleetpulse.inference.clients import QuotingClient
 from fleetpulse.inference.generation import Model
 from fleetpulse.operators import reply_blocks
-from fleetpulse.operators.replies import classify_lines
-from fleetpulse.queries.streams_sql import STREAM_STRIP_REASONING
-from fleetpulse.sources.batch_table import BatchTable
-from fleetpulse.sources.files import stream_parquet
-from fleetpulse.sources.replay import Feed, replay
-from fleetpulse.sources.tables import read_table
+from fleetpulse.plans.index import StoredIndex
+from fleetpulse.sources.batch_table import BatchLog
+from fleetpulse.sources.files import stream_parquet, text_lines
 from fleetpulse.streaming.activity import ActivityEtl, HourlyStatus, LatestStatus
 from fleetpulse.streaming.alerts import OutageAlerts, SilenceAlerts
-from fleetpulse.streaming.assistant import Answers, ResponseTimeouts
-from fleetpulse.streaming.reasoning import stream_strip_reasoning
+from fleetpulse.streaming.assistant import Answers, ChatReplies, LiveGrounding, ResponseTimeouts
+from fleetpulse.streaming.landing import CsvLanding
 from fleetpulse.streaming.relay import Relay
-from tests.support import arrow_table, assert_matches_sql, assert_rows, at
+from tests.support import arrow_table, assert_rows, at
 
 
 @contextmanager
 def crash_after_the_first_write():
     """The worst moment to stop: one table has the batch, the others and the checkpoint do not."""
-    commit = BatchTable._commit
+    commit = BatchLog._commit
 
     def commit_and_crash(*arguments):
         commit(*arguments)
@@ -40,7 +36,7 @@ def crash_after_the_first_write():
 
     crash = pytest.raises(StreamingQueryException, match="crashed")
     with pytest.MonkeyPatch.context() as patch, crash:
-        patch.setattr(BatchTable, "_commit", commit_and_crash)
+        patch.setattr(BatchLog, "_commit", commit_and_crash)
         yield
 
 
@@ -138,33 +134,6 @@ def test_relaying_long_replies_with_gaps_at_any_position(spark, deliverer, monke
     assert_rows(filled, [(gap, seq, "text", "a") for gap in gaps for seq in gaps[63:]])
 
 
-def test_the_keyed_operator_passes_the_same_records(spark, awkward_dir, tmp_path):
-    def start(lines):
-        records = stream_strip_reasoning(classify_lines(lines))
-        writer = records.writeStream.trigger(availableNow=True)
-        return writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "progress"))
-
-    replay([Feed(read_table(spark, awkward_dir, "model_lines"), "emitted_at")], start)
-    stored = spark.read.parquet(str(tmp_path / "out"))
-    assert_matches_sql(stored, awkward_dir, STREAM_STRIP_REASONING)
-
-
-def test_idle_replies_can_be_forgotten(spark, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    landed = arrow_table(schemas.MODEL_LINES, [line(1, 0, "</think>a")])
-    pq.write_table(landed, tmp_path / "inbox" / "a.parquet")
-    lines = stream_parquet(spark, str(tmp_path / "inbox"), schemas.MODEL_LINES)
-    writer = stream_strip_reasoning(classify_lines(lines), forget_after_seconds=1).writeStream
-    query = writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "progress"))
-    deadline, held = time.monotonic() + 90, []
-    while held[-1:] != [0] and time.monotonic() < deadline:
-        time.sleep(0.2)
-        held = [batch.stateOperators[0].numRowsTotal for batch in query.recentProgress]
-    query.stop()
-    assert (held[0], held[-1]) == (1, 0)
-    assert_rows(spark.read.parquet(str(tmp_path / "out")), [(1, 0, "text", "a")])
-
-
 def test_lines_may_come_long_before_or_after_their_question(spark, deliverer):
     deliver = deliverer(
         lambda folder: ResponseTimeouts(spark, folder), schemas.QUESTIONS, schemas.MODEL_LINES
@@ -182,3 +151,77 @@ def test_each_question_is_answered_once(deliverer, index):
     deliver([(1, "halo", at()), (2, None, at())], crash=True)
     stored = deliver([(3, "x" * 1000, at(days=-9))]).select("question_id", "answer", "failed")
     assert_rows(stored, [(1, "Tidak ada data.", False), (3, "ERROR: prompt too long", True)])
+
+
+def test_a_running_job_sees_updates_of_a_stored_index(spark, deliverer, logs, registry, tmp_path):
+    path = str(tmp_path / "index")
+    job = Answers(StoredIndex(spark, path), Model(QuotingClient(), tasks=1), str(tmp_path / "job"))
+    deliver = deliverer(lambda _: job, schemas.QUESTIONS)
+    deliver([(1, "cek rt01", at())])
+    StoredIndex(spark, path).update(logs, "all", registry)
+    stored = deliver([(2, "cek rt01", at())]).select("question_id", "route")
+    assert_rows(stored, [(1, "id_miss"), (2, "id_hit")])
+
+
+def test_chat_replies_are_relayed_wave_by_wave_and_only_once(spark, deliverer, index, tmp_path):
+    calls, records = tmp_path / "calls", tmp_path / "job" / "records"
+    calls.mkdir()
+
+    def client(body):
+        relayed = len(list(records.glob("*-1-wave*/_SUCCESS")))
+        (calls / uuid4().hex).write_text(str(relayed))
+        return QuotingClient()(body)
+
+    model = Model(client, tasks=1, waves=2)
+    deliver = deliverer(lambda folder: ChatReplies(index, model, folder), schemas.CHAT_POSTS)
+    bodies = ['{"message":" "}', "{", '{"message":"halo"}', json.dumps({"message": "x" * 1000})]
+    assert_rows(
+        deliver([(number, body, at()) for number, body in enumerate(bodies)], crash=True),
+        [
+            (0, 0, "error", "Pesan tidak boleh kosong"),
+            (1, 0, "error", "bad body"),
+            (2, 1, "text", "Tidak "),
+            (2, 2, "text", "ada data."),
+            (3, 0, "error", "prompt too long"),
+        ],
+    )
+    assert deliver([(number, bodies[2], at()) for number in range(10, 30)]).count() == 45
+    seen = [call.read_text() for call in calls.iterdir()]
+    assert len(seen) == 22 and set(seen) == {"0", "1"}
+    sent = spark.read.parquet(str(records)).where("request_id IN (1, 2) AND seq < 2")
+    assert_rows(sent.select("line"), [('{"error":"bad body"}',), ('{"text":"Tidak "}',)])
+
+
+def test_a_question_knows_only_the_logs_that_came_before_it(deliverer, registry):
+    deliver = deliverer(
+        lambda folder: LiveGrounding(registry, folder), schemas.LOGS, schemas.QUESTIONS
+    )
+    first = [(1, "cek sw01", at(minutes=4)), (2, "cek sw01", at(minutes=5))]
+    deliver([report(5, "online", device="SW01"), report(6, "offline", device="SW01")], first)
+    late = [report(1, "standby", at(minutes=8), device) for device in ("SW01", "SW02")]
+    stored = deliver(late, [(3, "cek zte", at(minutes=7)), (4, "cek zte", at(minutes=8))], crash=True)
+    seen = "Terakhir tercatat pada 2025-03-03 00:0"
+    bullet = f"- SW01 (zte switch): offline di Medan. {seen}6:00."
+    sentence = f"Konteks: Status perangkat SW01 (zte switch): Saat ini online di Medan. {seen}5:00."
+    assert_rows(
+        stored,
+        [
+            (1, "id_miss", ""),
+            (2, "id_hit", sentence),
+            (3, "model_hit", bullet),
+            (4, "model_hit", f"{bullet}\n- SW02 (zte switch): standby di Bogor. {seen}1:00."),
+        ],
+    )
+
+
+def test_each_landed_file_is_loaded_once(spark, registry, tmp_path):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
+    inbox.mkdir()
+    for name in ("a.csv", "b.csv"):
+        (inbox / name).write_bytes(b"h\r\n1,RT01,2025-03-03 00:00:00,online\r\n2,XX99\r\n")
+        with crash_after_the_first_write():
+            CsvLanding(registry, folder).run(text_lines(spark.readStream, str(inbox)))
+        job = CsvLanding(registry, folder)
+        ledger = job.run(text_lines(spark.readStream, str(inbox)))
+    assert_rows(ledger.drop("file"), [("h", 2, 1, 1, at(), at())] * 2)
+    assert_rows(job.activity.read(), [("RT01", "Router Alpha", "Medan", at(), "online")] * 2)
