@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import chain
 from typing import NamedTuple
 
 # Elements by what they mean for a page's text.
@@ -16,7 +17,8 @@ ITEMS = frozenset("caption dd dt figcaption li td th".split())
 ITEM_HOLDERS = frozenset("dl figure ol table tbody tfoot thead tr ul".split())
 LANDMARKS = frozenset("aside dialog footer header menu nav".split())
 SECTIONS = frozenset(
-    "address article body center details div fieldset form hgroup hr html main section summary".split()
+    """address article body center details div fieldset form hgroup hr html main section
+    summary""".split()
 )
 BLOCKS = PARAGRAPHS | ITEMS | ITEM_HOLDERS | LANDMARKS | SECTIONS
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -98,10 +100,10 @@ def read_blocks(html: str) -> list[Block]:
     article = max(marked, key=lambda one: (one.tag == "article", one.has_headline), default=None)
     if not (article or body.has_headline):
         article = _headed_parent(body, page.elements)
-    scope = article or body
+    headline = _find_headline([element for element, _, _ in page.texts], article or body)
     blocks = []
     for element, text, link_chars in page.texts:
-        is_headline = element.tag == "h1" and (scope.holds(element) or not scope.has_headline)
+        is_headline = element is headline
         in_article = bool(article) and article.holds(element)
         blocks.append(
             Block(
@@ -185,7 +187,9 @@ class _Page(HTMLParser):
             names = " ".join(named.get(key) or "" for key in ("class", "id", "role", "itemprop"))
             words = {word.lower() for word in _NAME_PARTS.findall(names)}
         element = _Element(tag, self.current, (number, *self.current.path)[:PATH_DEPTH], number)
-        element.is_furniture = tag in LANDMARKS or tag == "form" or bool(words & FURNITURE_WORDS)
+        # An article within an article is a comment on it.
+        is_extra = tag in LANDMARKS or tag == "form" or (tag == "article" and self.open[tag] > 0)
+        element.is_furniture = is_extra or bool(words & FURNITURE_WORDS)
         element.is_content = tag in ("article", "main") or bool(words & CONTENT_WORDS)
         element.has_headline = tag == "h1"
         self.elements.append(element)
@@ -228,6 +232,18 @@ def _mark_furniture(elements: list[_Element]) -> None:
         element.in_content = element.is_content or element.parent.in_content
 
 
+def _find_headline(with_text: list[_Element], scope: _Element) -> _Element | None:
+    """The first h1 in ``scope``, or the heading that opens it, or the last free h1 before it."""
+    inside = [element for element in with_text if scope.holds(element)]
+    before = (element for element in reversed(with_text) if element.last < scope.path[0])
+    candidates = chain(
+        (element for element in inside if element.tag == "h1"),
+        (element for element in inside[:1] if element.tag in HEADINGS and scope.tag == "article"),
+        (element for element in before if element.tag == "h1" and not element.is_furniture),
+    )
+    return next(candidates, None)
+
+
 def _headed_parent(body: _Element, elements: list[_Element]) -> _Element | None:
     """The parent of ``body`` if a headline stands directly in it; ``body`` is then one section."""
     parent = body.parent

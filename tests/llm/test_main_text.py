@@ -29,24 +29,29 @@ LAYOUTS = {
     "unnamed": f"<div>{LINKS}</div><div>{NOISE}</div><div>{STORY}</div><div>{COMMENT * 9}</div>"
     "<div>&copy; example.org</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{NOISE[:80]}</table>",
-    "wrapped": f"<form><div class='page has-sidebar'><nav>{LINKS}</nav><div>{STORY}</div></div></form>",
+    "wrapped": f"<form><div class='page has-sidebar'><nav>{LINKS}</nav><div>{STORY}</div></div>",
+    "nested comments": f"<article>{STORY}<article><h1>Reply</h1><p>{NOISE}</p></article></article>",
+    "minor headline": f"<h1>Site</h1><article><header><h2>Title</h2></header><p>{ONE}<p>Short."
+    f"<p>{TWO}</article>",
     "interrupted": f"<article><header><h1>Title</h1><p>By someone</p></header><p>{ONE}</p>"
     f"<div class='ad'>{NOISE}</div><p>Short.</p><form><label>Mail</label><button>Go</button></form>"
-    f"<p hidden>{NOISE}</p><p>{TWO}</p>{LINKS}<section class='comments'>{COMMENT * 5}</section></article>",
+    f"<p hidden>{NOISE}</p><p>{TWO}</p>{LINKS}"
+    f"<section class='comments'>{COMMENT * 5}</section></article>",
     "wrapped paragraphs": f"<div>{LINKS}</div><div><h1>Title</h1><div><p>{ONE}</p></div>"
     f"<div><p>Short.</p></div><div><p>{TWO}</p></div></div><div>{LINKS}</div>",
     "split article": f"<main><h1>Title</h1><section><p>{ONE}</p><p>Short.</p></section>"
     f"<aside>{NOISE}</aside><section><p>{TWO}</p></section></main>",
     "unnamed sections": f"<div>{LINKS}</div><div><h1>Title</h1><div><p>{ONE}</p><p>Short.</p></div>"
     f"<div><p>{TWO}</p><form>Mail</form></div></div><div>{COMMENT}</div>",
-    "headline above": f"<nav>{LINKS}</nav><h1>Title</h1><div class='entry-content'><p>{ONE}<p>Short.<p>{TWO}",
+    "headline above": f"<nav>{LINKS}</nav><h1>Title</h1><div class='entry-content'>"
+    f"<p>{ONE}<p>Short.<p>{TWO}",
     "bare": f"<title>x</title><script>var s = '<p>no</p>'</script><style>p{{}}</style>{STORY}",
 }
 
 DETAILS = {
     "<p>a&amp;b &lt;i&gt; &#233;&#x1F600; &amp;amp;&nbsp;c</p>": "a&b <i> é😀 &amp; c",
     "<p> one\n\t<b>tw</b>o<br>three <!-- <p>no</p> --></p><p> </p>": "one two three",
-    "<ARTICLE><P title='a>b'>Up<UL><LI>one<LI>two</UL><![odd]><P><B>open": "Up\n\none\n\ntwo\n\nopen",
+    "<ARTICLE><P title='a>b'>Up<UL><LI>1<LI>2</UL><![odd]><P><B>open": "Up\n\n1\n\n2\n\nopen",
     "just words": "just words",
     f"<nav>{LINKS}</nav><footer>{NOISE}</footer>": "",
     "<div>" * 20_000 + "deep" + "</span></p>" * 20_000: "deep",
@@ -62,7 +67,8 @@ def extracted(spark, pages) -> list[str]:
 
 
 def test_the_article_is_found_in_every_layout(spark):
-    assert dict(zip(LAYOUTS, extracted(spark, LAYOUTS.values()))) == dict.fromkeys(LAYOUTS, STORY_TEXT)
+    found = dict(zip(LAYOUTS, extracted(spark, LAYOUTS.values())))
+    assert found == dict.fromkeys(LAYOUTS, STORY_TEXT)
 
 
 def test_references_white_space_and_broken_markup(spark):
