@@ -1,4 +1,4 @@
-"""Public tokenizer vocabularies. A file is read where the job is submitted and sent to the tasks."""
+"""Public tokenizer vocabularies. A file is read where the job is submitted, and sent to tasks."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import base64
 import json
 import os
 from collections.abc import Callable, Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -52,14 +53,17 @@ def read_ranks(file: str) -> dict[bytes, int]:
 
 def byte_pair_encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
     """A function from a text to its ids. The names of special tokens are ordinary text."""
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    @cache
+    def splitting_by(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> np.ndarray:
         if len(text) <= _NATIVE_SPLIT_CHARS:
-            return encoding.encode_to_numpy(text, disallowed_special=())
-        parts = (match[0] for match in regex.finditer(SPLIT_PATTERN, text))
-        ids = (token for part in parts for token in encoding._encode_single_piece(part))
-        return np.fromiter(ids, np.uint32)
+            return splitting_by(SPLIT_PATTERN).encode_to_numpy(text, disallowed_special=())
+        merge = splitting_by("(?s).+").encode_ordinary
+        parts = regex.finditer(SPLIT_PATTERN, text)
+        return np.fromiter((token for part in parts for token in merge(part[0])), np.uint32)
 
     return encode
 
