@@ -14,7 +14,6 @@ from fleetpulse.llm.near_duplicates import (
     near_duplicate_groups,
     sign_documents,
 )
-from fleetpulse.llm.queries import near_duplicates
 from tests.llm.corpus import (
     DOCUMENTS,
     documents,
@@ -22,7 +21,6 @@ from tests.llm.corpus import (
     families,
     groups_by_all_pairs,
     prose,
-    sample_rows,
     shingles_of,
     with_clashing_columns,
 )
@@ -91,8 +89,3 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
 
 def test_an_empty_table(spark):
     assert drop_near_duplicates(frame(spark, DOCUMENTS, [])).isEmpty()
-
-
-def test_the_sample(spark, sample_dir):
-    sets = {row["doc_id"]: shingles_of(row["text"]) for row in sample_rows(sample_dir)}
-    assert_rows(near_duplicates(spark, sample_dir), groups_by_all_pairs(sets, 85))

@@ -1,20 +1,17 @@
 from __future__ import annotations
 
-import hashlib
 import random
 from collections import Counter, defaultdict
 
 import pytest
 
 from fleetpulse.llm import repeats
-from fleetpulse.llm.queries import repeated_passages
 from fleetpulse.llm.repeats import remove_repeats, repeated_paths
 from tests.llm.corpus import (
     DOCUMENTS,
     documents,
     families,
     prose,
-    sample_rows,
     windows_of,
     with_clashing_columns,
     words_of,
@@ -56,7 +53,7 @@ def plain_paths(texts, width: int) -> list[tuple]:
 
 def test_removal_equals_counting_every_window(spark, as_if_huge):
     rng = random.Random(1)
-    exact, short, inner = (" ".join(f"{tag}{at}" for at in range(n)) for tag, n in zip("xyz", (35, 34, 50)))
+    exact, short, inner = (" ".join(f"w{n}-{at}" for at in range(n)) for n in (35, 34, 50))
     texts = [
         *families(rng),
         *(f"start{at} {passage} end{at}" for at in range(2) for passage in (exact, short)),
@@ -89,12 +86,3 @@ def test_colliding_hashes_remove_nothing(spark, monkeypatch):
 
 def test_an_empty_table(spark):
     assert remove_repeats(frame(spark, DOCUMENTS, [])).isEmpty()
-
-
-def test_the_sample(spark, sample_dir):
-    ids, texts = zip(*((row["doc_id"], row["text"]) for row in sample_rows(sample_dir)))
-    expected = [
-        (*counts, hashlib.sha256(kept.encode()).hexdigest())
-        for *counts, kept in plain_removal(ids, texts, 35)
-    ]
-    assert_rows(repeated_passages(spark, sample_dir), expected)

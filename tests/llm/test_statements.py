@@ -1,0 +1,17 @@
+from __future__ import annotations
+
+import duckdb
+import pytest
+
+from fleetpulse.llm import queries, queries_sql
+from tests.support import assert_rows
+
+
+@pytest.mark.parametrize("name", ["near_duplicates", "repeated_passages"])
+def test_a_query_equals_its_statement_on_the_sample(spark, sample_dir, name):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        statement = connection.sql(getattr(queries_sql, name.upper()))
+        result = getattr(queries, name)(spark, sample_dir)
+        assert result.columns == statement.columns
+        assert_rows(result, statement.fetchall())
