@@ -91,7 +91,8 @@ def identify_language(
 
         for batch in slices(batches):
             names, margins = map(list, zip(*map(best, batch["text"].to_pylist())))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "best_lang": names, "margin": margins})
+            columns = {"doc_id": batch["doc_id"], "best_lang": names, "margin": margins}
+            yield pa.record_batch(columns)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
     accepted = F.when(F.col("margin") >= min_margin, F.col("best_lang")).otherwise(UNDETERMINED)

@@ -76,7 +76,7 @@ def label_blocks(pages: DataFrame, weights: Mapping[str, float] = WEIGHTS) -> Da
 
 
 def smoothness(paths: Sequence[Sequence[int]]) -> list[dict[int, int]]:
-    """For each block, the capacities of its edges to other blocks, given their nearest ancestors."""
+    """For each block, the capacities of its edges to others, given their nearest ancestors."""
     edges, latest = [{} for _ in paths], {}
 
     def join(one: int, other: int, cost: float) -> None:

@@ -146,17 +146,18 @@ def _compact(excerpts: DataFrame, window: int) -> DataFrame:
         {
             "arrives": F.lag(F.expr("getbit(one_way_out, int(end - start - 1))"), 1, 0).over(along),
             "leaves": F.lead(F.expr("one_way_in & 1"), 1, 0).over(along),
+            "last_edge": F.expr("int(end - start - 1)"),
         }
     )
     inner_start = "one_way_in & (shiftleft(one_way_out, 1) | arrives)"
-    inner_end = "one_way_out & (shiftright(one_way_in, 1) | shiftleft(leaves, int(end - start - 1)))"
+    inner_end = "one_way_out & (shiftright(one_way_in, 1) | shiftleft(leaves, last_edge))"
     ends = linked.selectExpr(
         "*", f"repeated & ~({inner_start}) AS heads", f"repeated & ~({inner_end}) AS tails"
     )
 
     def positions(mask: str) -> Column:
-        found = F.expr(f"filter(sequence(start, end - 1), at -> getbit({mask}, int(at - start)) = 1)")
-        return F.sort_array(F.flatten(F.collect_list(found))).alias(mask)
+        found = f"filter(sequence(start, end - 1), at -> getbit({mask}, int(at - start)) = 1)"
+        return F.sort_array(F.flatten(F.collect_list(F.expr(found)))).alias(mask)
 
     return (
         ends.where("heads != 0 OR tails != 0")

@@ -66,7 +66,8 @@ def build_index(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     # Passing the text through a lambda folds its case once, not once for each trigram.
     found = F.explode(F.transform(F.array(F.lower("text")), found_in)[0])
     member = F.call_function("shiftleft", F.lit(1).cast("long"), _posting_bit())
-    posted = docs.select(found.alias("trigram"), posting_block().alias("block"), member.alias("bit"))
+    block = posting_block().alias("block")
+    posted = docs.select(found.alias("trigram"), block, member.alias("bit"))
     return posted.groupBy("trigram", "block").agg(F.bit_or("bit").alias("bitmap"))
 
 

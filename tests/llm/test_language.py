@@ -22,15 +22,16 @@ def speak(rng: random.Random, lang: str, n_words: int) -> str:
 @pytest.fixture(scope="module")
 def labelled(spark):
     rng = random.Random(1)
-    rows = [(at, speak(rng, lang, 80), lang, None, None) for at, lang in enumerate(["ka", "zu"] * 40)]
-    unusable = [(90, None, "xx", None, None), (91, "123", "xx", None, None), (92, "a", None, None, 1)]
+    rows = [(at, speak(rng, lang, 80), lang, None, 0) for at, lang in enumerate(["ka", "zu"] * 40)]
+    unusable = [(90, None, "xx", None, 0), (91, "123", "xx", None, 3), (92, "a", None, None, 1)]
     return frame(spark, DOCUMENTS, [*rows, *[rows[1]] * 100, *unusable])
 
 
 def test_dictionaries_are_bounded_repeatable_and_not_swamped_by_copies(labelled):
     dictionaries = fit_dictionaries(labelled, sample_texts=20, size=2000)
     assert list(dictionaries) == ["zu", "ka"]
-    assert all(len(content) <= 2040 and len(set(content.split())) > 80 for content in dictionaries.values())
+    for content in dictionaries.values():
+        assert len(content) <= 2040 and len(set(content.split())) > 80
     assert fit_dictionaries(labelled.repartition(5), sample_texts=20, size=2000) == dictionaries
 
 

@@ -15,7 +15,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     planted = [f"{prose(rng, 150)} password=example-value", clean[0], edited(rng, clean[1], 1)]
     junk = [" | ".join(prose(rng, 150).split()), *ODD_TEXTS]
     rows = [
-        (at, text, "en" if at % 9 else None, None if at % 6 == 0 else "web", text and len(text) or None)
+        (at, text, "en" if at % 9 else None, "web" if at % 6 else None, len(text) if text else None)
         for at, text in enumerate([*clean, *planted, *junk])
     ]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, [*rows, rows[5]]))

@@ -79,7 +79,8 @@ def test_postings_are_intersected(spark):
 
 def test_spans_equal_those_of_running_every_rule_on_every_text(spark, either_size):
     rng = random.Random(1)
-    parts = [*EXAMPLES.values(), "token", "PassWd", "ſecret", "toKen", *"=:'\" \n😀é", "abcde", "AKIA"]
+    parts = [*EXAMPLES.values(), "token", "PassWd", "ſecret", "to\u212aen", "abcde", "AKIA"]
+    parts += "=:'\" \n😀é"
     texts = [
         *ODD_TEXTS,
         *EXAMPLES.values(),

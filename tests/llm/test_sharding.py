@@ -42,7 +42,7 @@ def loads(assigned) -> list[int]:
 
 def assert_gapless(places: list[tuple[int, int]]) -> None:
     counts = Counter(shard for shard, _ in places)
-    assert sorted(places) == [(shard, at) for shard in sorted(counts) for at in range(counts[shard])]
+    assert sorted(places) == sorted((shard, at) for shard, n in counts.items() for at in range(n))
 
 
 def test_shards_are_balanced_and_only_the_hot_text_is_spread(records):
@@ -80,10 +80,12 @@ def test_every_version_of_the_map_is_kept(spark, records, tmp_path):
 
 def test_odd_rows_come_back_from_their_shards(spark, tmp_path):
     texts = [*ODD_TEXTS, "twice", "twice", "no id", "y" * 3_000_000]
-    docs = with_clashing_columns(documents(spark, texts, [*range(len(ODD_TEXTS)), 20, 20, None, 21]))
+    ids = [*range(len(ODD_TEXTS)), 20, 20, None, 21]
+    docs = with_clashing_columns(documents(spark, texts, ids))
     write_shards(docs, plan_slots(weigh_records(docs), 24), str(tmp_path / "shards"))
     stored = spark.read.parquet(str(tmp_path / "shards"))
-    assert_rows(stored.select("doc_id", "text", "kept"), rows_of(docs.select("doc_id", "text", "kept")))
+    columns = ["doc_id", "text", "kept"]
+    assert_rows(stored.select(*columns), rows_of(docs.select(*columns)))
 
 
 def test_an_empty_table_gets_an_even_map(spark):

@@ -64,7 +64,8 @@ def test_likeness_equals_the_jaccard_similarity_of_plain_chains(spark, spots):
     texts = [*filter(words_of, ODD_TEXTS), *(prose(rng, n) for n in (1, 2, 9, 300, 400_000))]
     pairs = [(text, edited(rng, text, 1 + len(text) // 200)) for text in texts]
     sets = [[plain_signatures(text, spots) for text in pair] for pair in pairs]
-    assert likenesses(spark, pairs, spots) == pytest.approx([len(a & b) / len(a | b) for a, b in sets])
+    expected = [len(a & b) / len(a | b) for a, b in sets]
+    assert likenesses(spark, pairs, spots) == pytest.approx(expected)
 
 
 def test_sets_of_very_different_length_are_pruned(spark):
@@ -75,7 +76,8 @@ def test_sets_of_very_different_length_are_pruned(spark):
 
 def test_equal_texts_have_equal_fingerprints_wherever_they_stand(spark):
     docs = documents(spark, [*ODD_TEXTS, "the end", *reversed(ODD_TEXTS)])
-    prints = docs.select("text", spot_signatures("text").alias("set")).select("text", as_hex(F.col("set")))
+    signed = docs.select("text", spot_signatures("text").alias("set"))
+    prints = signed.select("text", as_hex(F.col("set")))
     assert prints.distinct().count() == len(ODD_TEXTS) + 1
 
 
@@ -83,7 +85,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, as_if_huge):
     texts = families(random.Random(3))
     expected = groups_by_all_pairs(dict(enumerate(map(plain_signatures, texts))), 90)
     docs = with_clashing_columns(documents(spark, [*texts, "the end"], [*range(len(texts)), None]))
-    assert_rows(spot_signature_groups(docs, 90, block_bytes=20_000), [*expected, (None, 1, None, True)])
+    groups = spot_signature_groups(docs, 90, block_bytes=20_000)
+    assert_rows(groups, [*expected, (None, 1, None, True)])
 
 
 def test_an_empty_table(spark):
