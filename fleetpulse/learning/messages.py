@@ -111,7 +111,7 @@ def _words(message: str) -> Column:
 
 
 def _phrases(bags: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add to each ``word`` its ``phrase``. Two are linked if most uses of each are near the other."""
+    """Add to each ``word`` its ``phrase``. Two link if most uses of each are near the other."""
     pairs = (
         bags.select("words", F.posexplode("words").alias("at", "word"))
         .selectExpr("word", f"explode(slice(words, at + 2, {PHRASE_REACH})) AS near")
@@ -123,4 +123,5 @@ def _phrases(bags: DataFrame, counts: DataFrame) -> DataFrame:
         counted = join_dimension(pairs, counts.withColumnRenamed("word", end), [end])
         pairs = counted.where("2 * together > count").drop("count")
     roots = connected_components(pairs, "a").withColumnRenamed("node", "word")
-    return counts.join(roots, "word", "left").selectExpr("word", "count", "nvl(root, word) AS phrase")
+    rooted = counts.join(roots, "word", "left")
+    return rooted.selectExpr("word", "count", "nvl(root, word) AS phrase")

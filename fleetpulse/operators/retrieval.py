@@ -67,7 +67,7 @@ class ActivityIndex:
         return measured(newest_per_device(self.sightings), "latest")
 
     def latest_of(self, wanted: DataFrame) -> DataFrame:
-        """The newest row of at least the devices in ``wanted``, and of few others if it is small."""
+        """The newest row of at least the devices in ``wanted``, and of no others if it is small."""
         latest = self.latest
         return latest if fits_broadcast(latest) else prefilter(latest, wanted, "device_id")
 

@@ -75,7 +75,7 @@ def store_prompts(
 ) -> DataFrame:
     """The valid questions with the ``route`` and ``prompt`` that ``path`` holds for them.
 
-    A question is grounded only the first time, so the stored prompt is always the one that was sent.
+    A question is grounded only the first time, so the stored prompt is the one that was sent.
     """
     asked = questions.drop("route", "prompt").schema.toNullable().toDDL()
     prompts = BatchTable(questions.sparkSession, path, f"{asked}, route STRING, prompt STRING")

@@ -86,7 +86,7 @@ def restate_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_retention(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    """Each device's rows in the served table and the archive, after keeping the feed's last days."""
+    """Each device's served and archived rows, after keeping the feed's last days."""
     logs = read_table(spark, data_dir, "device_logs")
     feed_end = logs.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
     cutoff = datetime.fromtimestamp(0, UTC) + timedelta(days=-days, microseconds=feed_end)

@@ -112,12 +112,13 @@ class HistoryTable(BatchLog):
         return F.unix_micros(name) if is_time else F.col(name)
 
     def _candidates(self, wanted: DataFrame) -> list[_File]:
-        """Only which of the files' bounds each wanted value is at or below reaches the driver."""
+        """No wanted value is collected, only the places among the files' bounds that have one."""
         if not self._files:
             return []
         numbering, places = [], []
         for index, name in enumerate(self.indexed):
-            bounds = sorted({end for file in self._files for end in file.ranges[index][:2]} - {None})
+            ends = {end for file in self._files for end in file.ranges[index][:2]}
+            bounds = sorted(ends - {None})
             kind = "STRING" if self.schema[name].dataType.typeName() == "string" else "BIGINT"
             value = self._comparable(name)
             below = count_below(bounds, value, kind)

@@ -7,8 +7,6 @@ from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
-import pytest
-
 from fleetpulse import schemas
 from fleetpulse.plans.loads import CorrectedLogs
 from fleetpulse.queries import ingest_sql, streams_sql
@@ -70,7 +68,7 @@ JOBS = {
         streams_sql.STREAM_STRIP_REASONING,
     ),
     "timeouts": (
-        stream(lambda spark, _, folder: ResponseTimeouts(spark, folder), "questions", "model_lines"),
+        stream(lambda spark, _, path: ResponseTimeouts(spark, path), "questions", "model_lines"),
         streams_sql.STREAM_RESPONSE_TIMEOUTS,
     ),
     "corrections": (corrections, ingest_sql.MERGE_LOG_CORRECTIONS),
@@ -86,7 +84,7 @@ def test_rows_read_and_written_per_batch_stay_flat(spark, tmp_path, monkeypatch)
         return files
 
     monkeypatch.setattr(HistoryTable, "_scan", lambda t, files: scan(t, counted(read, t, files)))
-    monkeypatch.setattr(HistoryTable, "_write", lambda t, *rest: counted(written, t, write(t, *rest)))
+    monkeypatch.setattr(HistoryTable, "_write", lambda t, *to: counted(written, t, write(t, *to)))
     deliveries = list(map(delivery, range(N_BATCHES)))
     tables = {name: sum((one[name] for one in deliveries), []) for name in deliveries[0]}
     data_dir = write_tables(tmp_path, {**tables, "device_info": small_fleet.REGISTRY})
@@ -99,7 +97,7 @@ def test_rows_read_and_written_per_batch_stay_flat(spark, tmp_path, monkeypatch)
         for batch, landed in enumerate(deliveries):
             read[name].append(0)
             written[name].append(0)
-            frames = {table: frame(session, schemas.TABLES[table], landed[table]) for table in landed}
+            frames = {key: frame(session, schemas.TABLES[key], landed[key]) for key in landed}
             take(batch, frames.get)
         for costs in (read[name], written[name]):
             # Once in a while a batch also merges a fixed number of small files.

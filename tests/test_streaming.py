@@ -199,7 +199,8 @@ def test_a_question_knows_only_the_logs_that_came_before_it(deliverer, registry)
     first = [(1, "cek sw01", at(minutes=4)), (2, "cek sw01", at(minutes=5))]
     deliver([report(5, "online", device="SW01"), report(6, "offline", device="SW01")], first)
     late = [report(1, "standby", at(minutes=8), device) for device in ("SW01", "SW02")]
-    stored = deliver(late, [(3, "cek zte", at(minutes=7)), (4, "cek zte", at(minutes=8))], crash=True)
+    second = [(3, "cek zte", at(minutes=7)), (4, "cek zte", at(minutes=8))]
+    stored = deliver(late, second, crash=True)
     seen = "Terakhir tercatat pada 2025-03-03 00:0"
     bullet = f"- SW01 (zte switch): offline di Medan. {seen}6:00."
     sentence = f"Konteks: Status perangkat SW01 (zte switch): Saat ini online di Medan. {seen}5:00."

@@ -60,7 +60,8 @@ def test_archiving_survives_a_stop_and_keeps_every_answer(
         archive_activity(spark, activity_path, archive, at(minutes=3))
     for _ in range(2):
         tiered = archive_activity(spark, activity_path, archive, at(days=1))
-    assert_rows(tiered.drop("tier"), rows_of(enrich_logs(logs.union(more), registry).select(*STORED)))
+    everything = enrich_logs(logs.union(more), registry).select(*STORED)
+    assert_rows(tiered.drop("tier"), rows_of(everything))
     assert_rows(tiered.where("tier = 'archive'").select("log_id"), [("old",)] * 2)
     served = ActivityIndex(scan_activity(spark, activity_path))
     assert_rows(served.latest, rows_of(index.latest))

@@ -350,9 +350,9 @@ def test_status_at_question_time_with_a_null_newest_status(query):
         log("RT01", at(), "offline", at(hours=2)),
         log("RT01", at(hours=3), None),
     ]
-    questions = [(hour, "cek rt01", at(hours=hour)) for hour in range(4)]
+    questions = [(hour, "cek rt01", at(hours=hour)) for hour in range(4)] + [(9, "cek", at())]
     assert_rows(
-        query("status_at_question_time", device_logs=logs, questions=[*questions, (9, "cek", at())]),
+        query("status_at_question_time", device_logs=logs, questions=questions),
         [
             (0, "RT01", False, None, None, False),
             (1, "RT01", True, at(hours=1), "online", True),
@@ -376,7 +376,7 @@ def test_daily_route_mix(query):
 
 
 def test_unanswered_entities(query):
-    questions = asked("cek ap02 router", "cek xx99 zte", "cek zz77", "cek samsung", "cek rt01 cisco")
+    questions = asked("cek ap02 router", "cek xx99 zte", "cek zz77", "cek samsung", "cek rt01 olt")
     assert_rows(
         query("unanswered_entities", questions=[*questions, (9, "cek router", at(days=1))]),
         [
@@ -392,7 +392,8 @@ def test_unanswered_entities(query):
 def test_hidden_devices(query):
     logs = [*[log("SW01", at(hours=1))] * 5, log("SW02", at(), "offline")]
     questions = asked("cek zte", "status zte", "cek router")
-    assert_rows(query("hidden_devices", device_logs=logs, questions=questions), [("zte", 2, 2, 1, 1)])
+    hidden = query("hidden_devices", device_logs=logs, questions=questions)
+    assert_rows(hidden, [("zte", 2, 2, 1, 1)])
 
 
 def test_route_questions_ignore_case(query):
