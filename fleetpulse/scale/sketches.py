@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,31 +14,63 @@ from fleetpulse.session import parallelism
 # The size of a KLL sketch. An estimated quantile's rank is then off by well under 0.1%.
 QUANTILE_SKETCH_SIZE = 4096
 
-# These bound what the one task that merges a whole table's sketches has to read.
+# These bound what a task that merges sketches has to read.
 _MAX_SKETCHES = 4096
 _MAX_CUT_SKETCH_SIZE = 16_384
 
 
-def summarize(rows: DataFrame, *sketches: Column) -> DataFrame:
-    """One row with the exact ``total`` of ``rows`` and the given aggregates, from one pass."""
-    gathered = rows.coalesce(min(parallelism(rows.sparkSession), _MAX_SKETCHES))
-    return gathered.agg(F.count("*").alias("total"), *sketches)
+class Sketch(NamedTuple):
+    """SQL that builds the sketch ``name``, merges a column of them, and reads the result."""
 
+    name: str
+    build: str
+    merge: str
+    read: str
 
-def commonest(column: str, k: int) -> Column:
-    """Aggregate: up to ``k`` structs of an ``item`` and its ``count``, the greatest first.
+
+def summarize(rows: DataFrame, *sketches: Sketch) -> DataFrame:
+    """One row with the exact ``total`` of ``rows`` and what each sketch found, from one pass.
+
+    The scan uses the whole cluster. The sketches of very many tasks are merged in two steps.
+    """
+    n_tasks = parallelism(rows.sparkSession)
+    gathered = rows.coalesce(n_tasks)
+    built = [F.count("*").alias("total"), *(F.expr(one.build).alias(one.name) for one in sketches)]
+    if n_tasks <= _MAX_SKETCHES:
+        whole = gathered.agg(*built)
+    else:
+        parts = gathered.groupBy(F.spark_partition_id() % isqrt(n_tasks)).agg(*built)
+        merged = (F.expr(one.merge).alias(one.name) for one in sketches)
+        # The sketches of no rows make sure that there is something to merge.
+        parts = parts.select(parts.columns[1:]).union(rows.limit(0).agg(*built))
+        whole = parts.agg(F.sum("total").alias("total"), *merged)
+    return whole.select("total", *(F.expr(one.read).alias(one.name) for one in sketches))
+
+
+def commonest(column: str, k: int) -> Sketch:
+    """Up to ``k`` structs of an ``item`` and its ``count``, the greatest first.
 
     A count errs by less than the number of rows divided by ``2 * k``.
     """
-    return F.expr(f"approx_top_k({column}, {k}, {8 * k})").alias("commonest")
+    return Sketch(
+        "commonest",
+        f"approx_top_k_accumulate({column}, {8 * k})",
+        "approx_top_k_combine(commonest)",
+        f"approx_top_k_estimate(commonest, {k})",
+    )
 
 
-def cut_points(column: str, n_parts: int) -> Column:
-    """Aggregate: ascending values that cut a bigint column into parts of about equal size."""
-    sketch = f"kll_sketch_agg_bigint({column}, {min(max(8 * n_parts, 200), _MAX_CUT_SKETCH_SIZE)})"
+def cut_points(column: str, n_parts: int) -> Sketch:
+    """Ascending values that cut a bigint column into parts of about equal size."""
+    size = min(max(8 * n_parts, 200), _MAX_CUT_SKETCH_SIZE)
     ranks = ", ".join(f"{part / n_parts}D" for part in range(1, n_parts))
-    quantiles = f"kll_sketch_get_quantile_bigint({sketch}, array({ranks}))"
-    return F.expr(f"if(count({column}) = 0, array(), {quantiles})").alias("cuts")
+    quantiles = f"kll_sketch_get_quantile_bigint(cuts, array({ranks}))"
+    return Sketch(
+        "cuts",
+        f"kll_sketch_agg_bigint({column}, {size})",
+        f"kll_merge_agg_bigint(cuts, {size})",
+        f"if(kll_sketch_get_n_bigint(cuts) = 0, array(), {quantiles})",
+    )
 
 
 def quantile_rollup(

@@ -10,6 +10,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from fleetpulse.scale import sketches
 from fleetpulse.scale.components import connected_components
 from fleetpulse.scale.matching import match_terms, nearest_spellings
 from fleetpulse.scale.ranking import number_rows, rank_within, sort_evenly, top_k
@@ -222,3 +223,13 @@ def test_components_that_span_tasks(spark, as_if_huge):
     roots = connected_components(frame(spark, "a STRING, b STRING, place INT", rows), "place")
     groups = (chain, star, pair)
     assert_rows(roots, [(n, min(group)) for group in groups for n in group if n != min(group)])
+
+
+@pytest.mark.parametrize("max_sketches", [2, 4096])
+def test_sketches_merge_alike_in_one_step_or_two(spark, monkeypatch, max_sketches):
+    monkeypatch.setattr(sketches, "_MAX_SKETCHES", max_sketches)
+    rows = spark.range(0, 90, 1, 8).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    wanted = sketches.commonest("key", 50), sketches.cut_points("id", 2)
+    found = sketches.summarize(rows, *wanted).first()
+    assert (found.total, found.commonest[0], found.cuts) == (90, (-1, 30), [44])
+    assert sketches.summarize(rows.where("id < 0"), *wanted).first() == (0, [], [])
