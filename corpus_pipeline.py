@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``,
+extra ones included, and an empty table stays empty. Null and empty texts end at the first stage,
+and all but one of a repeated row at the second. A null id, language or source drops no row.
 """
 
 from __future__ import annotations

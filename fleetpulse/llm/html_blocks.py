@@ -11,6 +11,7 @@ from itertools import chain
 from typing import NamedTuple
 
 # Elements by what they mean for a page's text.
+PAGE = frozenset("body html".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("blockquote p pre".split())
 ITEMS = frozenset("caption dd dt figcaption li td th".split())
@@ -39,6 +40,8 @@ CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read thousands of digits, and eight are already beyond any character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # How many ancestors of a block are compared to find its distance from another.
 PATH_DEPTH = 4
@@ -92,7 +95,7 @@ class _Element:
 def read_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed."""
     page = _Page()
-    page.feed(html)
+    page.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     page.close()
     _mark_furniture(page.elements)
     body = _find_body(page.texts) or page.elements[0]
@@ -137,7 +140,7 @@ class _Page(HTMLParser):
         named = dict(attrs)
         if self.silenced:
             self.silenced_open[tag] += 1
-        elif tag not in VOID and (tag in SILENT or (named and tag != "body" and _is_hidden(named))):
+        elif tag not in VOID and (tag in SILENT or (named and _is_hidden(tag, named))):
             self.silenced, self.silenced_open = tag, Counter([tag])
         elif tag == "a":
             self.link_owner = self.current if "href" in named else None
@@ -183,7 +186,7 @@ class _Page(HTMLParser):
 
     def _enter(self, tag: str, named: dict[str, str | None]) -> None:
         number, words = len(self.elements), set()
-        if named and tag not in ("html", "body"):
+        if named and tag not in PAGE:
             names = " ".join(named.get(key) or "" for key in ("class", "id", "role", "itemprop"))
             words = {word.lower() for word in _NAME_PARTS.findall(names)}
         element = _Element(tag, self.current, (number, *self.current.path)[:PATH_DEPTH], number)
@@ -214,8 +217,10 @@ class _Page(HTMLParser):
         self.parts, self.link_chars = [], 0
 
 
-def _is_hidden(named: dict[str, str | None]) -> bool:
-    return "hidden" in named or bool(_HIDING_STYLE.search(named.get("style") or ""))
+def _is_hidden(tag: str, named: dict[str, str | None]) -> bool:
+    """A page that hides itself as a whole only waits for its scripts."""
+    hides = "hidden" in named or bool(_HIDING_STYLE.search(named.get("style") or ""))
+    return hides and tag not in PAGE
 
 
 def _mark_furniture(elements: list[_Element]) -> None:
@@ -248,7 +253,7 @@ def _headed_parent(body: _Element, elements: list[_Element]) -> _Element | None:
     """The parent of ``body`` if a headline stands directly in it; ``body`` is then one section."""
     parent = body.parent
     is_headed = any(element.tag == "h1" and element.parent is parent for element in elements)
-    return parent if is_headed and parent.tag not in ("html", "body") else None
+    return parent if is_headed and parent.tag not in PAGE else None
 
 
 def _find_body(texts: list[tuple[_Element, str, int]]) -> _Element | None:
@@ -265,7 +270,7 @@ def _find_body(texts: list[tuple[_Element, str, int]]) -> _Element | None:
             prose[holder] += chars
 
     def merit(holder: _Element) -> tuple[bool, int]:
-        is_page = holder.tag in ("html", "body")
+        is_page = holder.tag in PAGE
         return holder.in_content, prose[holder] * (3 if holder.has_headline and not is_page else 1)
 
     return max(prose, key=merit, default=None)

@@ -3,6 +3,9 @@
 A record hashes into one of thousands of slots, and a small versioned map says which shard holds
 each slot. Rebalancing edits the map, so only the records of the reassigned slots have to move.
 Equal texts share a slot, unless there are so many that they would unbalance a shard.
+
+Every row is placed, even with a null text or id. Repeated rows count each and stay together. An
+input column that has the name of an added one is replaced.
 """
 
 from __future__ import annotations
