@@ -6,7 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from itertools import chain
 from typing import NamedTuple
 
@@ -23,10 +23,7 @@ SECTIONS = frozenset(
 )
 BLOCKS = PARAGRAPHS | ITEMS | ITEM_HOLDERS | LANDMARKS | SECTIONS
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = frozenset(
-    """audio button canvas iframe noscript object script select style svg template textarea title
-    video""".split()
-)
+SILENT = frozenset("audio button canvas iframe noscript object select svg template video".split())
 
 # Words in a class, id or role that give away what an element is for.
 FURNITURE_WORDS = frozenset(
@@ -38,6 +35,15 @@ FURNITURE_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+# Markup that is never closed runs to the end of the page, which keeps the scan linear.
+_MARKUP = re.compile(
+    r"""<!-- .*? (?: --> | \Z )
+      | < (script|style|textarea|title) (?=[\s/>]) [^>]*+ (?<!/) .*? (?: </\1 [^>]*+ >? | \Z )
+      | < (/?) ([a-z][^\s/>]*+) ( (?: [^>=]++ | = \s*+ (?: "[^"]*+" | '[^']*+' )? )*+ ) >?
+      | <[!?/] [^>]*+ >?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read thousands of digits, and eight are already beyond any character.
@@ -94,9 +100,7 @@ class _Element:
 
 def read_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed."""
-    page = _Page()
-    page.feed(_LONG_REFERENCE.sub(r"&#\1", html))
-    page.close()
+    page = _Page(html)
     _mark_furniture(page.elements)
     body = _find_body(page.texts) or page.elements[0]
     marked = [element for element in body.lineage() if element.is_content]
@@ -125,19 +129,32 @@ def read_blocks(html: str) -> list[Block]:
     return blocks
 
 
-class _Page(HTMLParser):
-    """Collects block-level ``elements``, and ``texts`` with their element and linked length."""
+class _Page:
+    """Block-level ``elements``, and ``texts`` with their element and linked length."""
 
-    def __init__(self) -> None:
-        super().__init__()
+    def __init__(self, html: str) -> None:
         self.current = _Element("html", None, (0,), 0)
         self.elements, self.texts = [self.current], []
         self.open, self.parts = Counter(), []
         self.link_chars, self.link_owner = 0, None
         self.silenced, self.silenced_open = None, Counter()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        named = dict(attrs)
+        position = 0
+        for markup in _MARKUP.finditer(html):
+            self._add_text(html[position : markup.start()])
+            position = markup.end()
+            _, closes, tag, attributes = markup.groups()
+            if tag and not closes:
+                self._start_tag(tag.lower(), attributes)
+            if tag and (closes or attributes[-2:] in ("/", " /", '"/', "'/")):
+                self._end_tag(tag.lower())
+        self._add_text(html[position:])
+        self._end_text()
+        while self.current.parent:
+            self._leave()
+
+    def _start_tag(self, tag: str, attributes: str) -> None:
+        named = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
         if self.silenced:
             self.silenced_open[tag] += 1
         elif tag not in VOID and (tag in SILENT or (named and _is_hidden(tag, named))):
@@ -153,7 +170,7 @@ class _Page(HTMLParser):
             if tag not in VOID:
                 self._enter(tag, named)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if self.silenced and self.silenced_open[tag]:
             self.silenced_open[tag] -= 1
             self.silenced = self.silenced if self.silenced_open[self.silenced] else None
@@ -165,29 +182,16 @@ class _Page(HTMLParser):
         elif tag == "a":
             self.link_owner = None
 
-    def handle_data(self, data: str) -> None:
-        if not self.silenced:
-            self.parts.append(data)
-            self.link_chars += len(data.strip()) if self.link_owner else 0
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Browsers read ``<![...>`` as a comment, where the base class may raise."""
-        return self.parse_bogus_comment(start, report)
-
-    def updatepos(self, start: int, end: int) -> int:
-        """Line numbers are not needed, and counting them slows every step."""
-        return end
-
-    def close(self) -> None:
-        super().close()
-        self._end_text()
-        while self.current.parent:
-            self._leave()
+    def _add_text(self, raw: str) -> None:
+        if raw and not self.silenced:
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+            self.parts.append(text)
+            self.link_chars += len(text.strip()) if self.link_owner else 0
 
-    def _enter(self, tag: str, named: dict[str, str | None]) -> None:
+    def _enter(self, tag: str, named: dict[str, str]) -> None:
         number, words = len(self.elements), set()
         if named and tag not in PAGE:
-            names = " ".join(named.get(key) or "" for key in ("class", "id", "role", "itemprop"))
+            names = " ".join(named.get(key, "") for key in ("class", "id", "role", "itemprop"))
             words = {word.lower() for word in _NAME_PARTS.findall(names)}
         element = _Element(tag, self.current, (number, *self.current.path)[:PATH_DEPTH], number)
         # An article within an article is a comment on it.
@@ -217,9 +221,9 @@ class _Page(HTMLParser):
         self.parts, self.link_chars = [], 0
 
 
-def _is_hidden(tag: str, named: dict[str, str | None]) -> bool:
+def _is_hidden(tag: str, named: dict[str, str]) -> bool:
     """A page that hides itself as a whole only waits for its scripts."""
-    hides = "hidden" in named or bool(_HIDING_STYLE.search(named.get("style") or ""))
+    hides = "hidden" in named or bool(_HIDING_STYLE.search(named.get("style", "")))
     return hides and tag not in PAGE
 
 

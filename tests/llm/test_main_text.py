@@ -53,6 +53,8 @@ DETAILS = {
     "<p> one\n\t<b>tw</b>o<br>three <!-- <p>no</p> --></p><p> </p>": "one two three",
     "<ARTICLE><P title='a>b'>Up<UL><LI>1<LI>2</UL><![odd]><P><B>open": "Up\n\n1\n\n2\n\nopen",
     "just words": "just words",
+    "<svg><title/></svg>1 < 2 <SCRIPT>a</b></Script >and <?x?>3 > 2<svg/>!": "1 < 2 and 3 > 2!",
+    **{f"cut {opening * 200_000}": "cut" for opening in ("<a ", "<!--", '<p a="', "</", "<style")},
     f"<body hidden>&#{'0' * 5000}65;&#{'9' * 5000};": "A\ufffd",
     f"<nav>{LINKS}</nav><footer>{NOISE}</footer>": "",
     "<div>" * 20_000 + "deep" + "</span></p>" * 20_000: "deep",
