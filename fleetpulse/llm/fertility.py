@@ -18,14 +18,14 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.staging import store, stored
+from fleetpulse.llm.staging import store
 from fleetpulse.llm.texts import (
     Words,
     chain,
     covered,
     offsets_of,
     ranges,
-    slices,
+    slice_bounds,
     text_or_empty,
     window_hashes,
 )
@@ -54,9 +54,9 @@ SCRIPTS = (
     "Other",
 )
 
-_MEASURED = """doc_id BIGINT, lang STRING, content_hash BIGINT, n_words BIGINT, word_chars BIGINT,
-    n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT, script STRING, n_tokens BIGINT,
-    chars_per_token DOUBLE, fallback_share DOUBLE, token_entropy DOUBLE"""
+_MEASURES = """n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT,
+    n_repeat_words BIGINT, script STRING, n_tokens BIGINT, chars_per_token DOUBLE,
+    fallback_share DOUBLE, token_entropy DOUBLE"""
 
 
 @dataclass(frozen=True)
@@ -93,8 +93,8 @@ class QualityRules:
     fallback_vocabulary: str = "piece_bpe_32k.model"
 
 
-def measure_texts(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Counts and fertility for every row of ``docs`` (``doc_id``, ``text``, optional ``lang``).
+def text_measures(rules: QualityRules = QualityRules()) -> Column:
+    """A struct of the counts and the fertility of a row's ``text``.
 
     ``chars_per_token`` comes from the multilingual byte-pair vocabulary. ``n_tokens``,
     ``fallback_share`` and ``token_entropy`` (1 if no token repeats) come from the SentencePiece
@@ -103,46 +103,65 @@ def measure_texts(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     ranks = read_ranks(rules.byte_pair_vocabulary)
     model = read_vocabulary(rules.fallback_vocabulary)
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure_all(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         count_pairs = _byte_pair_counter(ranks)
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        for batch in slices(batches):
-            words = Words(batch["text"])
+
+        def measure(texts: pa.Array) -> pa.StructArray:
+            words = Words(texts)
             distinct, codes = words.distinct()
-            counts = _base_counts(batch["text"], words, distinct, codes)
+            counts = _base_counts(texts, words, distinct, codes)
             n_pairs = words.totals(count_pairs(distinct)[codes])
             n_tokens, fallback_share, entropy = _piece_measures(pieces, words, distinct, codes)
-            yield pa.record_batch(
-                {
-                    **{name: batch[name] for name in ("doc_id", "lang", "content_hash")},
-                    **counts,
-                    "script": _main_script(words, distinct, codes),
-                    "n_tokens": n_tokens,
-                    "chars_per_token": counts["word_chars"] / np.maximum(n_pairs, 1),
-                    "fallback_share": fallback_share,
-                    "token_entropy": entropy,
-                }
-            )
-
-    doc_id = F.col("doc_id").cast("long")
-    texts = docs.select(doc_id, _language(docs), _content_hash(docs), text_or_empty())
-    return texts.mapInArrow(measure, _MEASURED)
-
-
-@stored
+            fertility = {
+                "script": _main_script(words, distinct, codes),
+                "n_tokens": n_tokens,
+                "chars_per_token": counts["word_chars"] / np.maximum(n_pairs, 1),
+                "fallback_share": fallback_share,
+                "token_entropy": entropy,
+            }
+            return pa.record_batch(counts | fertility).to_struct_array()
+
+        for texts in columns:
+            yield pa.concat_arrays([measure(texts[rows]) for rows in slice_bounds(texts)])
+
+    return F.arrow_udf(measure_all, _MEASURES)(text_or_empty())
+
+
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """``measure_texts`` with a verdict for every row, repeated or not.
+    """``doc_id``, ``text_measures`` and a verdict for every row of ``docs``, repeated or not.
 
     ``base_failed`` marks texts that are too short or mostly repeat themselves. ``rejected_by`` is
-    ``base``, the first measure outside its band, or null; then the row is ``kept``.
+    ``base``, the first measure outside its band, or null; then the row is ``kept``. The column
+    ``lang`` may be null or missing.
+    """
+    return _judge(docs, F.col("doc_id"), rules).withColumnRenamed("carried", "doc_id")
+
+
+def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns.
+
+    The rows wait for the bands beside their measures, so no text is shuffled or tokenised twice.
     """
-    too_plain = F.expr(
-        f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
+    return _judge(docs, F.struct("*"), rules).where("kept").select("carried.*")
+
+
+def _judge(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
+    too_plain = (
+        f"n_words < {rules.min_words} "
+        f"OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
+    )
+    measured = docs.select(
+        carried.alias("carried"),
+        (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang"),
+        F.xxhash64("text").alias("text_hash"),
+        text_measures(rules).alias("measures"),
     )
-    measured = store(measure_texts(docs, rules).withColumn("base_failed", too_plain), "measured")
+    measured = measured.select("carried", "lang", "text_hash", "measures.*")
+    measured = store(measured.withColumn("base_failed", F.expr(too_plain)), "measured")
     # Rounding bounds the values that an exact quantile keeps count of. Copies count once.
     values = [F.round(band.measure, 3).alias(band.measure) for band in rules.bands]
-    typical = measured.where("NOT base_failed").select("lang", "script", "content_hash", *values)
+    typical = measured.where("NOT base_failed").select("lang", "script", "text_hash", *values)
     bands = store(_fit_bands(typical.distinct(), rules), "bands")
     by_language = bands.where("NOT pooled").selectExpr("lang", "script", "bands AS own")
     by_script = bands.where("pooled").selectExpr("script", "bands AS shared")
@@ -151,22 +170,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     banded = join_dimension(banded, by_script, ["script"], "left", key_source=measured)
     outside = (F.when(_is_outside(band, rules), band.measure) for band in rules.bands)
     reason = F.coalesce(F.when(F.col("base_failed"), "base"), *outside)
-    return banded.select(*measured.columns, reason.isNull().alias("kept"), reason.alias("rejected_by"))
-
-
-def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
-    rejected = judge_quality(docs, rules).where("NOT kept")
-    keys = store(rejected.selectExpr("struct(doc_id, content_hash) AS _rejected"), "rejected")
-    return docs.join(keys, F.struct("doc_id", _content_hash(docs)) == keys["_rejected"], "left_anti")
-
-
-def _language(docs: DataFrame) -> Column:
-    return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
-
-
-def _content_hash(docs: DataFrame) -> Column:
-    return F.xxhash64(text_or_empty(), _language(docs)).alias("content_hash")
+    verdict = reason.isNull().alias("kept"), reason.alias("rejected_by")
+    return banded.select(*measured.drop("text_hash").columns, *verdict)
 
 
 def _fit_bands(typical: DataFrame, rules: QualityRules) -> DataFrame:
