@@ -19,9 +19,6 @@ from fleetpulse.llm.staging import store, stored
 from fleetpulse.llm.vocabularies import MODEL_VOCABULARY, count_tokens
 from fleetpulse.scale.skew import join_dimension
 
-# One task orders a source's blocks. A larger source gets larger blocks, not more of them.
-MAX_BLOCKS = 1 << 16
-
 _BISECTIONS = 60
 
 
@@ -78,43 +75,47 @@ def solve_temperature(sizes: np.ndarray, n_sources: np.ndarray, recipe: Recipe)
 def draw_mixture(sized: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """One row for each time a row of ``sized`` (``doc_id``, ``source``, ``n_tokens``) is drawn.
 
-    Adds the ``exponent``, the source's ``weight``, the ``epoch`` from 0, the ``block``, and
-    ``progress``: the share of the source's quota used so far. Reading in that order keeps the
-    weights throughout. A source misses its quota by at most half a document.
+    Adds the ``exponent``, the source's ``weight`` and ``n_blocks``, the ``epoch`` from 0, the
+    ``block``, and ``progress``: the share of the source's quota used so far. Reading in that order
+    keeps the weights throughout. A source misses its quota by at most half a document.
 
     Null is a source like any other, a missing size counts as one token, and repeated rows are
-    drawn separately. The driver sees only the distinct sizes of sources, of which ``t`` tokens
-    allow fewer than ``sqrt(2 t)``.
+    drawn separately. Only the distinct sizes of sources are collected, of which ``t`` tokens allow
+    fewer than ``sqrt(2 t)``.
     """
     tokens = F.greatest(F.col("n_tokens").cast("long"), F.lit(1)).alias("n_tokens")
-    docs = store(sized.select("doc_id", "source", tokens, F.xxhash64("source").alias("key")), "sized")
+    key = F.xxhash64("source").alias("key")
+    docs = store(sized.select("doc_id", "source", tokens, key), "sized")
     sources = store(docs.groupBy("key").agg(F.sum("n_tokens").alias("size")), "sources")
     histogram = np.array(sorted(sources.groupBy("size").count().collect())).reshape(-1, 2)
     exponent, normaliser, budget = solve_temperature(*histogram.T, recipe)
 
     shuffled = F.xxhash64("doc_id", F.lit(recipe.seed))
-    n_blocks = F.least(F.ceil(F.col("size") / recipe.block_tokens), F.lit(MAX_BLOCKS))
-    blocked = join_dimension(docs, sources, ["key"]).withColumn("block", F.pmod(shuffled, n_blocks))
-
-    permuted = F.xxhash64("key", "epoch", "block", F.lit(recipe.seed))
-    in_epoch = Window.partitionBy("key", "epoch").orderBy(permuted, "block")
+    blocked = (
+        join_dimension(docs, sources, ["key"])
+        .withColumn("n_blocks", F.ceil(F.col("size") / recipe.block_tokens))
+        .withColumn("block", F.pmod(shuffled, "n_blocks"))
+    )
     visits = (
-        blocked.groupBy("key", "size", "block")
+        blocked.groupBy("key", "size", "n_blocks", "block")
         .agg(F.sum("n_tokens").alias("n_tokens"))
         .withColumn("weight", F.pow("size", F.lit(exponent)) / normaliser)
         .withColumn("quota", F.round(F.col("weight") * budget).cast("long"))
+        .where("quota > 0")
         .withColumn("epoch", F.explode(F.expr("sequence(0, int((quota - 1) div size))")))
-        .withColumn("used", F.col("epoch") * F.col("size") + _tokens_before(in_epoch))
-        .where("used < quota AND quota > 0")
-        .drop("n_tokens", "size")
     )
+    visits = _with_tokens_used(store(visits, "visits"), recipe.seed).where("used < quota")
     in_block = Window.partitionBy("key", "block").orderBy(shuffled, "doc_id", "n_tokens")
     return (
         blocked.withColumn("middle", _tokens_before(in_block) + F.col("n_tokens") / 2)
-        .join(visits, ["key", "block"])
-        .withColumns({"progress": F.expr("(used + middle) / quota"), "exponent": F.lit(exponent)})
+        .join(visits.select("key", "block", "weight", "quota", "epoch", "used"), ["key", "block"])
         .where("used + middle <= quota")
-        .select("doc_id", "source", "n_tokens", "exponent", "weight", "epoch", "block", "progress")
+        .select(
+            *"doc_id source n_tokens".split(),
+            F.lit(exponent).alias("exponent"),
+            *"weight n_blocks epoch block".split(),
+            F.expr("(used + middle) / quota AS progress"),
+        )
     )
 
 
@@ -132,6 +133,25 @@ def mix_documents(
     return distinct.join(draws, "_drawn").drop("_drawn")
 
 
+def _visiting_order(
+    block: Column, n_blocks: Column, epoch: Column, seed: int
+) -> tuple[Column, Column]:
+    """An epoch visits a source's blocks in legs: which one holds a block, and its place there."""
+    place = F.xxhash64(block, n_blocks, epoch, F.lit(seed))
+    return F.pmod(place, F.ceil(F.sqrt(n_blocks))), place
+
+
+def _with_tokens_used(visits: DataFrame, seed: int) -> DataFrame:
+    """Add the source's tokens ``used`` before each visit. No window holds more than a leg."""
+    leg, place = _visiting_order(F.col("block"), F.col("n_blocks"), F.col("epoch"), seed)
+    visits, keys = visits.withColumn("leg", leg), ["key", "epoch", "leg"]
+    legs = visits.groupBy(*keys).agg(F.sum("n_tokens").alias("n_tokens"))
+    before_leg = _tokens_before(Window.partitionBy("key", "epoch").orderBy("leg"))
+    in_leg = _tokens_before(Window.partitionBy(*keys).orderBy(place, "block"))
+    joined = visits.join(legs.select(*keys, before_leg.alias("before_leg")), keys)
+    return joined.withColumn("used", F.expr("epoch * size + before_leg") + in_leg)
+
+
 def _first(holds: Callable[[float], bool]) -> float:
     """The least value from 0 to 1 from which on ``holds`` is true, or else 1."""
     low, high = 0.0, 1.0
