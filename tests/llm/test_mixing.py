@@ -8,6 +8,7 @@ import pytest
 
 from fleetpulse.llm.mixing import Recipe, draw_mixture, mix_documents, solve_temperature
 from fleetpulse.llm.queries import temperature_mixture
+from fleetpulse.llm.vocabularies import count_tokens
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_rows, frame, rows_of
 
@@ -79,6 +80,14 @@ def test_a_single_source_is_kept_as_it_is_with_all_its_odd_rows(spark):
     assert_rows(mixed, rows_of(docs))
 
 
+def test_mixed_documents_are_exactly_the_draws(spark, either_size):
+    rng, recipe = random.Random(3), Recipe(block_tokens=200)
+    rows = [(at, prose(rng, size // 9), None, source, 0) for at, source, size in skewed_rows()]
+    docs, identity = frame(spark, DOCUMENTS, rows), "xxhash64(doc_id, text) AS doc_id"
+    draws = draw_mixture(count_tokens(docs.selectExpr(identity, "source", "text")), recipe)
+    assert_rows(mix_documents(docs, recipe).selectExpr(identity), rows_of(draws.select("doc_id")))
+
+
 def test_nothing_to_draw(spark):
     assert mix_documents(frame(spark, DOCUMENTS, [])).isEmpty()
     assert draw_mixture(frame(spark, SIZED, [(1, "web", None)]), Recipe(budget=0)).isEmpty()
