@@ -13,6 +13,7 @@ close to its anchor, but never within one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import Protocol
 
@@ -24,12 +25,16 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.staging import store, stored
 from fleetpulse.scale.components import connected_components
 from fleetpulse.scale.skew import join_dimension
+from fleetpulse.session import parallelism
 
 BLOCK_BYTES = 2 << 20
 
 # Added to each document's size, which bounds the number of documents in a block too.
 _ROW_BYTES = 1024
 
+# Fewer documents than this are not worth a block of their own.
+_SMALL_BLOCK_ROWS = 128
+
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("anchor", pa.int64())])
 
 
@@ -104,9 +109,11 @@ def _anchors(shared: DataFrame) -> DataFrame:
     return led.groupBy("doc_id").agg(F.max("leader")["doc_id"].alias("anchor"))
 
 
-def _block_counts(members: DataFrame, key: str, block_bytes: int) -> DataFrame:
-    n_blocks = F.ceil(F.sum(F.col("n_bytes") + _ROW_BYTES) / block_bytes)
-    return store(members.groupBy(key).agg(n_blocks.alias("n_blocks")), "blocks")
+def _block_counts(members: DataFrame, key: str, block_bytes: int, n_wanted: int) -> DataFrame:
+    """Enough blocks to bound their size, and up to ``n_wanted`` so that no core is left idle."""
+    needed = F.ceil(F.sum(F.col("n_bytes") + _ROW_BYTES) / block_bytes)
+    useful = F.least(F.ceil(F.count("*") / _SMALL_BLOCK_ROWS), F.lit(n_wanted))
+    return store(members.groupBy(key).agg(F.greatest(needed, useful).alias("n_blocks")), "blocks")
 
 
 def _own_block(key: str) -> Column:
@@ -116,9 +123,9 @@ def _own_block(key: str) -> Column:
 def _anchor_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     """Each block of an anchor's followers, together with a copy of the anchor."""
     followers = members.where("doc_id != anchor")
-    counts = _block_counts(followers, "anchor", block_bytes)
-    own = _own_block("anchor")
-    blocks = join_dimension(followers, counts, ["anchor"]).withColumns({"block": own, "block_b": own})
+    counts = _block_counts(followers, "anchor", block_bytes, parallelism(members.sparkSession))
+    own = dict.fromkeys(["block", "block_b"], _own_block("anchor"))
+    blocks = join_dimension(followers, counts, ["anchor"]).withColumns(own)
     copies = (
         members.withColumn("anchor", F.col("doc_id"))
         .join(counts, "anchor")
@@ -142,7 +149,10 @@ def _cohorts(members: DataFrame, to_anchors: DataFrame, block_bytes: int) -> Dat
         .withColumn("cohort", F.xxhash64("anchor", "settled"))
     )
     labelled = store(labelled, "labelled")
-    counted = join_dimension(labelled, _block_counts(labelled, "cohort", block_bytes), ["cohort"])
+    # So many blocks make about one pair of blocks for each task.
+    n_wanted = math.isqrt(2 * parallelism(members.sparkSession))
+    counts = _block_counts(labelled, "cohort", block_bytes, n_wanted)
+    counted = join_dimension(labelled, counts, ["cohort"])
     return counted.withColumn("block", _own_block("cohort")).drop("anchor", "n_bytes")
 
 
