@@ -7,8 +7,9 @@
    that share a bucket are cut into blocks of bounded size, and one task takes each pair of blocks.
    It skips documents already known to be connected, and returns only links that connect.
 
-No candidate is left out. Step 3 is quadratic in the documents that share a bucket without being
-close to its anchor, but never within one task.
+No candidate that could be a link is left out. In a crowd of unconfirmed followers, such as pages
+filled into one template, documents with too many elements of their own are provably apart and never
+meet. Step 3 is quadratic in those that remain, but never within one task.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ _ROW_BYTES = 1024
 # Fewer documents than this are not worth a block of their own.
 _SMALL_BLOCK_ROWS = 128
 
+# The difference that two similar sets may have is divided into this many levels.
+_LEVELS = 16
+
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("anchor", pa.int64())])
 
 
@@ -72,12 +76,15 @@ def link_buckets(
     memberships: DataFrame,
     payloads: DataFrame,
     matcher: Callable[[pa.Table], Matcher],
+    elements: Column,
+    percent: int,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Confirmed links ``a``, ``b`` that connect every two similar documents of a bucket.
 
     ``memberships`` has ``doc_id`` and ``bucket``. ``payloads`` has ``doc_id``, ``n_bytes`` and what
-    ``matcher`` needs; it is read once.
+    ``matcher`` needs; it is read once. ``elements`` gives a payload's set as an array of hashes,
+    and ``matcher`` confirms no Jaccard similarity under ``percent``.
     """
     shared = _shared_buckets(memberships)
     members = store(payloads.join(_anchors(shared), "doc_id"), "members")
@@ -88,7 +95,9 @@ def link_buckets(
         return groups.applyInArrow(lambda rows: _connect(rows, matcher(rows)), schema)
 
     to_anchors = store(compare(_anchor_tiles(members, block_bytes)), "anchored")
-    cohorts = _cohorts(members, to_anchors, block_bytes)
+    labelled = _label(members, to_anchors)
+    levels = _crowd_levels(labelled, shared, members, elements, percent, block_bytes)
+    cohorts = _cohorts(labelled.join(levels, "doc_id", "left").fillna({"level": 0}), block_bytes)
     tiles = members.join(_cohort_tiles(shared, cohorts), "doc_id")
     return to_anchors.unionByName(compare(tiles))
 
@@ -138,33 +147,83 @@ def _anchor_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
 
 
 @stored
-def _cohorts(members: DataFrame, to_anchors: DataFrame, block_bytes: int) -> DataFrame:
-    """Each document's ``cohort`` and ``block``. Equal ``label`` means known to be connected."""
-    confirmed = to_anchors.selectExpr("b AS doc_id", "a AS label")
-    labelled = (
+def _label(members: DataFrame, to_anchors: DataFrame) -> DataFrame:
+    """Documents of equal ``label`` are known to be connected; ``settled`` ones to their anchor."""
+    return (
         members.select("doc_id", "anchor", "n_bytes")
-        .join(confirmed, "doc_id", "left")
+        .join(to_anchors.selectExpr("b AS doc_id", "a AS label"), "doc_id", "left")
         .withColumn("label", F.coalesce("label", "doc_id"))
         .withColumn("settled", F.expr("label = anchor"))
-        .withColumn("cohort", F.xxhash64("anchor", "settled"))
     )
-    labelled = store(labelled, "labelled")
+
+
+@stored
+def _crowd_levels(
+    labelled: DataFrame,
+    shared: DataFrame,
+    members: DataFrame,
+    elements: Column,
+    percent: int,
+    block_bytes: int,
+) -> DataFrame:
+    """How many levels of the allowed difference each document in a crowd exceeds by itself.
+
+    Call a set's elements that none of its candidates has, divided by its others, ``e``. Two sets
+    are then at most ``1 / (1 + e1 + e2)`` alike, so their levels must add up to under ``_LEVELS``.
+    """
+    unsettled = labelled.where("NOT settled").groupBy("anchor")
+    sizes = unsettled.agg(F.sum(F.col("n_bytes") + _ROW_BYTES).alias("size"))
+    crowds = store(sizes.where(F.col("size") > block_bytes).select("anchor"), "crowds")
+    if crowds.isEmpty():
+        return labelled.selectExpr("doc_id", "0L AS level").limit(0)
+    in_crowds = join_dimension(labelled, crowds, ["anchor"], "left_semi")
+    # An id with several texts has no single level.
+    crowded = store(in_crowds.groupBy("doc_id").count().where("count = 1"), "crowded")
+    buckets = shared.join(crowded, "doc_id", "left_semi").select("bucket").distinct()
+    around = join_dimension(shared, store(buckets, "buckets"), ["bucket"], "left_semi")
+    level = f"({_LEVELS * percent} * own - 1) div nullif({100 - percent} * (size - own), 0)"
+    return (
+        members.join(around.select("doc_id").distinct(), "doc_id")
+        .select("doc_id", elements.alias("elements"))
+        .select("doc_id", F.size("elements").alias("size"), F.explode("elements").alias("element"))
+        .groupBy("element")
+        .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
+        .where("n = 1")
+        .groupBy("doc_id", "size")
+        .agg(F.count("*").alias("own"))
+        .join(crowded, "doc_id", "left_semi")
+        .selectExpr("doc_id", f"least({level}, {_LEVELS}) AS level")
+    )
+
+
+@stored
+def _cohorts(labelled: DataFrame, block_bytes: int) -> DataFrame:
+    """Each document's ``cohort``, which holds a single level, and its ``block`` there."""
+    linkable = labelled.where(F.col("level") < _LEVELS)
+    cohort = F.xxhash64("anchor", "settled", "level")
+    grouped = store(linkable.withColumn("cohort", cohort), "grouped")
     # So many blocks make about one pair of blocks for each task.
-    n_wanted = math.isqrt(2 * parallelism(members.sparkSession))
-    counts = _block_counts(labelled, "cohort", block_bytes, n_wanted)
-    counted = join_dimension(labelled, counts, ["cohort"])
-    return counted.withColumn("block", _own_block("cohort")).drop("anchor", "n_bytes")
+    n_wanted = math.isqrt(2 * parallelism(labelled.sparkSession))
+    counts = _block_counts(grouped, "cohort", block_bytes, n_wanted)
+    return join_dimension(grouped, counts, ["cohort"]).withColumn("block", _own_block("cohort"))
 
 
 @stored
 def _cohort_tiles(shared: DataFrame, cohorts: DataFrame) -> DataFrame:
     """The pairs of blocks that need each document: its own with those of every cohort it meets."""
     placed = shared.join(cohorts, "doc_id")
-    present = placed.selectExpr("bucket", "cohort AS other", "n_blocks AS n_others").distinct()
-    meetings = join_dimension(placed, store(present, "present"), ["bucket"], key_source=shared)
+    present = placed.selectExpr(
+        "bucket",
+        "cohort AS other",
+        "n_blocks AS n_others",
+        "level AS other_level",
+        "if(settled, label, NULL) AS other_label",
+    )
+    present = store(present.distinct(), "present")
+    meetings = join_dimension(placed, present, ["bucket"], key_source=shared)
     other_block = F.xxhash64("other", "part")
     return (
-        meetings.where("other != cohort OR NOT settled")
+        meetings.where(f"NOT label <=> other_label AND level + other_level < {_LEVELS}")
         .select("doc_id", "label", "block", "other", "n_others")
         .distinct()
         .withColumn("part", F.explode(F.expr("sequence(0L, n_others - 1)")))

@@ -27,6 +27,7 @@ from fleetpulse.llm.texts import (
     lists_of,
     offsets_of,
     scramble,
+    slice_bounds,
     slices,
     text_or_empty,
     window_hashes,
@@ -100,6 +101,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         sets.select("doc_id", F.explode("bands").alias("bucket")),
         sets.drop("digest").join(texts.where("n_bytes > 0"), "doc_id"),
         lambda rows: SketchMatcher(rows, similarity),
+        _shingle_hashes(similarity.shingle_words),
+        similarity.percent,
         similarity.block_bytes,
     )
     return label_groups(signed.select("doc_id", "n_shingles", "digest"), sets, links)
@@ -183,6 +186,17 @@ def _hashed_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def _shingle_hashes(width: int) -> Column:
+    def listed(texts: pa.Array) -> pa.ListArray:
+        sets = _hashed_sets(texts, width)
+        return lists_of(np.concatenate(sets).view(np.int64), np.array([*map(len, sets)]))
+
+    def hash_all(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([listed(texts[rows]) for rows in slice_bounds(texts)])
+
+    return F.arrow_udf(hash_all, "ARRAY<BIGINT>")("text")
+
+
 def _band_keys(shingles: np.ndarray, sizes: np.ndarray, similarity: Similarity) -> np.ndarray:
     """One key for each set and band. An odd multiplier permutes the 32-bit hashes."""
     shape = (similarity.n_bands, similarity.band_rows)

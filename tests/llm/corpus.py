@@ -53,17 +53,18 @@ def edited(rng: random.Random, text: str, n_edits: int) -> str:
 
 
 def families(rng: random.Random) -> list[str]:
-    """Unrelated texts, exact copies, a cloud around the threshold, and a chain of small edits."""
+    """Unrelated texts, exact copies, two clouds around the threshold, and a chain of edits."""
     centre, chain = prose(rng, 150), [prose(rng, 120)]
     for _ in range(25):
         chain.append(edited(rng, chain[-1], 1))
-    long = prose(rng, 6000)
+    long, template = prose(rng, 6000), prose(rng, 100)
     texts = [
         *(prose(rng, rng.randint(3, 200)) for _ in range(40)),
         *[prose(rng, 60)] * 50,
         *(edited(rng, centre, rng.randint(0, 5)) for _ in range(120)),
         *(edited(rng, long, n_edits) for n_edits in (0, 80, 95, 105, 150, 400)),
         *chain,
+        *(f"{template} {prose(rng, rng.randint(4, 22))}" for _ in range(60)),
         centre.upper(),
         *ODD_TEXTS * 2,
     ]

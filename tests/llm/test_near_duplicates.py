@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fleetpulse.llm import linking
 from fleetpulse.llm.near_duplicates import (
@@ -56,24 +57,30 @@ def test_sketches_estimate_high_similarities_within_their_slack(spark, n_words):
     assert (errors < slack).all() and errors.mean() < 0.012
 
 
-def test_a_large_group_of_close_copies_takes_one_comparison_for_each_member(spark):
+@pytest.mark.parametrize(("n_own", "n_links"), [(1, 2999), (11, 0)])
+def test_close_copies_and_filled_templates_take_one_comparison_each(spark, n_own, n_links):
     comparisons = spark.sparkContext.accumulator(0)
 
-    class AllAlike:
+    class Counting:
         def __init__(self, rows):
-            pass
+            self.sets = [set(elements) for elements in rows["set"].to_pylist()]
 
         def candidates(self, row, others):
             comparisons.add(len(others))
             return others
 
         def confirms(self, row, other):
-            return True
+            one, another = self.sets[row], self.sets[other]
+            return len(one & another) >= 0.8 * len(one | another)
 
-    members = spark.range(3000).selectExpr("id AS doc_id", "100L AS n_bytes")
+    members = spark.range(1, 3001).selectExpr(
+        "id AS doc_id",
+        "100L AS n_bytes",
+        f"concat(sequence(1L, 80L), sequence(100 * id + 1, 100 * id + {n_own})) AS set",
+    )
     memberships = members.selectExpr("doc_id", "explode(array(1L, 2L, 3L + doc_id % 7)) AS bucket")
-    links = linking.link_buckets(memberships, members, AllAlike, block_bytes=100_000)
-    assert links.count() == comparisons.value == 2999
+    links = linking.link_buckets(memberships, members, Counting, F.col("set"), 80, 100_000)
+    assert (links.count(), comparisons.value) == (n_links, 2999)
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
