@@ -98,6 +98,8 @@ def spot_signature_groups(
         _pruned_index(sets, percent),
         sets.selectExpr("doc_id", "set", "8 * n_signatures AS n_bytes"),
         lambda rows: _JaccardMatcher(rows, percent),
+        F.col("set"),
+        percent,
         block_bytes,
     )
     return label_groups(signed.drop("set"), sets, links)
