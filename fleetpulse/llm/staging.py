@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame
 from fleetpulse.session import overriding
 from fleetpulse.sources.workspace import scratch_folder, scratch_scope
 
-# Once a table is on shared storage, nothing reads the shuffles that made it.
-_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Once a table is on shared storage, nothing reads the shuffles that made it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The default is sized for short rows, and would hold tens of megabytes of text in each worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -33,6 +37,6 @@ def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/rows"
-    with overriding(spark, _DROP_SHUFFLES):
+    with overriding(spark, _SETTINGS):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
