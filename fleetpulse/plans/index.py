@@ -8,6 +8,7 @@ from fleetpulse import schemas
 from fleetpulse.operators.activity import newest_per_device
 from fleetpulse.operators.lookups import top_k_recent
 from fleetpulse.operators.retrieval import HITS_PER_TERM, ActivityIndex
+from fleetpulse.scale.skew import fits_broadcast
 from fleetpulse.sources.batch_table import BatchTable
 
 
@@ -45,7 +46,7 @@ class StoredIndex(ActivityIndex):
         if not self._devices.has(batch):
             latest = fresh.latest
             if self._devices.batches:
-                latest = newest_per_device(self.latest_of(latest).unionByName(latest))
+                latest = newest_per_device(self._devices.matching(latest).unionByName(latest))
             self._devices.upsert(latest, batch)
         if not self._models.has(batch):
             contenders = self.recent.drop("hit_rank").unionByName(fresh.recent_contenders())
@@ -53,7 +54,8 @@ class StoredIndex(ActivityIndex):
         return self
 
     def latest_of(self, wanted: DataFrame) -> DataFrame:
-        return self._devices.matching(wanted)
+        latest = self.latest
+        return latest if fits_broadcast(latest) else self._devices.matching(wanted)
 
     @property
     def latest(self) -> DataFrame:
