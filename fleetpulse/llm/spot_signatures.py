@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,9 +49,8 @@ def spot_signatures(text: str, spots: Spots = Spots()) -> Column:
     takes every word for one. A text without words has no signature.
     """
 
-    def sign(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in columns:
-            yield pa.concat_arrays([_sign(texts[rows], spots) for rows in slice_bounds(texts)])
+    def sign(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_sign(texts[rows], spots) for rows in slice_bounds(texts)])
 
     return F.arrow_udf(sign, "ARRAY<BIGINT>")(text_or_empty(text))
 
