@@ -138,7 +138,8 @@ def _normalize(requests: DataFrame) -> DataFrame:
     """Fill in the defaults, and name the ``search`` that answers each request.
 
     "No filter" becomes a filter on an empty field that every row has. A request without a limit
-    is a search of its own, since it has no ranking to share.
+    is a search of its own, since it has no ranking to share. Of the searches that pair with every
+    series, twelve at most therefore have a limit, and the others return all that they touch.
     """
     filtered = "condition_col <> '' AND condition_val <> ''"
     arguments = requests.selectExpr(
