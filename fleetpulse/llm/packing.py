@@ -1,18 +1,20 @@
 """Pack tokenised documents into training sequences of a fixed length.
 
-Only the histogram of piece lengths reaches the driver. The plan made from it says where the n-th
+Only counts of pieces by length are collected. The plan made from them says where the n-th
 piece of each length goes, so a piece finds its place from its length and its rank.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.arrays import literal_array
 from fleetpulse.llm.packing_plan import Run, plan_runs
 from fleetpulse.llm.staging import store
 from fleetpulse.llm.texts import offsets_of, ranges, slices, text_or_empty
@@ -23,8 +25,9 @@ WINDOW_TOKENS = 1024
 END_OF_DOCUMENT = 0
 MIN_FILL = 0.95
 
-# Pieces of one length are ranked in lanes, many for each task, since any length may be hot.
+# The pieces of a common length are ranked in several lanes, each well under a task's share.
 _LANES_PER_TASK = 8
+_MAX_LANES = 1 << 17
 
 _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
 
@@ -102,17 +105,19 @@ def _cut_pieces(
 def _place(pieces: DataFrame, window: int, min_fill: float) -> DataFrame:
     """Add ``position``: where the piece starts if all sequences are laid end to end."""
     spark = pieces.sparkSession
-    n_lanes = _LANES_PER_TASK * parallelism(spark)
-    lane = F.pmod(F.xxhash64("doc_id", "start", "doc_tokens"), F.lit(n_lanes))
+    histogram = dict(pieces.groupBy("length").count().collect())
+    lane_size = sum(histogram.values()) // min(_LANES_PER_TASK * parallelism(spark), _MAX_LANES) + 1
+    n_lanes = literal_array([histogram.get(n, 0) // lane_size + 1 for n in range(window + 1)])
+    lane = F.pmod(F.xxhash64("doc_id", "start", "doc_tokens"), n_lanes[F.col("length")])
     laned = pieces.withColumn("lane", lane)
-    lanes = store(laned.groupBy("length", "lane").count(), "lanes")
-    runs = plan_runs(dict(lanes.groupBy("length").sum("count").collect()), window, min_fill)
-    columns = np.array(runs, np.int64).reshape(-1, len(Run._fields)).T
-    # A few runs for each length, whatever the number of pieces.
-    plan = F.broadcast(spark.createDataFrame(pa.table(list(columns), names=Run._fields)))
-
-    through_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
-    firsts = lanes.select("length", "lane", (through_lane - F.col("count")).alias("before"))
+    lanes, seen = [], Counter()
+    for length, number, count in sorted(laned.groupBy("length", "lane").count().collect()):
+        lanes.append((length, number, seen[length]))
+        seen[length] += count
+
+    # At any size there are under window + _MAX_LANES lanes, and a few runs for each length.
+    firsts = _broadcast(spark, lanes, ["length", "lane", "before"])
+    plan = _broadcast(spark, plan_runs(histogram, window, min_fill), Run._fields)
     in_lane = Window.partitionBy("length", "lane").orderBy("doc_id", "start", "doc_tokens", "ids")
     return (
         laned.join(firsts, ["length", "lane"])
@@ -123,6 +128,11 @@ def _place(pieces: DataFrame, window: int, min_fill: float) -> DataFrame:
     )
 
 
+def _broadcast(spark: SparkSession, rows: Sequence[tuple], names: Sequence[str]) -> DataFrame:
+    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
+    return F.broadcast(spark.createDataFrame(pa.table(list(columns), names=names)))
+
+
 def _split_at_windows(placed: DataFrame, window: int, id_bytes: int) -> DataFrame:
     fits = f"least(length, {window} - position % {window})"
     parts = f"array(struct(0L AS skip, {fits} AS n), struct({fits} AS skip, length - {fits} AS n))"
