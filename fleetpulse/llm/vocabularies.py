@@ -24,7 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 # The native splitter runs out of stack on a run of about a million like characters.
-_NATIVE_SPLIT_CHARS = 250_000
+_LONG_RUN_CHARS = 100_000
 
 MODEL_VOCABULARY = "byte_bpe_50k.json"
 
@@ -59,7 +59,7 @@ def byte_pair_encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
         return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> np.ndarray:
-        if len(text) <= _NATIVE_SPLIT_CHARS:
+        if len(text) < _LONG_RUN_CHARS or not _has_long_run(text):
             return splitting_by(SPLIT_PATTERN).encode_to_numpy(text, disallowed_special=())
         merge = splitting_by("(?s).+").encode_ordinary
         parts = regex.finditer(SPLIT_PATTERN, text)
@@ -80,3 +80,9 @@ def count_tokens(docs: DataFrame, vocabulary: str = MODEL_VOCABULARY) -> DataFra
 
     texts = docs.drop("n_tokens").withColumn("text", text_or_empty())
     return texts.mapInArrow(count, texts.drop("text").schema.toNullable().add("n_tokens", "long"))
+
+
+def _has_long_run(text: str) -> bool:
+    starts = range(0, len(text) - _LONG_RUN_CHARS + 1, _LONG_RUN_CHARS)
+    stretches = (text[start : start + _LONG_RUN_CHARS] for start in starts)
+    return any(stretch.isspace() or " " not in stretch for stretch in stretches)

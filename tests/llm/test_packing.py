@@ -51,7 +51,7 @@ def test_the_fast_encoder_gives_the_tokenizers_ids(ids_of):
     encode, rng = byte_pair_encoder(read_ranks(MODEL_VOCABULARY)), random.Random(1)
     alphabet = " \t\n\r\x0b\x1c\x85\xa0 'sStdlmrve.,-09½éß語😀́"
     scrambled = ["".join(rng.choices(alphabet, k=40)) for _ in range(2000)]
-    huge = ["".join(scrambled) * 4, "a" + " " * 1_100_000 + "b", "ab" * 150_000]
+    huge = ["".join(scrambled) + " " * 1_100_000 + "b", "ab" * 150_000, f"a{' ' * 199_998}b"]
     for text in [*filter(None, ODD_TEXTS), *scrambled, *huge]:
         assert encode(text).tolist() == ids_of(text)[:-1]
 
