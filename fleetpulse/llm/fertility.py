@@ -7,7 +7,7 @@ script, so each has its own bands, taken from the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain as flatten
 
@@ -29,7 +29,7 @@ from fleetpulse.llm.texts import (
     text_or_empty,
     window_hashes,
 )
-from fleetpulse.llm.vocabularies import byte_pair_encoder, read_ranks, read_vocabulary
+from fleetpulse.llm.vocabularies import BytePairEncoder, read_ranks, read_vocabulary
 from fleetpulse.scale.skew import join_dimension
 
 REPEAT_WINDOW_WORDS = 5
@@ -104,14 +104,15 @@ def text_measures(rules: QualityRules = QualityRules()) -> Column:
     model = read_vocabulary(rules.fallback_vocabulary)
 
     def measure_all(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count_pairs = _byte_pair_counter(ranks)
+        pairs = BytePairEncoder(ranks)
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
 
         def measure(texts: pa.Array) -> pa.StructArray:
             words = Words(texts)
             distinct, codes = words.distinct()
             counts = _base_counts(texts, words, distinct, codes)
-            n_pairs = words.totals(count_pairs(distinct)[codes])
+            _, lengths = pairs.encode_words(pc.binary_replace_slice(distinct, 0, 0, " "))
+            n_pairs = words.totals(lengths[codes])
             n_tokens, fallback_share, entropy = _piece_measures(pieces, words, distinct, codes)
             fertility = {
                 "script": _main_script(words, distinct, codes),
@@ -236,20 +237,6 @@ def _main_script(words: Words, distinct: pa.Array, codes: np.ndarray) -> pa.Arra
     return pa.array(SCRIPTS).take(chars.reshape(shape).argmax(axis=1))
 
 
-def _byte_pair_counter(ranks: dict[bytes, int]) -> Callable[[pa.Array], np.ndarray]:
-    """A function that counts the tokens of each word, all in one call of the encoder."""
-    encode = byte_pair_encoder(ranks)
-    token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
-    token_bytes[list(ranks.values())] = list(map(len, ranks))
-
-    def count(distinct: pa.Array) -> np.ndarray:
-        ids = encode(" ".join(["", *distinct.to_numpy(zero_copy_only=False)]))
-        word_starts = offsets_of(pc.binary_length(distinct).to_numpy() + 1)
-        return np.diff(np.searchsorted(offsets_of(token_bytes[ids]), word_starts))
-
-    return count
-
-
 def _piece_measures(
     pieces: sentencepiece.SentencePieceProcessor,
     words: Words,

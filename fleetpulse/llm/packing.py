@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.arrays import literal_array
 from fleetpulse.llm.packing_plan import Run, plan_runs
 from fleetpulse.llm.staging import store
-from fleetpulse.llm.texts import offsets_of, ranges, slices, text_or_empty
-from fleetpulse.llm.vocabularies import MODEL_VOCABULARY, byte_pair_encoder, read_ranks
+from fleetpulse.llm.texts import binary_of, ranges, slices, text_or_empty
+from fleetpulse.llm.vocabularies import MODEL_VOCABULARY, BytePairEncoder, read_ranks
 from fleetpulse.session import parallelism
 
 WINDOW_TOKENS = 1024
@@ -58,7 +58,7 @@ def pack_documents(
     def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), narrow).astype("<u4")
-            wide = _binary(ids, batch["length"].to_numpy())
+            wide = binary_of(ids, batch["length"].to_numpy())
             yield batch.set_column(batch.schema.get_field_index("ids"), "ids", wide)
 
     return placed.mapInArrow(widen, placed.schema.toNullable())
@@ -80,13 +80,12 @@ def _cut_pieces(
     docs: DataFrame, window: int, ranks: dict[bytes, int], end_id: int, id_type: np.dtype
 ) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = byte_pair_encoder(ranks), np.array([end_id], np.uint32)
+        encoder = BytePairEncoder(ranks)
         for batch in slices(batches):
-            encoded = [encode(text) for text in batch["text"].to_pylist()]
-            ids = np.concatenate([part for body in encoded for part in (body, end)])
-            doc_tokens = np.array([*map(len, encoded)]) + 1
+            ids, counts = encoder.encode_texts(batch["text"])
+            ids, doc_tokens = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             n_pieces = -(-doc_tokens // window)
-            rows = np.repeat(np.arange(len(encoded)), n_pieces)
+            rows = np.repeat(np.arange(len(batch)), n_pieces)
             starts = ranges(np.zeros_like(n_pieces), n_pieces) * window
             lengths = np.minimum(doc_tokens[rows] - starts, window)
             yield pa.record_batch(
@@ -95,7 +94,7 @@ def _cut_pieces(
                     "start": starts,
                     "length": lengths,
                     "doc_tokens": doc_tokens[rows],
-                    "ids": _binary(ids.astype(id_type), lengths),
+                    "ids": binary_of(ids.astype(id_type), lengths),
                 }
             )
 
@@ -149,9 +148,3 @@ def _split_at_windows(placed: DataFrame, window: int, id_bytes: int) -> DataFram
             f"substring(ids, int(skip * {id_bytes} + 1), int(n * {id_bytes})) AS ids",
         )
     )
-
-
-def _binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    offsets = (offsets_of(lengths) * ids.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
-    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)

@@ -73,10 +73,9 @@ class Words:
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
         """Each non-empty range of words, joined by single spaces."""
-        whole = pa.ListArray.from_arrays([0, len(self.flat)], self.flat.cast(pa.binary()))
-        joined = pc.binary_join(whole, b" ")[0].as_py()
+        text = joined(self.flat, b" ")
         at = offsets_of(pc.binary_length(self.flat).to_numpy() + 1)
-        return (joined[a : b - 1] for a, b in zip(at[starts].tolist(), at[ends].tolist()))
+        return (text[a : b - 1] for a, b in zip(at[starts].tolist(), at[ends].tolist()))
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
@@ -109,6 +108,18 @@ def lists_of(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
 
 
+def binary_of(values: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+    """The bytes of ``counts[i]`` consecutive values for each row, without copying them."""
+    offsets = (offsets_of(counts) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+
+
+def joined(strings: pa.Array, separator: bytes = b"") -> bytes:
+    whole = pa.ListArray.from_arrays([0, len(strings)], strings.cast(pa.binary()))
+    return pc.binary_join(whole, separator)[0].as_py()
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     raw = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))

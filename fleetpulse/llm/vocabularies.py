@@ -5,17 +5,18 @@ from __future__ import annotations
 import base64
 import json
 import os
-from collections.abc import Callable, Iterator
-from functools import cache
+from collections.abc import Iterator
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
 
-from fleetpulse.llm.texts import slices, text_or_empty
+from fleetpulse.llm.texts import binary_of, joined, offsets_of, ranges, slices, text_or_empty
 
 # How byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -26,6 +27,9 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The native splitter runs out of stack on a run of about a million like characters.
 _LONG_RUN_CHARS = 100_000
 
+# The bytes with which no white space begins in UTF-8.
+_IS_VISIBLE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3], invert=True)
+
 MODEL_VOCABULARY = "byte_bpe_50k.json"
 
 
@@ -51,21 +55,49 @@ def read_ranks(file: str) -> dict[bytes, int]:
     }
 
 
-def byte_pair_encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids. The names of special tokens are ordinary text."""
+class BytePairEncoder:
+    """Turns texts into ids. The names of special tokens are ordinary text."""
 
-    @cache
-    def splitting_by(pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        encoding = partial(tiktoken.Encoding, "", mergeable_ranks=ranks, special_tokens={})
+        self._splitting_by = cache(lambda pattern: encoding(pat_str=pattern))
+        self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
-    def encode(text: str) -> np.ndarray:
+    def encode(self, text: str) -> np.ndarray:
         if len(text) < _LONG_RUN_CHARS or not _has_long_run(text):
-            return splitting_by(SPLIT_PATTERN).encode_to_numpy(text, disallowed_special=())
-        merge = splitting_by("(?s).+").encode_ordinary
+            return self._splitting_by(SPLIT_PATTERN).encode_to_numpy(text, disallowed_special=())
+        merge = self._splitting_by("(?s).+").encode_ordinary
         parts = regex.finditer(SPLIT_PATTERN, text)
         return np.fromiter((token for part in parts for token in merge(part[0])), np.uint32)
 
-    return encode
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words that each begin with one space, end to end, and how many each has."""
+        ids = self.encode(joined(words).decode())
+        word_starts = offsets_of(pc.binary_length(words).to_numpy())
+        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), word_starts))
+
+    def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``texts``, end to end, and how many each has.
+
+        No token reaches back over a space that stands before a visible character. The texts are
+        cut there, and apart from each one's opening, every distinct part is encoded only once.
+        """
+        data = np.frombuffer(joined(texts), np.uint8)
+        bounds = offsets_of(pc.binary_length(texts).to_numpy())
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        cuts = spaces[_IS_VISIBLE[data[spaces + 1]] & ~np.isin(spaces + 1, bounds, kind="table")]
+        firsts = np.searchsorted(cuts, bounds)
+        parts = binary_of(data, np.diff(np.insert(cuts, firsts, bounds)))
+        openings = firsts + np.arange(len(bounds))
+
+        words = parts.take(np.delete(np.arange(len(parts)), openings[:-1])).dictionary_encode()
+        ids, lengths = self.encode_words(words.dictionary)
+        opened = [self.encode(part.decode()) for part in parts.take(openings[:-1]).to_pylist()]
+        codes = np.insert(words.indices, firsts[:-1], len(lengths) + np.arange(len(opened)))
+        ids, lengths = np.concatenate([ids, *opened]), np.append(lengths, [*map(len, opened)])
+        in_order = ids[ranges(offsets_of(lengths)[codes], lengths[codes])]
+        return in_order, np.diff(offsets_of(lengths[codes])[openings])
 
 
 def count_tokens(docs: DataFrame, vocabulary: str = MODEL_VOCABULARY) -> DataFrame:
@@ -73,10 +105,10 @@ def count_tokens(docs: DataFrame, vocabulary: str = MODEL_VOCABULARY) -> DataFra
     ranks = read_ranks(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_pair_encoder(ranks)
+        encoder = BytePairEncoder(ranks)
         for batch in slices(batches):
-            counts = [len(encode(text)) + 1 for text in batch["text"].to_pylist()]
-            yield batch.drop_columns("text").append_column("n_tokens", pa.array(counts))
+            _, counts = encoder.encode_texts(batch["text"])
+            yield batch.drop_columns("text").append_column("n_tokens", pa.array(counts + 1))
 
     texts = docs.drop("n_tokens").withColumn("text", text_or_empty())
     return texts.mapInArrow(count, texts.drop("text").schema.toNullable().add("n_tokens", "long"))

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,7 @@ from fleetpulse.llm.packing_plan import combinations_filling, plan_runs, solve_r
 from fleetpulse.llm.queries import packed_pieces
 from fleetpulse.llm.vocabularies import (
     MODEL_VOCABULARY,
-    byte_pair_encoder,
+    BytePairEncoder,
     read_ranks,
     read_vocabulary,
 )
@@ -48,12 +49,14 @@ def fills(pieces: list, window: int) -> list[int]:
 
 
 def test_the_fast_encoder_gives_the_tokenizers_ids(ids_of):
-    encode, rng = byte_pair_encoder(read_ranks(MODEL_VOCABULARY)), random.Random(1)
+    encoder, rng = BytePairEncoder(read_ranks(MODEL_VOCABULARY)), random.Random(1)
     alphabet = " \t\n\r\x0b\x1c\x85\xa0 'sStdlmrve.,-09½éß語😀́"
     scrambled = ["".join(rng.choices(alphabet, k=40)) for _ in range(2000)]
     huge = ["".join(scrambled) + " " * 1_100_000 + "b", "ab" * 150_000, f"a{' ' * 199_998}b"]
-    for text in [*filter(None, ODD_TEXTS), *scrambled, *huge]:
-        assert encode(text).tolist() == ids_of(text)[:-1]
+    for texts in ([*ODD_TEXTS[1:], *scrambled], huge, [""], ["", "a ", "b", ""]):
+        ids, counts = encoder.encode_texts(pa.array(texts))
+        found = [[*part.tolist(), 0] for part in np.split(ids, np.cumsum(counts)[:-1])]
+        assert found == list(map(ids_of, texts))
 
 
 def test_combinations_are_all_partitions_into_three_parts_or_fewer():
