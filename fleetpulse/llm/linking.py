@@ -212,20 +212,23 @@ def _cohorts(labelled: DataFrame, block_bytes: int) -> DataFrame:
 def _cohort_tiles(shared: DataFrame, cohorts: DataFrame) -> DataFrame:
     """The pairs of blocks that need each document: its own with those of every cohort it meets."""
     placed = shared.join(cohorts, "doc_id")
-    present = placed.selectExpr(
-        "bucket",
-        "cohort AS other",
-        "n_blocks AS n_others",
-        "level AS other_level",
-        "if(settled, label, NULL) AS other_label",
+    described = F.expr(
+        "struct(cohort AS other, n_blocks AS n_others, level AS other_level, "
+        "if(settled, label, NULL) AS other_label)"
     )
-    present = store(present.distinct(), "present")
-    meetings = join_dimension(placed, present, ["bucket"], key_source=shared)
+    # An anchor has few cohorts, and they meet a document in many of its buckets alike. They stay
+    # in one list until those repeats are gone.
+    present = placed.groupBy("bucket", F.col("anchor").alias("other_anchor"))
+    present = store(present.agg(F.collect_set(described).alias("others")), "present")
+    may_link = f"NOT label <=> one.other_label AND level + one.other_level < {_LEVELS}"
     other_block = F.xxhash64("other", "part")
     return (
-        meetings.where(f"NOT label <=> other_label AND level + other_level < {_LEVELS}")
-        .select("doc_id", "label", "block", "other", "n_others")
-        .distinct()
+        join_dimension(placed, present, ["bucket"], key_source=shared)
+        .withColumn("others", F.expr(f"filter(others, one -> {may_link})"))
+        .where("size(others) > 0")
+        .groupBy("doc_id", "label", "level", "block", "other_anchor")
+        .agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
+        .select("*", F.inline("others"))
         .withColumn("part", F.explode(F.expr("sequence(0L, n_others - 1)")))
         .select(
             "doc_id",
