@@ -25,18 +25,21 @@ def match_terms(
 ) -> DataFrame:
     """Every distinct pair of a ``term`` and a ``text`` that contains it, as ``contains_term`` does.
 
-    A text can contain a term only if it contains the term's anchor, a stretch without wildcards.
-    Texts are indexed by their substrings of each anchor length, joined to the anchors, and then
-    checked against the whole term. Both sides must also agree in the ``within`` columns.
+    A text can contain a term only if it contains the term's anchor, a short stretch in which
+    ``_`` may leave characters open. Texts are indexed by their substrings in each shape that an
+    anchor has, joined to the anchors, and then checked against the whole term. Both sides must
+    also agree in the ``within`` columns.
     """
     fold = F.lower if ignore_case else F.col
-    pieces = [substrings(fold(text), length) for length in ANCHOR_LENGTHS]
+    anchored = measured(terms.select(*within, term).dropna().distinct(), "terms").withColumn(
+        "_anchor", term_anchor(fold(term))
+    )
+    # Anchors of n characters have at most 2 ** n shapes, so fewer than 300 are collected.
+    shapes = anchored.agg(F.collect_set(F.regexp_replace("_anchor", "[^_]", "x"))).first()[0]
+    pieces = [_in_shape(fold(text), shape) for shape in sorted(shapes) if shape]
     anchors = F.array_distinct(F.concat(F.array(F.lit("")), *pieces))
     distinct_texts = texts.select(*within, text).dropna().distinct()
     indexed = distinct_texts.withColumn("_anchor", F.explode(anchors))
-    anchored = measured(terms.select(*within, term).dropna().distinct(), "terms").withColumn(
-        "_anchor", _anchor(fold(term))
-    )
     return (
         join_dimension(indexed, anchored, [*within, "_anchor"])
         .where(contains_term(F.col(text), F.col(term), ignore_case))
@@ -72,14 +75,32 @@ def nearest_spellings(words: DataFrame, candidates: DataFrame, k: int) -> DataFr
     return top_k(pairs, "word", ["distance", "candidate"], k, "rank")
 
 
-def _anchor(term: Column) -> Column:
-    """The end of the term's longest literal stretch. Ends differ most, as in ``model x1``."""
-    stretches = F.transform(
-        F.split(term, r"[%_\\]"), lambda piece: F.struct(F.length(piece), piece.alias("piece"))
-    )
-    longest = F.array_max(stretches)["piece"]
-    fitting = [F.when(F.length(longest) >= length, length) for length in ANCHOR_LENGTHS]
-    return F.right(longest, F.coalesce(*fitting, F.lit(0)))
+def term_anchor(term: Column) -> Column:
+    """The end of a stretch of ``term`` that fixes the most characters, leaving the fewest open.
+
+    Ends differ most, as in ``model x1`` or ``model _a``.
+    """
+
+    def ranked_end(stretch: Column) -> Column:
+        fitting = [F.when(F.length(stretch) >= length, length) for length in ANCHOR_LENGTHS]
+        end = F.right(stretch, F.coalesce(*fitting, F.lit(0)))
+        return F.struct(F.length(F.translate(end, "_", "")), -F.length(end), end.alias("end"))
+
+    stretches = F.concat(F.split(term, r"[%\\]"), F.split(term, r"[%_\\]"))
+    return F.array_max(F.transform(stretches, ranked_end))["end"]
+
+
+def _in_shape(text: Column, shape: str) -> Column:
+    """The substrings of ``text`` as long as ``shape``, with ``_`` wherever that has one."""
+
+    def opened(piece: Column) -> Column:
+        for place, character in enumerate(shape, start=1):
+            if character == "_":
+                piece = F.overlay(piece, F.lit("_"), place)
+        return piece
+
+    pieces = substrings(text, len(shape))
+    return F.transform(pieces, opened) if "_" in shape else pieces
 
 
 def _at_each(text: Column, edit) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.scale import sketches
 from fleetpulse.scale.components import connected_components
-from fleetpulse.scale.matching import match_terms, nearest_spellings
+from fleetpulse.scale.matching import match_terms, nearest_spellings, term_anchor
 from fleetpulse.scale.ranking import number_rows, rank_within, sort_evenly, top_k
 from fleetpulse.scale.sequences import as_of_join, collapse_runs, overlap_levels, running
 from fleetpulse.scale.skew import find_hot_keys, join_dimension
@@ -196,6 +196,23 @@ def test_term_matching_finds_what_all_pairs_would(spark, ignore_case):
     assert_rows(pairs, [pair for pair in product(terms, texts) if occurs_in(*pair)])
 
 
+def test_terms_that_differ_only_after_a_wildcard_share_no_anchor(spark, either_size):
+    codes = [f"{number:03}" for number in range(200)]
+    terms = frame(spark, "term STRING", [(f"model _{code}",) for code in codes])
+    texts = frame(spark, "text STRING", [(f"a model x{code}",) for code in codes])
+    assert terms.select(term_anchor(F.col("term"))).distinct().count() == len(codes)
+    expected = [(f"model _{code}", f"a model x{code}") for code in codes]
+    assert_rows(match_terms(terms, "term", texts, "text"), expected)
+
+
+def test_an_escaped_wildcard_matches_only_itself(spark):
+    terms = frame(spark, "term STRING", zip([r"a\_bc", r"a\%bc", r"a\\_c"]))
+    texts = frame(spark, "text STRING", zip(["a_bc", "a%bc", "axbc", r"a\bc"]))
+    expected = [(r"a\_bc", "a_bc"), (r"a\%bc", "a%bc"), (r"a\\_c", r"a\bc")]
+    assert_rows(match_terms(terms, "term", texts, "text"), expected)
+    assert match_terms(terms.limit(0), "term", texts, "text").isEmpty()
+
+
 def test_nearest_spellings_equal_edit_distance_over_all_pairs(spark):
     def distance(a, b):
         if not a or not b:
