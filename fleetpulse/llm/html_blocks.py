@@ -16,6 +16,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("blockquote p pre".split())
 ITEMS = frozenset("caption dd dt figcaption li td th".split())
 ITEM_HOLDERS = frozenset("dl figure ol table tbody tfoot thead tr ul".split())
+ARTICLES = frozenset("article main".split())
 LANDMARKS = frozenset("aside dialog footer header menu nav".split())
 SECTIONS = frozenset(
     """address article body center details div fieldset form hgroup hr html main section
@@ -100,7 +101,25 @@ class _Element:
 
 def read_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed."""
+    return _describe(_Page(html))
+
+
+def read_examples(html: str) -> list[tuple[Block, bool]]:
+    """Blocks and whether the markup calls them content; none if it marks up no article.
+
+    Each block comes twice: as it is, and as it would be if no element said what it is for.
+    """
     page = _Page(html)
+    marked = _describe(page)
+    if not any(block.in_article and text[0].in_content for block, text in zip(marked, page.texts)):
+        return []
+    labels = [not (block.in_furniture or block.beside_article) for block in marked]
+    for element in page.elements:
+        element.is_furniture = element.is_content = False
+    return [*zip(marked, labels), *zip(_describe(page), labels)]
+
+
+def _describe(page: _Page) -> list[Block]:
     _mark_furniture(page.elements)
     body = _find_body(page.texts) or page.elements[0]
     marked = [element for element in body.lineage() if element.is_content]
@@ -197,7 +216,7 @@ class _Page:
         # An article within an article is a comment on it.
         is_extra = tag in LANDMARKS or tag == "form" or (tag == "article" and self.open[tag] > 0)
         element.is_furniture = is_extra or bool(words & FURNITURE_WORDS)
-        element.is_content = tag in ("article", "main") or bool(words & CONTENT_WORDS)
+        element.is_content = tag in ARTICLES or bool(words & CONTENT_WORDS)
         element.has_headline = tag == "h1"
         self.elements.append(element)
         self.open[tag] += 1
@@ -268,7 +287,8 @@ def _find_body(texts: list[tuple[_Element, str, int]]) -> _Element | None:
             holder = element
             for _ in range(2 * PATH_DEPTH):
                 only_wraps = holder.prose == chars or holder.tag in ITEM_HOLDERS
-                if not (holder.parent and (only_wraps or holder.tag in PARAGRAPHS)):
+                is_boundary = not holder.parent or holder.tag in ARTICLES
+                if is_boundary or not (only_wraps or holder.tag in PARAGRAPHS):
                     break
                 holder = holder.parent
             prose[holder] += chars

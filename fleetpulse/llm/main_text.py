@@ -18,29 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from fleetpulse.llm.block_classifier import PRIOR_WEIGHTS, log_odds
 from fleetpulse.llm.html_blocks import BLOCK_TYPE, read_blocks
 from fleetpulse.llm.texts import slices, text_or_empty
 
-# What each feature, from 0 to 1, adds to a block's log-odds of being content.
-WEIGHTS = {
-    "bias": -2.5,
-    "length": 1.5,
-    "link_share": -7.0,
-    "is_paragraph": 0.5,
-    "is_headline": 2.5,
-    "is_notice": -3.0,
-    "in_furniture": -16.0,
-    "in_article": 3.5,
-    "beside_article": -3.0,
-    "in_body": 3.5,
-}
-
-# A block of this many characters has the full ``length`` feature, and is no notice.
-LONG_BLOCK_CHARS = 200
-
-# Phrases of legal and commercial notices.
-NOTICE_PATTERN = r"(?i)©|all rights reserved|uses? cookies|privacy policy|^advertisement|^sponsored"
-
 # The cost of a cut between neighbours, and between siblings; it halves with each further step.
 ADJACENCY_COST = 0.25
 SIBLING_COST = 1.0
@@ -49,30 +30,31 @@ SIBLING_COST = 1.0
 _UNITS = 100
 
 
-def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = WEIGHTS) -> DataFrame:
+def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = PRIOR_WEIGHTS) -> DataFrame:
     """``page_id``, ``url`` and ``text`` for every row of ``pages``, from its ``html`` alone.
 
     The text is the content blocks in page order, with an empty line between them. It is empty for
-    a null page or one without content. Broken markup is read as far as it goes.
+    a null page or one without content. Broken markup is read as far as it goes. ``weights`` come
+    from ``fit_weights``; the default is the untrained classifier.
     """
     content = F.filter("blocks.text", lambda _, index: F.col("is_content")[index])
     text = F.array_join(content, "\n\n").alias("text")
     return label_blocks(pages, weights).select("page_id", "url", text)
 
 
-def label_blocks(pages: DataFrame, weights: Mapping[str, float] = WEIGHTS) -> DataFrame:
+def label_blocks(pages: DataFrame, weights: Mapping[str, float] = PRIOR_WEIGHTS) -> DataFrame:
     """Each page's ``blocks``, and in the same order their ``log_odds`` and ``is_content``."""
 
-    def label(log_odds: pa.Array, paths: pa.Array) -> pa.Array:
+    def label(scores: pa.Array, paths: pa.Array) -> pa.Array:
         cuts = (
             minimum_cut([round(_UNITS * value) for value in odds.as_py()], smoothness(path.as_py()))
-            for odds, path in zip(log_odds, paths)
+            for odds, path in zip(scores, paths)
         )
         return pa.array(cuts, pa.list_(pa.bool_()))
 
-    log_odds = F.transform("blocks", lambda block: _log_odds(block, weights))
+    scored = F.transform("blocks", lambda block: log_odds(block, weights))
     is_content = F.arrow_udf(label, "ARRAY<BOOLEAN>")("log_odds", "blocks.path")
-    return _parse(pages).withColumn("log_odds", log_odds).withColumn("is_content", is_content)
+    return _parse(pages).withColumn("log_odds", scored).withColumn("is_content", is_content)
 
 
 def smoothness(paths: Sequence[Sequence[int]]) -> list[dict[int, int]]:
@@ -142,14 +124,3 @@ def _parse(pages: DataFrame) -> DataFrame:
     sources = pages.select("page_id", "url", text_or_empty("html").alias("text"))
     schema = sources.drop("text").schema.toNullable().add("blocks", blocks_type)
     return sources.mapInArrow(parse, schema)
-
-
-def _log_odds(block: Column, weights: Mapping[str, float]) -> Column:
-    length = F.length(block["text"])
-    derived = {
-        "bias": F.lit(1),
-        "length": F.least(length / LONG_BLOCK_CHARS, F.lit(1.0)),
-        "is_notice": (length < LONG_BLOCK_CHARS) & block["text"].rlike(NOTICE_PATTERN),
-    }
-    features = ((derived[name] if name in derived else block[name], name) for name in weights)
-    return sum(feature.cast("double") * weights[name] for feature, name in features)

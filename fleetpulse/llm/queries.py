@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import sharding
+from fleetpulse.llm.block_classifier import fit_weights
 from fleetpulse.llm.fertility import judge_quality
 from fleetpulse.llm.language import UNDETERMINED, fit_dictionaries, identify_language
 from fleetpulse.llm.main_text import extract_main_text
@@ -124,6 +125,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article of each web page, without the boilerplate around it."""
-    extracted = extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    """The article of each web page, without its boilerplate, by a classifier trained on them."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    extracted = extract_main_text(pages, fit_weights(pages))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

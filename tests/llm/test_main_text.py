@@ -7,6 +7,7 @@ from itertools import combinations, product
 
 import pytest
 
+from fleetpulse.llm.block_classifier import PRIOR_WEIGHTS, fit_weights
 from fleetpulse.llm.main_text import extract_main_text, label_blocks, minimum_cut
 from fleetpulse.llm.queries import page_main_text
 from tests.llm.corpus import prose, sample_rows, with_clashing_columns
@@ -53,6 +54,7 @@ DETAILS = {
     "<p> one\n\t<b>tw</b>o<br>three <!-- <p>no</p> --></p><p> </p>": "one two three",
     "<ARTICLE><P title='a>b'>Up<UL><LI>1<LI>2</UL><![odd]><P><B>open": "Up\n\n1\n\n2\n\nopen",
     "just words": "just words",
+    f"<div>{NOISE}</div><article><p>One line.</p></article><div>{NOISE}</div>": "One line.",
     "<svg><title/></svg>1 < 2 <SCRIPT>a</b></Script >and <?x?>3 > 2<svg/>!": "1 < 2 and 3 > 2!",
     **{f"cut {opening * 200_000}": "cut" for opening in ("<a ", "<!--", '<p a="', "</", "<style")},
     f"<body hidden>&#{'0' * 5000}65;&#{'9' * 5000};": "A\ufffd",
@@ -64,9 +66,9 @@ DETAILS = {
 }
 
 
-def extracted(spark, pages) -> list[str]:
+def extracted(spark, pages, weights=PRIOR_WEIGHTS) -> list[str]:
     rows = frame(spark, PAGES, [(at, None, page) for at, page in enumerate(pages)])
-    return [text for _, _, text in sorted(rows_of(extract_main_text(rows)))]
+    return [text for _, _, text in sorted(rows_of(extract_main_text(rows, weights)))]
 
 
 def test_the_article_is_found_in_every_layout(spark):
@@ -78,6 +80,13 @@ def test_references_white_space_and_broken_markup(spark):
     assert extracted(spark, DETAILS) == list(DETAILS.values())
 
 
+def test_training_on_one_layout_spoils_no_other(spark, large_sample_dir):
+    weights = fit_weights(spark.read.parquet(f"{large_sample_dir}/pages.parquet"))
+    assert weights != PRIOR_WEIGHTS
+    expected = dict.fromkeys(LAYOUTS.values(), STORY_TEXT) | DETAILS
+    assert extracted(spark, expected, weights) == list(expected.values())
+
+
 def test_neighbours_overrule_the_classifier(spark):
     page = f"<article><p>{ONE}</p><p><a href='/x'>The full report</a></p><p>{TWO}</p></article>"
     row = label_blocks(frame(spark, PAGES, [(1, None, page)])).first()
