@@ -27,8 +27,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SILENT = frozenset("audio button canvas iframe noscript object select svg template video".split())
 
 # Words in a class, id or role that give away what an element is for.
-FURNITURE_WORDS = frozenset(
-    """ad ads adv advert advertisement alert aside banner breadcrumb breadcrumbs comment comments
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """adv alert aside banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer
     gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager
     pagination popup promo rail recommended related replies reply search share side sidebar signup
@@ -36,6 +37,17 @@ FURNITURE_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+# Headings that open a box of comments or of links to other pages.
+_BOX_HEADING = re.compile(
+    r"(\d+ |reader )?comments|\d+ (comment|replies|responses)|comments \(\d+\)"
+    r"|leave a (comment|reply)|related (articles|posts|stories)",
+    re.IGNORECASE,
+)
+
+# A headline with this much prose beside it heads a story, not a site's banner.
+_STORY_BLOCKS = 3
+_STORY_CHARS = 300
+
 # Markup that is never closed runs to the end of the page, which keeps the scan linear.
 _MARKUP = re.compile(
     r"""<!-- .*? (?: --> | \Z )
@@ -46,6 +58,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as has-comments or tag-social say something about an element, but not what it is.
+_MODIFIER = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)-\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read thousands of digits, and eight are already beyond any character.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -86,6 +100,7 @@ class _Element:
     is_furniture: bool = False
     is_content: bool = False
     in_content: bool = False
+    has_content: bool = False
     has_headline: bool = False
     prose: int = 0
 
@@ -115,7 +130,7 @@ def read_examples(html: str) -> list[tuple[Block, bool]]:
         return []
     labels = [not (block.in_furniture or block.beside_article) for block in marked]
     for element in page.elements:
-        element.is_furniture = element.is_content = False
+        element.is_furniture = element.is_content = element.has_content = False
     return [*zip(marked, labels), *zip(_describe(page), labels)]
 
 
@@ -176,7 +191,7 @@ class _Page:
         named = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
         if self.silenced:
             self.silenced_open[tag] += 1
-        elif tag not in VOID and (tag in SILENT or (named and _is_hidden(tag, named))):
+        elif tag not in VOID and (tag in SILENT or (named and _is_unread(tag, named))):
             self.silenced, self.silenced_open = tag, Counter([tag])
         elif tag == "a":
             self.link_owner = self.current if "href" in named else None
@@ -208,10 +223,8 @@ class _Page:
             self.link_chars += len(text.strip()) if self.link_owner else 0
 
     def _enter(self, tag: str, named: dict[str, str]) -> None:
-        number, words = len(self.elements), set()
-        if named and tag not in PAGE:
-            names = " ".join(named.get(key, "") for key in ("class", "id", "role", "itemprop"))
-            words = {word.lower() for word in _NAME_PARTS.findall(names)}
+        number = len(self.elements)
+        words = _name_words(named) if named and tag not in PAGE else set()
         element = _Element(tag, self.current, (number, *self.current.path)[:PATH_DEPTH], number)
         # An article within an article is a comment on it.
         is_extra = tag in LANDMARKS or tag == "form" or (tag == "article" and self.open[tag] > 0)
@@ -227,6 +240,7 @@ class _Page:
         parent.last = left.last
         parent.prose += left.prose
         parent.has_headline |= left.has_headline
+        parent.has_content |= left.has_content or left.is_content
         self.link_owner = None if self.link_owner is left else self.link_owner
         self.open[left.tag] -= 1
         self.current = parent
@@ -237,11 +251,24 @@ class _Page:
             link_chars = min(self.link_chars, len(text))
             self.texts.append((self.current, text, link_chars))
             self.current.prose += len(text) - link_chars
+            if self.current.tag in HEADINGS and _BOX_HEADING.fullmatch(text):
+                box = self.current.parent
+                box.is_furniture |= not (box.prose or box.is_content or self.current.has_headline)
         self.parts, self.link_chars = [], 0
 
 
-def _is_hidden(tag: str, named: dict[str, str]) -> bool:
-    """A page that hides itself as a whole only waits for its scripts."""
+def _name_words(named: dict[str, str]) -> set[str]:
+    names = " ".join(named.get(key, "") for key in ("class", "id", "role", "itemprop"))
+    return {word.lower() for word in _NAME_PARTS.findall(_MODIFIER.sub("", names))}
+
+
+def _is_unread(tag: str, named: dict[str, str]) -> bool:
+    """Whether an element is hidden, or an advert within a block.
+
+    A page that hides itself as a whole only waits for its scripts.
+    """
+    if tag in ("ins", "span") and _name_words(named) & ADVERT_WORDS:
+        return True
     hides = "hidden" in named or bool(_HIDING_STYLE.search(named.get("style", "")))
     return hides and tag not in PAGE
 
@@ -249,7 +276,7 @@ def _is_hidden(tag: str, named: dict[str, str]) -> bool:
 def _mark_furniture(elements: list[_Element]) -> None:
     """Hand each element's role down to its descendants.
 
-    A form, or an element named like ``has-sidebar``, that holds the headline and most of the
+    A form, or an element named like ``sidebar-left``, that holds the headline and most of the
     page's prose only wraps the page.
     """
     for element in elements[1:]:
@@ -280,8 +307,12 @@ def _headed_parent(body: _Element, elements: list[_Element]) -> _Element | None:
 
 
 def _find_body(texts: list[tuple[_Element, str, int]]) -> _Element | None:
-    """The element with the most prose directly in it, within marked-up content if there is any."""
-    prose = Counter()
+    """The element with the most prose directly in it.
+
+    A story under its own headline goes first, and then whatever lies in marked-up content.
+    """
+    prose, n_blocks = Counter(), Counter()
+    headed = {element.parent for element, _, _ in texts if element.tag == "h1"}
     for element, text, link_chars in texts:
         if not element.is_furniture and (chars := len(text) - link_chars):
             holder = element
@@ -292,9 +323,12 @@ def _find_body(texts: list[tuple[_Element, str, int]]) -> _Element | None:
                     break
                 holder = holder.parent
             prose[holder] += chars
+            n_blocks[holder] += 1
 
-    def merit(holder: _Element) -> tuple[bool, int]:
-        is_page = holder.tag in PAGE
-        return holder.in_content, prose[holder] * (3 if holder.has_headline and not is_page else 1)
+    def merit(holder: _Element) -> tuple[bool, bool, int]:
+        has_headline = holder.has_headline and holder.tag not in PAGE
+        is_long = prose[holder] >= _STORY_CHARS and n_blocks[holder] >= _STORY_BLOCKS
+        is_story = has_headline and holder in headed and is_long and not holder.has_content
+        return is_story, holder.in_content, prose[holder] * (3 if has_headline else 1)
 
     return max(prose, key=merit, default=None)

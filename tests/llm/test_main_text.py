@@ -46,6 +46,16 @@ LAYOUTS = {
     f"<div><p>{TWO}</p><form>Mail</form></div></div><div>{COMMENT}</div>",
     "headline above": f"<nav>{LINKS}</nav><h1>Title</h1><div class='entry-content'>"
     f"<p>{ONE}<p>Short.<p>{TWO}",
+    "teaser": f"<div>{STORY}</div><div><article><h3>More</h3><p>{NOISE}</p></article></div>",
+    "forum posts": f"<div>{STORY}</div><div><div class='post'>reader7<p>{NOISE}</p></div></div>",
+    "long comment": f"<div>{STORY}</div><div><div>reader7{f'<p>{NOISE}' * 9}</div>{COMMENT}</div>",
+    "headed comments": f"<main><div>{STORY}</div><div><h3>3 Comments</h3>{COMMENT * 3}</div>",
+    "inline adverts": f"<article><h1>Title</h1><p>{ONE}</p><ins class='adsbygoogle'>Buy</ins>"
+    f"<p>Short.<span class='ad'>Buy</span></p><p>{TWO}</p></article>",
+    "modifiers": f"<article class='has-comments tag-social'>{STORY}</article>"
+    f"<div id='comments'>{COMMENT * 9}</div>",
+    "long banner": f"<div><h1>Site</h1><p>{NOISE}<p>{NOISE}</p><article><h2>Title</h2><p>{ONE}"
+    f"<p>Short.<p>{TWO}</article></div>",
     "bare": f"<title>x</title><script>var s = '<p>no</p>'</script><style>p{{}}</style>{STORY}",
 }
 
