@@ -40,12 +40,15 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary of up to ``size`` characters for each ``lang``, the commonest language first.
 
-    It is made of excerpts from up to ``sample_texts`` distinct texts, chosen by their hash. Rows
-    without a label or a letter teach nothing. More than ``MAX_LANGUAGES`` labels are an error.
+    It is made of excerpts from up to ``sample_texts`` distinct texts, chosen by their hash, so
+    copies of a text do not change it. Rows without a label or a letter teach nothing. More than
+    ``MAX_LANGUAGES`` labels are an error.
     """
     usable = labelled.select("lang", text_or_empty())
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = dict(usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    totals = F.count("*").alias("n_rows"), F.count_distinct(F.xxhash64("text")).alias("n_texts")
+    commonest = usable.groupBy("lang").agg(*totals).orderBy(F.desc("n_rows"), "lang")
+    counts = {row.lang: row.n_texts for row in commonest.limit(MAX_LANGUAGES + 1).collect()}
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not counts:
@@ -59,7 +62,7 @@ def fit_dictionaries(
     excerpts = thinned.select("lang", F.substr("text", start, chars).alias("text")).distinct()
     sample = top_k(excerpts, "lang", [F.xxhash64("text"), "text"], sample_texts, "rank")
 
-    contents = {lang: [] for lang in sorted(counts, key=lambda lang: (-counts[lang], lang))}
+    contents = {lang: [] for lang in counts}
     for row in sorted(sample.collect(), key=lambda row: row.rank):
         contents[row.lang].append(_normalise(row.text))
     return {lang: b"".join(parts) for lang, parts in contents.items() if parts}

@@ -72,3 +72,11 @@ def test_held_out_labels_are_never_read(spark, sample_dir, tmp_path):
     docs.withColumn("lang", wrong).write.parquet(f"{tmp_path}/documents.parquet")
     expected = rows_of(compression_language(spark, sample_dir))
     assert_rows(compression_language(spark, str(tmp_path)), expected)
+
+
+def test_a_language_whose_texts_are_all_copies_is_still_learned(spark):
+    texts = {"en": "the weather is fine", "de": "das wetter ist gut", "fr": "il fait beau"}
+    once = spark.createDataFrame(list(texts.items()), "lang STRING, text STRING")
+    copied = once.selectExpr("*", "explode(sequence(1, 5000)) AS copy")
+    learned = fit_dictionaries(copied, sample_texts=2)
+    assert learned == {lang: f" {text} ".encode() for lang, text in texts.items()}
