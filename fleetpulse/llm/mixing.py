@@ -126,7 +126,7 @@ def mix_documents(
 
     A row can tell by itself whether it comes before its source's last draw, so no text is joined
     with the draws. Repeats keep their ``doc_id``. Rows that share an id, or have none, are told
-    apart by content, and identical rows are drawn equally often.
+    apart by content, and identical rows are drawn equally often. All columns stay as they are.
     """
     identity = F.xxhash64("doc_id", "text")
     sized = count_tokens(docs.select(identity.alias("doc_id"), "source", "text"), vocabulary)
@@ -136,14 +136,14 @@ def mix_documents(
         order = _visiting_order(F.pmod(shuffled, n_blocks), n_blocks, epoch, recipe.seed)
         return F.array(epoch, *order, shuffled)
 
-    last = F.max(turn(F.col("doc_id"), F.col("n_blocks"), F.col("epoch"))).alias("_last")
-    key, n_blocks = F.xxhash64("source").alias("_source"), F.col("n_blocks").alias("_n_blocks")
-    ends = store(draw_mixture(sized, recipe).groupBy(key, n_blocks).agg(last), "ends")
-    last_epoch = F.col("_last")[0].cast("int")
-    in_last_epoch = turn(identity, F.col("_n_blocks"), last_epoch) <= F.col("_last")
+    last = F.max(turn(F.col("doc_id"), F.col("n_blocks"), F.col("epoch"))).alias("last")
+    key = F.xxhash64("source").alias("key")
+    ends = store(draw_mixture(sized, recipe).groupBy(key, "n_blocks").agg(last), "ends")
+    last_epoch = F.col("last")[0].cast("int")
+    in_last_epoch = turn(F.col("identity"), F.col("n_blocks"), last_epoch) <= F.col("last")
     copies = F.explode(F.array_repeat(F.lit(0), last_epoch + in_last_epoch.cast("int")))
-    joined = join_dimension(docs.drop(*ends.columns).select("*", key), ends, ["_source"])
-    return joined.withColumn("_last", copies).drop(*ends.columns)
+    rows = docs.select(F.struct("*").alias("carried"), identity.alias("identity"), key)
+    return join_dimension(rows, ends, ["key"]).select("carried", copies).select("carried.*")
 
 
 def _visiting_order(

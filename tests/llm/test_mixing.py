@@ -97,3 +97,12 @@ def test_the_sample_mixture_follows_its_weights(spark, sample_dir):
     draws = temperature_mixture(spark, sample_dir).toPandas()
     shares = draws.groupby("source").n_tokens.sum() / draws.n_tokens.sum()
     assert (shares - draws.groupby("source").weight.first()).abs().max() < 0.01
+
+
+def test_columns_named_like_working_ones_survive_a_salted_join(spark, as_if_huge):
+    names = "_source _last _n_blocks _salt key last row identity".split()
+    columns = ("id AS doc_id", "'some words' AS text", "'web' AS source")
+    docs = spark.range(40).selectExpr(*columns, *(f"'theirs' AS `{name}`" for name in names))
+    mixed = mix_documents(docs)
+    assert mixed.columns == docs.columns
+    assert sorted(mixed.collect()) == docs.collect()
