@@ -92,6 +92,15 @@ def assign_shards(records: DataFrame, slot_map: SlotMap) -> DataFrame:
     return slotted.withColumn("shard", _literal(slot_map.shards)[F.col("virtual_slot")].cast("int"))
 
 
+def records_to_move(placed: DataFrame, slot_map: SlotMap) -> DataFrame:
+    """The rows of a sharded table that ``slot_map`` sends from ``old_shard`` to another ``shard``.
+
+    ``placed`` comes from ``assign_shards`` or ``write_shards``, under any earlier map.
+    """
+    moved = assign_shards(placed.withColumn("old_shard", F.col("shard")), slot_map)
+    return moved.where("shard != old_shard")
+
+
 def number_records(records: DataFrame, slot_map: SlotMap) -> DataFrame:
     """``assign_shards``, and each row's ``position`` in its shard, gapless from 0.
 

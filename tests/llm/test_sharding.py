@@ -14,6 +14,7 @@ from fleetpulse.llm.sharding import (
     number_records,
     plan_slots,
     rebalance,
+    records_to_move,
     weigh_records,
     write_shards,
 )
@@ -65,6 +66,17 @@ def test_rebalancing_moves_little_more_than_it_must(records, n_shards):
     assert sum(loads(both.where("shard != was"))) <= (must + 0.01) * sum(sizes)
 
 
+def test_moving_the_listed_records_gives_the_layout_of_the_new_map(spark, records, tmp_path):
+    before, path = plan_slots(records, 3), str(tmp_path / "shards")
+    write_shards(records, before, path)
+    placed, after = spark.read.parquet(path), rebalance(records, before, 4)
+    homes = dict(rows_of(placed.select("doc_id", "shard")))
+    moves = rows_of(records_to_move(placed, after).select("doc_id", "old_shard", "shard"))
+    assert all(homes[doc_id] == old != new for doc_id, old, new in moves)
+    homes |= {doc_id: new for doc_id, _, new in moves}
+    assert_rows(assign_shards(records, after).select("doc_id", "shard"), homes.items())
+
+
 def test_every_version_of_the_map_is_kept(spark, records, tmp_path):
     first = plan_slots(records, 3)
     second = rebalance(records, first, 4)
