@@ -20,6 +20,7 @@ from fleetpulse.llm.trigrams import (
     posting_block,
     search_index,
     trigram_query,
+    vocabulary_of,
 )
 
 PLACEHOLDER = "[REDACTED]"
@@ -72,17 +73,24 @@ RULES = (
 
 
 def scan_secrets(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, name: str = "secrets"
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    name: str = "secrets",
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """Add or replace the column ``name`` in every row of ``docs`` (``doc_id``, ``text``).
 
     It lists each match's ``start`` and exclusive ``end`` in code points, its ``kind``, and the
     number of its ``rule``, ordered by start and rule. Matches of different rules may overlap.
     A row's result depends on its own text alone, even if its id is null or repeated.
+
+    ``index`` is what ``write_index`` stored, and must cover every row with its present text.
+    Without it, the trigrams of ``rules`` are indexed now.
     """
     queries = {rule: query for rule in rules if (query := trigram_query(rule.pattern))}
-    vocabulary = set().union(*(query.trigrams() for query in queries.values()))
-    found = search_index(build_index(docs, vocabulary), list(queries.values()))
+    if index is None:
+        index = build_index(docs, vocabulary_of(queries.values()))
+    found = search_index(index, list(queries.values()))
     candidates = store(found.toDF("_block", "_candidates"), "candidates")
 
     def verified(number: int, rule: Rule) -> Column:
@@ -101,6 +109,7 @@ def redact_secrets(
     rules: Sequence[Rule] = RULES,
     name: str = "secrets",
     placeholder: str = PLACEHOLDER,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """``scan_secrets``, with ``placeholder`` in ``text`` for each stretch that holds secrets.
 
@@ -122,7 +131,7 @@ def redact_secrets(
     hidden_to = F.array_prepend(_running(secrets["end"], F.greatest), 0)
     redacted = _let(rewrite, F.split("text", ""), hidden_to)
     text = F.when(F.size(secrets) > 0, redacted).otherwise(F.col("text"))
-    return scan_secrets(docs, rules, name).withColumn("text", text)
+    return scan_secrets(docs, rules, name, index).withColumn("text", text)
 
 
 def _matches(rule: Rule, number: int) -> Column:

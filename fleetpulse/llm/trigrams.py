@@ -3,6 +3,9 @@
 This follows Cox, "Regular Expression Matching with a Trigram Index" (2012). A posting list is cut
 into blocks of 64 consecutive ids and each block is one bitmap, so a common trigram is no hot key,
 and a Boolean query is a few bitwise operations for each block. Case is ignored throughout.
+
+A single scan needs only the trigrams of its own rules. An index of all trigrams costs more, but is
+written once and serves rules that do not exist yet.
 """
 
 from __future__ import annotations
@@ -17,11 +20,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.staging import store
+from fleetpulse.sources.workspace import scratch_scope
+
 _BLOCK_BITS = 6
 
 # A part of a pattern with more spellings than this is treated as matching anything.
 _MAX_SPELLINGS = 8
 
+# Queries name only printable ASCII, so no other trigram is posted.
+_EVERY_TRIGRAM = "(?=([ -~]{3}))"
+
+# A text is listed in stretches that overlap by two characters, which bounds a row's trigrams.
+_EVERY_STRETCH = "(?s)(?=(.{3,4098})).{1,4096}"
+
 
 class Query(NamedTuple):
     """A text must satisfy all ``terms``, or any of them. A term is a trigram or another query."""
@@ -46,6 +58,11 @@ def trigram_query(pattern: str) -> Query | None:
         return None
 
 
+def vocabulary_of(queries: Iterable[Query]) -> set[str]:
+    """The trigrams whose postings answer all of ``queries``."""
+    return set().union(*(query.trigrams() for query in queries))
+
+
 def posting_block() -> Column:
     """The block of a row's ``doc_id``. Rows that share an id, or have none, share a posting."""
     return F.shiftright(_posting_id(), _BLOCK_BITS)
@@ -56,23 +73,38 @@ def is_posted(bitmap: Column) -> Column:
     return F.getbit(bitmap, _posting_bit()) == 1
 
 
-def build_index(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
-    """The postings of ``vocabulary`` in ``docs``: ``trigram``, ``block`` and ``bitmap``."""
-    trigrams = F.lit(sorted(vocabulary)).cast("ARRAY<STRING>")
+def build_index(docs: DataFrame, vocabulary: Iterable[str] | None = None) -> DataFrame:
+    """The postings of ``vocabulary``, or of every trigram: ``trigram``, ``block`` and ``bitmap``.
 
-    def found_in(text: Column) -> Column:
-        return F.filter(trigrams, lambda trigram: F.contains(text, trigram))
-
-    # Passing the text through a lambda folds its case once, not once for each trigram.
-    found = F.explode(F.transform(F.array(F.lower("text")), found_in)[0])
+    A null text, or one of under three characters, has none.
+    """
     member = F.call_function("shiftleft", F.lit(1).cast("long"), _posting_bit())
-    block = posting_block().alias("block")
-    posted = docs.select(found.alias("trigram"), block, member.alias("bit"))
+    texts = docs.select("text", posting_block().alias("block"), member.alias("bit"))
+    if vocabulary is None:
+        stretches = F.regexp_extract_all(F.lower("text"), F.lit(_EVERY_STRETCH))
+        texts = texts.withColumn("text", F.explode(stretches))
+        found = F.array_distinct(F.regexp_extract_all("text", F.lit(_EVERY_TRIGRAM)))
+    else:
+        found = _trigrams_among(vocabulary)
+    posted = texts.select(F.explode(found).alias("trigram"), "block", "bit")
     return posted.groupBy("trigram", "block").agg(F.bit_or("bit").alias("bitmap"))
 
 
+def write_index(docs: DataFrame, path: str) -> None:
+    """Store the postings of every trigram as a new Parquet table.
+
+    They are clustered by trigram, so a search skips the row groups of all but its own.
+    """
+    with scratch_scope():
+        postings = store(build_index(docs), "postings")
+        postings.orderBy("trigram", "block").write.parquet(path, compression="zstd")
+
+
 def search_index(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
-    """For each ``block`` with a candidate, ``bitmaps``: the candidates of each query in turn."""
+    """For each ``block`` with a candidate, ``bitmaps``: the candidates of each query in turn.
+
+    ``index`` may be the union of several, each built on a part of the documents.
+    """
 
     def evaluate(term: Query | str) -> Column:
         if isinstance(term, str):
@@ -80,13 +112,25 @@ def search_index(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
         parts = map(evaluate, term.terms)
         return reduce(lambda a, b: a.bitwiseAND(b) if term.needs_all else a.bitwiseOR(b), parts)
 
+    wanted = index.where(F.col("trigram").isin(sorted(vocabulary_of(queries))))
+    merged = wanted.groupBy("trigram", "block").agg(F.bit_or("bitmap").alias("bitmap"))
     postings = F.map_from_entries(F.collect_list(F.struct("trigram", "bitmap")))
-    blocks = index.groupBy("block").agg(postings.alias("postings"))
+    blocks = merged.groupBy("block").agg(postings.alias("postings"))
     bitmaps = F.array(*map(evaluate, queries)).cast("ARRAY<BIGINT>")
     found = blocks.select("block", bitmaps.alias("bitmaps"))
     return found.where(F.exists("bitmaps", lambda bitmap: bitmap != 0))
 
 
+def _trigrams_among(vocabulary: Iterable[str]) -> Column:
+    trigrams = F.lit(sorted(vocabulary)).cast("ARRAY<STRING>")
+
+    def found_in(text: Column) -> Column:
+        return F.filter(trigrams, lambda trigram: F.contains(text, trigram))
+
+    # Passing the text through a lambda folds its case once, not once for each trigram.
+    return F.transform(F.array(F.lower("text")), found_in)[0]
+
+
 def _posting_id() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
 

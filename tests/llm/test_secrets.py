@@ -10,8 +10,15 @@ from hypothesis import strategies as st
 
 from fleetpulse.llm.queries import secret_spans
 from fleetpulse.llm.secrets import RULES, Rule, redact_secrets, scan_secrets
-from fleetpulse.llm.trigrams import Query, build_index, search_index, trigram_query
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, sample_rows, with_clashing_columns
+from fleetpulse.llm.trigrams import Query, build_index, search_index, trigram_query, write_index
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    documents,
+    sample_rows,
+    windows_of,
+    with_clashing_columns,
+)
 from tests.support import assert_rows, executed_plan, frame, rows_of
 
 # All credentials in this file are made up for the tests.
@@ -95,6 +102,34 @@ def test_spans_equal_those_of_running_every_rule_on_every_text(spark, either_siz
     assert {span[3] for spans in found.values() for span in spans} == {rule.kind for rule in RULES}
 
 
+def test_the_full_index_posts_every_trigram_of_long_and_odd_texts(spark):
+    rng = random.Random(1)
+    letters = [*map(chr, range(0x20, 0x7F)), "\n", "é", "😀"]
+    lengths = (2, 3, 4096, 4097, 4098, 4099, 9000)
+    texts = [*ODD_TEXTS, *("".join(rng.choices(letters, k=length)) for length in lengths)]
+    expected = {}
+    for doc_id, text in enumerate(texts):
+        for trigram in map("".join, windows_of(list((text or "").lower()), 3)):
+            if trigram.isascii() and trigram.isprintable():
+                expected[trigram] = expected.get(trigram, 0) | 1 << doc_id
+    index = build_index(with_clashing_columns(documents(spark, texts)))
+    assert_rows(index.select("trigram", "bitmap"), expected.items())
+
+
+def test_indexes_stored_in_parts_serve_a_rule_written_later(spark, tmp_path):
+    texts = [*EXAMPLES.values(), "see Ticket-12345", "a ticket", None]
+    docs = documents(spark, texts, [None, 7, 7, *range(len(texts) - 3)])
+    for number, part in enumerate(("length(text) < 30", "length(text) >= 20")):
+        write_index(docs.where(part), f"{tmp_path}/part={number}")
+    index, later = spark.read.parquet(str(tmp_path)), Rule("ticket", r"Ticket-\d{5}")
+    scanned = scan_secrets(docs, [*RULES, later], index=index).collect()
+    expected = {text: plain_spans(text) for text in texts}
+    expected["see Ticket-12345"] = [(4, len(RULES), 16, "ticket")]
+    assert {row.text: [tuple(span) for span in row.secrets] for row in scanned} == expected
+    plan = executed_plan(search_index(index, [trigram_query(later.pattern)]))
+    assert "PushedFilters: [In(trigram" in plan
+
+
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     cases = [
         (f'😀 token = "{HEX}" and {ACCESS}.', '😀 [REDACTED]" and [REDACTED].'),
