@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse import schemas
@@ -64,9 +64,10 @@ def archive_activity(
     finish_moves()
     batch = f"before-{cutoff.astimezone(UTC):%Y%m%dT%H%M%S%f}"
     if not archive.has(batch):
-        old = table.read().where(F.isnull("timestamp") | (F.col("timestamp") < cutoff))
-        archive.append(old.exceptAll(_cited(old, ActivityIndex(table.read()))), batch)
-        finish_moves()
+        is_old = F.isnull("timestamp") | (F.col("timestamp") < cutoff)
+        cited, expired = _split_cited(table.read(), is_old)
+        archive.append(expired, batch)
+        table.replace_where(is_old, cited, batch)
     served = table.read().withColumn("tier", F.lit("served"))
     return served.union(archive.read().withColumn("tier", F.lit("archive")))
 
@@ -89,12 +90,23 @@ def _restated_rows(stored: DataFrame, logs: DataFrame, registry: DataFrame) -> D
     return updated.unionByName(added, allowMissingColumns=True)
 
 
-def _cited(rows: DataFrame, index: ActivityIndex) -> DataFrame:
-    """Those of ``rows`` that ``index`` holds; of identical ones, as many as it holds."""
+def _split_cited(activity: DataFrame, is_old: Column) -> tuple[DataFrame, DataFrame]:
+    """The old rows that the index of ``activity`` holds, and all other old rows.
+
+    Of identical rows, as many are cited as the index holds. Only the rows that hash like a cited
+    one are compared and ranked; the bulk is told apart by that hash alone.
+    """
+    index = ActivityIndex(activity)
     row = F.struct(*schemas.ACTIVITY_COLUMNS).alias("row")
-    places = index.recent.groupBy(row).count().union(index.latest.select(row, F.lit(1)))
+    recent, latest = index.recent.where(is_old), index.latest.where(is_old)
+    places = recent.groupBy(row).count().union(latest.select(row, F.lit(1)))
     held = places.groupBy("row").agg(F.max("count").alias("n_places"))
     keyed = materialize(held.withColumn("key", F.xxhash64("row")), "cited")
-    found = join_dimension(rows.withColumn("key", F.xxhash64(row)), keyed, ["key"])
+
+    old, keys = activity.where(is_old).withColumn("key", F.xxhash64(row)), keyed.select("key")
+    alike = materialize(join_dimension(old, keys, ["key"], "left_semi"), "alike")
+    unlike = join_dimension(old, keys, ["key"], "left_anti").select(*activity.columns)
+    found = join_dimension(alike, keyed, ["key"])
     ranked = top_k(found.where(row == F.col("row")), "row", ["log_id"], index.k, "place")
-    return ranked.where("place <= n_places").select(*rows.columns)
+    cited = ranked.where("place <= n_places").select(*activity.columns)
+    return cited, unlike.union(alike.select(*activity.columns).exceptAll(cited))

@@ -17,13 +17,16 @@ from fleetpulse.functions.arrays import count_below, literal_array
 from fleetpulse.functions.times import DAY, period_number
 from fleetpulse.scale.skew import join_dimension, measured
 from fleetpulse.sources.batch_table import LISTING, BatchLog
-from fleetpulse.sources.workspace import hadoop_path, time_statistics
+from fleetpulse.sources.workspace import hadoop_path, small_splits, time_statistics
 
 # This many small files of one day and of like size are merged, so a row is rewritten only a
 # logarithmic number of times.
 FILES_PER_MERGE = 32
 ROWS_PER_FILE = 1 << 20
 
+# A writing task sorts all that it reads, which takes some twenty times its size in Parquet.
+_BYTES_PER_SORT = 16 << 20
+
 
 class _File(NamedTuple):
     """``ranges`` holds for each indexed column its least and greatest value, and if any is null."""
@@ -95,6 +98,16 @@ class HistoryTable(BatchLog):
 
         self._commit(batch, write)
 
+    def replace_where(self, condition: Column, rows: DataFrame, batch: int | str) -> None:
+        """Add ``rows`` in place of all stored rows that meet ``condition``, shuffling none."""
+
+        def write(folder: str) -> None:
+            touched = self._meeting(condition)
+            left = self._scan(touched).where(~condition.eqNullSafe(True))
+            self._publish(folder, self._write(left.union(self._typed(rows)), folder), touched)
+
+        self._commit(batch, write)
+
     @cached_property
     def _files(self) -> list[_File]:
         return [_File(*fields) for fields in self._listing() or []]
@@ -141,14 +154,21 @@ class HistoryTable(BatchLog):
         found = self._by_key(located, wanted, "left_semi").agg(F.collect_set("_file")).first()[0]
         return [file for file in candidates if file.name in found]
 
+    def _meeting(self, condition: Column) -> list[_File]:
+        if not self._files:
+            return []
+        located = self.read().where(condition).select(_file_name())
+        found = set(located.agg(F.collect_set("_file")).first()[0])
+        return [file for file in self._files if file.name in found]
+
     def _write(self, rows: DataFrame, folder: str) -> list[_File]:
         path = f"{folder}/{uuid4().hex}"
         day = period_number(self.dated_by, DAY) if self.dated_by else F.lit(0).cast("long")
         dated = self._typed(rows).withColumn("day", day).sortWithinPartitions("day", *self.indexed)
-        with time_statistics(rows):
+        with time_statistics(rows), small_splits(rows.sparkSession, _BYTES_PER_SORT):
             dated.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path, partitionBy="day")
         values = map(self._comparable, self.indexed)
-        ranges = (F.struct(F.min(value), F.max(value), F.max(value.isNull())) for value in values)
+        ranges = (F.struct(F.min(value), F.max(value), _any_null(value)) for value in values)
         files = self.spark.read.schema(dated.schema).parquet(path).groupBy(_file_name(), "day")
         return [_File(*row[:3], row[3:]) for row in files.agg(F.count("*"), *ranges).collect()]
 
@@ -170,6 +190,11 @@ class HistoryTable(BatchLog):
         self._files = files
 
 
+def _any_null(value: Column) -> Column:
+    """Aggregate. Beside a set, Spark finds the range of a string without sorting all rows."""
+    return F.array_contains(F.collect_set(value.isNull()), True)
+
+
 def _file_name() -> Column:
     """A row's file, relative to the table."""
     return F.substring_index("_metadata.file_path", "/", -4).alias("_file")

@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -103,6 +104,21 @@ def largest_task_share(result: DataFrame) -> float:
     return max(tasks.values()) / tasks.total()
 
 
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Spark's metrics for each stage that ``work`` runs."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return [engine.statusStore().lastStageAttempt(stage) for stage in sorted(stages)]
+
+
 def _sort_key(row: tuple) -> list:
     exact_first = sorted(enumerate(row), key=lambda cell: isinstance(cell[1], float))
     return [(index, value is not None, value) for index, value in exact_first]

@@ -10,12 +10,17 @@ from fleetpulse.operators.activity import enrich_logs
 from fleetpulse.operators.retrieval import ActivityIndex
 from fleetpulse.plans.assistant import ground_questions
 from fleetpulse.plans.index import StoredIndex
-from fleetpulse.plans.upkeep import activity_table, archive_activity, restate_activity
+from fleetpulse.plans.upkeep import (
+    LOGGED_ACTIVITY,
+    activity_table,
+    archive_activity,
+    restate_activity,
+)
 from fleetpulse.sources.files import scan_activity
 from fleetpulse.sources.history_table import HistoryTable
 from fleetpulse.sources.tables import read_fleet
 from tests import small_fleet
-from tests.support import assert_rows, at, counting_reads, frame, rows_of
+from tests.support import assert_rows, at, counting_reads, frame, rows_of, stages_of
 
 STORED = ("log_id", *schemas.ACTIVITY_COLUMNS)
 QUESTIONS = "question_id BIGINT, message STRING"
@@ -68,6 +73,20 @@ def test_archiving_survives_a_stop_and_keeps_every_answer(
     assert_rows(served.recent, rows_of(index.recent))
 
 
+def test_archiving_does_not_shuffle_the_rows_that_it_moves(spark, tmp_path):
+    path, archive = str(tmp_path / "activity"), str(tmp_path / "archive")
+    busy = [(f"L{n}", "A", "m", "x", at(minutes=n), "online") for n in range(3000)]
+    undated = [("U", "B", "n", "x", None, None)] * 7
+    activity_table(spark, path).append(frame(spark, LOGGED_ACTIVITY, busy + undated), "first")
+
+    def move():
+        return archive_activity(spark, path, archive, at(minutes=2900))
+
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages_of(spark, move)) < 300
+    served = [(*row, "served") for row in busy[2900:] + undated[:5]]
+    assert_rows(move(), served + [(*row, "archive") for row in busy[:2900] + undated[5:]])
+
+
 def test_an_updated_index_equals_a_rebuilt_one(spark, either_size, awkward_dir, tmp_path):
     logs, registry = read_fleet(spark, awkward_dir)
     for part in (0, 1, 1, 2):
