@@ -14,7 +14,14 @@ from fleetpulse.plans.loads import (
     tally_dated_activity,
 )
 from fleetpulse.plans.registry import InvalidRegistryError, StoredRegistry
-from fleetpulse.plans.reports import online_report, query_activity, summary_report
+from fleetpulse.plans.reports import (
+    ONLINE_REPORT,
+    online_report,
+    query_activity,
+    run_sql_reports,
+    summary_report,
+)
+from fleetpulse.scale import ranking
 from fleetpulse.sources.files import stream_parquet
 from tests import small_fleet
 from tests.support import assert_rows, at, executed_plan, frame, rows_of
@@ -112,3 +119,22 @@ def test_every_row_is_accepted_or_quarantined(spark, logs, registry, tmp_path):
     assert spark.read.parquet(str(tmp_path / "verdict=accepted")).count() == 10
     assert quarantine_logs(logs.where("log_id = 'L0'"), registry, str(tmp_path)).isEmpty()
     assert spark.read.parquet(str(tmp_path)).count() == 1
+
+
+@pytest.fixture
+def busy_device(spark, tmp_path, monkeypatch) -> tuple[str, list[tuple]]:
+    """A stored activity table with twenty tasks' worth of similar rows, and those rows in order."""
+    monkeypatch.setattr(ranking, "ROWS_PER_SORT", 100)
+    rows = [("A", "m", "x", at(minutes=n), "online") for n in range(2000)]
+    frame(spark, schemas.ACTIVITY, rows[::-1]).write.parquet(str(tmp_path / "activity"))
+    return str(tmp_path / "activity"), rows
+
+
+def test_sql_reports_sort_a_bounded_number_of_rows_per_task(spark, busy_device, tmp_path):
+    path, rows = busy_device
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    run_sql_reports(spark, path, [ONLINE_REPORT], str(tmp_path))
+    parts = [rows_of(pq.read_table(file)) for file in sorted(tmp_path.glob("report-1/*.parquet"))]
+    assert max(map(len, parts)) <= 200
+    assert sum(parts, []) == rows
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
