@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.arrays import count_below, literal_array
 from fleetpulse.functions.times import DAY, period_number
-from fleetpulse.scale.skew import join_dimension, measured
+from fleetpulse.scale.skew import fits_unpacked, join_dimension, measured
 from fleetpulse.sources.batch_table import LISTING, BatchLog
 from fleetpulse.sources.workspace import hadoop_path, small_splits, time_statistics
 
@@ -118,7 +118,8 @@ class HistoryTable(BatchLog):
 
     def _by_key(self, rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
         keys = measured(wanted.select(*self.keys).distinct(), "keys")
-        return join_dimension(rows, keys, self.keys, how).select(*rows.columns)
+        joined = join_dimension(rows, keys, self.keys, how, may_broadcast=fits_unpacked(keys))
+        return joined.select(*rows.columns)
 
     def _comparable(self, name: str) -> Column:
         is_time = self.schema[name].dataType.typeName() == "timestamp"

@@ -119,6 +119,28 @@ def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     return [engine.statusStore().lastStageAttempt(stage) for stage in sorted(stages)]
 
 
+def largest_broadcast(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows of the largest table that ``work`` broadcasts."""
+    events, store = spark._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def next_execution() -> int:
+        events.waitUntilEmpty()
+        done = store.executionsList()
+        return 0 if done.isEmpty() else done.last().executionId() + 1
+
+    first, sizes = next_execution(), ["0"]
+    work()
+    for execution in range(first, next_execution()):
+        values = store.executionMetrics(execution).mkString("\0").split("\0")
+        by_id = dict(value.split(" -> ", 1) for value in values if value)
+        for node in as_java(store.planGraph(execution).allNodes()):
+            if node.name() == "BroadcastExchange":
+                ids = {metric.name(): metric.accumulatorId() for metric in as_java(node.metrics())}
+                sizes.append(by_id.get(str(ids["number of output rows"]), "0"))
+    return max(int(size.replace(",", "")) for size in sizes)
+
+
 def _sort_key(row: tuple) -> list:
     exact_first = sorted(enumerate(row), key=lambda cell: isinstance(cell[1], float))
     return [(index, value is not None, value) for index, value in exact_first]

@@ -10,18 +10,31 @@ from random import Random
 from fleetpulse import schemas
 from fleetpulse.plans.loads import CorrectedLogs
 from fleetpulse.queries import ingest_sql, streams_sql
+from fleetpulse.session import overriding
 from fleetpulse.sources import history_table
 from fleetpulse.sources.files import read_current
 from fleetpulse.sources.history_table import HistoryTable
+from fleetpulse.sources.workspace import materialize
 from fleetpulse.streaming.activity import ActivityEtl, HourlyStatus
 from fleetpulse.streaming.assistant import ResponseTimeouts
 from fleetpulse.streaming.relay import Relay
 from tests import small_fleet
-from tests.support import assert_matches_sql, assert_rows, at, frame, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    frame,
+    largest_broadcast,
+    write_tables,
+)
 
 PAIRS = "key STRING, value INT"
 N_BATCHES = 25
 
+# So many keys are within this threshold as Parquet, but not in memory.
+MANY_KEYS = 3000
+LOW_THRESHOLD = {"spark.sql.autoBroadcastJoinThreshold": "100k"}
+
 
 def delivery(number: int) -> dict[str, list[tuple]]:
     """Made-up traffic of six hours, with rows that are late, resent, undated or never completed."""
@@ -135,3 +148,15 @@ def test_small_files_are_merged_and_readers_see_only_the_current_ones(spark, tmp
         table.append(frame(spark, PAIRS, [("a", batch)]), batch)
     assert len(table.read().inputFiles()) <= 4
     assert_rows(read_current(spark, str(tmp_path)), [("a", batch) for batch in range(9)])
+
+
+def test_many_changed_hours_are_not_broadcast(spark, tmp_path):
+    hours = [at(hours=n) for n in range(30)]
+    sites = [(f"D{n}", "m", f"site {n}") for n in range(MANY_KEYS // len(hours))]
+    logs = [(None, device, hour, "online", hour) for device, *_ in sites for hour in hours]
+    job = HourlyStatus(frame(spark, schemas.REGISTRY, sites), str(tmp_path))
+    rows = materialize(job.prepare(frame(spark, schemas.LOGS, logs)))
+    with overriding(spark, LOW_THRESHOLD):
+        job.process(rows, 0)
+        assert largest_broadcast(spark, lambda: job.process(rows, 1)) == len(sites)
+    assert_rows(job.result(), [(site, hour, 2, 0, 0, 2) for *_, site in sites for hour in hours])
