@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.functions.times import floor_divide
 from fleetpulse.sources.workspace import hadoop_path, scratch_folder
 
 DELIVERIES = 3
@@ -102,9 +101,11 @@ def replay(
     streams = []
     spans = arrival_spans(feeds, deliveries)
     for feed, folder in zip(feeds, folders):
-        number = floor_divide(F.unix_micros(feed.arrival) - spans.start, spans.step)
-        numbered = feed.rows.withColumn("delivery", number)
-        numbered.write.partitionBy("delivery").parquet(f"{folder}/due")
+        # One partitioned write would make every task sort all of its rows by delivery.
+        for delivery, first in enumerate(spans):
+            due = feed.arrived(first, spans.step)
+            if not due.isEmpty():
+                due.write.parquet(f"{folder}/due/delivery={delivery}")
         streams.append(spark.readStream.schema(feed.rows.schema).parquet(f"{folder}/landed-*"))
     for delivery in range(deliveries):
         for folder in folders:

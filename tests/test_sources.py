@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -16,7 +17,7 @@ from fleetpulse.sources.batch_table import BatchTable
 from fleetpulse.sources.files import scan_activity, scan_csv, scan_json, sink_parquet
 from fleetpulse.sources.replay import Feed, replay
 from fleetpulse.sources.workspace import materialize, scratch_folder, scratch_scope
-from tests.support import assert_rows, at, frame, rows_of
+from tests.support import assert_rows, at, frame, rows_of, stages_of
 
 PAIRS = "key STRING, value INT"
 
@@ -110,6 +111,14 @@ def test_deliveries_are_ordered_and_keep_equal_times_together(spark, tmp_path):
     assert list(map(sorted, batches)) == [rows[:3], rows[3:5], rows[5:]]
 
 
+def test_deliveries_are_written_without_holding_their_rows(spark):
+    feed = Feed(spark.range(3000).selectExpr("timestamp_seconds(id) AS at"), "at")
+    stages = stages_of(spark, lambda: replay([feed], Mock()))
+    writes = [stage for stage in stages if stage.outputRecords()]
+    assert sum(stage.outputRecords() for stage in writes) == 3000
+    assert not any(stage.peakExecutionMemory() for stage in writes)
+
+
 class TestRegistryDatabase:
     def test_values_survive_and_old_rows_do_not(self, spark, database):
         load_registry(frame(spark, schemas.REGISTRY, [("old", "m", "l")]), database)
