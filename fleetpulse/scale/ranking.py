@@ -29,8 +29,14 @@ def sort_tasks(rows: DataFrame) -> int | None:
 
 
 def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort globally. Rows that tie, such as all those without a time, may span several tasks."""
-    return rows.withColumn("_tie", F.spark_partition_id()).orderBy(*order, "_tie").drop("_tie")
+    """Sort globally, in tasks of about ``ROWS_PER_SORT`` rows at most; ``rows`` are counted first.
+
+    Rows that tie, such as all those without a time, may span several tasks.
+    """
+    marked = rows.withColumn("_tie", F.spark_partition_id())
+    if n_tasks := sort_tasks(rows):
+        marked = marked.repartitionByRange(n_tasks, *order, "_tie")
+    return marked.orderBy(*order, "_tie").drop("_tie")
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:

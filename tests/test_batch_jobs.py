@@ -24,7 +24,7 @@ from fleetpulse.plans.reports import (
 from fleetpulse.scale import ranking
 from fleetpulse.sources.files import stream_parquet
 from tests import small_fleet
-from tests.support import assert_rows, at, executed_plan, frame, rows_of
+from tests.support import assert_rows, at, executed_plan, frame, largest_task_share, rows_of
 
 
 def test_the_chain_stores_sorted_activity_and_both_reports(
@@ -138,3 +138,11 @@ def test_sql_reports_sort_a_bounded_number_of_rows_per_task(spark, busy_device,
     assert max(map(len, parts)) <= 200
     assert sum(parts, []) == rows
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
+def test_the_online_report_sorts_a_bounded_number_of_rows_per_task(spark, busy_device):
+    path, rows = busy_device
+    online = online_report(spark, path)
+    assert executed_plan(online).count("Exchange") == 1
+    assert largest_task_share(online) <= 0.1
+    assert rows_of(online) == rows
