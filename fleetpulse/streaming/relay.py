@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse import schemas
 from fleetpulse.operators.replies import MARKER, ErrorWording, classify_lines, encode_records
 from fleetpulse.operators.reply_blocks import bookmarks, reply_blocks, visible_records
-from fleetpulse.scale.skew import join_dimension
+from fleetpulse.scale.skew import NO_HOT_KEYS, fits_unpacked, join_dimension
 from fleetpulse.sources.workspace import materialize
 from fleetpulse.streaming.job import StreamJob
 
@@ -43,16 +45,18 @@ class Relay(StreamJob):
         lines = rows.unionByName(self.waiting.matching(rows))
         marks = self.bookmarks.matching(rows)
         spans = materialize(_ready_spans(lines, marks), "spans")
-        placed = join_dimension(lines, spans, ["request_id"])
+        by_reply = partial(join_dimension, keys=["request_id"], may_broadcast=fits_unpacked(spans))
+        placed = by_reply(lines, spans)
         ready = classify_lines(placed.where("seq > handled AND seq <= ready"), self.errors)
         moving = spans.where("ready > handled")
-        resumed = ready.drop("done").unionByName(marks.join(moving, "request_id", "left_semi"))
+        moving_marks = by_reply(marks, moving, how="left_semi", key_source=NO_HOT_KEYS)
+        resumed = ready.drop("done").unionByName(moving_marks)
         blocks = materialize(reply_blocks(resumed, self.marker), "blocks")
 
         # In this order, redoing the batch after a stop at any point leaves the same three tables.
-        shown = join_dimension(visible_records(blocks), moving, ["request_id"], key_source=lines)
+        shown = by_reply(visible_records(blocks), moving, key_source=lines)
         self.records.append(encode_records(shown.where("seq > handled")), batch)
-        moved = bookmarks(blocks, self.marker).join(moving, "request_id")
+        moved = by_reply(bookmarks(blocks, self.marker), moving, key_source=NO_HOT_KEYS)
         self.bookmarks.upsert(moved.withColumnRenamed("ready", "seq"), batch)
         self.waiting.upsert(placed.where("seq > ready").distinct(), batch, replacing=rows)
 
@@ -66,8 +70,9 @@ def _ready_spans(lines: DataFrame, marks: DataFrame) -> DataFrame:
     Lines tick off their distance from the bookmark in bit masks. The first unset bit is the gap.
     """
     handled = marks.selectExpr("request_id", "bigint(seq) AS handled")
+    seqs = lines.select("request_id", "seq")
     distances = (
-        join_dimension(lines.select("request_id", "seq"), handled, ["request_id"], "left")
+        join_dimension(seqs, handled, ["request_id"], "left", may_broadcast=fits_unpacked(handled))
         .fillna({"handled": -1})
         .selectExpr("request_id", "handled", "seq - handled - 1 AS n")
         .where("n >= 0")

@@ -160,3 +160,19 @@ def test_many_changed_hours_are_not_broadcast(spark, tmp_path):
         job.process(rows, 0)
         assert largest_broadcast(spark, lambda: job.process(rows, 1)) == len(sites)
     assert_rows(job.result(), [(site, hour, 2, 0, 0, 2) for *_, site in sites for hour in hours])
+
+
+def test_the_progress_of_many_replies_is_not_broadcast(spark, tmp_path):
+    def lines(*texts: tuple[int, str]):
+        parts = [(seq, json.dumps({"response": text}), None, at()) for seq, text in texts]
+        rows = [(request, *part) for request in range(MANY_KEYS) for part in parts]
+        return materialize(frame(spark, schemas.MODEL_LINES, rows))
+
+    # The replies are made up for the test.
+    first, second = lines((0, "</th"), (2, "b")), lines((1, "ink>a"))
+    job = Relay(spark, str(tmp_path))
+    with overriding(spark, LOW_THRESHOLD):
+        job.process(first, 0)
+        assert largest_broadcast(spark, lambda: job.process(second, 1)) == 0
+    shown = [(1, "text", "a"), (2, "text", "b")]
+    assert_rows(job.result(), [(request, *part) for request in range(MANY_KEYS) for part in shown])
