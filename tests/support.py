@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from uuid import uuid4
@@ -12,6 +13,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -115,8 +117,12 @@ def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     engine = context._jsc.sc()
     engine.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return [engine.statusStore().lastStageAttempt(stage) for stage in sorted(stages)]
+    stages = []
+    for number in sorted({stage for job in jobs for stage in job.stageIds}):
+        # A long session forgets at once the stages that a job skipped.
+        with suppress(Py4JJavaError):
+            stages.append(engine.statusStore().lastStageAttempt(number))
+    return stages
 
 
 def largest_broadcast(spark: SparkSession, work: Callable[[], object]) -> int:
