@@ -15,6 +15,7 @@ from fleetpulse.inference.clients import QuotingClient
 from fleetpulse.inference.generation import Model
 from fleetpulse.operators import reply_blocks
 from fleetpulse.plans.index import StoredIndex
+from fleetpulse.queries.streams import stream_silence_alerts
 from fleetpulse.sources.batch_table import BatchLog
 from fleetpulse.sources.files import stream_parquet, text_lines
 from fleetpulse.streaming.activity import ActivityEtl, HourlyStatus, LatestStatus
@@ -22,7 +23,7 @@ from fleetpulse.streaming.alerts import OutageAlerts, SilenceAlerts
 from fleetpulse.streaming.assistant import Answers, ChatReplies, LiveGrounding, ResponseTimeouts
 from fleetpulse.streaming.landing import CsvLanding
 from fleetpulse.streaming.relay import Relay
-from tests.support import arrow_table, assert_rows, at
+from tests.support import arrow_table, assert_rows, at, stages_of, write_tables
 
 
 @contextmanager
@@ -226,3 +227,14 @@ def test_each_landed_file_is_loaded_once(spark, registry, tmp_path):
         ledger = job.run(text_lines(spark.readStream, str(inbox)))
     assert_rows(ledger.drop("file"), [("h", 2, 1, 1, at(), at())] * 2)
     assert_rows(job.activity.read(), [("RT01", "Router Alpha", "Medan", at(), "online")] * 2)
+
+
+def test_a_replay_finds_a_long_silence_without_holding_the_logs(spark, tmp_path):
+    logs = [report(0, "online", arrived) for arrived in (at(), at(days=9))] * 1000
+    data_dir = write_tables(tmp_path, {"device_logs": logs, "device_info": [("RT01", "m", "x")]})
+
+    def run():
+        assert_rows(stream_silence_alerts(spark, data_dir), [("RT01", at(), at(days=9))])
+
+    deliveries = [stage for stage in stages_of(spark, run) if stage.outputRecords() >= 1000]
+    assert [stage.peakExecutionMemory() for stage in deliveries] == [0, 0]
