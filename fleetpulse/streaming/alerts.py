@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.status import OFFLINE, is_known_status
 from fleetpulse.functions.times import HOUR, period_number, seconds_between
 from fleetpulse.operators.feed_quality import SILENCE_HOURS
+from fleetpulse.scale.ranking import sort_tasks
 from fleetpulse.scale.sequences import collapse_runs, seed_slices
 from fleetpulse.scale.skew import HotKeys, join_dimension, split_hot_keys
 from fleetpulse.sources.workspace import materialize
@@ -101,23 +102,30 @@ class SilenceAlerts(StreamJob):
         now = rows.agg(F.unix_micros(F.max("received_at"))).first()[0]
         if now is None:
             return
-        # No silence fits inside a period as long as the limit, so only its two ends matter.
-        spans = (
-            rows.groupBy("device_id", period_number("received_at", self.limit))
-            .agg(F.expr("min(received_at) first_heard"), F.expr("max(received_at) last_heard"))
-            .join(self.registry, "device_id", "left_semi")
-            .select("device_id", "first_heard", "last_heard")
+        devices = self.registry.select("device_id").dropna()
+        n_tasks = sort_tasks(rows.select("device_id").union(devices))
+        # A task that groups what it scans holds most of the fleet, so only hot devices go that way.
+        spans = split_hot_keys(
+            rows,
+            "device_id",
+            lambda part: self._spans(_by_device(part, n_tasks)),
+            lambda part, _: self._spans(part),
         )
         device = Window.partitionBy("device_id")
+        registered = F.max("registered").over(device)
         remembered = F.max(F.when(F.isnotnull("alerted"), F.col("last_heard"))).over(device)
+        fresh = "last_heard IS NOT NULL AND (last_heard <= remembered) IS NOT TRUE"
         resumed = F.lead("first_heard").over(device.orderBy("last_heard"))
         silence = F.expr(f"coalesce(unix_micros(resumed_at), {now}) - unix_micros(last_heard)")
         changes = (
-            self.state.read()
+            self.state.read(lambda versions: _by_device(versions, sort_tasks(versions)))
             .withColumn("first_heard", F.col("last_heard"))
             .unionByName(spans, allowMissingColumns=True)
-            .withColumn("remembered", remembered)
-            .where("alerted IS NOT NULL OR (last_heard <= remembered) IS NOT TRUE")
+            # For a join, Spark would broadcast millions of ids, which look small as Parquet.
+            .unionByName(devices.withColumn("registered", F.lit(True)), allowMissingColumns=True)
+            .transform(_by_device, n_tasks)
+            .withColumns({"registered": registered, "remembered": remembered})
+            .where(f"alerted IS NOT NULL OR (registered AND {fresh})")
             .withColumn("resumed_at", resumed)
             .withColumn("silent", silence > self.limit)
             .where("resumed_at IS NOT NULL OR NOT alerted <=> silent")
@@ -131,6 +139,19 @@ class SilenceAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _spans(self, rows: DataFrame) -> DataFrame:
+        """No silence fits inside a period as long as the limit, so only its two ends matter."""
+        return (
+            rows.groupBy("device_id", period_number("received_at", self.limit))
+            .agg(F.expr("min(received_at) first_heard"), F.expr("max(received_at) last_heard"))
+            .select("device_id", "first_heard", "last_heard")
+        )
+
+
+def _by_device(rows: DataFrame, n_tasks: int | None) -> DataFrame:
+    """Deal ``rows`` out to a number of tasks that Spark will not reduce by compressed size."""
+    return rows.repartition(n_tasks or 1, "device_id")
+
 
 def _turning_points(reports: DataFrame) -> DataFrame:
     """The reports that count, thinned to those that may begin or end a spell of being ``down``.

@@ -16,6 +16,7 @@ from fleetpulse.inference.generation import Model
 from fleetpulse.operators import reply_blocks
 from fleetpulse.plans.index import StoredIndex
 from fleetpulse.queries.streams import stream_silence_alerts
+from fleetpulse.scale import ranking
 from fleetpulse.sources.batch_table import BatchLog
 from fleetpulse.sources.files import stream_parquet, text_lines
 from fleetpulse.streaming.activity import ActivityEtl, HourlyStatus, LatestStatus
@@ -23,7 +24,7 @@ from fleetpulse.streaming.alerts import OutageAlerts, SilenceAlerts
 from fleetpulse.streaming.assistant import Answers, ChatReplies, LiveGrounding, ResponseTimeouts
 from fleetpulse.streaming.landing import CsvLanding
 from fleetpulse.streaming.relay import Relay
-from tests.support import arrow_table, assert_rows, at, stages_of, write_tables
+from tests.support import arrow_table, assert_rows, at, frame, stages_of, write_tables
 
 
 @contextmanager
@@ -238,3 +239,32 @@ def test_a_replay_finds_a_long_silence_without_holding_the_logs(spark, tmp_path)
 
     deliveries = [stage for stage in stages_of(spark, run) if stage.outputRecords() >= 1000]
     assert [stage.peakExecutionMemory() for stage in deliveries] == [0, 0]
+
+
+def test_silence_alerts_hold_a_bounded_part_of_the_fleet_per_task(spark, deliverer, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_SORT", 100)
+    devices = [f"RT{number}" for number in range(600)]
+    fleet = frame(spark, "device_id STRING", zip(devices))
+    deliver = deliverer(lambda folder: SilenceAlerts(fleet, folder), schemas.LOGS)
+    stored = []
+
+    def run():
+        for day in (0, 1, 9):
+            stored.append(deliver([report(0, None, at(days=day), device) for device in devices]))
+
+    held = [
+        (stage.inputRecords() + stage.shuffleReadRecords()) / stage.numTasks()
+        for stage in stages_of(spark, run)
+        if stage.peakExecutionMemory()
+    ]
+    assert_rows(stored[-1], [(device, at(days=1), at(days=9)) for device in devices])
+    assert max(held) <= 2 * ranking.ROWS_PER_SORT
+
+
+def test_only_registered_devices_fall_silent_however_busy(spark, deliverer, either_size):
+    fleet = frame(spark, "device_id STRING", zip(["RT01", "RT01", "SW01", "SW02", None]))
+    deliver = deliverer(lambda folder: SilenceAlerts(fleet, folder), schemas.LOGS)
+    busy = [report(n, None, device=device) for n in range(100) for device in ("RT01", "XX99", None)]
+    quiet = [report(0, None, at(days=day), "SW01") for day in (0, 9)]
+    expected = [("RT01", at(minutes=99), None), ("SW01", at(), at(days=9))]
+    assert_rows(deliver([*busy, *quiet, report(0, None, device="XX98")]), expected)
