Read each batch less often in live grounding

Symptom: stream_live_grounding read 72.9 million rows and wrote 15.7 million to ground questions in 5 million log rows.
Evidence: Each batch's enriched logs were scanned twice just to list model names, then copied into two event tables that were each read three times.
Fix: Terms are matched against the registry's models, one count of busy devices serves the join and the search by time, and least_as_of carries values between slices from its own window pass instead of copying and rereading the history. attach_facts_as_of now takes the logs and the registry.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2036 -> 1690 s, shuffle 4.13 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 7.62 -> 5.95 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 9306 -> 7113 s, shuffle 42.45 -> 42.40 GB, spill 8.02 -> 0.00 GB, read 54.85 -> 32.41 GB, longest task 40 -> 26 s, peak JVM execution memory of a task 1242 -> 436 MB; with hot keys, at 1 GB of input CPU 1986 -> 1728 s, shuffle 3.57 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 7.03 -> 5.71 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.status import observation
 from fleetpulse.functions.times import dawn
+from fleetpulse.operators.activity import enrich_logs
 from fleetpulse.operators.prompts import Wording, render_status
 from fleetpulse.operators.retrieval import ActivityIndex, choose_route, terms_and_models
 from fleetpulse.scale.sequences import least_as_of
-from fleetpulse.scale.skew import join_dimension, measured, prefilter
+from fleetpulse.scale.skew import (
+    NO_HOT_KEYS,
+    find_hot_keys,
+    fits_broadcast,
+    join_dimension,
+    measured,
+    prefilter,
+)
 from fleetpulse.schemas import ACTIVITY_COLUMNS, REGISTRY_COLUMNS
 from fleetpulse.sources.workspace import materialize
 
@@ -18,37 +26,54 @@ from fleetpulse.sources.workspace import materialize
 def attach_facts_as_of(
     parsed: DataFrame,
     index: ActivityIndex,
-    arrivals: DataFrame,
+    logs: DataFrame,
+    registry: DataFrame,
     wording: Wording = Wording(),
     ignore_case: bool = False,
 ) -> DataFrame:
     """Add each question's ``route`` and ``facts`` as they stood at its ``asked_at``.
 
-    Every question knows what ``index`` holds, and those activity rows of ``arrivals`` whose
+    Every question knows what ``index`` holds, and those ``logs`` of devices in ``registry`` whose
     ``received_at`` is no later than the question.
     """
     parsed = materialize(parsed, "parsed")
-    arrivals = materialize(arrivals.selectExpr(*ACTIVITY_COLUMNS, "received_at AS asked_at"), "new")
+    ids = parsed.select("device_id", "asked_at").where("device_id IS NOT NULL")
+    terms = parsed.select("model_term", "asked_at").where("model_term IS NOT NULL")
+    logs = logs.selectExpr("device_id", "timestamp", "status", "received_at AS asked_at")
+
+    # One count of the busy devices serves both the join and the search through time.
+    traffic = logs.select(*ids.columns).union(ids)
+    busy = find_hot_keys(traffic, ["device_id"], F.unix_micros("asked_at")) or NO_HOT_KEYS
+    enriched = enrich_logs(logs, registry, key_source=busy)
+    arrivals = materialize(enriched.select(*ACTIVITY_COLUMNS, "asked_at"), "new")
 
     def history(known: DataFrame, arrived: DataFrame) -> DataFrame:
         rows = known.select(*ACTIVITY_COLUMNS, dawn().alias("asked_at")).union(arrived)
         row = observation(*REGISTRY_COLUMNS)
         return rows.withColumn("hits", F.struct(row["age"], "device_id", row.alias("row")))
 
-    def newest(entity: str, rows: DataFrame, k: int, template: str, name: str) -> DataFrame:
-        found = least_as_of(parsed.dropna(subset=entity), rows, entity, "asked_at", "hits", k)
-        text = _list_devices(F.col("hits.row"), template).alias(name)
-        return materialize(found.where("size(hits) > 0").select(entity, "asked_at", text), name)
+    def rendered(found: DataFrame, template: str, name: str) -> DataFrame:
+        text = _list_devices(F.col("hits.row"), template)
+        return found.where("size(hits) > 0").withColumn(name, text).drop("hits")
 
+    # Every arrival has its model from the registry, so terms are matched without reading any.
+    models = index.models.union(registry.select("device_model"))
+    distinct_terms = materialize(terms.select("model_term").distinct(), "terms")
+    pairs = measured(terms_and_models(distinct_terms, models, ignore_case), "pairs")
     by_device = history(index.latest_of(parsed), prefilter(arrivals, parsed, "device_id"))
-    by_model = history(index.recent, arrivals)
-    pairs = measured(terms_and_models(parsed, by_model, ignore_case), "pairs")
-    by_term = join_dimension(by_model, pairs, ["device_model"])
-    sentences = newest("device_id", by_device, 1, wording.sentence, "sentence")
-    lists = newest("model_term", by_term, index.k, wording.bullet, "bullets")
-
-    joined = join_dimension(parsed, sentences, ["device_id", "asked_at"], "left")
-    joined = join_dimension(joined, lists, ["model_term", "asked_at"], "left", key_source=parsed)
+    by_term = join_dimension(history(index.recent, arrivals), pairs, ["device_model"])
+    if not fits_broadcast(pairs):
+        # These rows are read twice, and a join that shuffles should run only once.
+        by_term = materialize(by_term.select(*terms.columns, "hits"), "matched")
+    latest = least_as_of(ids, by_device, "device_id", "asked_at", "hits", 1, busy)
+    recent = least_as_of(terms, by_term, "model_term", "asked_at", "hits", index.k)
+    sentences = rendered(latest, wording.sentence, "sentence")
+    lists = rendered(recent, wording.bullet, "bullets")
+
+    # A device or term can only be hot at an instant that is hot itself.
+    crowded = parsed if find_hot_keys(parsed, ["asked_at"]) else NO_HOT_KEYS
+    joined = join_dimension(parsed, sentences, ids.columns, "left", key_source=crowded)
+    joined = join_dimension(joined, lists, terms.columns, "left", key_source=crowded)
     return joined.select(
         *parsed.columns,
         choose_route(F.isnotnull("sentence"), F.isnotnull("bullets")).alias("route"),

@@ -81,29 +81,49 @@ def as_of_join(
 
 
 def least_as_of(
-    probes: DataFrame, history: DataFrame, key: str, time: str, value: str, k: int
+    probes: DataFrame,
+    history: DataFrame,
+    key: str,
+    time: str,
+    value: str,
+    k: int,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """For each distinct ``key`` and ``time`` of ``probes``, the ``k`` least values up to then.
 
     They come as the ascending array ``value``, repeats included. Nothing here may be null.
+
+    Both tables are read once, and once more to count their keys unless the ``hot`` ones are given.
     """
-    asked = probes.select(key, time).distinct().withColumn("_probe", F.lit(True))
-    past = history.select(key, time, value)
-    events = materialize(asked.unionByName(past, allowMissingColumns=True), "events")
-    hot = find_hot_keys(events, [key], F.unix_micros(time)) or NO_HOT_KEYS
-    sliced = events.withColumn("_slice", F.when(hot.condition, hot.slice_of(F.unix_micros(time))))
-    if hot is not NO_HOT_KEYS:
-        seeds = _least_before_slices(sliced.where(hot.condition), key, value, k)
-        sliced = sliced.unionByName(seeds, allowMissingColumns=True)
+    probes, past = probes.select(key, time), history.select(key, time, value)
+    position = F.unix_micros(time)
+    hot = hot or find_hot_keys(probes.union(past.drop(value)), [key], position) or NO_HOT_KEYS
+    asked = probes.distinct().withColumn("_probe", F.lit(True))
+    in_order = Window.partitionBy(key, "_slice").orderBy(time, "_probe")
+    sliced = (
+        asked.unionByName(past, allowMissingColumns=True)
+        .withColumn("_slice", F.when(hot.condition, hot.slice_of(position)))
+        .withColumn("_ends_slice", F.isnotnull("_slice") & F.lead(time).over(in_order).isNull())
+        .withColumn("_last", F.when(F.col("_ends_slice"), F.col(value)))
+    )
 
     # The next least value so far is the least of those that lost against the one before it.
-    in_order = Window.partitionBy(key, "_slice").orderBy(time, "_probe")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     places = [f"_least_{place}" for place in range(k)]
     for least in places:
         loser = F.when(F.isnotnull(value) & F.isnotnull(least), F.greatest(value, least))
         sliced = sliced.withColumn(least, F.min(value).over(earlier)).withColumn(value, loser)
-    return sliced.where("_probe").select(key, time, F.array_compact(F.array(*places)).alias(value))
+    in_slice = F.array_compact(F.array(*places, "_last"))
+    kept = sliced.where("_probe OR _ends_slice").withColumn(value, in_slice)
+    found = materialize(kept.drop(*places, "_last"), "least")
+    if hot is NO_HOT_KEYS:
+        return found.select(key, time, value)
+
+    # The last row of a slice has seen all of it, so later slices need no other row of it.
+    before = _least_before_slices(found.where("_ends_slice"), key, value, k)
+    joined = found.where("_probe").join(before, [key, "_slice"], "left")
+    merged = F.slice(F.sort_array(F.concat(value, "_before")), 1, k)
+    return joined.select(key, time, F.coalesce(merged, value).alias(value))
 
 
 def collapse_runs(
@@ -152,15 +172,11 @@ def seed_slices(sliced: DataFrame, key: str, aggregate: Aggregate, name: str) ->
     return sliced.unionByName(carried, allowMissingColumns=True)
 
 
-def _least_before_slices(sliced: DataFrame, key: str, value: str, k: int) -> DataFrame:
-    """For each ``_slice``, rows that hold the ``k`` least values of all earlier slices."""
-    in_slice = Window.partitionBy(key, "_slice").orderBy(F.asc_nulls_last(value))
-    leaders = sliced.withColumn("_place", F.row_number().over(in_slice)).where(f"_place <= {k}")
-    per_slice = leaders.groupBy(key, "_slice").agg(F.collect_list(value).alias("least"))
+def _least_before_slices(slices: DataFrame, key: str, value: str, k: int) -> DataFrame:
+    """For each ``_slice``, the ``k`` least values in the arrays of all slices ``_before`` it."""
     earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.slice(F.sort_array(F.flatten(F.collect_list("least").over(earlier))), 1, k)
-    seeded = per_slice.withColumn("least", carried)
-    return seeded.select(key, "_slice", F.explode("least").alias(value))
+    carried = F.slice(F.sort_array(F.flatten(F.collect_list(value).over(earlier))), 1, k)
+    return slices.select(key, "_slice", carried.alias("_before"))
 
 
 def _accumulate(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fleetpulse import schemas
 from fleetpulse.functions.times import SECOND, micros_between
 from fleetpulse.inference.generation import Model, generate_waves
-from fleetpulse.operators.activity import enrich_logs
 from fleetpulse.operators.live_retrieval import attach_facts_as_of
 from fleetpulse.operators.prompts import build_request
 from fleetpulse.operators.questions import parse_questions, read_chat_posts, validate_questions
@@ -114,7 +113,8 @@ class LiveGrounding(StreamJob):
             grounded = attach_facts_as_of(
                 parse_questions(asked, settings.vocabulary).drop("message"),
                 self.index,
-                enrich_logs(logs, self.registry),
+                logs,
+                self.registry,
                 settings.wording,
                 settings.ignore_case,
             )

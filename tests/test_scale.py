@@ -14,7 +14,13 @@ from fleetpulse.scale import sketches
 from fleetpulse.scale.components import connected_components
 from fleetpulse.scale.matching import match_terms, nearest_spellings, term_anchor
 from fleetpulse.scale.ranking import number_rows, rank_within, sort_evenly, top_k
-from fleetpulse.scale.sequences import as_of_join, collapse_runs, overlap_levels, running
+from fleetpulse.scale.sequences import (
+    as_of_join,
+    collapse_runs,
+    least_as_of,
+    overlap_levels,
+    running,
+)
 from fleetpulse.scale.skew import find_hot_keys, join_dimension
 from fleetpulse.session import overriding
 from tests.support import assert_rows, at, executed_plan, frame, largest_task_share, rows_of
@@ -250,3 +256,16 @@ def test_sketches_merge_alike_in_one_step_or_two(spark, monkeypatch, max_sketche
     found = sketches.summarize(rows, *wanted).first()
     assert (found.total, found.commonest[0], found.cuts) == (90, (-1, 30), [44])
     assert sketches.summarize(rows.where("id < 0"), *wanted).first() == (0, [], [])
+
+
+@pytest.mark.parametrize("k", [1, 3])
+def test_least_values_are_carried_from_slice_to_slice(spark, either_size, k):
+    # Values fall with time, so the least ones lie at the end of each slice.
+    history = [(key, time, n - int(time.timestamp()) // 10) for key, time, n in events(11)]
+    probes = [*events(12, 200), ("hot", at(days=-1), 0), ("hot", at(days=1), 0), ("new", at(), 0)]
+    tables = (frame(spark, EVENTS, rows) for rows in (probes, history))
+    expected = [
+        (key, time, sorted(n for owner, since, n in history if owner == key and since <= time)[:k])
+        for key, time in {probe[:2] for probe in probes}
+    ]
+    assert_rows(least_as_of(*tables, "key", "time", "value", k), expected)

@@ -14,9 +14,13 @@ from fleetpulse import schemas
 from fleetpulse.inference.clients import QuotingClient
 from fleetpulse.inference.generation import Model
 from fleetpulse.operators import reply_blocks
+from fleetpulse.operators.prompts import Wording
+from fleetpulse.plans.assistant import Settings
 from fleetpulse.plans.index import StoredIndex
 from fleetpulse.queries.streams import stream_silence_alerts
 from fleetpulse.scale import ranking
+from fleetpulse.scale.skew import HOT_KEY_MIN_ROWS
+from fleetpulse.session import overriding
 from fleetpulse.sources.batch_table import BatchLog
 from fleetpulse.sources.files import stream_parquet, text_lines
 from fleetpulse.streaming.activity import ActivityEtl, HourlyStatus, LatestStatus
@@ -24,7 +28,7 @@ from fleetpulse.streaming.alerts import OutageAlerts, SilenceAlerts
 from fleetpulse.streaming.assistant import Answers, ChatReplies, LiveGrounding, ResponseTimeouts
 from fleetpulse.streaming.landing import CsvLanding
 from fleetpulse.streaming.relay import Relay
-from tests.support import arrow_table, assert_rows, at, frame, stages_of, write_tables
+from tests.support import AS_IF_HUGE, arrow_table, assert_rows, at, frame, stages_of, write_tables
 
 
 @contextmanager
@@ -217,6 +221,51 @@ def test_a_question_knows_only_the_logs_that_came_before_it(deliverer, registry)
     )
 
 
+@pytest.mark.parametrize(
+    ("settings", "passes", "copies"), [({HOT_KEY_MIN_ROWS: "1"}, 8, 1), (AS_IF_HUGE, 11, 2)]
+)
+def test_grounding_reads_and_copies_a_batch_few_times(
+    spark, deliverer, registry, settings, passes, copies
+):
+    deliver = deliverer(
+        lambda folder: LiveGrounding(registry, folder), schemas.LOGS, schemas.QUESTIONS
+    )
+    logs = [report(minute, "online", device="SW01") for minute in range(5000)]
+    questions = [(1, "cek sw01", at(days=1)), (2, "cek zte", at(days=2))]
+
+    def run():
+        assert_rows(deliver(logs, questions).drop("facts"), [(1, "id_hit"), (2, "model_hit")])
+
+    with overriding(spark, settings):
+        stages = stages_of(spark, run)
+    assert sum(stage.inputRecords() for stage in stages) // len(logs) == passes
+    assert sum(stage.outputRecords() for stage in stages) // len(logs) == copies
+
+
+def test_grounding_with_nulls_repeats_and_empty_deliveries(spark, as_if_huge, deliverer):
+    twice = [("SW01", "zte", "x")] * 2
+    devices = [*twice, ("SW02", "zte", None), ("RT01", None, "x"), ("AP01", "cisco", "x")]
+    fleet = frame(spark, schemas.REGISTRY, [*devices, (None, "cisco", "x")])
+    brief = Settings(wording=Wording("{device_model} {status}", "{device_id} {location}"))
+    deliver = deliverer(
+        lambda folder: LiveGrounding(fleet, folder, brief), schemas.LOGS, schemas.QUESTIONS
+    )
+    deliver([(None, device, None, None, at()) for device in ("SW02", "RT01", "XX99", None)], [])
+    messages = ["cek zte", "cek rt01", "cek xx99", "cek cisco", None, " "]
+    questions = [(number, message, at(minutes=1)) for number, message in enumerate(messages)]
+    repeated = [(9, "cek zte", at(minutes=2))] * 2
+    assert_rows(
+        deliver([report(2, "online", device="SW01")] * 3, questions + repeated),
+        [
+            (0, "model_hit", "SW02 None"),
+            (1, "id_hit", "None None"),
+            (2, "id_miss", ""),
+            (3, "model_miss", ""),
+            *[(9, "model_hit", "SW01 x")] * 2,
+        ],
+    )
+
+
 def test_each_landed_file_is_loaded_once(spark, registry, tmp_path):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
     inbox.mkdir()
