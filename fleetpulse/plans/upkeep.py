Stop sorting the activity to join it with its devices

Symptom: restate_activity held up to 168 MB in one task on 5 million log rows, and spilled when memory was short.
Evidence: Three sort-merge joins each sorted all activity by device, and two of them shared their task with the sort that orders the rows for writing.
Fix: Joins that fill or change the activity table hash each task's share of the devices when it is measured to be small, and sort as before otherwise. They get at least one task per 16 MB of input files. Nothing more is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1659 -> 1755 s, shuffle 3.34 -> 3.34 GB, spill 0.15 -> 0.00 GB, read 5.92 -> 6.12 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 940 -> 285 MB; at 6 GB of input CPU 11052 -> 8380 s, shuffle 56.11 -> 51.98 GB, spill 0.31 -> 0.00 GB, read 40.16 -> 40.40 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 940 -> 369 MB; with hot keys, at 1 GB of input CPU 1646 -> 1593 s, shuffle 3.17 -> 3.17 GB, spill 0.16 -> 0.00 GB, read 6.12 -> 6.35 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 940 -> 403 MB.

@@ -24,7 +24,9 @@ _UNCHANGED = "device_model <=> old_model AND location <=> old_location"
 def activity_table(spark: SparkSession, path: str) -> HistoryTable:
     """The table of enriched logs that streams add to, and that the jobs here change."""
     indexed = ["timestamp", "log_id"]
-    return HistoryTable(spark, path, LOGGED_ACTIVITY, ["device_id"], indexed, dated_by="timestamp")
+    return HistoryTable(
+        spark, path, LOGGED_ACTIVITY, ["device_id"], indexed, dated_by="timestamp", few_keys=True
+    )
 
 
 def restate_activity(

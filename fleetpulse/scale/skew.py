@@ -106,6 +106,12 @@ def fits_unpacked(rows: DataFrame) -> bool:
     return fits_broadcast(rows) and rows.count() * _BYTES_PER_ENTRY <= _broadcast_limit(rows)
 
 
+def fits_hashed(rows: DataFrame, n_bytes: int) -> bool:
+    """Whether a task's share of narrow, distinct ``rows`` fits a hash table of ``n_bytes``."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.count() * _BYTES_PER_ENTRY <= n_tasks * n_bytes
+
+
 def measured(rows: DataFrame, label: str) -> DataFrame:
     """``rows`` with a size that can be trusted.
 
@@ -128,6 +134,7 @@ def join_dimension(
     how: str = "inner",
     key_source: DataFrame | HotKeys | None = None,
     may_broadcast: bool = True,
+    hashed: bool = False,
 ) -> DataFrame:
     """Join ``facts``, in which any key may be hot, to a ``dimension`` with few rows per key.
 
@@ -136,13 +143,14 @@ def join_dimension(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``facts`` is costly to
     compute, ``key_source`` names a cheaper table with the same hot keys, or those keys. Without
-    ``may_broadcast`` both sides are shuffled, however small Spark takes either to be.
+    ``may_broadcast`` both sides are shuffled, however small Spark takes either to be. They are
+    then sorted, unless the dimension is to be ``hashed``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Cannot keep unmatched dimension rows in a {how!r} join")
     keys = list(keys)
     if not may_broadcast:
-        dimension = dimension.hint("merge")
+        dimension = dimension.hint("shuffle_hash" if hashed else "merge")
     elif fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     hot = facts if key_source is None else key_source

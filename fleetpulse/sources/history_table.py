@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Sequence
-from contextlib import closing
+from contextlib import AbstractContextManager, closing, nullcontext
 from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.arrays import count_below, literal_array
 from fleetpulse.functions.times import DAY, period_number
-from fleetpulse.scale.skew import fits_unpacked, join_dimension, measured
+from fleetpulse.scale.skew import fits_hashed, fits_unpacked, join_dimension, measured
 from fleetpulse.sources.batch_table import LISTING, BatchLog
-from fleetpulse.sources.workspace import hadoop_path, small_splits, time_statistics
+from fleetpulse.sources.workspace import hadoop_path, small_joins, small_splits, time_statistics
 
 # This many small files of one day and of like size are merged, so a row is rewritten only a
 # logarithmic number of times.
@@ -45,6 +45,9 @@ class HistoryTable(BatchLog):
     whose ranges hold a wanted value. Its cost stays flat if an indexed column follows time, as
     hours and sequential ids do; otherwise it scans more, but is still right. Files never mix UTC
     days of the ``dated_by`` column, so that one stray time widens no range.
+
+    A table with ``few_keys`` has many rows for each. The joins that fill or change it hash their
+    small side where that fits, so that a task holds its rows only once, to write them in order.
     """
 
     def __init__(
@@ -55,9 +58,11 @@ class HistoryTable(BatchLog):
         keys: Sequence[str],
         indexed: Sequence[str] | None = None,
         dated_by: str | None = None,
+        few_keys: bool = False,
     ):
         super().__init__(spark, path, schema)
         self.keys, self.indexed, self.dated_by = list(keys), list(indexed or keys), dated_by
+        self.few_keys = few_keys
 
     def read(self) -> DataFrame:
         """The current rows. No file holds an outdated one, so this is a plain scan."""
@@ -118,9 +123,14 @@ class HistoryTable(BatchLog):
 
     def _by_key(self, rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
         keys = measured(wanted.select(*self.keys).distinct(), "keys")
-        joined = join_dimension(rows, keys, self.keys, how, may_broadcast=fits_unpacked(keys))
+        small = fits_unpacked(keys)
+        hashed = self.few_keys and not small and fits_hashed(keys, _BYTES_PER_SORT)
+        joined = join_dimension(rows, keys, self.keys, how, may_broadcast=small, hashed=hashed)
         return joined.select(*rows.columns)
 
+    def _joining(self, rows: DataFrame) -> AbstractContextManager[None]:
+        return small_joins(rows, _BYTES_PER_SORT) if self.few_keys else nullcontext()
+
     def _comparable(self, name: str) -> Column:
         is_time = self.schema[name].dataType.typeName() == "timestamp"
         return F.unix_micros(name) if is_time else F.col(name)
@@ -152,7 +162,9 @@ class HistoryTable(BatchLog):
         if not (candidates := self._candidates(wanted)):
             return []
         located = self._scan(candidates).select(*self.keys, _file_name())
-        found = self._by_key(located, wanted, "left_semi").agg(F.collect_set("_file")).first()[0]
+        held = self._by_key(located, wanted, "left_semi")
+        with self._joining(held):
+            found = held.agg(F.collect_set("_file")).first()[0]
         return [file for file in candidates if file.name in found]
 
     def _meeting(self, condition: Column) -> list[_File]:
@@ -166,7 +178,8 @@ class HistoryTable(BatchLog):
         path = f"{folder}/{uuid4().hex}"
         day = period_number(self.dated_by, DAY) if self.dated_by else F.lit(0).cast("long")
         dated = self._typed(rows).withColumn("day", day).sortWithinPartitions("day", *self.indexed)
-        with time_statistics(rows), small_splits(rows.sparkSession, _BYTES_PER_SORT):
+        splits = small_splits(rows.sparkSession, _BYTES_PER_SORT)
+        with time_statistics(rows), splits, self._joining(rows):
             dated.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path, partitionBy="day")
         values = map(self._comparable, self.indexed)
         ranges = (F.struct(F.min(value), F.max(value), _any_null(value)) for value in values)

@@ -69,6 +69,25 @@ def small_splits(spark: SparkSession, n_bytes: int) -> AbstractContextManager[No
     return overriding(spark, {"spark.sql.files.maxPartitionBytes": str(min(usual, n_bytes))})
 
 
+def small_joins(rows: DataFrame, n_bytes: int) -> AbstractContextManager[None]:
+    """In this block, the joins behind ``rows`` have a task for every ``n_bytes`` of their files.
+
+    A side whose partitions all turn out that small is hashed, so that the other needs no sort.
+    """
+    spark = rows.sparkSession
+    conf = spark._jsparkSession.sessionState().conf()
+    advised = spark._jvm.org.apache.spark.sql.internal.SQLConf.ADVISORY_PARTITION_SIZE_IN_BYTES()
+    limit = min(conf.getConf(advised), n_bytes)
+    n_tasks = max(conf.numShufflePartitions(), -(-_file_bytes(rows) // n_bytes))
+    settings = {
+        "spark.sql.shuffle.partitions": str(n_tasks),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n_tasks),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(limit),
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(limit),
+    }
+    return overriding(spark, settings)
+
+
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
@@ -80,3 +99,15 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     with time_statistics(rows):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _file_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are read from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = map(leaves.apply, range(leaves.size()))
+    return sum(one.relation().sizeInBytes() for one in scans if _reads_files(one))
+
+
+def _reads_files(leaf) -> bool:
+    is_table = leaf.nodeName() == "LogicalRelation"
+    return is_table and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation"

@@ -16,11 +16,14 @@ from fleetpulse.plans.upkeep import (
     archive_activity,
     restate_activity,
 )
+from fleetpulse.session import overriding
+from fleetpulse.sources import history_table
 from fleetpulse.sources.files import scan_activity
 from fleetpulse.sources.history_table import HistoryTable
 from fleetpulse.sources.tables import read_fleet
+from fleetpulse.sources.workspace import materialize, small_joins
 from tests import small_fleet
-from tests.support import assert_rows, at, counting_reads, frame, rows_of, stages_of
+from tests.support import assert_rows, at, counting_reads, executed_plan, frame, rows_of, stages_of
 
 STORED = ("log_id", *schemas.ACTIVITY_COLUMNS)
 QUESTIONS = "question_id BIGINT, message STRING"
@@ -55,6 +58,46 @@ def test_restating_survives_a_stop_and_then_changes_nothing(spark, logs, activit
     assert_rows(activity_table(spark, activity_path).read(), rows_of(rebuilt))
 
 
+def test_restating_with_nulls_and_repeats(spark, as_if_huge, tmp_path):
+    path, journal = str(tmp_path / "activity"), str(tmp_path / "journal")
+    reports = [(None, device, None, None, at()) for device in ("A", "A", "B", "C", "D", None)]
+    logs = frame(spark, schemas.LOGS, reports)
+    before = frame(spark, schemas.REGISTRY, [(device, "m", "x") for device in "ABD"])
+    after = frame(spark, schemas.REGISTRY, [("A", "m", ""), ("B", "m", "x"), ("C", "n", None)])
+    activity_table(spark, path).append(enrich_logs(logs, before), "first")
+    moved, new = (None, "A", "m", "", None, None), (None, "C", "n", None, None, None)
+    changes = [("updated", *moved, "m", "x")] * 2 + [("added", *new, None, None)]
+    assert_rows(restate_activity(path, logs, after, journal, 1), changes)
+    untouched = [(None, device, "m", "x", None, None) for device in "BD"]
+    assert_rows(activity_table(spark, path).read(), [moved, moved, new, *untouched])
+
+
+def test_activity_is_not_sorted_to_meet_devices_that_fit_a_task(
+    spark, activity_path, as_if_huge, logs, monkeypatch
+):
+    table = activity_table(spark, activity_path)
+    assert "Sort" not in executed_plan(table.matching(logs))
+    monkeypatch.setattr(history_table, "_BYTES_PER_SORT", 1)
+    assert "SortMergeJoin" in executed_plan(table.matching(logs))
+
+
+def test_the_tasks_that_store_activity_grow_with_the_logs(spark, as_if_huge, tmp_path, monkeypatch):
+    monkeypatch.setattr(history_table, "_BYTES_PER_SORT", 20_000)
+    fields = "md5(string(id))", "string(id % 500)", "timestamp_seconds(id)", "'online'"
+    reports = spark.range(20_000).selectExpr(*fields)
+    logs = materialize(reports.toDF("log_id", "device_id", "timestamp", "status"))
+    fleet = frame(spark, schemas.REGISTRY, [(str(number), "m", "x") for number in range(500)])
+    table, enriched = activity_table(spark, str(tmp_path)), enrich_logs(logs, fleet)
+    settings = spark.conf.getAll
+    stages = stages_of(spark, lambda: table.append(enriched, "first"))
+    (writing,) = (stage for stage in stages if stage.outputRecords() == 20_000)
+    assert writing.numTasks() >= 20
+    with small_joins(enriched, 20_000):
+        assert len(enriched.collect()) == 20_000
+    assert "ShuffledHashJoin" in executed_plan(enriched)
+    assert spark.conf.getAll == settings
+
+
 def test_archiving_survives_a_stop_and_keeps_every_answer(
     spark, logs, registry, index, activity_path, tmp_path
 ):
