@@ -70,7 +70,7 @@ class HistoryTable(BatchLog):
 
     def near(self, wanted: DataFrame) -> DataFrame:
         """The rows of all files that may hold one with the indexed values of a ``wanted`` row."""
-        return self._scan(self._candidates(wanted))
+        return self._scan(self._candidates(self._within_ranges(wanted)))
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The rows whose key occurs in ``wanted``."""
@@ -135,6 +135,15 @@ class HistoryTable(BatchLog):
         is_time = self.schema[name].dataType.typeName() == "timestamp"
         return F.unix_micros(name) if is_time else F.col(name)
 
+    def _within_ranges(self, wanted: DataFrame) -> DataFrame:
+        """Drop the rows with a value beyond all stored ones, so their other values open no file."""
+        for index, name in enumerate(self.indexed):
+            ends = {end for file in self._files for end in file.ranges[index][:2]} - {None}
+            value = self._comparable(name)
+            inside = value.between(min(ends), max(ends)) if ends else F.lit(False)
+            wanted = wanted.where(value.isNull() | inside)
+        return wanted
+
     def _candidates(self, wanted: DataFrame) -> list[_File]:
         """No wanted value is collected, only the places among the files' bounds that have one."""
         if not self._files:

@@ -38,16 +38,19 @@ class ActivityEtl(StreamJob):
         return logs.select(*_REPORT)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        identified = rows.where("log_id IS NOT NULL")
-        new = (
-            identified.withColumn("stored", F.lit(False))
-            .unionByName(self._possible_copies(identified).withColumn("stored", F.lit(True)))
-            .groupBy(*rows.columns)
+        copies = self._possible_copies(rows.where("log_id IS NOT NULL"))
+        # A report without an id is never a resend, so it is named by its place in the batch.
+        by_id = F.concat(F.lit("#"), "log_id")
+        name = F.coalesce(by_id, F.monotonically_increasing_id().cast("string"))
+        kept = (
+            rows.withColumns({"name": name, "stored": F.lit(False)})
+            .unionByName(copies.withColumns({"name": by_id, "stored": F.lit(True)}))
+            .groupBy("name", *rows.drop("log_id").columns)
             .agg(F.max("stored").alias("stored"))
             .where("NOT stored")
-            .drop("stored")
+            .withColumn("log_id", F.expr("if(startswith(name, '#'), substr(name, 2), NULL)"))
+            .select(*rows.columns)
         )
-        kept = new.unionByName(rows.where("log_id IS NULL"))
         self.activity.append(enrich_logs(kept, self.registry, key_source=rows), batch)
 
     def result(self) -> DataFrame:

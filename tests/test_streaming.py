@@ -87,6 +87,26 @@ def test_resends_are_dropped_however_late(deliverer, registry):
     assert_rows(stored.select("log_id", "status"), expected)
 
 
+def test_late_rows_with_new_ids_open_no_stored_activity(spark, deliverer, registry):
+    deliver = deliverer(lambda folder: ActivityEtl(registry, folder), schemas.LOGS)
+    deliver([report(n, "online", log_id=f"A{n}") for n in range(1000)])
+    late = [report(n, "offline", at(days=9), log_id=f"B{n}") for n in range(100)]
+    stages = stages_of(spark, lambda: deliver(late))
+    # One pass chooses the stored files, one stores the rows, and one finds the new files' ranges.
+    assert sum(stage.inputRecords() for stage in stages) // len(late) == 3
+
+
+def test_only_reports_with_an_id_count_as_resends(as_if_huge, deliverer, registry):
+    deliver = deliverer(lambda folder: ActivityEtl(registry, folder), schemas.LOGS)
+    blank = [(None, "RT01", None, None)] * 3
+    untimed = [(log_id, "RT01", None, None) for log_id in ("", "0", "#0")]
+    named = [*untimed, ("é", "RT01", at(), "online")]
+    strays = [("1", None, at(), "online"), (None, "XX99", None, None)]
+    for landed in (blank, blank + named * 2 + strays, named, []):
+        stored = deliver([(*row, at()) for row in landed])
+    assert_rows(stored.drop("device_model", "location"), blank * 2 + named)
+
+
 def test_a_late_row_counts_but_does_not_become_current(deliverer, registry):
     deliver = deliverer(lambda folder: LatestStatus(registry, folder), schemas.LOGS)
     deliver([report(5, "online")])
